@@ -1,0 +1,97 @@
+"""Derived tables of a library that several jobs and queries start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from inkmill.operators import lines, matrix, tokens
+from inkmill.operators.dictionaries import POLARITIES, with_labels
+from inkmill.operators.sentiment import sentiment_word_counts
+from inkmill.operators.sizing import use_all_cores
+from inkmill.operators.topic_tables import chapter_gamma
+from inkmill.sources.library import Library
+
+
+def documents(library: Library) -> DataFrame:
+    """The general document collection, spread for work on its text."""
+    return use_all_cores(library.table("documents"), "doc_id")
+
+
+def book_tokens(library: Library) -> DataFrame:
+    """Every word of every work, stop words included."""
+    return tokens.tokenize_words(lines.unique_lines(library.lines()))
+
+
+def annotated_tokens(library: Library) -> DataFrame:
+    """``book_tokens`` with ``linenumber`` and ``chapter``; Spark skips the one that isn't used."""
+    return tokens.tokenize_words(lines.annotate_lines(library.lines()))
+
+
+def word_counts(library: Library) -> DataFrame:
+    """``word, n`` over all works, without stop words."""
+    content = tokens.remove_stop_words(book_tokens(library), library.table("stop_words"))
+    return tokens.count_words(content)
+
+
+def content_words_by(library: Library, attribute: str) -> DataFrame:
+    """The non-stop words of the works that have a catalog attribute, with that attribute."""
+    catalogued = lines.catalogued_lines(library.lines(), library.catalog(attribute))
+    return tokens.content_words(catalogued, library.table("stop_words"))
+
+
+def vocabularies(library: Library, attribute: str) -> DataFrame:
+    """Counts of non-stop words per author or shelf, cut to plain letters for comparing."""
+    plain = tokens.keep_plain_letters(content_words_by(library, attribute))
+    return tokens.count_words(plain, [attribute])
+
+
+def polarity(library: Library) -> DataFrame:
+    """The positive and negative words of the general-purpose lexicon."""
+    return with_labels(library.lexicon("polarity"), POLARITIES)
+
+
+def polarity_counts(library: Library) -> DataFrame:
+    """``word, sentiment, n`` over all works under the general-purpose lexicon."""
+    return sentiment_word_counts(book_tokens(library), polarity(library))
+
+
+def sentiment_methods(library: Library) -> dict[str, DataFrame]:
+    """The three lexicons that books are scored with, by name."""
+    return {
+        "polarity": library.lexicon("polarity"),
+        "emotion": library.lexicon("emotion"),
+        "scores": library.table("word_scores"),
+    }
+
+
+def chapter_tokens(library: Library, titles: DataFrame | None = None) -> DataFrame:
+    """Every word in a chapter of the given ``work_id, title`` rows, or of the whole catalog."""
+    titles = library.catalog("title") if titles is None else titles
+    return tokens.tokenize_words(lines.title_chapters(library.lines(), titles))
+
+
+def chapter_cells(library: Library, titles: DataFrame | None = None) -> DataFrame:
+    """The chapters as a ``document, term, n`` matrix, without stop words."""
+    content = tokens.remove_stop_words(chapter_tokens(library, titles), library.table("stop_words"))
+    return matrix.chapter_cells(content)
+
+
+def listed_titles(library: Library) -> DataFrame:
+    """``work_id, title`` of the works whose title some reading list names."""
+    named = library.table("reading_lists").select("title").distinct()
+    return library.catalog("title").join(named, "title", "left_semi")
+
+
+def news_cells(library: Library) -> DataFrame:
+    """The news as a ``document, term, n`` matrix."""
+    return matrix.sum_cells(library.table("news_terms"))
+
+
+def study_shares(library: Library) -> DataFrame:
+    """The stored topic shares, each row once."""
+    return library.table("study_shares").distinct()
+
+
+def study_gamma(library: Library) -> DataFrame:
+    """``study_id, title, chapter, topic, gamma`` for the sound rows of the stored studies."""
+    return chapter_gamma(study_shares(library))
