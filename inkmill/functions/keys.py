@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CHAPTER_SUFFIX = r"_[1-9][0-9]{0,8}\z"
+_CHAPTER_NUMBER = r"\A[1-9][0-9]{0,8}\z"
 
 
 def document_key(title: Column | str, chapter: Column | str) -> Column:
@@ -19,10 +19,11 @@ def split_document_key(document: str) -> dict[str, Column]:
     The split is at the last underscore, since titles can hold underscores too. Both parts are
     null for a key that doesn't end in a chapter number.
     """
-    well_formed = F.col(document).rlike(_CHAPTER_SUFFIX)
+    suffix = F.substring_index(document, "_", -1)
+    well_formed = F.col(document).contains("_") & suffix.rlike(_CHAPTER_NUMBER)
     return {
-        "title": F.when(well_formed, F.regexp_replace(document, _CHAPTER_SUFFIX, "")),
-        "chapter": F.when(well_formed, F.substring_index(document, "_", -1).try_cast("bigint")),
+        "title": F.when(well_formed, F.left(document, F.length(document) - F.length(suffix) - 1)),
+        "chapter": F.when(well_formed, suffix.try_cast("bigint")),
     }
 
 

@@ -69,4 +69,5 @@ def file_lines(content: Column) -> Column:
 
 def without_byte_order_mark(content: Column) -> Column:
     """A file's text without the mark that some editors put at its start."""
-    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    marked = content.startswith(_BYTE_ORDER_MARK)
+    return F.when(marked, F.substr(content, F.lit(2))).otherwise(content)

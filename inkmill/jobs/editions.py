@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from inkmill.operators.editions import split_files, winning_editions
 from inkmill.operators.lines import unique_lines
 from inkmill.operators.reshape import stack
+from inkmill.operators.sizing import broadcast_if_few
 from inkmill.operators.tokens import content_words, count_words
+from inkmill.sources.library import Library
 from inkmill.sources.outputs import StoredTable
 from inkmill.sources.scratch import materialize
 
@@ -32,7 +34,8 @@ class EditionTable:
     def start(self, lines: DataFrame) -> None:
         """Fill the table from stored lines with their ``fetched_at``, unless it has been before."""
         editions = lines.groupBy("work_id").agg(F.max("fetched_at").alias("fetched_at"))
-        text = unique_lines(lines.drop("fetched_at")).withColumn("file_id", F.lit(None).cast("bigint"))
+        no_file = F.lit(None).cast("bigint")
+        text = unique_lines(lines.drop("fetched_at")).withColumn("file_id", no_file)
         self.table.write(stack([self.derive(text), editions]), number=0)
 
     def merge(self, files: DataFrame, number: int | None = None) -> None:
@@ -41,7 +44,8 @@ class EditionTable:
         winners = materialize(winning_editions(files, held))
         if winners.isEmpty():
             return
-        chosen = files.select("file_id", "work_id", "content").join(winners, "file_id", "left_semi")
+        ids = broadcast_if_few(winners.select("file_id"))
+        chosen = files.select("file_id", "work_id", "content").join(ids, "file_id", "left_semi")
         self.table.write(stack([self.derive(split_files(chosen)), winners]), number=number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -64,8 +68,26 @@ def word_count_table(stop_words: DataFrame, folder: str) -> EditionTable:
     )
 
 
-def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each word's total in two states of a count table, as ``n_before`` and ``n_after``."""
-    both = stack([before.withColumnRenamed("n", "n_before"), after.withColumnRenamed("n", "n_after")])
+def update_corpus(library: Library, output: str) -> DataFrame:
+    """Merge delivered editions into the corpus in ``output``, and return its lines.
+
+    The first run starts that corpus from the library's ``book_lines``.
+    """
+    corpus = corpus_table(library.spark, output)
+    corpus.start(library.table("book_lines"))
+    corpus.merge(library.table("book_files"))
+    return corpus.read()
+
+
+def update_word_counts(library: Library, output: str) -> DataFrame:
+    """Recount the works that have a new edition, and return each word's total before and after.
+
+    The first run starts the counts in ``output`` from the library's ``book_lines``.
+    """
+    counts = word_count_table(library.table("stop_words"), output)
+    counts.start(library.table("book_lines"))
+    before = counts.read().withColumnRenamed("n", "n_before")
+    counts.merge(library.table("book_files"))
+    both = stack([before, counts.read().withColumnRenamed("n", "n_after")])
     totals = (F.zeroifnull(F.sum(column)).alias(column) for column in ("n_before", "n_after"))
     return both.groupBy("word").agg(*totals)

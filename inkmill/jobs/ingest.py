@@ -11,6 +11,7 @@ from inkmill.operators.editions import failed_files, split_files
 from inkmill.operators.lines import annotate_lines
 from inkmill.operators.tokens import content_words
 from inkmill.session import side_by_side
+from inkmill.sources.folders import read_book_folder, read_lexicon_folder
 from inkmill.sources.library import Library
 from inkmill.sources.outputs import Release, StoredTable, new_release
 from inkmill.sources.scratch import materialize
@@ -44,23 +45,29 @@ def dictionary_tables(spark: SparkSession, output: str) -> dict[str, StoredTable
     }
 
 
-def load_books(files: DataFrame, output: str) -> DataFrame:
+def load_books(library: Library, output: str, files_folder: str | None = None) -> DataFrame:
     """Store the lines of delivered files, set failed deliveries aside, and return the line table.
 
-    ``files`` is the ``book_files`` table or comes from ``read_book_folder``. A file that is loaded
-    again replaces its earlier rows in both tables.
+    The files are the library's ``book_files``, or the text files in ``files_folder``. A file that
+    is loaded again replaces its earlier rows in both tables.
     """
-    tables = book_tables(files.sparkSession, output)
+    spark = library.spark
+    files = read_book_folder(spark, files_folder) if files_folder else library.table("book_files")
+    tables = book_tables(spark, output)
     _replace(tables, {"lines": split_files(files), "quarantine": failed_files(files)}, files)
     return tables["lines"].read()
 
 
-def load_lexicons(files: DataFrame, output: str) -> DataFrame:
+def load_lexicons(library: Library, output: str, files_folder: str | None = None) -> DataFrame:
     """Store uploaded dictionaries by kind, set bad lines aside, and report on every line.
 
-    ``files`` is the ``lexicon_files`` table or comes from ``read_lexicon_folder``. An upload that
-    is loaded again replaces its earlier rows in all tables.
+    The uploads are the library's ``lexicon_files``, or the files in ``files_folder``. An upload
+    that is loaded again replaces its earlier rows in all tables.
     """
+    if files_folder:
+        files = read_lexicon_folder(library.spark, files_folder)
+    else:
+        files = library.table("lexicon_files")
     lines = materialize(parse_lexicon_files(files))
     sound = lines.where(F.col("problem").isNull())
     rows = {kind: sound.where(F.col("kind") == kind) for kind in DICTIONARY_SCHEMAS}
@@ -75,11 +82,11 @@ def load_lexicons(files: DataFrame, output: str) -> DataFrame:
 def load_matrix(library: Library, output: str) -> Release:
     """Write the news as a sparse ``matrix`` with its ``vocabulary``, and a ``quarantine``."""
     triplets = library.table("news_terms")
-    judged = triplets.withColumn("reason", matrix.triplet_problem())
+    checked = triplets.withColumn("reason", matrix.triplet_problem())
     with new_release(library.spark, output) as release:
         _, terms = release.write_all(
             {
-                "quarantine": judged.where(F.col("reason").isNotNull()),
+                "quarantine": checked.where(F.col("reason").isNotNull()),
                 "vocabulary": matrix.vocabulary(matrix.sound_triplets(triplets)),
             }
         )

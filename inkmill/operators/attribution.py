@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.operators.joins import join_on
+from inkmill.functions.text import WORD
+from inkmill.operators.frequency import count_known_and_unknown
+from inkmill.operators.lines import catalogued_lines
+from inkmill.operators.reshape import stack
 from inkmill.operators.statistics import group_shares
+from inkmill.operators.tokens import tokenize_words
+from inkmill.sources.scratch import materialize
 
 
 def marker_words(counts: DataFrame, min_part: float = 0.1, min_uses: int = 2) -> DataFrame:
@@ -40,22 +45,21 @@ def predict_authors(counts: DataFrame, markers: DataFrame) -> DataFrame:
     return scores.groupBy("work_id").agg(best.alias("predicted_author"))
 
 
-def attribute_works(counts: DataFrame) -> DataFrame:
-    """Attribute the anonymous works in ``work_id, author, word, n``, and some known ones as a test.
+def attribute_works(lines: DataFrame, authors: DataFrame) -> DataFrame:
+    """Attribute the anonymous works among ``work_id, author``, and some known ones as a test.
 
-    The last work of every author who has several is held out from learning. A work without any
-    marker goes to the author with the most works.
+    Only works with a word take part. The last work of every author who has several is held out
+    from learning. A work without any marker goes to the author with the most works.
     """
-    works = counts.select("work_id", "author").distinct()
-    signed = works.where(F.col("author").isNotNull())
-    careers = signed.groupBy("author").agg(
-        F.max("work_id").alias("work_id"), F.count("*").alias("works")
-    )
-    held_out = careers.where(F.col("works") > 1).select(*works.columns)
-    questioned = held_out.unionByName(works.where(F.col("author").isNull()))
-    known = join_on(counts, questioned.select("work_id"), ["work_id"], "left_anti")
-    unknown = join_on(counts, questioned.select("work_id"), ["work_id"], "left_semi")
-    markers = marker_words(known.groupBy("author", "word").agg(F.sum("n").alias("n")))
+    worded = lines.where(F.col("text").rlike(WORD)).select("work_id").distinct()
+    works = materialize(authors.join(worded, "work_id", "left_semi"))
+    careers = works.dropna().groupBy("author")
+    careers = careers.agg(F.max("work_id").alias("work_id"), F.count("*").alias("works"))
+    held_out = careers.where(F.col("works") > 1).select("work_id", "author")
+    questioned = materialize(stack([held_out, works.where(F.col("author").isNull())]))
+    roles = stack([works.join(questioned, "work_id", "left_anti"), questioned.select("work_id")])
+    tokens = tokenize_words(catalogued_lines(lines, roles))
+    known, unknown = count_known_and_unknown(tokens, "author")
+    predicted = questioned.join(predict_authors(unknown, marker_words(known)), "work_id", "left")
     most_prolific = careers.agg(F.min(F.struct(-F.col("works"), "author"))["author"]).scalar()
-    predicted = questioned.join(predict_authors(unknown, markers), "work_id", "left")
     return predicted.withColumn("predicted_author", F.coalesce("predicted_author", most_prolific))

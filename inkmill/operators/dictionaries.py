@@ -74,7 +74,7 @@ def method_weights(lexicons: Mapping[str, DataFrame]) -> DataFrame:
         no_counts = {label: F.lit(None).cast("bigint") for label in POLARITIES}
         return score_weights(lexicon).withColumnRenamed("score", "sentiment").withColumns(no_counts)
 
-    return stack(weights(table).withColumn("method", F.lit(name)) for name, table in lexicons.items())
+    return stack(weights(lexicons[name]).withColumn("method", F.lit(name)) for name in lexicons)
 
 
 def lexicon_balance(lexicons: DataFrame, labels: Sequence[str] = POLARITIES) -> DataFrame:

@@ -14,6 +14,8 @@ from inkmill.operators.ordering import number_rows
 from inkmill.operators.ranking import top_n
 from inkmill.operators.sizing import broadcast_if_small
 from inkmill.operators.statistics import group_shares, pearson_test
+from inkmill.operators.tokens import count_words
+from inkmill.sources.scratch import materialize
 
 # Comparing every group with every other suits a few groups, such as shelves, and no more.
 MAX_COMPARED_GROUPS = 1000
@@ -29,7 +31,8 @@ def frequent_words(counts: DataFrame, above: int = 600) -> DataFrame:
 def cloud_weights(counts: DataFrame, max_words: int = 100, min_count: int = 3) -> DataFrame:
     """The words of a word cloud, with a ``weight`` relative to the most used one."""
     chosen = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(max_words)
-    cloud = chosen.agg(F.collect_list(F.struct("word", "n")).alias("words"), F.max("n").alias("top"))
+    gathered = F.collect_list(F.struct("word", "n")).alias("words")
+    cloud = chosen.agg(gathered, F.max("n").alias("top"))
     words = cloud.select(F.inline("words"), "top")
     return words.select("word", "n", (F.col("n") / F.col("top")).alias("weight"))
 
@@ -71,14 +74,14 @@ def compare_frequencies(counts: DataFrame, by: str, baseline: str) -> DataFrame:
     A share is null where the word is unused. The result has a row for each word and group, so for
     many groups take ``shared_with_baseline``, which leaves the nulls out.
     """
-    shares = group_shares(_with_few_groups(counts, by), [by])
+    counts = materialize(counts)
+    others = F.lit([group for group in _few_groups(counts, by) if group != baseline])
     by_group = F.map_from_entries(F.collect_list(F.struct(by, "proportion"))).alias("shares")
-    groups = counts.agg(F.array_remove(F.collect_set(by), baseline)).scalar()
     return (
-        shares.groupBy("word")
+        group_shares(counts, [by])
+        .groupBy("word")
         .agg(by_group)
-        .withColumn("groups", groups)
-        .select("word", "shares", F.explode("groups").alias(by))
+        .withColumn(by, F.explode(others.cast("array<string>")))
         .select(
             "word",
             by,
@@ -143,7 +146,8 @@ def vocabulary_summary(counts: DataFrame, by: str, baseline: str) -> DataFrame:
 def correlation_matrix(counts: DataFrame, by: str) -> DataFrame:
     """For each two of a few groups, the number of shared words and the correlation over them."""
     first, second = f"{by}_a", f"{by}_b"
-    counts = _with_few_groups(counts, by)
+    counts = materialize(counts)
+    _few_groups(counts, by)
     left = counts.select("word", F.col(by).alias(first), F.col("n").alias("n_a"))
     right = counts.select("word", F.col(by).alias(second), F.col("n").alias("n_b"))
     return (
@@ -154,9 +158,18 @@ def correlation_matrix(counts: DataFrame, by: str) -> DataFrame:
     )
 
 
+def count_known_and_unknown(tokens: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """Word counts per group, and per ``work_id`` for the works whose group is null, in one pass."""
+    unknown = F.col(by).isNull()
+    sides = tokens.withColumn("work_id", F.when(unknown, F.col("work_id")))
+    counts = materialize(count_words(sides, ["work_id", by]))
+    return counts.where(~unknown).drop("work_id"), counts.where(unknown).drop(by)
+
+
 def closest_group(counts: DataFrame, item: str, group_counts: DataFrame, by: str) -> DataFrame:
     """For each item, the one of a few groups whose word use correlates best with its own."""
-    profiles = _with_few_groups(group_counts, by).withColumnRenamed("n", "group_n")
+    _few_groups(group_counts, by)
+    profiles = group_counts.withColumnRenamed("n", "group_n")
     fits = (
         join_on(counts.withColumnRenamed("n", "item_n"), profiles, ["word"])
         .groupBy(item, by)
@@ -176,8 +189,9 @@ def _baseline_counts(counts: DataFrame, by: str, baseline: str) -> DataFrame:
     return counts.where(F.col(by) == baseline).select("word", F.col("n").alias("baseline_n"))
 
 
-def _with_few_groups(counts: DataFrame, by: str) -> DataFrame:
-    """Fail the query, before its rows multiply, if there are too many groups to compare."""
-    groups = counts.agg(F.count_distinct(by)).scalar()
-    complaint = f"over {MAX_COMPARED_GROUPS} values of {by}: compare them with a baseline instead"
-    return counts.where(F.assert_true(groups <= MAX_COMPARED_GROUPS, complaint).isNull())
+def _few_groups(counts: DataFrame, by: str) -> list[str]:
+    """The groups' names. Too many of them are refused before any rows multiply."""
+    groups = [row[0] for row in counts.select(by).distinct().take(MAX_COMPARED_GROUPS + 1)]
+    if len(groups) > MAX_COMPARED_GROUPS:
+        raise ValueError(f"over {MAX_COMPARED_GROUPS} values of {by}: compare with a baseline")
+    return groups

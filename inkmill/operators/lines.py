@@ -8,9 +8,9 @@ cluster. All else that a block needs to know is brought to it; the text doesn't
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import (
@@ -20,7 +20,7 @@ from inkmill.functions.text import (
     is_heading,
 )
 from inkmill.operators.joins import join_on
-from inkmill.operators.ordering import sums_before
+from inkmill.operators.ordering import spans, sums_before
 from inkmill.operators.sizing import fits_broadcast, fits_one_task
 
 # A block spans 2**12 values of ``ord``, so it holds at most 4,096 lines.
@@ -34,14 +34,23 @@ def pack_lines(lines: DataFrame) -> DataFrame:
     Copies are dropped before the shuffle as well as after it, however many there are.
     """
     payload = [column for column in lines.columns if column not in ("work_id", "ord")]
-    block = F.coalesce(F.shiftright("ord", BLOCK_BITS), F.lit(0)).alias("block")
     return (
         lines.where(F.col("work_id").isNotNull())
-        .groupBy("work_id", block)
+        .groupBy("work_id", _block())
         .agg(F.collect_set(F.struct("ord", *payload)).alias("lines"))
     )
 
 
+def block_order(lines: DataFrame, columns: Sequence[str] = ("block",)) -> dict[str, int]:
+    """The order of a table's blocks, for ``sums_before``.
+
+    A large table's keys are scanned to measure it. The blocks of a small one need no tiers.
+    """
+    if fits_one_task(lines):
+        return dict.fromkeys(columns, 0)
+    return spans(lines.select("work_id", _block()), columns)
+
+
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Each line once."""
     return pack_lines(lines).select("work_id", F.inline("lines"))
@@ -62,8 +71,7 @@ def select_works(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Each line once, with its ``linenumber`` in its work. Blank and null lines count too."""
-    blocks = pack_lines(lines)
-    return _number(blocks, ["work_id"], ["block"], None, tiered=not fits_one_task(lines))
+    return _number(pack_lines(lines), ["work_id"], block_order(lines), heading=None)
 
 
 def annotate_lines(lines: DataFrame, heading: str = NUMBERED_HEADING) -> DataFrame:
@@ -71,8 +79,7 @@ def annotate_lines(lines: DataFrame, heading: str = NUMBERED_HEADING) -> DataFra
 
     A heading belongs to the chapter that it opens, and front matter is chapter 0.
     """
-    blocks = pack_lines(lines)
-    return _number(blocks, ["work_id"], ["block"], heading, tiered=not fits_one_task(lines))
+    return _number(pack_lines(lines), ["work_id"], block_order(lines), heading)
 
 
 def title_chapters(
@@ -84,7 +91,7 @@ def title_chapters(
     book, in the order of their integer ids.
     """
     blocks = _catalogued_blocks(lines, titles.where(F.col("title").isNotNull()), "inner")
-    numbered = _number(blocks, ["title"], BLOCK_KEY, heading, tiered=not fits_one_task(lines))
+    numbered = _number(blocks, ["title"], block_order(lines, BLOCK_KEY), heading)
     return numbered.where(F.col("chapter") > 0).drop("linenumber")
 
 
@@ -128,6 +135,10 @@ def compare_chapter_rules(lines: DataFrame) -> DataFrame:
     return totals.withColumn("agree", F.least(*rules) == F.greatest(*rules))
 
 
+def _block() -> Column:
+    return F.coalesce(F.shiftright("ord", BLOCK_BITS), F.lit(0)).alias("block")
+
+
 def _catalogued_blocks(lines: DataFrame, catalog: DataFrame, how: str) -> DataFrame:
     if fits_broadcast(catalog):
         if how == "inner":
@@ -140,7 +151,7 @@ def _catalogued_blocks(lines: DataFrame, catalog: DataFrame, how: str) -> DataFr
 
 
 def _number(
-    blocks: DataFrame, by: Sequence[str], order: Sequence[str], heading: str | None, tiered: bool
+    blocks: DataFrame, by: Sequence[str], order: Mapping[str, int], heading: str | None
 ) -> DataFrame:
     """Unpack blocks, counting lines, and headings if a pattern is given, through each group."""
     counts = {"_lines": F.size("lines")}
@@ -148,7 +159,7 @@ def _number(
         counts["_headings"] = F.size(F.filter("lines", lambda line: is_heading(line.text, heading)))
     summary = blocks.withColumns(counts).select(*by, *order, *counts)
     before = [f"{name}_before" for name in counts]
-    offsets = sums_before(summary, by, order, list(counts), tiered).select(*BLOCK_KEY, *before)
+    offsets = sums_before(summary, by, order, list(counts)).select(*BLOCK_KEY, *before)
     numbered = (
         blocks.join(offsets.hint("shuffle_hash"), BLOCK_KEY)
         .select("*", F.posexplode(F.sort_array("lines")).alias("_place", "_line"))

@@ -6,7 +6,8 @@ of bounded size, work inside the stretches, and pass only one summary row from e
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from inkmill.operators.joins import join_on
 from inkmill.sources.scratch import materialize
 
-# A 64-bit position is read as three tiers, so no window holds over 2**22 narrow rows.
-_TIER_SHIFTS = (42, 21)
+# A 64-bit position is read as up to three tiers, so that no window holds more narrow rows.
+_MAX_WINDOW_ROWS = 1 << 22
+_TIER_SHIFTS = (42, 21, 0)
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -36,26 +38,28 @@ _LAST = _Fold(
 
 
 def sums_before(
-    parts: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    tiered: bool = True,
+    parts: DataFrame, by: Sequence[str], order: Mapping[str, int], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``<column>_before``: each column's sum over the group's earlier rows.
 
-    ``by`` and the integer ``order`` columns are never null and together identify a row. Pass
-    ``tiered=False`` only for a table that is known to fit one task.
+    ``order`` maps integer columns to their ``spans``, which decide how many tiers are needed.
+    Those columns and ``by`` are never null, and together they identify a row.
     """
-    scanned = _scan(parts, by, order, columns, _SUM, tiered)
+    scanned = _scan(parts, by, order, columns, _SUM)
     return scanned.fillna(0, [f"{column}_before" for column in columns])
 
 
 def last_before(
-    parts: DataFrame, by: Sequence[str], order: Sequence[str], column: str, tiered: bool = True
+    parts: DataFrame, by: Sequence[str], order: Mapping[str, int], column: str
 ) -> DataFrame:
     """Like ``sums_before``, for the last value that isn't null among the earlier rows."""
-    return _scan(parts, by, order, [column], _LAST, tiered)
+    return _scan(parts, by, order, [column], _LAST)
+
+
+def spans(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Measure how far the smallest and the greatest value of each integer column lie apart."""
+    extremes = frame.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
+    return {column: (high or 0) - (low or 0) for column, (low, high) in zip(columns, extremes)}
 
 
 def number_rows(
@@ -79,7 +83,9 @@ def number_rows(
     place = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     numbered = ordered.withColumn(name, F.expr(f"array({starts})")[partition] + place).drop("_id")
     if by:
-        extents = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
+        extents = numbered.groupBy(*by).agg(
+            F.min(name).alias("_first"), F.count("*").alias("_size")
+        )
         numbered = join_on(numbered, extents, by)
         numbered = numbered.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
     else:
@@ -90,20 +96,23 @@ def number_rows(
 def _scan(
     parts: DataFrame,
     by: Sequence[str],
-    order: Sequence[str],
+    order: Mapping[str, int],
     columns: Sequence[str],
     fold: _Fold,
-    tiered: bool,
 ) -> DataFrame:
-    tiers: dict[str, Column] = {}
-    if tiered:
-        for column in order:
-            for shift in (*_TIER_SHIFTS, 0):
-                # A key that cannot be null draws no filter into one side of the joins below, so
-                # both sides stay equal and Spark computes them once.
-                tiers[f"_{column}_{shift}"] = F.coalesce(F.shiftright(column, shift), F.lit(0))
-        tiers.popitem()
-    return _scan_tier(parts.withColumns(tiers), by, list(tiers), order, columns, fold).drop(*tiers)
+    # A key that cannot be null draws no filter into just one side of the joins between tiers, so
+    # both sides stay equal and Spark computes them once.
+    tiers = {
+        f"_{column}_{shift}": F.coalesce(F.shiftright(column, shift), F.lit(0))
+        for column, span in order.items()
+        for shift in _TIER_SHIFTS
+        if span >> shift or not shift
+    }
+    tiers.popitem()
+    if math.prod(span + 1 for span in order.values()) <= _MAX_WINDOW_ROWS:
+        tiers = {}
+    scanned = _scan_tier(parts.withColumns(tiers), by, list(tiers), list(order), columns, fold)
+    return scanned.drop(*tiers)
 
 
 def _scan_tier(

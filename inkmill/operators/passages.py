@@ -7,7 +7,7 @@ before it ended. Only the pieces at the two edges of a block are shuffled to be
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,8 @@ from inkmill.functions.text import (
     SENTENCE_START,
     sentence_pieces,
 )
-from inkmill.operators.lines import BLOCK_KEY, pack_lines
+from inkmill.operators.lines import BLOCK_KEY, block_order, pack_lines
 from inkmill.operators.ordering import last_before, sums_before
-from inkmill.operators.sizing import fits_one_task
 
 # How a block's last passage stands: unfinished, finished if a capital follows, or finished.
 _OPEN, _FULL_STOP, _CLOSED = 0, 1, 2
@@ -33,7 +32,8 @@ class _Rule:
 
     line_separator: str
     cut: Callable[[Column], Column]
-    head_has_text: Column
+    # Whether the head opens a passage when nothing stands before it.
+    head_opens_work: Column
     # The least finished ending after which the head opens a passage; null if it never does.
     head_needs: Column
     # Null for a block that leaves the ending before it in force.
@@ -49,7 +49,7 @@ def work_sentences(lines: DataFrame) -> DataFrame:
     rule = _Rule(
         line_separator=" ",
         cut=sentence_pieces,
-        head_has_text=has_text,
+        head_opens_work=has_text,
         head_needs=F.when(capital, _FULL_STOP).when(has_text, _CLOSED),
         ending=F.when(has_text, ending),
     )
@@ -62,15 +62,16 @@ def work_segments(lines: DataFrame, delimiter: str = CHAPTER_DELIMITER) -> DataF
 
     The matched text and empty pieces are dropped; front matter is a segment like any other.
     """
-    segments = _passages(lines, _delimiter_rule(delimiter))
+    segments = _passages(lines, _delimiter_rule(delimiter)).where(F.col("passage") != "")
     return segments.select("work_id", "pos", F.lower("passage").alias("segment"))
 
 
 def count_segments(lines: DataFrame, delimiter: str = CHAPTER_DELIMITER) -> DataFrame:
     """The number of each work's segments, as ``chapters``, without putting their text together."""
     rule = _delimiter_rule(delimiter)
-    openings = _openings(_cut_blocks(lines, rule), rule, tiered=not fits_one_task(lines))
-    totals = openings.groupBy("work_id").agg(F.sum("opened").alias("chapters"))
+    openings = _openings(_cut_blocks(lines, rule), rule, block_order(lines))
+    with_text = F.max(~F.col("empty") | F.col("follows_text"))
+    totals = openings.groupBy("work_id").agg(F.when(with_text, F.sum("opened")).alias("chapters"))
     return totals.where(F.col("chapters") > 0)
 
 
@@ -78,7 +79,8 @@ def _delimiter_rule(delimiter: str) -> _Rule:
     return _Rule(
         line_separator="\n",
         cut=lambda text: F.split(text, delimiter),
-        head_has_text=F.col("head") != "",
+        # A lone empty line opens a segment too, as the line feed after it will belong to it.
+        head_opens_work=(F.col("head") != "") | ~F.col("delimited"),
         head_needs=F.lit(_CLOSED),
         ending=F.when(F.col("delimited") & (F.col("tail") == ""), _CLOSED).otherwise(_OPEN),
     )
@@ -94,7 +96,7 @@ def _later_pieces() -> Column:
     return F.array_remove(F.slice("pieces", 2, F.size("pieces")), "")
 
 
-def _openings(blocks: DataFrame, rule: _Rule, tiered: bool) -> DataFrame:
+def _openings(blocks: DataFrame, rule: _Rule, order: Mapping[str, int]) -> DataFrame:
     """Per block, whether its head opens a passage and how many are ``opened`` in all."""
     edges = {
         "head": F.element_at("pieces", 1),
@@ -104,27 +106,29 @@ def _openings(blocks: DataFrame, rule: _Rule, tiered: bool) -> DataFrame:
     summary = blocks.withColumns(edges).select(
         *BLOCK_KEY,
         F.size(_later_pieces()).alias("later"),
-        rule.head_has_text.alias("head_has_text"),
+        (F.col("pieces") == F.lit([""])).alias("empty"),
+        rule.head_opens_work.alias("head_opens_work"),
         rule.head_needs.alias("head_needs"),
         rule.ending.alias("ending"),
     )
     previous = F.col("ending_before")
-    head_opens = F.when(previous.isNull(), F.col("head_has_text")).otherwise(
+    head_opens = F.when(previous.isNull(), F.col("head_opens_work")).otherwise(
         F.coalesce(previous >= F.col("head_needs"), F.lit(False))
     )
-    return last_before(summary, ["work_id"], ["block"], "ending", tiered).select(
+    return last_before(summary, ["work_id"], order, "ending").select(
         *BLOCK_KEY,
         "later",
+        "empty",
         previous.isNotNull().alias("follows_text"),
         (F.col("later") + head_opens.cast("int")).alias("opened"),
     )
 
 
 def _passages(lines: DataFrame, rule: _Rule) -> DataFrame:
-    tiered = not fits_one_task(lines)
+    order = block_order(lines)
     # This shuffle keeps the pieces, so that the readers below share one run of the pattern.
     blocks = _cut_blocks(lines, rule).repartition("block", "work_id")
-    offsets = sums_before(_openings(blocks, rule, tiered), ["work_id"], ["block"], ["opened"], tiered)
+    offsets = sums_before(_openings(blocks, rule, order), ["work_id"], order, ["opened"])
     lead_in = F.when(F.col("follows_text"), rule.line_separator).otherwise("")
     head = F.concat(lead_in, F.element_at("pieces", 1))
     head_pos = F.col("opened_before") + F.col("opened") - F.col("later")

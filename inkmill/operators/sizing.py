@@ -41,6 +41,19 @@ def broadcast_if_small(dictionary: DataFrame) -> DataFrame:
     return F.broadcast(dictionary) if fits_broadcast(dictionary) else dictionary
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, but measures a table of keys whose estimate is too large.
+
+    That runs a job. It pays where the other side is so large that even preparing its shuffle, as
+    adaptive execution would before it noticed the small side, costs more.
+    """
+    if fits_broadcast(keys):
+        return F.broadcast(keys)
+    widths = (8 + F.zeroifnull(F.octet_length(keys[name].cast("string"))) for name in keys.columns)
+    size = keys.agg(F.sum(sum(widths))).first()[0] or 0
+    return F.broadcast(keys) if size <= byte_limit(keys.sparkSession, BROADCAST_SETTING) else keys
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan by its unique key if it has fewer splits than there are cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,4 +1,4 @@
-"""Estimates in fixed memory per group. Sketches merge, so a hot group costs no more than another."""
+"""Estimates in fixed memory per group. Sketches merge, so a hot group is no burden."""
 
 from __future__ import annotations
 

@@ -22,7 +22,8 @@ def tokenize_sentences(texts: DataFrame, column: str = "text") -> DataFrame:
     For sentences that run across the lines of a work, see ``passages.work_sentences``.
     """
     pieces = unnest(texts, column, sentence_pieces(column), "sentence")
-    return pieces.where(F.trim("sentence") != "").withColumn("sentence", F.lower(F.trim("sentence")))
+    trimmed = F.trim("sentence")
+    return pieces.where(trimmed != "").withColumn("sentence", F.lower(trimmed))
 
 
 def unnest(

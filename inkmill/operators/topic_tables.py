@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.keys import split_document_key
 from inkmill.functions.numeric import log2_ratio
 from inkmill.operators.joins import join_on
-from inkmill.operators.ordering import number_rows
 from inkmill.operators.ranking import chart_levels, top_n
 from inkmill.operators.reshape import topic_columns
 from inkmill.operators.statistics import box_statistics
@@ -28,15 +27,14 @@ def top_terms(beta: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame
 def top_terms_chart(beta: DataFrame, n: int = 10) -> DataFrame:
     """``top_terms`` for a bar chart: a ``panel`` per topic, and each term's ``level`` in it."""
     leaders = top_terms(beta, n).drop("rank").withColumn("panel", F.col("topic").cast("string"))
-    levelled = number_rows(leaders, ["beta", "term"], "level", ["topic"])
-    levelled = levelled.withColumn("level", F.col("level").cast("int"))
-    return levelled.orderBy("topic", F.desc("beta"), "term")
+    level = F.row_number().over(Window.partitionBy("topic").orderBy("beta", "term"))
+    return leaders.withColumn("level", level).orderBy("topic", F.desc("beta"), "term")
 
 
 def topic_log_ratio(
     beta: DataFrame, first: int = 1, second: int = 2, above: float = 0.001
 ) -> DataFrame:
-    """For terms common in either of two topics, how many doublings likelier the second makes them."""
+    """For the terms common in either of two topics, log2 of the second beta over the first."""
     a, b = f"topic{first}", f"topic{second}"
     wide = topic_columns(beta, "beta", [first, second])
     return wide.where(F.greatest(a, b) > above).withColumn("log_ratio", log2_ratio(b, a))

@@ -12,10 +12,10 @@ from inkmill.operators.attribution import attribute_works
 from inkmill.operators.lines import catalogued_lines
 from inkmill.operators.ranking import rank_counts
 from inkmill.operators.statistics import group_shares
-from inkmill.operators.tokens import content_words, count_words, keep_plain_letters, tokenize_words
+from inkmill.operators.tokens import content_words, count_words, keep_plain_letters
 from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library
-from inkmill.sources.scratch import materialize, scratch_folder
+from inkmill.sources.scratch import scratch_folder
 
 BASELINE_AUTHOR = "Orvella Thandrisk"
 BASELINE_SHELF = "Manners"
@@ -27,7 +27,8 @@ def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WORD_FREQUENCIES_SQL = f"""
-    WITH {sql.CONTENT} SELECT word, count(*) AS n FROM content GROUP BY word ORDER BY n DESC, word"""
+    WITH {sql.CONTENT}
+    SELECT word, count(*) AS n FROM content GROUP BY word ORDER BY n DESC, word"""
 
 
 def document_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,8 @@ def stop_list_effect(spark: SparkSession, folder: str) -> DataFrame:
 STOP_LIST_EFFECT_SQL = f"""
     WITH {sql.TOKENS},
     entries AS (
-        SELECT *, count(*) OVER (PARTITION BY word) AS lists FROM (SELECT DISTINCT * FROM stop_words))
+        SELECT *, count(*) OVER (PARTITION BY word) AS lists
+        FROM (SELECT DISTINCT * FROM stop_words))
     SELECT lexicon, count(DISTINCT word) AS entries, count(pos) AS removed,
         (SELECT count(*) FROM tokens) - count(pos) AS kept,
         count(pos) FILTER (lists = 1) AS removed_alone
@@ -190,7 +192,8 @@ AUTHOR_VOCABULARY_STUDY_SQL = f"""
 
 def shelf_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How alike the vocabularies of each two shelves are."""
-    return frequency.correlation_matrix(views.vocabularies(Library(spark, folder), "shelf"), "shelf")
+    counts = views.vocabularies(Library(spark, folder), "shelf")
+    return frequency.correlation_matrix(counts, "shelf")
 
 
 SHELF_CORRELATION_MATRIX_SQL = f"""
@@ -205,12 +208,8 @@ def closest_shelf(spark: SparkSession, folder: str) -> DataFrame:
     """For each unshelved work, the shelf whose vocabulary correlates best with its own."""
     library = Library(spark, folder)
     shelved = catalogued_lines(library.lines(), library.table("works").select("work_id", "shelf"))
-    unshelved = F.col("shelf").isNull()
-    # One pass counts both sides: a shelved work adds to its shelf, any other stands by itself.
-    sides = shelved.withColumn("work_id", F.when(unshelved, F.col("work_id")))
-    plain = keep_plain_letters(content_words(sides, library.table("stop_words")))
-    counts = count_words(plain, ["work_id", "shelf"])
-    works, shelves = counts.where(unshelved).drop("shelf"), counts.where(~unshelved).drop("work_id")
+    plain = keep_plain_letters(content_words(shelved, library.table("stop_words")))
+    shelves, works = frequency.count_known_and_unknown(plain, "shelf")
     return frequency.closest_group(works, "work_id", shelves, "shelf")
 
 
@@ -229,8 +228,7 @@ CLOSEST_SHELF_SQL = f"""
 def attribute_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The likely author of each anonymous work, and of one held-out work per author as a test."""
     library = Library(spark, folder)
-    signed = catalogued_lines(library.lines(), library.table("works").select("work_id", "author"))
-    return attribute_works(materialize(count_words(tokenize_words(signed), ["work_id", "author"])))
+    return attribute_works(library.lines(), library.table("works").select("work_id", "author"))
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +238,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that make up 0.2% of a shelf, found without counting its whole vocabulary."""
+    """The words that make up a 500th of a shelf, found without counting its whole vocabulary."""
     return sketches.heavy_words(views.content_words_by(Library(spark, folder), "shelf"), "shelf")
 
 

@@ -66,7 +66,8 @@ DTM_SUMMARY_SQL = f"""
     WITH {sql.CELLS}
     SELECT count(DISTINCT document) AS documents, count(DISTINCT term) AS terms, count(*) AS cells,
         documents * terms - count(*) AS empty_cells,
-        empty_cells / nullif(documents * terms, 0) AS sparsity, max(length(term))::INT AS longest_term
+        empty_cells / nullif(documents * terms, 0) AS sparsity,
+        max(length(term))::INT AS longest_term
     FROM cells"""
 
 

@@ -102,7 +102,8 @@ LEXICON_CONFLICTS_SQL = f"""
     WITH {sql.TOKENS},
     entries AS (
         SELECT word, sentiment, lexicon FROM sentiment_words UNION
-        SELECT word, if(score > 0, 'positive', 'negative'), 'scores' FROM word_scores WHERE score <> 0)
+        SELECT word, if(score > 0, 'positive', 'negative'), 'scores'
+        FROM word_scores WHERE score <> 0)
     SELECT word, n, list(lexicon ORDER BY lexicon) FILTER (sentiment = 'positive') AS positive_in,
         list(lexicon ORDER BY lexicon) FILTER (sentiment = 'negative') AS negative_in
     FROM (SELECT word, count(*) AS n FROM tokens GROUP BY word) JOIN entries USING (word)
@@ -170,7 +171,8 @@ COMPARISON_WEIGHTS_SQL = f"""
 def most_negative_chapter(spark: SparkSession, folder: str) -> DataFrame:
     """Each work's chapter with the highest share of negative words."""
     library = Library(spark, folder)
-    return sentiment.most_negative_chapters(views.annotated_tokens(library), views.polarity(library))
+    tokens = views.annotated_tokens(library)
+    return sentiment.most_negative_chapters(tokens, views.polarity(library))
 
 
 MOST_NEGATIVE_CHAPTER_SQL = f"""
@@ -204,7 +206,8 @@ def custom_stop_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     library = Library(spark, folder)
     stored = library.table("stop_words")
     stop_words = dictionaries.extend_stop_words(stored, dictionaries.MISLEADING_WORDS)
-    return sentiment.stop_word_shift(views.book_tokens(library), views.polarity(library), stop_words)
+    tokens = views.book_tokens(library)
+    return sentiment.stop_word_shift(tokens, views.polarity(library), stop_words)
 
 
 CUSTOM_STOP_SENTIMENT_SQL = f"""
@@ -221,7 +224,8 @@ CUSTOM_STOP_SENTIMENT_SQL = f"""
 def extreme_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The most positive and the most negative sentences of every work."""
     library = Library(spark, folder)
-    return sentiment.extreme_sentences(work_sentences(library.lines()), library.table("word_scores"))
+    sentences = work_sentences(library.lines())
+    return sentiment.extreme_sentences(sentences, library.table("word_scores"))
 
 
 EXTREME_SENTENCES_SQL = f"""
@@ -255,7 +259,8 @@ NEWS_TONE_SQL = f"""
 def approx_sentiment_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per shelf, estimated quartiles of its chapters' share of negative words."""
     library = Library(spark, folder)
-    chapters = sentiment.chapter_negativity(views.annotated_tokens(library), views.polarity(library))
+    tokens = views.annotated_tokens(library)
+    chapters = sentiment.chapter_negativity(tokens, views.polarity(library))
     shelved = chapters.join(library.catalog("shelf"), "work_id")
     return approximate_quartiles(shelved, "ratio", "shelf").withColumnRenamed("n", "chapters")
 

@@ -98,7 +98,8 @@ LINES = "lines AS (SELECT DISTINCT work_id, ord, text FROM book_lines)"
 
 ANNOTATED = f"""{LINES},
     annotated AS (
-        SELECT *, row_number() OVER w AS linenumber, (count_if({NUMBERED}) OVER w)::BIGINT AS chapter
+        SELECT *, row_number() OVER w AS linenumber,
+            (count_if({NUMBERED}) OVER w)::BIGINT AS chapter
         FROM lines WINDOW w AS (PARTITION BY work_id ORDER BY ord))"""
 
 TOKENS = f"""{ANNOTATED},
@@ -110,7 +111,8 @@ TOKENS = f"""{ANNOTATED},
 CONTENT = f"{TOKENS}, content AS (SELECT * FROM tokens ANTI JOIN stop_words USING (word))"
 
 LABELLED = f"""{TOKENS},
-    polarity AS (SELECT word, sentiment FROM sentiment_words WHERE lexicon = 'polarity' AND {POLAR}),
+    polarity AS (
+        SELECT word, sentiment FROM sentiment_words WHERE lexicon = 'polarity' AND {POLAR}),
     labelled AS (SELECT * FROM tokens JOIN polarity USING (word))"""
 
 TRAJECTORIES = f"""{TOKENS},
@@ -157,14 +159,16 @@ GAMMA = r"""keyed AS (
 
 CONSENSUS = f"""{GAMMA},
     classified AS (
-        SELECT * FROM gammas QUALIFY gamma = max(gamma) OVER (PARTITION BY study_id, title, chapter)),
+        SELECT * FROM gammas
+        QUALIFY gamma = max(gamma) OVER (PARTITION BY study_id, title, chapter)),
     claims AS (
         SELECT study_id, title AS consensus, topic, count(*) AS n FROM classified GROUP BY 1, 2, 3
         QUALIFY n = max(n) OVER (PARTITION BY study_id, title))"""
 
 EDITIONS = """editions AS (
         SELECT * FROM book_files WHERE content <> ''
-        QUALIFY row_number() OVER (PARTITION BY work_id ORDER BY fetched_at DESC, file_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY work_id ORDER BY fetched_at DESC, file_id DESC) = 1)"""
 
 UPLOADS = rf"""upload_lines AS (
         SELECT upload_id, kind, {numbered("items", "line_no", "text", "BIGINT")}
@@ -173,11 +177,13 @@ UPLOADS = rf"""upload_lines AS (
         SELECT *, [lower(trim(f, ' ')) FOR f IN string_split(text, chr(9))] AS fields,
             CASE WHEN len(fields) <> if(kind = 'stop', 1, 2) THEN 'fields'
                  WHEN list_contains(fields, '') THEN 'empty'
-                 WHEN kind = 'scored' AND NOT regexp_full_match(fields[2], '[+-]?[0-5]') THEN 'score'
+                 WHEN kind = 'scored' AND NOT regexp_full_match(fields[2], '[+-]?[0-5]')
+                     THEN 'score'
             END AS problem
         FROM upload_lines WHERE trim(text, ' ') <> '' AND NOT starts_with(text, '#')),
     uploads AS (
         SELECT upload_id, kind, line_no, if(problem IS NULL, fields[1], NULL) AS word,
             if(problem IS NULL AND kind = 'labelled', fields[2], NULL) AS sentiment,
-            if(problem IS NULL AND kind = 'scored', try_cast(fields[2] AS INT), NULL) AS score, problem
+            if(problem IS NULL AND kind = 'scored', try_cast(fields[2] AS INT), NULL) AS score,
+            problem
         FROM upload_fields)"""

@@ -20,7 +20,8 @@ def count_by(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(content, ["work_id"], name="uses")
 
 
-COUNT_BY_SQL = f"WITH {sql.CONTENT} SELECT work_id, word, count(*) AS uses FROM content GROUP BY ALL"
+COUNT_BY_SQL = f"""
+    WITH {sql.CONTENT} SELECT work_id, word, count(*) AS uses FROM content GROUP BY ALL"""
 
 
 def group_size(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,7 +91,8 @@ def totals_left_join(spark: SparkSession, folder: str) -> DataFrame:
 
 TOTALS_LEFT_JOIN_SQL = f"""
     WITH {sql.LABELLED},
-    totals AS (SELECT work_id, chapter, count(*) AS words FROM tokens WHERE chapter > 0 GROUP BY ALL),
+    totals AS (
+        SELECT work_id, chapter, count(*) AS words FROM tokens WHERE chapter > 0 GROUP BY ALL),
     dark AS (
         SELECT work_id, chapter, count(DISTINCT (ord, pos)) AS n
         FROM labelled WHERE sentiment = 'negative' GROUP BY ALL)

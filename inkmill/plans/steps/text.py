@@ -73,7 +73,8 @@ def lexicon_scan(spark: SparkSession, folder: str) -> DataFrame:
     """All sentiment lexicons, labelled or scored and stored or uploaded, as one table."""
     library = Library(spark, folder)
     scores = library.table("word_scores").withColumn("lexicon", F.lit("scores"))
-    return stack([_uploads(library, "labelled", "scored"), library.table("sentiment_words"), scores])
+    uploaded = _uploads(library, "labelled", "scored")
+    return stack([uploaded, library.table("sentiment_words"), scores])
 
 
 LEXICON_SCAN_SQL = f"""

@@ -21,7 +21,8 @@ def top_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
 TOP_TOPIC_TERMS_SQL = """
     SELECT *, topic::VARCHAR AS panel,
         (row_number() OVER (PARTITION BY topic ORDER BY beta, term))::INT AS level
-    FROM (SELECT * FROM model_terms QUALIFY rank() OVER (PARTITION BY topic ORDER BY beta DESC) <= 10)
+    FROM (SELECT * FROM model_terms
+          QUALIFY rank() OVER (PARTITION BY topic ORDER BY beta DESC) <= 10)
     ORDER BY topic, beta DESC, term"""
 
 
@@ -58,7 +59,8 @@ TOPIC_SPREAD_BY_TITLE_SQL = f"""
     WITH {_BOXED},
     levels AS (
         SELECT study_id, title, (row_number() OVER (
-            PARTITION BY study_id ORDER BY avg(gamma * topic)::DECIMAL(18, 12), title))::INT AS level
+            PARTITION BY study_id
+            ORDER BY avg(gamma * topic)::DECIMAL(18, 12), title))::INT AS level
         FROM gammas GROUP BY study_id, title)
     SELECT * FROM boxes JOIN levels USING (study_id, title)"""
 
@@ -108,6 +110,7 @@ def topic_confusion(spark: SparkSession, folder: str) -> DataFrame:
 TOPIC_CONFUSION_SQL = f"""
     WITH {sql.CONSENSUS},
     totals AS (SELECT study_id, title, count(DISTINCT chapter) AS total FROM gammas GROUP BY ALL)
-    SELECT study_id, title, consensus, count(DISTINCT chapter) AS chapters, chapters / total AS share
+    SELECT study_id, title, consensus, count(DISTINCT chapter) AS chapters,
+        chapters / total AS share
     FROM classified JOIN totals USING (study_id, title) LEFT JOIN claims USING (study_id, topic)
     GROUP BY study_id, title, consensus, total"""

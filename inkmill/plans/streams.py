@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkmill.jobs import views
-from inkmill.jobs.topic_studies import NEWS_TOPICS
 from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library
 from inkmill.sources.scratch import scratch_folder
-from inkmill.streaming import files, learning, lines
-from inkmill.topics.lda import LdaSettings
+from inkmill.streaming import watchers
 
 
 def stream_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Non-stop word counts per shelf, kept current as lines arrive."""
-    library, output = Library(spark, folder), scratch_folder(spark, "shelf-counts")
-    works, stop_words = library.table("works"), library.table("stop_words")
-    job = lines.shelf_word_counts(library.stream("book_lines"), works, stop_words, output)
-    return job.catch_up()
+    output = scratch_folder(spark, "word-counts")
+    return watchers.watch_word_counts(Library(spark, folder), output).catch_up()
 
 
 STREAM_WORD_FREQUENCIES_SQL = f"""
@@ -28,9 +23,8 @@ STREAM_WORD_FREQUENCIES_SQL = f"""
 
 def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The sentiment of each day's fetched lines, corrected when lines come late."""
-    library, output = Library(spark, folder), scratch_folder(spark, "daily-sentiment")
-    job = lines.daily_sentiment(library.stream("book_lines"), views.polarity(library), output)
-    return job.catch_up()
+    output = scratch_folder(spark, "daily-sentiment")
+    return watchers.watch_daily_sentiment(Library(spark, folder), output).catch_up()
 
 
 STREAM_DAILY_SENTIMENT_SQL = f"""
@@ -43,23 +37,23 @@ STREAM_DAILY_SENTIMENT_SQL = f"""
 
 def stream_sentiment_trajectory(spark: SparkSession, folder: str) -> DataFrame:
     """Every work's 80-line sentiment curve, kept current while its lines arrive out of order."""
-    library, output = Library(spark, folder), scratch_folder(spark, "sections")
-    job = lines.sentiment_sections(library.stream("book_lines"), views.polarity(library), output)
-    return job.catch_up()
+    output = scratch_folder(spark, "sentiment-sections")
+    return watchers.watch_sentiment_sections(Library(spark, folder), output).catch_up()
 
 
 STREAM_SENTIMENT_TRAJECTORY_SQL = f"""
     WITH {sql.TRAJECTORIES},
     starts AS (
-        SELECT work_id, linenumber // 80 AS index, min(ord) AS first_ord FROM annotated GROUP BY ALL)
+        SELECT work_id, linenumber // 80 AS index, min(ord) AS first_ord
+        FROM annotated GROUP BY ALL)
     SELECT * EXCLUDE (method) FROM starts JOIN trajectories USING (work_id, index)
     WHERE method = 'polarity'"""
 
 
 def stream_chapter_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every work's table of contents, kept current as its lines arrive."""
-    arriving = Library(spark, folder).stream("book_lines")
-    return lines.chapter_index(arriving, scratch_folder(spark, "chapter-index")).catch_up()
+    output = scratch_folder(spark, "chapters")
+    return watchers.watch_chapters(Library(spark, folder), output).catch_up()
 
 
 STREAM_CHAPTER_INDEX_SQL = f"""
@@ -71,9 +65,8 @@ STREAM_CHAPTER_INDEX_SQL = f"""
 
 def stream_latest_editions(spark: SparkSession, folder: str) -> DataFrame:
     """Each work's word counts, kept on its newest edition as book files arrive."""
-    library, output = Library(spark, folder), scratch_folder(spark, "edition-counts")
-    stop_words = library.table("stop_words")
-    return files.latest_edition_counts(library.stream("book_files"), stop_words, output).catch_up()
+    output = scratch_folder(spark, "editions")
+    return watchers.watch_editions(Library(spark, folder), output).catch_up()
 
 
 STREAM_LATEST_EDITIONS_SQL = f"""
@@ -85,13 +78,13 @@ STREAM_LATEST_EDITIONS_SQL = f"""
 
 def stream_topic_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving book file's topic shares under the imported model."""
-    library, output = Library(spark, folder), scratch_folder(spark, "file-topics")
-    beta = library.table("model_terms")
-    return files.file_topic_shares(library.stream("book_files"), beta, output).catch_up()
+    output = scratch_folder(spark, "file-topics")
+    return watchers.watch_file_topics(Library(spark, folder), output).catch_up()
 
 
 STREAM_TOPIC_SCORING_SQL = f"""
-    WITH totals AS (SELECT term, sum(beta) AS total FROM model_terms GROUP BY term HAVING total > 0),
+    WITH totals AS (
+        SELECT term, sum(beta) AS total FROM model_terms GROUP BY term HAVING total > 0),
     known AS (
         SELECT *, unnest((SELECT list(DISTINCT topic) FROM model_terms)) AS topic
         FROM (SELECT file_id, unnest({sql.words_of("content")}) AS term FROM book_files)
@@ -102,5 +95,5 @@ STREAM_TOPIC_SCORING_SQL = f"""
 
 def stream_topic_learning(spark: SparkSession, folder: str) -> DataFrame:
     """The betas of a two-topic model that has learned from the news batch by batch."""
-    arriving, output = Library(spark, folder).stream("news_terms"), scratch_folder(spark, "learning")
-    return learning.learn_topics(arriving, output, LdaSettings(NEWS_TOPICS)).catch_up()
+    output = scratch_folder(spark, "news-topics")
+    return watchers.watch_news_topics(Library(spark, folder), output).catch_up()

@@ -23,23 +23,23 @@ TOKEN_TABLE_BUILD_SQL = f"""
 
 def corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered book files as a stored line table; failed deliveries are set aside."""
-    files = Library(spark, folder).table("book_files")
-    return ingest.load_books(files, scratch_folder(spark, "books"))
+    return ingest.load_books(Library(spark, folder), scratch_folder(spark, "books"))
 
 
 CORPUS_INGEST_SQL = rf"""
     SELECT file_id, work_id, ord, text FROM (
-        SELECT file_id, work_id, len(items) AS last, {sql.numbered("items", "ord", "text", "BIGINT")}
+        SELECT file_id, work_id, len(items) AS last,
+            {sql.numbered("items", "ord", "text", "BIGINT")}
         FROM (SELECT *,
-                  regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS items
+                  regexp_split_to_array(
+                      regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS items
               FROM book_files))
     WHERE ord < last OR text <> ''"""
 
 
 def lexicon_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the uploaded dictionaries and report each line's entry or problem."""
-    files = Library(spark, folder).table("lexicon_files")
-    return ingest.load_lexicons(files, scratch_folder(spark, "dictionaries"))
+    return ingest.load_lexicons(Library(spark, folder), scratch_folder(spark, "dictionaries"))
 
 
 LEXICON_LOAD_SQL = f"WITH {sql.UPLOADS} SELECT * EXCLUDE (kind) FROM uploads"
@@ -56,11 +56,7 @@ DTM_LOAD_SQL = f"WITH {sql.CELLS} SELECT * FROM cells"
 
 def corpus_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored corpus after newer editions have replaced their works or added new ones."""
-    library = Library(spark, folder)
-    corpus = editions.corpus_table(spark, scratch_folder(spark, "corpus"))
-    corpus.start(library.table("book_lines"))
-    corpus.merge(library.table("book_files"))
-    return corpus.read()
+    return editions.update_corpus(Library(spark, folder), scratch_folder(spark, "corpus"))
 
 
 CORPUS_UPSERT_SQL = f"""
@@ -75,12 +71,7 @@ CORPUS_UPSERT_SQL = f"""
 
 def word_counts_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's stored count before and after new editions; only changed works are recounted."""
-    library = Library(spark, folder)
-    counts = editions.word_count_table(library.table("stop_words"), scratch_folder(spark, "counts"))
-    counts.start(library.table("book_lines"))
-    before = counts.read()
-    counts.merge(library.table("book_files"))
-    return editions.count_changes(before, counts.read())
+    return editions.update_word_counts(Library(spark, folder), scratch_folder(spark, "counts"))
 
 
 WORD_COUNTS_REFRESH_SQL = f"""

@@ -30,9 +30,8 @@ def read_lexicon_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     name = F.concat(F.lit("/"), F.substring_index("path", "/", -1)).alias("name")
-    filled = files.select(
-        name, "modificationTime", F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    )
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    filled = files.select(name, "modificationTime", content)
     # Spark lists empty files but gives them no row. They matter here, as failed deliveries.
     listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
     empty = listed.select(name).join(filled, "name", "left_anti").withColumn("content", F.lit(""))

@@ -7,6 +7,7 @@ visible. Nothing is overwritten or deleted. Each output has one writer at a time
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -17,22 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkmill.operators.joins import join_on
+from inkmill.operators.sizing import broadcast_if_few
 from inkmill.session import side_by_side
 
 MARKER = "_COMMITTED"
+_RELEASE_NAME = re.compile(r"(?P<number>\d{10})-from-(?P<first>\d+)-[0-9a-f]{32}")
 
-# A table is written in full again after this many changes, which keeps reads short.
-CHANGES_PER_SNAPSHOT = 16
+# Beyond this many releases, a table's recent ones are merged into its next write.
+MAX_RELEASES = 16
+MAX_FILTER_VALUES = 10_000
 
 
 @dataclass(frozen=True)
 class Release:
-    """One numbered folder of an output. It is either ``full`` or a change to those before it."""
+    """One folder of an output. It stands for all writes from number ``first`` up to ``number``."""
 
     spark: SparkSession
     folder: str
     number: int
-    full: bool
+    first: int
 
     def read(self, name: str) -> DataFrame:
         """One of the release's tables."""
@@ -49,20 +53,18 @@ class Release:
 
 
 def releases(spark: SparkSession, output: str, as_of: int | None = None) -> list[Release]:
-    """The finished releases that make up an output: the last full one and the changes since."""
+    """The finished releases that make up an output, oldest first, without superseded ones."""
     filesystem, root = _hadoop_path(spark, output)
     if not filesystem.exists(root):
         return []
     names = [status.getPath().getName() for status in filesystem.listStatus(root)]
     found = []
-    for name in sorted(names, reverse=True):
-        if not filesystem.exists(root.suffix(f"/{name}/{MARKER}")):
-            continue
-        number, kind, _ = name.split("-")
-        if as_of is None or int(number) <= as_of:
-            found.append(Release(spark, f"{output}/{name}", int(number), kind == "full"))
-            if found[-1].full:
-                break
+    for match in filter(None, map(_RELEASE_NAME.fullmatch, sorted(names, reverse=True))):
+        number, first = int(match["number"]), int(match["first"])
+        wanted = as_of is None or number <= as_of
+        if wanted and filesystem.exists(root.suffix(f"/{match.string}/{MARKER}")):
+            found.append(Release(spark, f"{output}/{match.string}", number, first))
+            as_of = first - 1
     return found[::-1]
 
 
@@ -76,13 +78,13 @@ def latest_release(spark: SparkSession, output: str) -> Release:
 
 @contextmanager
 def new_release(
-    spark: SparkSession, output: str, number: int | None = None, full: bool = True
+    spark: SparkSession, output: str, number: int | None = None, first: int = 0
 ) -> Iterator[Release]:
     """Open the next release of an output. It becomes visible if the ``with`` block succeeds."""
     if number is None:
         number = _next_number(releases(spark, output))
-    name = f"{number:010d}-{'full' if full else 'change'}-{uuid.uuid4().hex}"
-    release = Release(spark, f"{output}/{name}", number, full)
+    folder = f"{output}/{number:010d}-from-{first}-{uuid.uuid4().hex}"
+    release = Release(spark, folder, number, first)
     yield release
     filesystem, marker = _hadoop_path(spark, f"{release.folder}/{MARKER}")
     filesystem.create(marker, False).close()
@@ -105,17 +107,20 @@ class StoredTable:
         found = releases(self.spark, self.folder, as_of)
         if not found:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(found)
-        if self.key and len(found) > 1:
-            changed = self._scan(found[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
-            rows = join_on(rows, changed, self.key, "left")
-            rows = rows.where(F.col("_last").isNull() | (F.col("_last") == F.col("_write")))
-        return rows.where(~F.col("_cleared")).drop("_write", "_last", "_cleared")
-
-    def last_write(self) -> int | None:
-        """The number of the last finished write, if there is one."""
-        found = releases(self.spark, self.folder)
-        return found[-1].number if found else None
+        return self._latest(found).where(~F.col("_cleared")).drop("_write", "_cleared")
+
+    def read_matching(self, column: str, wanted: DataFrame) -> DataFrame:
+        """At least the rows whose integer ``column`` has a value that occurs in ``wanted``.
+
+        A moderate number of values becomes a scan filter, by which Parquet skips the other files.
+        """
+        if not releases(self.spark, self.folder):
+            return self.read()
+        values = wanted.select(column).dropna().distinct().take(MAX_FILTER_VALUES + 1)
+        if len(values) > MAX_FILTER_VALUES:
+            return self.read()
+        listed = ", ".join(str(int(row[0])) for row in values)
+        return self.read().where(f"`{column}` IN ({listed or 'NULL'})")
 
     def write(
         self, rows: DataFrame, clear: DataFrame | None = None, number: int | None = None
@@ -136,14 +141,26 @@ class StoredTable:
         if clear is not None and found:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             change = change.unionByName(cleared, allowMissingColumns=True)
-        snapshot = len(found) > CHANGES_PER_SNAPSHOT
-        if snapshot:
-            kept = join_on(self.read(), change, self.key, "left_anti") if self.key else self.read()
-            change = kept.unionByName(rows).withColumn("_cleared", F.lit(False))
-        with new_release(self.spark, self.folder, number, full=snapshot or not found) as release:
-            release.write("rows", change.withColumn("_write", F.lit(number).cast("bigint")))
+        change, first = change.withColumn("_write", F.lit(number).cast("bigint")), number
+        if len(found) >= MAX_RELEASES:
+            merged = _worth_merging(found)
+            kept = self._latest(merged)
+            if self.key:
+                kept = join_on(kept, change.select(*self.key).distinct(), self.key, "left_anti")
+            change, first = kept.unionByName(change), merged[0].first
+        with new_release(self.spark, self.folder, number, first) as release:
+            release.write("rows", change)
         return True
 
+    def _latest(self, found: Sequence[Release]) -> DataFrame:
+        """Each key's rows from its last write. The oldest release, often the bulk, is read once."""
+        rows = self._scan(found)
+        if not self.key or len(found) == 1:
+            return rows
+        changed = self._scan(found[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
+        rows = join_on(rows, broadcast_if_few(changed), self.key, "left")
+        return rows.where(F.coalesce("_last", "_write") == F.col("_write")).drop("_last")
+
     def _scan(self, found: Sequence[Release]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _write bigint")
         return reader.parquet(*(f"{release.folder}/rows" for release in found))
@@ -153,6 +170,17 @@ def _next_number(found: Sequence[Release]) -> int:
     return found[-1].number + 1 if found else 0
 
 
+def _worth_merging(found: Sequence[Release]) -> Sequence[Release]:
+    """The releases from the oldest one that the later ones outweigh, and at least the last two.
+
+    A large release is thus rewritten only when that doubles it, not on every merge.
+    """
+    paths = (_hadoop_path(release.spark, release.folder) for release in found)
+    sizes = [filesystem.getContentSummary(path).getLength() for filesystem, path in paths]
+    outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+    return found[next(outweighed, -2) :]
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

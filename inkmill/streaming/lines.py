@@ -5,21 +5,22 @@ Each takes a stream of ``work_id, ord, text, fetched_at`` and returns a ``Stream
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import is_heading, section_index, words
 from inkmill.operators.dictionaries import POLARITIES, label_weights, net_sentiment
-from inkmill.operators.joins import join_on
-from inkmill.operators.lines import annotate_lines, catalogued_lines, number_lines
-from inkmill.operators.reshape import stack
+from inkmill.operators.lines import annotate_lines, catalogued_lines, number_lines, unique_lines
 from inkmill.operators.sentiment import SECTION_LINES, look_up
 from inkmill.operators.tokens import content_words, count_words
 from inkmill.sources.outputs import StoredTable
 from inkmill.streaming.runner import StreamJob
 from inkmill.streaming.stretches import Stretches
+from inkmill.streaming.totals import SEEN_SCHEMA, RunningTotals
 
-_LINE_KEY = ["work_id", "ord"]
+_LINE = ["work_id", "ord", "text"]
 _COUNTS = "negative bigint, positive bigint"
 
 
@@ -27,31 +28,30 @@ def shelf_word_counts(
     lines: DataFrame, works: DataFrame, stop_words: DataFrame, output: str
 ) -> StreamJob:
     """Keep ``shelf, word, n`` current. Works without a shelf form one null shelf."""
-    key = ["shelf", "word"]
     schema = "shelf string, word string, n bigint"
-    table = StoredTable(lines.sparkSession, f"{output}/word_counts", schema, key)
+    table = StoredTable(lines.sparkSession, f"{output}/word_counts", schema, ["shelf", "word"])
 
-    def add(batch: DataFrame, number: int) -> None:
-        shelved = catalogued_lines(batch, works.select("work_id", "shelf"), "left")
-        fresh = count_words(content_words(shelved, stop_words), ["shelf"])
-        both = stack([table.read(), fresh.withColumn("fresh", F.lit(True))])
-        totals = both.groupBy(*key).agg(F.sum("n").alias("n"), F.max("fresh").alias("changed"))
-        table.write(totals.where("changed"), number=number)
+    def count(fresh: DataFrame) -> DataFrame:
+        shelved = catalogued_lines(fresh, works.select("work_id", "shelf"), "left")
+        return count_words(content_words(shelved, stop_words), ["shelf"])
 
-    return StreamJob(_first_copies(lines), output, add, table.read)
+    return _totals_job(lines.select(*_LINE), output, table, count)
 
 
 def daily_sentiment(lines: DataFrame, lexicon: DataFrame, output: str) -> StreamJob:
     """Keep the line count and sentiment of each ``fetch_day`` current, past days included."""
     schema = f"fetch_day date, lines bigint, {_COUNTS}, sentiment bigint"
     table = StoredTable(lines.sparkSession, f"{output}/days", schema, ["fetch_day"])
-    days = (
-        _labelled_words(lines.dropDuplicates(_LINE_KEY), lexicon)
-        .groupBy(F.col("fetched_at").cast("date").alias("fetch_day"))
-        .agg(F.count_if(F.zeroifnull("place") == 0).alias("lines"), *_polarity_sums())
-        .withColumn("sentiment", net_sentiment())
-    )
-    return StreamJob(days, output, lambda rows, number: table.write(rows, number=number), table.read)
+
+    def count(fresh: DataFrame) -> DataFrame:
+        return (
+            _labelled_words(unique_lines(fresh), lexicon)
+            .groupBy(F.col("fetched_at").cast("date").alias("fetch_day"))
+            .agg(F.count_if(F.zeroifnull("place") == 0).alias("lines"), *_polarity_sums())
+            .withColumn("sentiment", net_sentiment())
+        )
+
+    return _totals_job(lines, output, table, count)
 
 
 def sentiment_sections(
@@ -72,15 +72,16 @@ def sentiment_sections(
             .agg(F.min("ord").alias("first_ord"), *_polarity_sums())
         )
 
-    def add(batch: DataFrame, number: int) -> None:
-        counted = _labelled_words(batch, lexicon).groupBy(*_LINE_KEY).agg(*_polarity_sums())
-        Stretches(ledger, table, "index", cut).add(counted, number)
+    def count_labels(batch: DataFrame) -> DataFrame:
+        labelled = _labelled_words(unique_lines(batch), lexicon)
+        return labelled.groupBy("work_id", "ord").agg(*_polarity_sums())
 
     def read() -> DataFrame:
         scored = table.read().where(F.col("negative") + F.col("positive") > 0)
         return scored.withColumn("sentiment", net_sentiment())
 
-    return StreamJob(_first_copies(lines), output, add, read)
+    sections = Stretches(ledger, table, "index", count_labels, cut)
+    return StreamJob(lines.select(*_LINE), output, sections.add, read)
 
 
 def chapter_index(lines: DataFrame, output: str) -> StreamJob:
@@ -106,13 +107,18 @@ def chapter_index(lines: DataFrame, output: str) -> StreamJob:
             )
         )
 
-    headings_only = lines.withColumn("text", F.when(is_heading("text"), F.col("text")))
-    chapters = Stretches(ledger, table, "chapter", cut)
-    return StreamJob(_first_copies(headings_only), output, chapters.add, table.read)
+    def keep_headings(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("text", F.when(is_heading("text"), F.col("text")))
 
+    chapters = Stretches(ledger, table, "chapter", keep_headings, cut)
+    return StreamJob(lines.select(*_LINE), output, chapters.add, table.read)
 
-def _first_copies(lines: DataFrame) -> DataFrame:
-    return lines.select(*_LINE_KEY, "text").dropDuplicates(_LINE_KEY)
+
+def _totals_job(
+    lines: DataFrame, output: str, table: StoredTable, count: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
+    seen = StoredTable(lines.sparkSession, f"{output}/seen_lines", SEEN_SCHEMA)
+    return StreamJob(lines, output, RunningTotals(table, seen, count).add, table.read)
 
 
 def _labelled_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -121,5 +127,5 @@ def _labelled_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     return look_up(tokens.drop("text"), label_weights(lexicon), "left")
 
 
-def _polarity_sums() -> list:
+def _polarity_sums() -> list[Column]:
     return [F.zeroifnull(F.sum(label)).alias(label) for label in POLARITIES]

@@ -8,17 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from inkmill.session import session_settings
-from inkmill.sources.scratch import materialize
-
-# No line is ever too late, so the keys of all lines stay in the state. That belongs on disk.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -36,19 +25,11 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(self._apply_once)
-        )
-        with session_settings(self.rows.sparkSession, _STATE_SETTINGS):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.rows.writeStream.foreachBatch(self.apply)
+        writer = writer.option("checkpointLocation", f"{self.output}/progress")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
-
-    def _apply_once(self, batch: DataFrame, number: int) -> None:
-        # State advances as a batch is computed, so that must happen once, even if all writes skip.
-        self.apply(materialize(batch), number)

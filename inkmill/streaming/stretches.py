@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
+from inkmill.operators.sizing import broadcast_if_few
 from inkmill.sources.outputs import StoredTable
 from inkmill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Stretches:
-    """A ``table`` of consecutive stretches of lines, and a ``ledger`` of what each line brings.
+    """A ``table`` of consecutive stretches of lines, and a ``ledger`` of what ``describe`` keeps.
 
     A work's stretches are numbered in the column ``counter`` and know their ``first_ord``. New
     lines leave the stretches before them alone, so only a work's tail is cut again: from the
@@ -27,23 +28,24 @@ class Stretches:
     ledger: StoredTable
     table: StoredTable
     counter: str
+    describe: Callable[[DataFrame], DataFrame]
     cut: Callable[[DataFrame], DataFrame]
 
     def add(self, lines: DataFrame, number: int) -> None:
-        """Record a batch of lines that haven't been seen before, and correct the stretches."""
-        self.ledger.write(lines.sortWithinPartitions("work_id", "ord"), number=number)
-        resume = materialize(self._resume_points(lines))
-        tails = join_on(self.ledger.read(), resume, ["work_id"])
+        """Record a batch and correct the stretches. Repeats are left for ``cut`` to drop."""
+        entries = self.describe(lines).sortWithinPartitions("work_id", "ord")
+        self.ledger.write(entries, number=number)
+        earliest = materialize(lines.groupBy("work_id").agg(F.min("ord").alias("earliest")))
+        stored = self.table.read_matching("work_id", earliest)
+        resume = broadcast_if_few(materialize(self._resume_points(stored, earliest)))
+        tails = join_on(self.ledger.read_matching("work_id", earliest), resume, ["work_id"])
         tails = tails.where((F.col("resumed") == 0) | (F.col("ord") >= F.col("first_ord")))
         self.table.write(self.cut(tails.drop("first_ord")), number=number)
 
-    def _resume_points(self, lines: DataFrame) -> DataFrame:
-        earliest = lines.groupBy("work_id").agg(F.min("ord").alias("earliest"))
-        stored = self.table.read().select("work_id", self.counter, "first_ord")
-        intact = F.col("first_ord") < F.col("earliest")
+    def _resume_points(self, stored: DataFrame, earliest: DataFrame) -> DataFrame:
         return (
-            join_on(stored, earliest, ["work_id"])
-            .where(intact)
+            join_on(stored, broadcast_if_few(earliest), ["work_id"])
+            .where(F.col("first_ord") < F.col("earliest"))
             .unionByName(earliest, allowMissingColumns=True)
             .groupBy("work_id")
             .agg(

@@ -24,34 +24,63 @@ WARM_TERM_PRIOR = 1.0
 # Multiples of this add up exactly, so a fit doesn't depend on how the data is partitioned.
 COUNT_UNIT = 2.0**-20
 
+# Stands in for a divisor of 0, where the dividend is 0 too; no count overflows when divided by it.
+_ALMOST_ZERO = 1e-280
 
-class Cells:
+# Iterating on this many cells at a time keeps the arrays in the processor's cache.
+CELLS_PER_CHUNK = 8192
+
+
+class Counts:
+    """The cell counts ``n`` of consecutive documents that have ``lengths`` cells each."""
+
+    def __init__(self, lengths: np.ndarray, n: np.ndarray):
+        self.lengths = lengths
+        self.starts = np.cumsum(lengths) - lengths
+        self.n = n
+
+    def spread(self, per_document: np.ndarray) -> np.ndarray:
+        """Repeat each document's values for its cells."""
+        return np.repeat(per_document, self.lengths, axis=-1)
+
+    def by_document(self, per_cell: np.ndarray) -> np.ndarray:
+        """Sum the cells of each document."""
+        return np.add.reduceat(per_cell, self.starts, axis=-1)
+
+    def divide(self, shares: np.ndarray, beta: np.ndarray) -> np.ndarray:
+        """Divide each cell's count among the topics in proportion to share times beta."""
+        parts = self.spread(shares)
+        parts *= beta
+        parts *= self.n / np.maximum(parts.sum(axis=0), _ALMOST_ZERO)
+        return parts
+
+    def chunks(self) -> Iterator[tuple[Counts, slice]]:
+        """Runs of whole documents, each with the slice of cells that it covers."""
+        firsts = np.unique(self.starts // CELLS_PER_CHUNK, return_index=True)[1]
+        for start, lengths in zip(self.starts[firsts], np.split(self.lengths, firsts[1:])):
+            span = slice(start, start + lengths.sum())
+            yield Counts(lengths, self.n[span]), span
+
+
+class Cells(Counts):
     """The non-zero cells of a batch of ``model, document, terms, counts`` rows, as flat arrays."""
 
     def __init__(self, batch: pa.RecordBatch):
+        n = pc.list_flatten(batch["counts"]).to_numpy().astype(np.float64)
+        super().__init__(pc.list_value_length(batch["counts"]).to_numpy(), n)
         self.keys = {"model": batch["model"], "document": batch["document"]}
-        self.lengths = pc.list_value_length(batch["terms"]).to_numpy()
-        self.n = pc.list_flatten(batch["counts"]).to_numpy().astype(np.float64)
         models = pc.dictionary_encode(batch["model"])
         terms = pc.dictionary_encode(pc.list_flatten(batch["terms"]))
         width = len(terms.dictionary)
         model_of_cell = self.spread(models.indices.to_numpy().astype(np.int64))
         pairs = pc.dictionary_encode(pa.array(model_of_cell * width + terms.indices.to_numpy()))
         model_of, term_of = np.divmod(pairs.dictionary.to_numpy(), width)
-        self.term_of_cell = pairs.indices.to_numpy()
+        self.term_of_cell = pairs.indices.to_numpy().astype(np.intp)
         self.vocabulary = {
             "model": models.dictionary.take(model_of),
             "term": terms.dictionary.take(term_of),
         }
 
-    def spread(self, per_document: np.ndarray) -> np.ndarray:
-        """Repeat each document's values for its cells."""
-        return np.repeat(per_document, self.lengths, axis=-1)
-
-    def by_document(self, per_cell: np.ndarray) -> np.ndarray:
-        """Sum the cells of each document."""
-        return np.add.reduceat(per_cell, np.cumsum(self.lengths) - self.lengths, axis=-1)
-
     def by_term(self, per_cell: np.ndarray) -> np.ndarray:
         """Sum the cells of each term of the batch's vocabulary."""
         return np.stack([np.bincount(self.term_of_cell, row) for row in per_cell])
@@ -64,15 +93,6 @@ class Cells:
         local[:, found["slot"].to_numpy()] = beta[:, found["column"].to_numpy()]
         return local.take(self.term_of_cell, axis=1)
 
-    def divide(self, shares: np.ndarray, beta: np.ndarray) -> np.ndarray:
-        """Divide each cell's count among the topics in proportion to share times beta."""
-        parts = self.spread(shares) * beta
-        total = parts.sum(axis=0)
-        total[total == 0] = 1.0
-        parts /= total
-        parts *= self.n
-        return parts
-
 
 Task = Callable[[Cells, Sequence[np.ndarray]], dict]
 
@@ -129,12 +149,12 @@ def lda_pilot(sample: pa.Table, *, topics: int, seed: int, alpha: float, eta: fl
     cells = Cells(batch)
     random = np.random.default_rng([seed, batch["start"][0].as_py()])
     parts = cells.spread(random.dirichlet(np.ones(topics), len(batch)).T) * cells.n
-    weights = None
+    weights = np.ones((topics, len(batch)))
     for step in range(PILOT_STEPS):
         warm = step < PILOT_STEPS // 2
         counts = cells.by_term(parts) + (WARM_TERM_PRIOR if warm else eta)
         beta = (counts / counts.sum(axis=1, keepdims=True)).take(cells.term_of_cell, axis=1)
-        weights = _infer(cells, beta, WARM_DOCUMENT_PRIOR / topics if warm else alpha, 2, weights)
+        weights = _improve(cells, beta, weights, WARM_DOCUMENT_PRIOR / topics if warm else alpha, 2)
         parts = cells.divide(np.exp(digamma(weights)), beta)
     whole = [0, len(cells.vocabulary["term"])]
     return pa.table(
@@ -150,13 +170,12 @@ def lda_pilot(sample: pa.Table, *, topics: int, seed: int, alpha: float, eta: fl
 
 def plain_mixtures(cells: Cells, betas: Sequence[np.ndarray], *, steps: int) -> dict:
     """Per document, its topic shares after some steps of EM without priors under fixed betas."""
-    shares, _ = _plain_steps(cells, list(betas) * steps)
-    return {**cells.keys, "gamma": _rows(shares)}
+    return {**cells.keys, "gamma": _rows(_plain_shares(cells, list(betas) * steps, steps))}
 
 
 def plain_counts(cells: Cells, betas: Sequence[np.ndarray]) -> dict:
     """Per term, its parts in the last of a series of EM steps, each under its own betas."""
-    _, parts = _plain_steps(cells, betas)
+    parts = cells.divide(_plain_shares(cells, betas, len(betas) - 1), betas[-1])
     return {**cells.vocabulary, "counts": _rows(cells.by_term(parts))}
 
 
@@ -167,28 +186,37 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + step) for step in range(6))
 
 
-def _infer(
-    cells: Cells,
-    beta: np.ndarray,
-    alpha: float,
-    steps: int = INFERENCE_STEPS,
-    weights: np.ndarray | None = None,
-) -> np.ndarray:
+def _infer(cells: Counts, beta: np.ndarray, alpha: float) -> np.ndarray:
     """The documents' variational Dirichlet parameters (Blei, Ng and Jordan 2003, section 5.2)."""
-    if weights is None:
-        weights = np.ones((len(beta), len(cells.lengths)))
+    return np.hstack(
+        [
+            _improve(chunk, beta[:, span], _equal_shares(chunk, beta), alpha, INFERENCE_STEPS)
+            for chunk, span in cells.chunks()
+        ]
+    )
+
+
+def _improve(
+    cells: Counts, beta: np.ndarray, weights: np.ndarray, alpha: float, steps: int
+) -> np.ndarray:
     for _ in range(steps):
         weights = alpha + cells.by_document(cells.divide(np.exp(digamma(weights)), beta))
     return weights
 
 
-def _plain_steps(cells: Cells, betas: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    shares = np.ones((len(betas[0]), len(cells.lengths)))
-    words = cells.by_document(cells.n)
-    for beta in betas:
-        parts = cells.divide(shares, beta)
-        shares = cells.by_document(parts) / words
-    return shares, parts
+def _plain_shares(cells: Counts, betas: Sequence[np.ndarray], steps: int) -> np.ndarray:
+    """The documents' shares after a step under each of the first ``steps`` betas."""
+    results = []
+    for chunk, span in cells.chunks():
+        shares, words = _equal_shares(chunk, betas[0]), chunk.by_document(chunk.n)
+        for beta in betas[:steps]:
+            shares = chunk.by_document(chunk.divide(shares, beta[:, span])) / words
+        results.append(shares)
+    return np.hstack(results)
+
+
+def _equal_shares(cells: Counts, beta: np.ndarray) -> np.ndarray:
+    return np.full((len(beta), len(cells.lengths)), 1 / len(beta))
 
 
 def _log_likelihood(cells: Cells, weights: np.ndarray, beta: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
@@ -25,32 +25,37 @@ TERM_KEY = ["model", "term"]
 
 @dataclass(frozen=True)
 class Betas:
-    """``model, term, beta`` with an array of topics per row; also broadcast if it is small."""
+    """Topic probabilities on their way to the tasks.
+
+    A small model travels as a ``broadcast``. Any other stays a ``table`` of ``model, term, beta``
+    with an array of topics per row.
+    """
 
-    table: DataFrame
     topics: int
-    broadcast: Broadcast | None
+    table: DataFrame | None = None
+    broadcast: Broadcast | None = None
 
     @classmethod
     def as_given(cls, table: DataFrame, topics: int) -> Betas:
         """Probabilities that are used as they are."""
         if not is_small(table, topics):
-            return cls(table, topics, None)
+            return cls(topics, table=table)
         local = table.toArrow()
-        return cls(table, topics, _broadcast(table, local, _matrix(local["beta"], topics)))
+        beta = _matrix(local["beta"], topics)
+        return cls(topics, broadcast=_broadcast(table.sparkSession, local, beta))
 
     @classmethod
     def from_counts(
         cls, counts: DataFrame, topics: int, smoothing: float, local: pa.Table | None
     ) -> Betas:
         """Each term's share of its topic's smoothed ``counts``; ``local`` is a small one's copy."""
-        table = normalize(counts, topics, smoothing)
         if local is None:
-            return cls(table, topics, None)
+            return cls(topics, table=normalize(counts, topics, smoothing))
         smoothed = _matrix(local["counts"], topics) + smoothing
         model = pc.dictionary_encode(local["model"].combine_chunks()).indices.to_numpy()
-        totals = np.stack([np.bincount(model, topic)[model] for topic in smoothed])
-        return cls(table, topics, _broadcast(table, local, smoothed / np.where(totals, totals, 1)))
+        totals = np.array([np.bincount(model, topic)[model] for topic in smoothed])
+        beta = smoothed / np.where(totals, totals, 1)
+        return cls(topics, broadcast=_broadcast(counts.sparkSession, local, beta))
 
 
 @dataclass(frozen=True)
@@ -118,14 +123,15 @@ def is_small(terms: DataFrame, topics: int) -> bool:
 
 def sum_by_topic(topics: int) -> Column:
     """Aggregate: the element-wise sum of the ``counts`` arrays."""
-    return F.array(*(F.sum(F.col("counts")[topic]) for topic in range(topics)))
+    sums = (F.sum(F.col("counts")[topic]) for topic in range(topics))
+    return F.array(*sums).cast("array<double>")
 
 
 def normalize(counts: DataFrame, topics: int, smoothing: float) -> DataFrame:
     """``model, term, beta`` from ``model, term, counts``. A topic without counts is all zeros."""
     smoothed = counts.withColumn("counts", F.transform("counts", lambda count: count + smoothing))
     totals = smoothed.groupBy("model").agg(sum_by_topic(topics).alias("totals"))
-    beta = F.zip_with("counts", "totals", lambda count, total: F.zeroifnull(F.try_divide(count, total)))
+    beta = F.zip_with("counts", "totals", lambda n, total: F.zeroifnull(F.try_divide(n, total)))
     return join_on(smoothed, totals, ["model"]).select(*TERM_KEY, beta.alias("beta"))
 
 
@@ -145,6 +151,6 @@ def _matrix(arrays: pa.ChunkedArray, topics: int) -> np.ndarray:
     return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), topics).T
 
 
-def _broadcast(table: DataFrame, local: pa.Table, beta: np.ndarray) -> Broadcast:
+def _broadcast(spark: SparkSession, local: pa.Table, beta: np.ndarray) -> Broadcast:
     terms = local.select(TERM_KEY).append_column("column", pa.array(np.arange(len(local))))
-    return table.sparkSession.sparkContext.broadcast((terms.combine_chunks(), beta))
+    return spark.sparkContext.broadcast((terms.combine_chunks(), beta))

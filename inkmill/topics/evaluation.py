@@ -69,7 +69,8 @@ def seed_stability(corpus: Corpus, settings: LdaSettings, other_seed: int) -> Da
 
     def assign(column: str) -> DataFrame:
         model = fit_topics(corpus, replace(settings, seed=seeds[column]))
-        return strongest_topics(model.mixtures(corpus)).select("document", F.col("topic").alias(column))
+        strongest = strongest_topics(model.mixtures(corpus))
+        return strongest.select("document", F.col("topic").alias(column))
 
     fits = stack(side_by_side(corpus.documents.sparkSession, assign, seeds))
     topics = materialize(fits.groupBy("document").agg(*(F.max(name).alias(name) for name in seeds)))

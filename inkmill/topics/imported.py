@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.numeric import flush_to_zero
 from inkmill.operators.sizing import broadcast_if_small
-from inkmill.topics import batches
-from inkmill.topics.corpus import TERM_KEY, Betas, Corpus, one_row_per_topic, sum_by_topic
 from inkmill.sources.scratch import materialize
+from inkmill.topics import batches
+from inkmill.topics.corpus import (
+    TERM_KEY,
+    Betas,
+    Corpus,
+    normalize,
+    one_row_per_topic,
+    sum_by_topic,
+)
 
 NEGLIGIBLE = 1e-100
 
@@ -26,20 +33,17 @@ class ImportedModel:
 
     def __init__(self, beta: DataFrame):
         self.numbers = sorted(row.topic for row in beta.select("topic").distinct().collect())
-        cells = (F.max(F.when(F.col("topic") == n, F.col("beta")).otherwise(0)) for n in self.numbers)
+        topic = F.col("topic")
+        cells = (F.max(F.when(topic == n, F.col("beta")).otherwise(0)) for n in self.numbers)
         by_term = beta.where(F.col("beta") > 0).groupBy("term")
         self.terms = by_term.agg(F.array(*cells).cast("array<double>").alias("beta"))
 
-    def known_tokens(self, tokens: DataFrame) -> DataFrame:
-        """The tokens whose ``word`` the model knows."""
-        known = broadcast_if_small(self.terms.select(F.col("term").alias("word")))
-        return tokens.join(known, "word", "left_semi")
-
     def word_shares(self, tokens: DataFrame, by: Sequence[str]) -> DataFrame:
         """A quick estimate of each group's topic ``share``, dividing words by their betas alone."""
         total = F.aggregate("beta", F.lit(0.0), lambda so_far, beta: so_far + beta)
         parts = self.terms.select(
-            F.col("term").alias("word"), F.transform("beta", lambda beta: beta / total).alias("counts")
+            F.col("term").alias("word"),
+            F.transform("beta", lambda beta: beta / total).alias("counts"),
         )
         sums = (
             tokens.join(broadcast_if_small(parts), "word")
@@ -63,6 +67,8 @@ class ImportedModel:
         A pass works each document's shares out again from the betas of the earlier steps. That
         is cheaper than writing the whole corpus back with new shares after every step.
         """
+        if steps < 1:
+            raise ValueError("refining takes at least one step")
         corpus, topics = self._corpus(cells), len(self.numbers)
         history = [self._betas()]
         for _ in range(steps):
@@ -72,7 +78,8 @@ class ImportedModel:
             local = counts.toArrow() if history[0].broadcast else None
             history.append(Betas.from_counts(counts, topics, 0.0, local))
         beta = flush_to_zero(F.col("beta"), NEGLIGIBLE).alias("beta")
-        return one_row_per_topic(history[-1].table, "beta", self.numbers).select("topic", "term", beta)
+        refined = normalize(counts, topics, smoothing=0.0)
+        return one_row_per_topic(refined, "beta", self.numbers).select("topic", "term", beta)
 
     def _corpus(self, cells: DataFrame) -> Corpus:
         known = broadcast_if_small(self.terms.select("term"))
