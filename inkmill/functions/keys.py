@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CHAPTER_NUMBER = r"\A[1-9][0-9]{0,8}\z"
+# Any number of this many digits fits 64 bits.
+CHAPTER_DIGITS = 18
 
 
 def document_key(title: Column | str, chapter: Column | str) -> Column:
@@ -13,14 +14,15 @@ def document_key(title: Column | str, chapter: Column | str) -> Column:
     return F.concat(title, F.lit("_"), chapter)
 
 
-def split_document_key(document: str) -> dict[str, Column]:
+def split_document_key(document: str, digits: int = CHAPTER_DIGITS) -> dict[str, Column]:
     """The ``title`` and ``chapter`` in a document key, for ``DataFrame.withColumns``.
 
     The split is at the last underscore, since titles can hold underscores too. Both parts are
-    null for a key that doesn't end in a chapter number.
+    null for a key that doesn't end in a chapter number of at most ``digits`` digits.
     """
     suffix = F.substring_index(document, "_", -1)
-    well_formed = F.col(document).contains("_") & suffix.rlike(_CHAPTER_NUMBER)
+    is_number = suffix.rlike(rf"\A[1-9][0-9]{{0,{digits - 1}}}\z")
+    well_formed = F.col(document).contains("_") & is_number
     return {
         "title": F.when(well_formed, F.left(document, F.length(document) - F.length(suffix) - 1)),
         "chapter": F.when(well_formed, suffix.try_cast("bigint")),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters, marks, digits and underscores, with inner apostrophes. The quantifiers are possessive
+# Letters, marks, digits and underscores, with inner apostrophes. The group repeats possessively
 # so that a freak word of any length cannot overflow the regex engine's stack.
-WORD = r"[\p{L}\p{M}\p{N}_]++(?:['’][\p{L}\p{M}\p{N}_]++)*+"
+WORD = r"[\p{L}\p{M}\p{N}_]+(?:['’][\p{L}\p{M}\p{N}_]+)*+"
 
 # The part of a word that is compared between authors: no emphasis marks, digits or accents.
 PLAIN_LETTERS = r"[a-z']+"

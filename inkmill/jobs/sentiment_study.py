@@ -22,8 +22,8 @@ def study_sentiment(
     """Number and tokenize the lines once, as ``line_words``, and write what follows from them.
 
     That is ``sections`` under all three lexicons, ``joy_words`` and ``most_negative_chapters`` per
-    work, ``word_contributions`` and their ``top_words``, the weights of the ``word_cloud`` and the
-    ``comparison_cloud``, and a ``summary`` of every work.
+    work, ``word_contributions`` with their ``word_matrix`` and ``top_words``, the weights of the
+    ``word_cloud`` and the ``comparison_cloud``, and a ``summary`` of every work.
     """
     polarity = views.polarity(library)
     joy = with_labels(library.lexicon("emotion"), ["joy"])
@@ -49,6 +49,7 @@ def study_sentiment(
         release.write_all(
             {
                 "top_words": sentiment.top_sentiment_words(contributions),
+                "word_matrix": matrix,
                 "comparison_cloud": sentiment.comparison_weights(matrix),
                 "summary": _summarize_works(line_words, sections),
             }

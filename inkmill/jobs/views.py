@@ -11,6 +11,9 @@ from inkmill.operators.sizing import use_all_cores
 from inkmill.operators.topic_tables import chapter_gamma
 from inkmill.sources.library import Library
 
+# In an imported study, a longer number at the end of a document key is taken to be a mistake.
+STUDY_CHAPTER_DIGITS = 9
+
 
 def documents(library: Library) -> DataFrame:
     """The general document collection, spread for work on its text."""
@@ -27,10 +30,15 @@ def annotated_tokens(library: Library) -> DataFrame:
     return tokens.tokenize_words(lines.annotate_lines(library.lines()))
 
 
+def book_tallies(library: Library) -> DataFrame:
+    """``book_tokens`` in bulk, for counts over the whole corpus."""
+    return tokens.tally_words(lines.unique_lines(library.lines()))
+
+
 def word_counts(library: Library) -> DataFrame:
     """``word, n`` over all works, without stop words."""
-    content = tokens.remove_stop_words(book_tokens(library), library.table("stop_words"))
-    return tokens.count_words(content)
+    content = tokens.remove_stop_words(book_tallies(library), library.table("stop_words"))
+    return tokens.sum_tallies(content)
 
 
 def content_words_by(library: Library, attribute: str) -> DataFrame:
@@ -39,10 +47,18 @@ def content_words_by(library: Library, attribute: str) -> DataFrame:
     return tokens.content_words(catalogued, library.table("stop_words"))
 
 
-def vocabularies(library: Library, attribute: str) -> DataFrame:
-    """Counts of non-stop words per author or shelf, cut to plain letters for comparing."""
-    plain = tokens.keep_plain_letters(content_words_by(library, attribute))
-    return tokens.count_words(plain, [attribute])
+def author_vocabularies(library: Library) -> DataFrame:
+    """``author, word, n`` for non-stop words, cut to plain letters for comparing."""
+    plain = tokens.keep_plain_letters(content_words_by(library, "author"))
+    return tokens.count_words(plain, ["author"])
+
+
+def shelf_vocabularies(library: Library) -> DataFrame:
+    """Like ``author_vocabularies``, per ``shelf``. Shelves are few, so they are tallied."""
+    shelved = lines.catalogued_lines(library.lines(), library.catalog("shelf"))
+    tallies = tokens.tally_words(shelved, ["shelf"])
+    content = tokens.remove_stop_words(tallies, library.table("stop_words"))
+    return tokens.sum_tallies(tokens.keep_plain_letters(content), ["shelf"])
 
 
 def polarity(library: Library) -> DataFrame:
@@ -52,7 +68,7 @@ def polarity(library: Library) -> DataFrame:
 
 def polarity_counts(library: Library) -> DataFrame:
     """``word, sentiment, n`` over all works under the general-purpose lexicon."""
-    return sentiment_word_counts(book_tokens(library), polarity(library))
+    return sentiment_word_counts(book_tallies(library), polarity(library), weight="n")
 
 
 def sentiment_methods(library: Library) -> dict[str, DataFrame]:
@@ -94,4 +110,4 @@ def study_shares(library: Library) -> DataFrame:
 
 def study_gamma(library: Library) -> DataFrame:
     """``study_id, title, chapter, topic, gamma`` for the sound rows of the stored studies."""
-    return chapter_gamma(study_shares(library))
+    return chapter_gamma(study_shares(library), STUDY_CHAPTER_DIGITS)

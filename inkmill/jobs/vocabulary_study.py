@@ -17,7 +17,7 @@ def study_vocabularies(library: Library, output: str, baseline: str) -> Release:
     per author in ``correlations``, and a ``summary`` of every author.
     """
     with new_release(library.spark, output) as release:
-        counts = release.write("word_counts", views.vocabularies(library, "author"))
+        counts = release.write("word_counts", views.author_vocabularies(library))
         own = counts.where(F.col("author") == baseline).drop("author")
         shared = frequency.shared_with_baseline(counts, "author", baseline)
         release.write_all(

@@ -44,15 +44,13 @@ def top_words(counts: DataFrame, by: str, n: int = 10, shared: str = "groups") -
     return join_on(leaders, lists, ["word"])
 
 
-def stop_list_effect(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+def stop_list_effect(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per stop list: its ``entries`` and the tokens it removes, keeps, and is alone in removing."""
     listing = stop_words.groupBy("word").agg(F.sort_array(F.collect_set("lexicon")).alias("lists"))
     usage = (
-        tokens.groupBy("word")
-        .count()
-        .join(broadcast_if_small(listing), "word", "left")
+        counts.join(broadcast_if_small(listing), "word", "left")
         .groupBy("lists")
-        .agg(F.sum("count").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     removals = (
         usage.select(F.explode_outer("lists").alias("lexicon"), "lists", "n")

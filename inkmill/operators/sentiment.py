@@ -37,12 +37,15 @@ def look_up(tokens: DataFrame, dictionary: DataFrame, how: str = "inner") -> Dat
 
 
 def sentiment_word_counts(
-    tokens: DataFrame, lexicon: DataFrame, by: Sequence[str] = ()
+    tokens: DataFrame, lexicon: DataFrame, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """How much each word contributes to each ``sentiment``, as ``n``."""
-    weights = lexicon.groupBy("word", "sentiment").agg(F.count("*").alias("entries"))
-    labelled = look_up(tokens, weights).groupBy(*by, "word", "sentiment")
-    return labelled.agg(F.sum("entries").alias("n"))
+    """How much each word contributes to each ``sentiment``, as ``n``.
+
+    If a row stands for several occurrences, ``weight`` is the column that says how many.
+    """
+    entries = lexicon.groupBy("word", "sentiment").agg(F.count("*").alias("entries"))
+    labelled = look_up(tokens, entries).groupBy(*by, "word", "sentiment")
+    return labelled.agg(F.sum(F.col("entries") * (F.col(weight) if weight else 1)).alias("n"))
 
 
 def top_sentiment_words(counts: DataFrame, n: int = 10) -> DataFrame:

@@ -16,6 +16,17 @@ def tokenize_words(texts: DataFrame, column: str = "text", pattern: str = WORD)
     return unnest(texts, column, words(column, pattern), "word")
 
 
+def tally_words(texts: DataFrame, by: Sequence[str] = (), column: str = "text") -> DataFrame:
+    """Tokens in bulk: each ``word`` row stands for ``n`` occurrences, and a word can have several.
+
+    Text is split at spaces and counted first, so the costly word pattern runs only on the
+    different pieces. Where groups are few and large, that is less than half the work.
+    """
+    pieces = texts.select(*by, F.explode(F.split(column, " ")).alias("piece"))
+    counted = pieces.groupBy(*by, "piece").agg(F.count("*").alias("n"))
+    return counted.select(*by, F.explode(words("piece")).alias("word"), "n")
+
+
 def tokenize_sentences(texts: DataFrame, column: str = "text") -> DataFrame:
     """Replace a text column with ``pos`` and a lower-cased ``sentence``, each row by itself.
 
@@ -52,6 +63,11 @@ def count_words(tokens: DataFrame, by: Sequence[str] = (), name: str = "n") -> D
     return tokens.groupBy(*by, "word").agg(F.count("*").alias(name))
 
 
+def sum_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``count_words`` for the rows of ``tally_words``."""
+    return tallies.groupBy(*by, "word").agg(F.sum("n").alias("n"))
+
+
 def content_words(texts: DataFrame, stop_words: DataFrame, column: str = "text") -> DataFrame:
     """Tokenize and drop stop words: the start of every frequency analysis."""
     return remove_stop_words(tokenize_words(texts, column), stop_words)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkmill.functions.keys import split_document_key
+from inkmill.functions.keys import CHAPTER_DIGITS, split_document_key
 from inkmill.functions.numeric import log2_ratio
 from inkmill.operators.joins import join_on
 from inkmill.operators.ranking import chart_levels, top_n
@@ -40,22 +40,24 @@ def topic_log_ratio(
     return wide.where(F.greatest(a, b) > above).withColumn("log_ratio", log2_ratio(b, a))
 
 
-def chapter_gamma(shares: DataFrame) -> DataFrame:
+def chapter_gamma(shares: DataFrame, digits: int = CHAPTER_DIGITS) -> DataFrame:
     """A ``gamma`` table from rows keyed by ``document``, without malformed keys or null shares."""
     others = [column for column in shares.columns if column not in ("document", "topic", "gamma")]
     return (
-        shares.withColumns(split_document_key("document"))
+        shares.withColumns(split_document_key("document", digits))
         .where(F.col("gamma").isNotNull() & F.col("chapter").isNotNull())
         .select(*others, "title", "chapter", "topic", "gamma")
     )
 
 
-def audit_documents(shares: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def audit_documents(
+    shares: DataFrame, by: Sequence[str] = (), digits: int = CHAPTER_DIGITS
+) -> DataFrame:
     """Per document: the parts of its key, and the number and sum of the shares that it has."""
     totals = shares.groupBy(*by, "document").agg(
         F.count("gamma").alias("topics"), F.sum("gamma").alias("gamma_sum")
     )
-    parts = totals.withColumns(split_document_key("document"))
+    parts = totals.withColumns(split_document_key("document", digits))
     return parts.select(*by, "document", "title", "chapter", "topics", "gamma_sum")
 
 

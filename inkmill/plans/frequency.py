@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from inkmill.jobs import views
 from inkmill.jobs.vocabulary_study import study_vocabularies
-from inkmill.operators import dictionaries, frequency, sketches
+from inkmill.operators import dictionaries, frequency, sketches, tokens
 from inkmill.operators.attribution import attribute_works
 from inkmill.operators.lines import catalogued_lines
 from inkmill.operators.ranking import rank_counts
 from inkmill.operators.statistics import group_shares
-from inkmill.operators.tokens import content_words, count_words, keep_plain_letters
 from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library
 from inkmill.sources.scratch import scratch_folder
@@ -34,8 +33,9 @@ WORD_FREQUENCIES_SQL = f"""
 def document_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """The non-stop words of the document collection, counted and ranked per language."""
     library = Library(spark, folder)
-    content = content_words(views.documents(library), library.table("stop_words"))
-    return rank_counts(count_words(content, ["lang"]), "n", ["lang"])
+    tallies = tokens.tally_words(views.documents(library), ["lang"])
+    content = tokens.remove_stop_words(tallies, library.table("stop_words"))
+    return rank_counts(tokens.sum_tallies(content, ["lang"]), "n", ["lang"])
 
 
 DOCUMENT_WORD_FREQUENCIES_SQL = f"""
@@ -76,7 +76,7 @@ EXTEND_STOP_WORDS_SQL = "SELECT word, lexicon FROM stop_words UNION ALL SELECT '
 def stop_list_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the corpus each stop list removes, for choosing between them."""
     library = Library(spark, folder)
-    return frequency.stop_list_effect(views.book_tokens(library), library.table("stop_words"))
+    return frequency.stop_list_effect(views.book_tallies(library), library.table("stop_words"))
 
 
 STOP_LIST_EFFECT_SQL = f"""
@@ -92,8 +92,8 @@ STOP_LIST_EFFECT_SQL = f"""
 
 def author_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's ten most used words, and how many authors have each on their list."""
-    counts = count_words(views.content_words_by(Library(spark, folder), "author"), ["author"])
-    return frequency.top_words(counts, "author", shared="authors")
+    content = views.content_words_by(Library(spark, folder), "author")
+    return frequency.top_words(tokens.count_words(content, ["author"]), "author", shared="authors")
 
 
 AUTHOR_TOP_WORDS_SQL = f"""
@@ -107,7 +107,7 @@ AUTHOR_TOP_WORDS_SQL = f"""
 
 def author_word_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Every word's share of each author's words, with emphasis marks and digits stripped."""
-    return group_shares(views.vocabularies(Library(spark, folder), "author"), ["author"])
+    return group_shares(views.author_vocabularies(Library(spark, folder)), ["author"])
 
 
 AUTHOR_WORD_SHARES_SQL = f"WITH {sql.vocabularies('author')} SELECT * FROM shares"
@@ -115,7 +115,7 @@ AUTHOR_WORD_SHARES_SQL = f"WITH {sql.vocabularies('author')} SELECT * FROM share
 
 def compare_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Each shelf's word shares beside the baseline shelf's, with nulls for unused words."""
-    counts = views.vocabularies(Library(spark, folder), "shelf")
+    counts = views.shelf_vocabularies(Library(spark, folder))
     return frequency.compare_frequencies(counts, "shelf", BASELINE_SHELF)
 
 
@@ -163,7 +163,7 @@ AUTHOR_DISTINCTIVE_WORDS_SQL = f"""
 
 def author_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """A test per author of how strongly their word shares correlate with the baseline's."""
-    counts = views.vocabularies(Library(spark, folder), "author")
+    counts = views.author_vocabularies(Library(spark, folder))
     return frequency.baseline_correlation(counts, "author", BASELINE_AUTHOR)
 
 
@@ -192,7 +192,7 @@ AUTHOR_VOCABULARY_STUDY_SQL = f"""
 
 def shelf_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How alike the vocabularies of each two shelves are."""
-    counts = views.vocabularies(Library(spark, folder), "shelf")
+    counts = views.shelf_vocabularies(Library(spark, folder))
     return frequency.correlation_matrix(counts, "shelf")
 
 
@@ -208,7 +208,7 @@ def closest_shelf(spark: SparkSession, folder: str) -> DataFrame:
     """For each unshelved work, the shelf whose vocabulary correlates best with its own."""
     library = Library(spark, folder)
     shelved = catalogued_lines(library.lines(), library.table("works").select("work_id", "shelf"))
-    plain = keep_plain_letters(content_words(shelved, library.table("stop_words")))
+    plain = tokens.keep_plain_letters(tokens.content_words(shelved, library.table("stop_words")))
     shelves, works = frequency.count_known_and_unknown(plain, "shelf")
     return frequency.closest_group(works, "work_id", shelves, "shelf")
 
@@ -243,5 +243,5 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shared_with_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    counts = views.vocabularies(Library(spark, folder), "author")
+    counts = views.author_vocabularies(Library(spark, folder))
     return frequency.shared_with_baseline(counts, "author", BASELINE_AUTHOR)

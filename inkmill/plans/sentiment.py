@@ -11,7 +11,7 @@ from inkmill.operators import dictionaries, sentiment
 from inkmill.operators.matrix import sound_triplets
 from inkmill.operators.passages import work_sentences
 from inkmill.operators.sketches import approximate_quartiles
-from inkmill.operators.tokens import count_words
+from inkmill.operators.tokens import sum_tallies
 from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library
 from inkmill.sources.scratch import scratch_folder
@@ -94,8 +94,8 @@ def lexicon_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     library = Library(spark, folder)
     lexicons, scores = library.table("sentiment_words"), library.table("word_scores")
     conflicts = dictionaries.conflicting_words(lexicons, scores)
-    disputed = sentiment.look_up(views.book_tokens(library), conflicts, "left_semi")
-    return sentiment.look_up(count_words(disputed), conflicts)
+    disputed = sentiment.look_up(views.book_tallies(library), conflicts, "left_semi")
+    return sentiment.look_up(sum_tallies(disputed), conflicts)
 
 
 LEXICON_CONFLICTS_SQL = f"""

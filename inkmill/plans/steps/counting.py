@@ -50,7 +50,7 @@ BOX_STATS_SQL = f"""
 
 def group_share(spark: SparkSession, folder: str) -> DataFrame:
     """Every plain word's count and share on each shelf."""
-    return group_shares(views.vocabularies(Library(spark, folder), "shelf"), ["shelf"])
+    return group_shares(views.shelf_vocabularies(Library(spark, folder)), ["shelf"])
 
 
 GROUP_SHARE_SQL = f"WITH {sql.vocabularies('shelf')} SELECT * FROM shares"
@@ -103,7 +103,7 @@ ORDER_LEVELS_SQL = f"""
 
 def order_levels_within(spark: SparkSession, folder: str) -> DataFrame:
     """The plain words in chart order, separately for each shelf's panel."""
-    return chart_levels(views.vocabularies(Library(spark, folder), "shelf"), "word", "n", ["shelf"])
+    return chart_levels(views.shelf_vocabularies(Library(spark, folder)), "word", "n", ["shelf"])
 
 
 ORDER_LEVELS_WITHIN_SQL = f"""

@@ -50,7 +50,7 @@ def filter_in(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts under the emotion lexicon, cut to its two polarities."""
     library = Library(spark, folder)
     polar = with_labels(library.lexicon("emotion"), POLARITIES)
-    return sentiment.sentiment_word_counts(views.book_tokens(library), polar)
+    return sentiment.sentiment_word_counts(views.book_tallies(library), polar, weight="n")
 
 
 FILTER_IN_SQL = f"""

@@ -39,7 +39,8 @@ TOPIC_LOG_RATIO_SQL = """
 
 def separate_document_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's title and chapter, showing those that are malformed or incomplete."""
-    return topic_tables.audit_documents(views.study_shares(Library(spark, folder)), STUDY)
+    shares = views.study_shares(Library(spark, folder))
+    return topic_tables.audit_documents(shares, STUDY, views.STUDY_CHAPTER_DIGITS)
 
 
 SEPARATE_DOCUMENT_KEYS_SQL = f"""

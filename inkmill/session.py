@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     # Fits and streams run the same few dozen stages again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line behind every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

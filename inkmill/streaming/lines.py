@@ -14,7 +14,7 @@ from inkmill.functions.text import is_heading, section_index, words
 from inkmill.operators.dictionaries import POLARITIES, label_weights, net_sentiment
 from inkmill.operators.lines import annotate_lines, catalogued_lines, number_lines, unique_lines
 from inkmill.operators.sentiment import SECTION_LINES, look_up
-from inkmill.operators.tokens import content_words, count_words
+from inkmill.operators.tokens import remove_stop_words, sum_tallies, tally_words
 from inkmill.sources.outputs import StoredTable
 from inkmill.streaming.runner import StreamJob
 from inkmill.streaming.stretches import Stretches
@@ -33,7 +33,8 @@ def shelf_word_counts(
 
     def count(fresh: DataFrame) -> DataFrame:
         shelved = catalogued_lines(fresh, works.select("work_id", "shelf"), "left")
-        return count_words(content_words(shelved, stop_words), ["shelf"])
+        content = remove_stop_words(tally_words(shelved, ["shelf"]), stop_words)
+        return sum_tallies(content, ["shelf"])
 
     return _totals_job(lines.select(*_LINE), output, table, count)
 

@@ -90,7 +90,7 @@ def test_section_zero_is_one_line_short(spark):
 
 
 def test_document_keys_split_back(spark):
-    parts = [("", 3), ("A", 1), ("A_2", 10), ("_\N{GRINNING FACE}_", 999_999_999)]
+    parts = [("", 3), ("A", 1), ("A_2", 10), ("_\N{GRINNING FACE}_", 10**17)]
     chapters = spark.createDataFrame([*parts, (None, 1)], "title string, chapter bigint")
     keys = chapters.select(document_key("title", "chapter").alias("document"))
     separated = keys.withColumns(split_document_key("document"))
