@@ -83,7 +83,7 @@ def study_chapter_topics(
             {
                 "beta": model.beta(),
                 "gamma": model.gamma_table(mixtures),
-                "matrix": corpus.cells().drop("model"),
+                "matrix": corpus.cells().select("document", "term", "n"),
             }
         )
         release.write_all(
@@ -109,7 +109,8 @@ def study_reading_lists(
     titled = chapters.documents.drop("model").withColumns(split_document_key("document"))
     entries = library.table("reading_lists").select(F.col("list_id").alias("model"), "title")
     listed = join_on(titled, entries.dropna().distinct(), ["title"])
-    corpus = Corpus(materialize(listed.select(*chapters.documents.columns)), by="list_id")
+    documents = materialize(listed.select(*chapters.documents.columns))
+    corpus = Corpus(documents, "list_id", chapters.has_parts)
     model = fit_topics(corpus, LdaSettings(topics, seed, starts=2))
     mixtures = materialize(model.mixtures(corpus))
     classified = _classify(mixtures.withColumnRenamed("model", "list_id"), ["list_id"])

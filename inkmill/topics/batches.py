@@ -7,17 +7,16 @@ executors by value, so it may import nothing but NumPy and Arrow.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A fixed number of steps keeps a document's result independent of the batch that it is in.
-INFERENCE_STEPS = 20
-
 # The first half of a pilot fit runs under strong priors. They keep documents and terms from
 # settling on a topic before the topics have taken shape, which avoids most poor optima.
 PILOT_STEPS = 40
+PILOT_INNER_STEPS = 2
 WARM_DOCUMENT_PRIOR = 50.0
 WARM_TERM_PRIOR = 1.0
 
@@ -54,12 +53,17 @@ class Counts:
         parts *= self.n / np.maximum(parts.sum(axis=0), _ALMOST_ZERO)
         return parts
 
-    def chunks(self) -> Iterator[tuple[Counts, slice]]:
-        """Runs of whole documents, each with the slice of cells that it covers."""
+    def chunks(self) -> Iterator[tuple[Counts, slice, slice]]:
+        """Runs of whole rows, each with the slices of rows and of cells that it covers."""
         firsts = np.unique(self.starts // CELLS_PER_CHUNK, return_index=True)[1]
-        for start, lengths in zip(self.starts[firsts], np.split(self.lengths, firsts[1:])):
-            span = slice(start, start + lengths.sum())
-            yield Counts(lengths, self.n[span]), span
+        for rows in map(slice, firsts, [*firsts[1:], None]):
+            start = self.starts[rows.start]
+            span = slice(start, start + self.lengths[rows].sum())
+            yield Counts(self.lengths[rows], self.n[span]), rows, span
+
+    def odd_places(self) -> np.ndarray:
+        """A mask of every second cell of each document."""
+        return (np.arange(len(self.n)) - self.spread(self.starts)) % 2 == 1
 
 
 class Cells(Counts):
@@ -94,91 +98,130 @@ class Cells(Counts):
         return local.take(self.term_of_cell, axis=1)
 
 
-Task = Callable[[Cells, Sequence[np.ndarray]], dict]
-
-
-def run_with_broadcasts(task: Task, broadcasts: Sequence, batches: Iterable) -> Iterator:
-    """Apply a task to each batch, with the betas taken from broadcast tables."""
-    for cells in (Cells(batch) for batch in batches if len(batch)):
-        yield pa.record_batch(task(cells, [cells.look_up(*table.value) for table in broadcasts]))
-
-
-def run_with_joined(task: Task, tables: int, batches: Iterable) -> Iterator:
-    """Apply a task to each batch, with the betas of its cells in a ``betas`` column."""
-    for batch in filter(len, batches):
-        cells = Cells(batch)
-        betas = pc.list_flatten(batch["betas"]).to_numpy().reshape(len(cells.n), -1)
-        yield pa.record_batch(task(cells, np.split(np.ascontiguousarray(betas.T), tables)))
+class Inference(NamedTuple):
+    """How to work out each document's *uses*: the number of its words that each topic gave.
 
+    ``alpha`` is the Dirichlet prior of variational inference (Blei, Ng and Jordan 2003, section
+    5.2), or 0 for plain EM. ``steps`` says which table of betas each step takes; their number is
+    fixed so that a document's result doesn't depend on its batch. If ``blind``, only every other
+    term is shown to the steps, and only the terms between are scored.
+    """
 
-def lda_counts(cells: Cells, betas: Sequence[np.ndarray], *, alpha: float) -> dict:
-    """Per term, its expected uses in each topic. A new term follows its documents' mixtures."""
-    (beta,) = betas
-    weights = _infer(cells, beta, alpha)
-    parts = cells.divide(np.exp(digamma(weights)), np.where(beta.any(axis=0), beta, 1.0))
-    fit = _log_likelihood(cells, weights, beta)
+    alpha: float
+    steps: Sequence[int]
+    blind: bool = False
+
+    def settle(self, cells: Counts, betas: Sequence[np.ndarray], uses: np.ndarray) -> np.ndarray:
+        """Take all the steps from a first guess."""
+        if self.blind:
+            betas = [beta * ~cells.odd_places() for beta in betas]
+        uses = uses.copy()
+        for chunk, rows, span in cells.chunks():
+            for table in self.steps:
+                parts = self.parts(chunk, betas[table][:, span], uses[:, rows])
+                uses[:, rows] = chunk.by_document(parts)
+        return uses
+
+    def parts(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Each topic's part of each cell."""
+        shares = np.exp(digamma(uses + self.alpha)) if self.alpha else self.gamma(uses)
+        return cells.divide(shares, beta)
+
+    def gamma(self, uses: np.ndarray) -> np.ndarray:
+        """Each topic's share of each document."""
+        weights = uses + self.alpha
+        return weights / np.maximum(weights.sum(axis=0), _ALMOST_ZERO)
+
+    def log_likelihood(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Each cell's log-likelihood; 0 for a term that the model doesn't know."""
+        chance = (cells.spread(self.gamma(uses)) * beta).sum(axis=0)
+        return cells.n * np.log(np.where(chance > 0, chance, 1.0))
+
+    def summable(self, counts: np.ndarray) -> np.ndarray:
+        """Multiples of ``COUNT_UNIT``, except without priors, where the tiniest counts matter."""
+        return np.rint(counts / COUNT_UNIT) * COUNT_UNIT if self.alpha else counts
+
+
+# What to make of a batch once its uses have settled. It is given the last table of betas.
+Report = Callable[[Inference, Cells, np.ndarray, np.ndarray], dict]
+
+
+def term_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
+    """Per term, its expected count in each topic. A new term follows its documents' mixtures."""
+    parts = inference.parts(cells, np.where(beta.any(axis=0), beta, 1.0), uses)
+    fit = inference.log_likelihood(cells, beta, uses)
     return {
         **cells.vocabulary,
-        "counts": _rows(cells.by_term(np.rint(parts / COUNT_UNIT) * COUNT_UNIT)),
+        "counts": _rows(cells.by_term(inference.summable(parts))),
         "log_likelihood": cells.by_term(fit[np.newaxis])[0],
     }
 
 
-def lda_mixtures(cells: Cells, betas: Sequence[np.ndarray], *, alpha: float, blind: bool) -> dict:
-    """Per document, its topic shares and the log-likelihood of the ``words`` the model knows.
-
-    If ``blind``, the shares come from every other term and are scored on the terms between.
-    """
-    (beta,) = betas
-    shown = scored = beta
-    if blind:
-        place = np.arange(len(cells.n)) - cells.spread(np.cumsum(cells.lengths) - cells.lengths)
-        shown, scored = beta * (place % 2 == 0), beta * (place % 2 == 1)
-    weights = _infer(cells, shown, alpha)
+def mixtures(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
+    """Per row, its topic shares and the log-likelihood of the ``words`` that the model knows."""
+    scored = beta * cells.odd_places() if inference.blind else beta
     return {
         **cells.keys,
-        "gamma": _rows(weights / weights.sum(axis=0)),
+        "gamma": _rows(inference.gamma(uses)),
         "words": cells.by_document(cells.n * scored.any(axis=0)).astype(np.int64),
-        "log_likelihood": cells.by_document(_log_likelihood(cells, weights, scored)),
+        "log_likelihood": cells.by_document(inference.log_likelihood(cells, scored, uses)),
     }
 
 
+def row_uses(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
+    """Per row, its uses, to be added up over the rows of a split document."""
+    return {**cells.keys, "counts": _rows(inference.summable(uses))}
+
+
+def run(
+    inference: Inference, report: Report, broadcasts: Sequence, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Settle and report each batch.
+
+    The betas come from ``broadcasts``, or from a ``betas`` column that has as many tables. The
+    first guess is equal uses, unless there is a ``uses`` column.
+    """
+    for batch in filter(len, batches):
+        cells = Cells(batch)
+        if "betas" in batch.schema.names:
+            betas = np.split(_columns(batch["betas"], len(cells.n)), len(broadcasts))
+        else:
+            betas = [cells.look_up(*table.value) for table in broadcasts]
+        if "uses" in batch.schema.names:
+            guess = _columns(batch["uses"], len(batch))
+        else:
+            guess = np.ones((len(betas[0]), len(batch)))
+        uses = inference.settle(cells, betas, guess)
+        yield pa.record_batch(report(inference, cells, betas[-1], uses))
+
+
 def lda_pilot(sample: pa.Table, *, topics: int, seed: int, alpha: float, eta: float) -> pa.Table:
     """Fit one model's bounded sample from one random start, and return it as a single row."""
-    (batch,) = sample.sort_by("document").combine_chunks().to_batches()
+    (batch,) = sample.sort_by("draw").combine_chunks().to_batches()
     cells = Cells(batch)
     random = np.random.default_rng([seed, batch["start"][0].as_py()])
     parts = cells.spread(random.dirichlet(np.ones(topics), len(batch)).T) * cells.n
-    weights = np.ones((topics, len(batch)))
+    uses = np.ones((topics, len(batch)))
     for step in range(PILOT_STEPS):
         warm = step < PILOT_STEPS // 2
+        inference = Inference(WARM_DOCUMENT_PRIOR / topics if warm else alpha, steps=())
         counts = cells.by_term(parts) + (WARM_TERM_PRIOR if warm else eta)
         beta = (counts / counts.sum(axis=1, keepdims=True)).take(cells.term_of_cell, axis=1)
-        weights = _improve(cells, beta, weights, WARM_DOCUMENT_PRIOR / topics if warm else alpha, 2)
-        parts = cells.divide(np.exp(digamma(weights)), beta)
+        for _ in range(PILOT_INNER_STEPS):
+            parts = inference.parts(cells, beta, uses)
+            uses = cells.by_document(parts)
     whole = [0, len(cells.vocabulary["term"])]
     return pa.table(
         {
             "model": batch["model"][:1],
             "start": batch["start"][:1],
-            "log_likelihood": [_log_likelihood(cells, weights, beta).sum()],
+            "log_likelihood": [inference.log_likelihood(cells, beta, uses).sum()],
             "terms": pa.ListArray.from_arrays(whole, cells.vocabulary["term"]),
             "counts": pa.ListArray.from_arrays(whole, _rows(cells.by_term(parts))),
         }
     )
 
 
-def plain_mixtures(cells: Cells, betas: Sequence[np.ndarray], *, steps: int) -> dict:
-    """Per document, its topic shares after some steps of EM without priors under fixed betas."""
-    return {**cells.keys, "gamma": _rows(_plain_shares(cells, list(betas) * steps, steps))}
-
-
-def plain_counts(cells: Cells, betas: Sequence[np.ndarray]) -> dict:
-    """Per term, its parts in the last of a series of EM steps, each under its own betas."""
-    parts = cells.divide(_plain_shares(cells, betas, len(betas) - 1), betas[-1])
-    return {**cells.vocabulary, "counts": _rows(cells.by_term(parts))}
-
-
 def digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function of positive numbers: six steps of recurrence, then its series."""
     y = x + 6
@@ -186,42 +229,9 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + step) for step in range(6))
 
 
-def _infer(cells: Counts, beta: np.ndarray, alpha: float) -> np.ndarray:
-    """The documents' variational Dirichlet parameters (Blei, Ng and Jordan 2003, section 5.2)."""
-    return np.hstack(
-        [
-            _improve(chunk, beta[:, span], _equal_shares(chunk, beta), alpha, INFERENCE_STEPS)
-            for chunk, span in cells.chunks()
-        ]
-    )
-
-
-def _improve(
-    cells: Counts, beta: np.ndarray, weights: np.ndarray, alpha: float, steps: int
-) -> np.ndarray:
-    for _ in range(steps):
-        weights = alpha + cells.by_document(cells.divide(np.exp(digamma(weights)), beta))
-    return weights
-
-
-def _plain_shares(cells: Counts, betas: Sequence[np.ndarray], steps: int) -> np.ndarray:
-    """The documents' shares after a step under each of the first ``steps`` betas."""
-    results = []
-    for chunk, span in cells.chunks():
-        shares, words = _equal_shares(chunk, betas[0]), chunk.by_document(chunk.n)
-        for beta in betas[:steps]:
-            shares = chunk.by_document(chunk.divide(shares, beta[:, span])) / words
-        results.append(shares)
-    return np.hstack(results)
-
-
-def _equal_shares(cells: Counts, beta: np.ndarray) -> np.ndarray:
-    return np.full((len(beta), len(cells.lengths)), 1 / len(beta))
-
-
-def _log_likelihood(cells: Cells, weights: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    chance = (cells.spread(weights / weights.sum(axis=0)) * beta).sum(axis=0)
-    return cells.n * np.log(np.where(chance > 0, chance, 1.0))
+def _columns(lists: pa.ListArray, count: int) -> np.ndarray:
+    """An array of ``count`` columns, filled from lists one column after the other."""
+    return np.ascontiguousarray(pc.list_flatten(lists).to_numpy().reshape(count, -1).T)
 
 
 def _rows(values: np.ndarray) -> pa.ListArray:

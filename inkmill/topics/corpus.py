@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,13 +14,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
-from inkmill.operators.sizing import MODEL_BROADCAST_SETTING, byte_limit
+from inkmill.operators.reshape import stack
+from inkmill.operators.sizing import (
+    MODEL_BROADCAST_SETTING,
+    broadcast_if_few,
+    byte_limit,
+    fits_one_task,
+)
 from inkmill.sources.scratch import materialize
 from inkmill.topics import batches
+from inkmill.topics.batches import Inference
 
 cloudpickle.register_pickle_by_value(batches)
 
 TERM_KEY = ["model", "term"]
+DOCUMENT_KEY = ["model", "document"]
+_ROW_KEY = [*DOCUMENT_KEY, "part"]
+
+TERMS_PER_ROW = 1_000_000
+
+# Bounds the broadcast list of documents to split. Any smaller ones beyond it stay in one piece.
+_MAX_SPLIT_DOCUMENTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,59 +74,90 @@ class Betas:
 
 @dataclass(frozen=True)
 class Corpus:
-    """One ``model, document, terms, counts`` row per document.
+    """Documents as rows of ``model, document, part, terms, counts``.
+
+    Nearly always a document is one row, whose ``part`` is null, and one task works out its mixture.
+    A document with too many different terms is split into numbered parts. They share one mixture,
+    which is added up across the cluster after every step, so the result is the same.
 
     A corpus can hold many independent collections, each to get a model of its own. ``by`` is the
-    caller's name for the column that tells them apart.
+    caller's name for the column, never null, that tells them apart.
     """
 
     documents: DataFrame
     by: str | None = None
+    has_parts: bool = False
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, by: str | None = None) -> Corpus:
-        """Pack and store ``document, term, n`` cells, which must be different and positive."""
-        model = (F.col(by) if by else F.lit(0)).alias("model")
-        entries = F.sort_array(F.collect_list(F.struct("term", "n"))).alias("entries")
-        packed = cells.groupBy(model, "document").agg(entries)
-        return cls(materialize(packed.select(*_unpacked())), by)
+    def from_cells(
+        cls, cells: DataFrame, by: str | None = None, terms_per_row: int = TERMS_PER_ROW
+    ) -> Corpus:
+        """Pack and store ``document, term, n`` cells, which must be different and positive.
+
+        Cells that would all fit one task aren't searched for documents to split.
+        """
+        cells = cells.withColumn("model", F.col(by) if by else F.lit(0))
+        if fits_one_task(cells):
+            return cls(materialize(_pack(cells.withColumn("part", F.lit(None).cast("bigint")))), by)
+        documents = materialize(_pack(_assign_parts(cells, terms_per_row)))
+        return cls(documents, by, has_parts=documents.where(F.col("part").isNotNull()).count() > 0)
 
     def cells(self) -> DataFrame:
-        """``model, document, term, n``."""
+        """``model, document, part, term, n``."""
         entries = F.inline(F.arrays_zip("terms", "counts")).alias("term", "n")
-        return self.documents.select("model", "document", entries)
-
-    def per_document(self, task: batches.Task, betas: Sequence[Betas], columns: str) -> DataFrame:
-        """Run a task that gives ``columns`` for each ``model, document``."""
-        return self._run(task, betas, f"{self.field('document')}, {columns}")
-
-    def per_term(self, task: batches.Task, betas: Sequence[Betas], columns: str) -> DataFrame:
-        """Run a task that gives ``columns`` for each ``model, term`` of each batch."""
-        return self._run(task, betas, f"term string, {columns}")
+        return self.documents.select(*_ROW_KEY, entries)
+
+    def term_counts(self, inference: Inference, betas: Sequence[Betas]) -> DataFrame:
+        """One pass, for ``model, term, counts, log_likelihood`` rows that are yet to be summed."""
+        columns = "term string, counts array<double>, log_likelihood double"
+        return stack(self._pass(inference, betas, batches.term_counts, columns))
+
+    def mixtures(self, inference: Inference, betas: Sequence[Betas]) -> DataFrame:
+        """One pass, for each ``model, document`` with ``gamma, words, log_likelihood``."""
+        scores = "gamma array<double>, words bigint, log_likelihood double"
+        columns = f"{self.field('document')}, {scores}"
+        whole, *split = self._pass(inference, betas, batches.mixtures, columns)
+        sums = [F.sum(name).alias(name) for name in ("words", "log_likelihood")]
+        gamma = F.first("gamma").alias("gamma")
+        return stack([whole, *(rows.groupBy(*DOCUMENT_KEY).agg(gamma, *sums) for rows in split)])
 
     def field(self, name: str) -> str:
         """A key column with the type that the caller gave it, as schema text."""
         return f"{name} {self.documents.schema[name].dataType.simpleString()}"
 
-    def _run(self, task: batches.Task, betas: Sequence[Betas], columns: str) -> DataFrame:
-        schema = f"{self.field('model')}, {columns}"
+    def _pass(
+        self, inference: Inference, betas: Sequence[Betas], report: batches.Report, columns: str
+    ) -> list[DataFrame]:
+        """The report on the whole documents, and that on the parts if there are any."""
         broadcasts = [table.broadcast for table in betas]
-        if all(broadcasts):
-            run = partial(batches.run_with_broadcasts, task, broadcasts)
-            return self.documents.mapInArrow(run, schema)
-        run = partial(batches.run_with_joined, task, len(betas))
-        return self._joined(betas).mapInArrow(run, schema)
-
-    def _joined(self, betas: Sequence[Betas]) -> DataFrame:
-        """The documents with their own terms' betas, for a model of any size."""
+
+        def run(rows: DataFrame, steps: Sequence[int], report: batches.Report, columns: str):
+            task = partial(batches.run, inference._replace(steps=steps), report, broadcasts)
+            return rows.mapInArrow(task, f"{self.field('model')}, {columns}")
+
+        def rows_where(condition: Column) -> DataFrame:
+            chosen = replace(self, documents=self.documents.where(condition))
+            return chosen.documents if all(broadcasts) else chosen._with_betas(betas)
+
+        whole = run(rows_where(F.col("part").isNull()), inference.steps, report, columns)
+        if not self.has_parts:
+            return [whole]
+        guessed = parts = materialize(rows_where(F.col("part").isNotNull()))
+        per_row = f"{self.field('document')}, counts array<double>"
+        for step in inference.steps:
+            uses = run(guessed, [step], batches.row_uses, per_row).groupBy(*DOCUMENT_KEY)
+            uses = materialize(uses.agg(sum_by_topic(betas[0].topics).alias("uses")))
+            guessed = join_on(parts, broadcast_if_few(uses), DOCUMENT_KEY)
+        return [whole, run(guessed, [], report, columns)]
+
+    def _with_betas(self, betas: Sequence[Betas]) -> DataFrame:
+        """The rows with their own terms' betas, for a model of any size."""
         cells = self.cells().withColumn("betas", F.array().cast("array<double>"))
         for table in betas:
             beta = F.coalesce("beta", F.array_repeat(F.lit(0.0), table.topics))
             cells = join_on(cells, table.table, TERM_KEY, "left")
             cells = cells.withColumn("betas", F.concat("betas", beta)).drop("beta")
-        entries = F.sort_array(F.collect_list(F.struct("term", "n", "betas"))).alias("entries")
-        packed = cells.groupBy("model", "document").agg(entries)
-        return packed.select(*_unpacked(), F.flatten("entries.betas").alias("betas"))
+        return _pack(cells, "betas").withColumn("betas", F.flatten("betas"))
 
 
 def is_small(terms: DataFrame, topics: int) -> bool:
@@ -142,9 +187,19 @@ def one_row_per_topic(table: DataFrame, column: str, numbers: Sequence[int]) ->
     return table.select(*kept, entries.alias("topic", column))
 
 
-def _unpacked() -> list[Column | str]:
-    entries = F.col("entries")
-    return ["model", "document", entries["term"].alias("terms"), entries["n"].alias("counts")]
+def _assign_parts(cells: DataFrame, terms_per_row: int) -> DataFrame:
+    # Counting by way of ``n`` leaves the plan of the cells whole, so that Spark computes it once.
+    parts = F.ceil(F.count_if(F.col("n") > 0) / terms_per_row).alias("parts")
+    giants = cells.groupBy(*DOCUMENT_KEY).agg(parts).where(F.col("parts") > 1)
+    largest = giants.orderBy(F.desc("parts"), *DOCUMENT_KEY).limit(_MAX_SPLIT_DOCUMENTS)
+    marked = join_on(cells, F.broadcast(largest), DOCUMENT_KEY, "left")
+    return marked.withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
+
+
+def _pack(cells: DataFrame, *further: str) -> DataFrame:
+    entry = F.struct(F.col("term").alias("terms"), F.col("n").alias("counts"), *further)
+    packed = cells.groupBy(*_ROW_KEY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return packed.select(*_ROW_KEY, *(f"entries.{name}" for name in ("terms", "counts", *further)))
 
 
 def _matrix(arrays: pa.ChunkedArray, topics: int) -> np.ndarray:

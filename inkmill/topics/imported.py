@@ -7,7 +7,6 @@ among the topics in proportion to the document's share times the word's beta.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.numeric import flush_to_zero
 from inkmill.operators.sizing import broadcast_if_small
 from inkmill.sources.scratch import materialize
-from inkmill.topics import batches
+from inkmill.topics.batches import Inference
 from inkmill.topics.corpus import (
     TERM_KEY,
     Betas,
@@ -56,8 +55,7 @@ class ImportedModel:
 
     def infer(self, cells: DataFrame, steps: int = 20) -> DataFrame:
         """``document, topic, gamma`` with the betas held fixed. All steps take a single pass."""
-        task = partial(batches.plain_mixtures, steps=steps)
-        mixtures = self._corpus(cells).per_document(task, [self._betas()], "gamma array<double>")
+        mixtures = self._corpus(cells).mixtures(Inference(0, [0] * steps), [self._betas()])
         gamma = flush_to_zero(F.col("gamma"), NEGLIGIBLE).alias("gamma")
         return one_row_per_topic(mixtures, "gamma", self.numbers).select("document", "topic", gamma)
 
@@ -71,8 +69,8 @@ class ImportedModel:
             raise ValueError("refining takes at least one step")
         corpus, topics = self._corpus(cells), len(self.numbers)
         history = [self._betas()]
-        for _ in range(steps):
-            parts = corpus.per_term(batches.plain_counts, history, "counts array<double>")
+        for done in range(steps):
+            parts = corpus.term_counts(Inference(0, range(done)), history)
             counts = materialize(parts.groupBy(*TERM_KEY).agg(sum_by_topic(topics).alias("counts")))
             # The counted terms are among the model's, so they are small if those are.
             local = counts.toArrow() if history[0].broadcast else None

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from inkmill.sources.outputs import new_release
-from inkmill.topics import batches
+from inkmill.topics import batches, lda
 from inkmill.topics.corpus import Corpus
 from inkmill.topics.evaluation import compare_topic_counts, fit_report, seed_stability
 from inkmill.topics.lda import LdaSettings, TopicModel, fit_topics, strongest_topics
@@ -56,7 +56,7 @@ def test_digamma_is_the_slope_of_log_gamma():
 def test_chunks_cover_whole_documents():
     lengths = np.array([1, 3 * batches.CELLS_PER_CHUNK, 5, batches.CELLS_PER_CHUNK, 2])
     counts = batches.Counts(lengths, np.arange(lengths.sum(), dtype=float))
-    sums = [chunk.by_document(counts.n[span]) for chunk, span in counts.chunks()]
+    sums = [chunk.by_document(counts.n[span]) for chunk, _, span in counts.chunks()]
     assert len(sums) == 3
     assert list(np.concatenate(sums)) == list(counts.by_document(counts.n))
 
@@ -104,6 +104,36 @@ def test_a_model_too_large_to_broadcast_fits_the_same(spark, corpus, model):
     assert_same_rows(gamma, rows(model.gamma(corpus)))
 
 
+@pytest.fixture(scope="module")
+def with_a_giant(spark):
+    """The planted cells and one document that uses all their terms, packed whole and in parts."""
+    terms = sorted({term for _, term, _ in planted_cells()})
+    giant = [(-1, term, 1 + place % 7) for place, term in enumerate(terms)]
+    cells = spark.createDataFrame(planted_cells() + giant, CELL_SCHEMA)
+    return Corpus.from_cells(cells), Corpus.from_cells(cells, terms_per_row=40)
+
+
+def test_only_a_giant_document_is_split(with_a_giant):
+    whole, split = with_a_giant
+    assert split.has_parts and not whole.has_parts
+    parts = rows(split.documents.where("part IS NOT NULL").selectExpr("document", "size(terms)"))
+    assert len(parts) == 7 and all(document == -1 and size < 60 for document, size in parts)
+    assert rows(split.cells().drop("part")) == rows(whole.cells().drop("part"))
+
+
+def test_splitting_a_document_changes_no_result(with_a_giant, model, at_both_sizes, monkeypatch):
+    monkeypatch.setattr(lda, "INFERENCE_STEPS", 3)
+    fresh = TopicModel(model.counts, SETTINGS)
+
+    def numbers(corpus):
+        mixtures = rows(fresh.mixtures(corpus).drop("model"))
+        counts = rows(fresh.reestimate(corpus).counts, "term", "counts")
+        return np.hstack([value for row in mixtures for value in row] + [n for _, n in counts])
+
+    whole, split = map(numbers, with_a_giant)
+    assert split == pytest.approx(whole, abs=1e-5)
+
+
 def test_a_reloaded_model_gives_the_same_probabilities(spark, corpus, model, tmp_path):
     with new_release(spark, str(tmp_path)) as release:
         model.save(release)
