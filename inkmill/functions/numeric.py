@@ -23,6 +23,11 @@ def flush_to_zero(value: Column, below: float) -> Column:
     return F.when(F.abs(value) < below, 0.0).otherwise(value)
 
 
+def repeatable_draw(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the values, so retries agree."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's r over complete pairs; null under three pairs or for a constant side."""
     complete = F.col(x).isNotNull() & F.col(y).isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from inkmill.functions.keys import document_key
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
+from inkmill.operators.reshape import gather_sorted
 
 
 def triplet_problem() -> Column:
@@ -71,18 +72,9 @@ def index_cells(cells: DataFrame, terms: DataFrame) -> DataFrame:
 
 def sparse_rows(cells: DataFrame, terms: DataFrame) -> DataFrame:
     """The sparse form of a matrix, with the ``vocabulary_size`` on every row."""
-    entries = F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("entries")
-    return (
-        index_cells(cells, terms)
-        .groupBy("document")
-        .agg(entries)
-        .select(
-            "document",
-            F.col("entries.term_id").alias("term_ids"),
-            F.col("entries.n").alias("counts"),
-            terms.agg(F.count("*")).scalar().alias("vocabulary_size"),
-        )
-    )
+    arrays = {"term_ids": "term_id", "counts": "n"}
+    rows = gather_sorted(index_cells(cells, terms), ["document"], arrays)
+    return rows.withColumn("vocabulary_size", terms.agg(F.count("*")).scalar())
 
 
 def list_cells(rows: DataFrame, terms: DataFrame) -> DataFrame:

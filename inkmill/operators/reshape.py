@@ -1,8 +1,8 @@
-"""Long tables to wide ones, and tables stacked by column name."""
+"""Long tables to wide or nested ones, and tables stacked by column name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,18 @@ def topic_columns(frame: DataFrame, value: str, topics: Sequence[int]) -> DataFr
     return widen(chosen, "topic", value, [f"topic{topic}" for topic in topics])
 
 
+def gather_sorted(frame: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """One row per group of bounded size, with parallel arrays sorted by the first of ``columns``.
+
+    ``columns`` maps each array's name to the column that fills it. The shuffle comes first: a
+    group's rows lie in many tasks, so collecting before it would only make lists of one.
+    """
+    entry = F.struct(*(F.col(column).alias(name) for name, column in columns.items()))
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    gathered = frame.repartition(*by).groupBy(*by).agg(entries)
+    return gathered.select(*by, *(f"entries.{name}" for name in columns))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,8 +1,8 @@
 """Parquet outputs that readers see whole or not at all.
 
-Every write goes to a new numbered folder and counts only once a marker file stands in it. That
-needs no rename, so it also holds on object stores, and a job that stops half-way leaves nothing
-visible. Nothing is overwritten or deleted. Each output has one writer at a time.
+Every write goes to a new numbered folder and counts only once a marker file stands in it. So a job
+that stops half-way leaves nothing visible, even on an object store, where renaming a folder isn't
+atomic. Nothing is overwritten or deleted. Each output has one writer at a time.
 """
 
 from __future__ import annotations

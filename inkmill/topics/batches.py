@@ -29,6 +29,9 @@ _ALMOST_ZERO = 1e-280
 # Iterating on this many cells at a time keeps the arrays in the processor's cache.
 CELLS_PER_CHUNK = 8192
 
+# Batches and pilots are sized so that an array of topics by cells holds about this many at most.
+ARRAY_ENTRIES = 1 << 23
+
 
 class Counts:
     """The cell counts ``n`` of consecutive documents that have ``lengths`` cells each."""
@@ -55,8 +58,7 @@ class Counts:
 
     def chunks(self) -> Iterator[tuple[Counts, slice, slice]]:
         """Runs of whole rows, each with the slices of rows and of cells that it covers."""
-        firsts = np.unique(self.starts // CELLS_PER_CHUNK, return_index=True)[1]
-        for rows in map(slice, firsts, [*firsts[1:], None]):
+        for rows in _runs(self.lengths, CELLS_PER_CHUNK):
             start = self.starts[rows.start]
             span = slice(start, start + self.lengths[rows].sum())
             yield Counts(self.lengths[rows], self.n[span]), rows, span
@@ -174,14 +176,18 @@ def row_uses(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndar
 
 
 def run(
-    inference: Inference, report: Report, broadcasts: Sequence, batches: Iterable[pa.RecordBatch]
+    inference: Inference,
+    report: Report,
+    topics: int,
+    broadcasts: Sequence,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Settle and report each batch.
 
     The betas come from ``broadcasts``, or from a ``betas`` column that has as many tables. The
     first guess is equal uses, unless there is a ``uses`` column.
     """
-    for batch in filter(len, batches):
+    for batch in _sliced(batches, max(1, ARRAY_ENTRIES // (topics * len(broadcasts) or 1))):
         cells = Cells(batch)
         if "betas" in batch.schema.names:
             betas = np.split(_columns(batch["betas"], len(cells.n)), len(broadcasts))
@@ -190,7 +196,7 @@ def run(
         if "uses" in batch.schema.names:
             guess = _columns(batch["uses"], len(batch))
         else:
-            guess = np.ones((len(betas[0]), len(batch)))
+            guess = np.ones((topics, len(batch)))
         uses = inference.settle(cells, betas, guess)
         yield pa.record_batch(report(inference, cells, betas[-1], uses))
 
@@ -229,6 +235,18 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + step) for step in range(6))
 
 
+def _runs(lengths: np.ndarray, cells: int) -> Iterator[slice]:
+    """Cut rows of the given lengths into runs of about so many cells."""
+    firsts = np.unique((np.cumsum(lengths) - lengths) // cells, return_index=True)[1]
+    return map(slice, firsts, [*firsts[1:], len(lengths)])
+
+
+def _sliced(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in _runs(pc.list_value_length(batch["counts"]).to_numpy(), cells):
+            yield batch[rows]
+
+
 def _columns(lists: pa.ListArray, count: int) -> np.ndarray:
     """An array of ``count`` columns, filled from lists one column after the other."""
     return np.ascontiguousarray(pc.list_flatten(lists).to_numpy().reshape(count, -1).T)

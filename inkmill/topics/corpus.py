@@ -13,8 +13,9 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill.functions.numeric import repeatable_draw
 from inkmill.operators.joins import join_on
-from inkmill.operators.reshape import stack
+from inkmill.operators.reshape import gather_sorted, stack
 from inkmill.operators.sizing import (
     MODEL_BROADCAST_SETTING,
     broadcast_if_few,
@@ -32,6 +33,7 @@ DOCUMENT_KEY = ["model", "document"]
 _ROW_KEY = [*DOCUMENT_KEY, "part"]
 
 TERMS_PER_ROW = 1_000_000
+_PROBES_PER_ROW = 1000
 
 # Bounds the broadcast list of documents to split. Any smaller ones beyond it stay in one piece.
 _MAX_SPLIT_DOCUMENTS = 100_000
@@ -129,10 +131,10 @@ class Corpus:
         self, inference: Inference, betas: Sequence[Betas], report: batches.Report, columns: str
     ) -> list[DataFrame]:
         """The report on the whole documents, and that on the parts if there are any."""
-        broadcasts = [table.broadcast for table in betas]
+        topics, broadcasts = betas[0].topics, [table.broadcast for table in betas]
 
         def run(rows: DataFrame, steps: Sequence[int], report: batches.Report, columns: str):
-            task = partial(batches.run, inference._replace(steps=steps), report, broadcasts)
+            task = partial(batches.run, inference._replace(steps=steps), report, topics, broadcasts)
             return rows.mapInArrow(task, f"{self.field('model')}, {columns}")
 
         def rows_where(condition: Column) -> DataFrame:
@@ -146,7 +148,7 @@ class Corpus:
         per_row = f"{self.field('document')}, counts array<double>"
         for step in inference.steps:
             uses = run(guessed, [step], batches.row_uses, per_row).groupBy(*DOCUMENT_KEY)
-            uses = materialize(uses.agg(sum_by_topic(betas[0].topics).alias("uses")))
+            uses = materialize(uses.agg(sum_by_topic(topics).alias("uses")))
             guessed = join_on(parts, broadcast_if_few(uses), DOCUMENT_KEY)
         return [whole, run(guessed, [], report, columns)]
 
@@ -157,7 +159,7 @@ class Corpus:
             beta = F.coalesce("beta", F.array_repeat(F.lit(0.0), table.topics))
             cells = join_on(cells, table.table, TERM_KEY, "left")
             cells = cells.withColumn("betas", F.concat("betas", beta)).drop("beta")
-        return _pack(cells, "betas").withColumn("betas", F.flatten("betas"))
+        return _pack(cells, betas="betas").withColumn("betas", F.flatten("betas"))
 
 
 def is_small(terms: DataFrame, topics: int) -> bool:
@@ -188,18 +190,19 @@ def one_row_per_topic(table: DataFrame, column: str, numbers: Sequence[int]) ->
 
 
 def _assign_parts(cells: DataFrame, terms_per_row: int) -> DataFrame:
-    # Counting by way of ``n`` leaves the plan of the cells whole, so that Spark computes it once.
-    parts = F.ceil(F.count_if(F.col("n") > 0) / terms_per_row).alias("parts")
-    giants = cells.groupBy(*DOCUMENT_KEY).agg(parts).where(F.col("parts") > 1)
+    # Sizes are estimated, which spares a shuffle of all cells. Drawing on ``n`` as well leaves the
+    # plan of the cells whole, so that Spark computes it once.
+    rate = min(1.0, _PROBES_PER_ROW / terms_per_row)
+    probes = cells.where(repeatable_draw("term", "n") <= rate).groupBy(*DOCUMENT_KEY)
+    sizes = probes.agg(F.ceil(F.count("*") / rate / terms_per_row).alias("parts"))
+    giants = sizes.where(F.col("parts") > 1)
     largest = giants.orderBy(F.desc("parts"), *DOCUMENT_KEY).limit(_MAX_SPLIT_DOCUMENTS)
     marked = join_on(cells, F.broadcast(largest), DOCUMENT_KEY, "left")
     return marked.withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
 
 
-def _pack(cells: DataFrame, *further: str) -> DataFrame:
-    entry = F.struct(F.col("term").alias("terms"), F.col("n").alias("counts"), *further)
-    packed = cells.groupBy(*_ROW_KEY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return packed.select(*_ROW_KEY, *(f"entries.{name}" for name in ("terms", "counts", *further)))
+def _pack(cells: DataFrame, **further: str) -> DataFrame:
+    return gather_sorted(cells, _ROW_KEY, {"terms": "term", "counts": "n", **further})
 
 
 def _matrix(arrays: pa.ChunkedArray, topics: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkmill.functions.numeric import repeatable_draw
 from inkmill.operators.reshape import stack
 from inkmill.session import side_by_side
 from inkmill.sources.scratch import materialize
@@ -40,7 +41,7 @@ def compare_topic_counts(
 
     The ``recommended`` count is the smallest whose perplexity is within ``slack`` of the best.
     """
-    is_held_out = F.xxhash64(F.lit("held out"), "document", F.lit(seed)) / 2.0**64 + 0.5 < held_out
+    is_held_out = repeatable_draw(F.lit("held out"), "document", F.lit(seed)) < held_out
     training = replace(corpus, documents=corpus.documents.where(~is_held_out))
     testing = replace(corpus, documents=corpus.documents.where(is_held_out))
 

@@ -17,9 +17,10 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Thousands of tiny tasks: favour a quick start over peak speed.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.buffer.pageSize": "2m",
+            "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             # Far from UTC, so that any dependence on the session's zone shows.

@@ -6,6 +6,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inkmill.sources.outputs import new_release
@@ -61,6 +62,29 @@ def test_chunks_cover_whole_documents():
     assert list(np.concatenate(sums)) == list(counts.by_document(counts.n))
 
 
+def test_slicing_a_batch_changes_no_mixture(monkeypatch):
+    random = np.random.default_rng(0)
+    lengths = random.integers(1, 30, size=40)
+    documents = {
+        "model": [0] * 40,
+        "document": list(range(40)),
+        "terms": [[str(term) for term in range(length)] for length in lengths],
+        "counts": [random.integers(1, 9, size=length) for length in lengths],
+        "betas": [random.random(3 * length) for length in lengths],
+    }
+    batch = pa.record_batch(documents)
+
+    def mixtures():
+        inference = batches.Inference(0.3, [0] * 5)
+        return list(batches.run(inference, batches.mixtures, 3, [None], [batch[:0], batch]))
+
+    whole = mixtures()
+    monkeypatch.setattr(batches, "ARRAY_ENTRIES", 150)
+    sliced = mixtures()
+    assert len(sliced) > len(whole) == 1
+    assert pa.Table.from_batches(sliced) == pa.Table.from_batches(whole)
+
+
 def test_each_book_gets_a_topic_of_its_own(corpus, model):
     mixtures = model.mixtures(corpus)
     assert sorted(topic for *_, topic in topics_by_book(mixtures)) == [1, 2, 3, 4]
