@@ -21,8 +21,7 @@ class Stretches:
     A work's stretches are numbered in the column ``counter`` and know their ``first_ord``. New
     lines leave the stretches before them alone, so only a work's tail is cut again: from the
     stretch in which its earliest new line falls. ``cut`` gets the ledger rows of those tails, with
-    that stretch's number as ``resumed``, or 0 for a whole work. Lines are only ever added, so a
-    stretch can change but never vanishes.
+    that stretch's number as ``resumed``, or 0 for a whole work.
     """
 
     ledger: StoredTable
@@ -37,10 +36,13 @@ class Stretches:
         self.ledger.write(entries, number=number)
         earliest = materialize(lines.groupBy("work_id").agg(F.min("ord").alias("earliest")))
         stored = self.table.read_matching("work_id", earliest)
-        resume = broadcast_if_few(materialize(self._resume_points(stored, earliest)))
-        tails = join_on(self.ledger.read_matching("work_id", earliest), resume, ["work_id"])
+        resume = materialize(self._resume_points(stored, earliest))
+        recorded = self.ledger.read_matching("work_id", earliest)
+        tails = join_on(recorded, broadcast_if_few(resume), ["work_id"])
         tails = tails.where((F.col("resumed") == 0) | (F.col("ord") >= F.col("first_ord")))
-        self.table.write(self.cut(tails.drop("first_ord")), number=number)
+        # Lines are only added, so only stretch 0 can vanish: front matter that gets a heading.
+        recut = resume.where(F.col("resumed") == 0).withColumnRenamed("resumed", self.counter)
+        self.table.write(self.cut(tails.drop("first_ord")), clear=recut, number=number)
 
     def _resume_points(self, stored: DataFrame, earliest: DataFrame) -> DataFrame:
         return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import contextmanager
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,6 +66,29 @@ def test_shuffled_batches_with_a_stop(spark, tmp_path, watch, table, statement):
     assert_matches_sql(watch(library, output).catch_up(), folder, statement)
 
 
+@pytest.mark.parametrize("section_lines", [None, 1, 2], ids=["chapters", "ones", "pairs"])
+def test_every_order_in_which_four_lines_can_arrive(spark, tmp_path, section_lines):
+    lexicon = [("bad", "negative", "polarity"), ("chapter", "positive", "polarity")]
+    folder = odd_library.write(tmp_path / "in", {"sentiment_words": lexicon})
+    library, output = Library(spark, folder), str(tmp_path / "out")
+    if section_lines:
+        job = watchers.watch_sentiment_sections(library, output, section_lines)
+        statement = streams.STREAM_SENTIMENT_TRAJECTORY_SQL.replace("// 80", f"// {section_lines}")
+    else:
+        job, statement = watchers.watch_chapters(library, output), streams.STREAM_CHAPTER_INDEX_SQL
+    texts, arrivals = product(["Chapter 1", "bad", None], repeat=4), product(range(3), repeat=4)
+    lines = [
+        (batch, (work_id, 2048 * place, text, START))
+        for work_id, work in enumerate(product(texts, arrivals))
+        for place, (text, batch) in enumerate(zip(*work))
+    ]
+    for now in range(3):
+        due = [line for batch, line in lines if batch == now]
+        repeats = [line for batch, line in lines[::7] if batch < now]
+        odd_library.deliver(folder, "book_lines", due + repeats)
+        assert_matches_sql(job.catch_up(), folder, statement)
+
+
 def test_a_late_heading_renumbers_only_what_follows_it(spark, tmp_path):
     first = {1: "Title", 10: "Chapter 1", 20: "Chapter 2", 21: "a", 29: None, 30: "Chapter 3"}
     late = {25: "Chapter 2b", 21: "a"}
