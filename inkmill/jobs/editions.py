@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from inkmill.operators.editions import split_files, winning_editions
 from inkmill.operators.lines import unique_lines
 from inkmill.operators.reshape import stack
-from inkmill.operators.sizing import broadcast_if_few
+from inkmill.operators.sizing import broadcast_if_small
 from inkmill.operators.tokens import content_words, count_words
 from inkmill.sources.library import Library
 from inkmill.sources.outputs import StoredTable
@@ -40,11 +40,11 @@ class EditionTable:
 
     def merge(self, files: DataFrame, number: int | None = None) -> None:
         """Replace or add the works for which a file is newer. No other work is touched."""
-        held = self.table.read().where(F.col("fetched_at").isNotNull())
+        held = self.table.read_matching(files, "work_id").where(F.col("fetched_at").isNotNull())
         winners = materialize(winning_editions(files, held))
         if winners.isEmpty():
             return
-        ids = broadcast_if_few(winners.select("file_id"))
+        ids = broadcast_if_small(winners.select("file_id"))
         chosen = files.select("file_id", "work_id", "content").join(ids, "file_id", "left_semi")
         self.table.write(stack([self.derive(split_files(chosen)), winners]), number=number)
 

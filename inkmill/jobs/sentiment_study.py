@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkmill import views
 from inkmill.functions.text import words
-from inkmill.jobs import views
 from inkmill.operators import sentiment
 from inkmill.operators.dictionaries import with_labels
 from inkmill.operators.frequency import cloud_weights
@@ -19,11 +19,12 @@ from inkmill.sources.outputs import Release, new_release
 def study_sentiment(
     library: Library, output: str, section_lines: int = sentiment.SECTION_LINES
 ) -> Release:
-    """Number and tokenize the lines once, as ``line_words``, and write what follows from them.
+    """Score every work's sections, words and chapters with three lexicons.
 
-    That is ``sections`` under all three lexicons, ``joy_words`` and ``most_negative_chapters`` per
-    work, ``word_contributions`` with their ``word_matrix`` and ``top_words``, the weights of the
-    ``word_cloud`` and the ``comparison_cloud``, and a ``summary`` of every work.
+    The lines are numbered and tokenized once, as ``line_words``. From them follow ``sections``,
+    each work's ``joy_words`` and ``most_negative_chapters``, the ``word_contributions`` with their
+    ``word_matrix`` and ``top_words``, the weights of the ``word_cloud`` and the
+    ``comparison_cloud``, and a ``summary`` of every work.
     """
     polarity = views.polarity(library)
     joy = with_labels(library.lexicon("emotion"), ["joy"])

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkmill import views
 from inkmill.functions.keys import split_document_key
-from inkmill.jobs import views
 from inkmill.operators import matrix, topic_tables
 from inkmill.operators.joins import join_on
 from inkmill.sources.library import Library

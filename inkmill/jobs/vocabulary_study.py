@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from inkmill.jobs import views
+from inkmill import views
 from inkmill.operators import frequency
 from inkmill.sources.library import Library
 from inkmill.sources.outputs import Release, new_release
 
 
 def study_vocabularies(library: Library, output: str, baseline: str) -> Release:
-    """Read the text once for ``word_counts`` per author, and write what follows from them.
+    """Test how closely each author's vocabulary follows that of a baseline author.
 
-    That is the baseline's ``frequent_words``, the paired shares in ``frequency_gaps``, the test
-    per author in ``correlations``, and a ``summary`` of every author.
+    The text is read once, for ``word_counts`` per author. From them follow the baseline's
+    ``frequent_words``, the paired shares in ``frequency_gaps``, the test per author in
+    ``correlations``, and a ``summary`` of every author.
     """
     with new_release(library.spark, output) as release:
         counts = release.write("word_counts", views.author_vocabularies(library))

@@ -27,8 +27,13 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a table is small enough to be sent to every executor."""
-    return estimated_bytes(frame) <= byte_limit(frame.sparkSession, BROADCAST_SETTING)
+    """Whether a table is small enough to be sent to every executor.
+
+    Where the estimate says no, a job measures the table. That pays because the other side of the
+    join is large: adaptive execution would write its whole shuffle before noticing the small side.
+    """
+    limit = byte_limit(frame.sparkSession, BROADCAST_SETTING)
+    return limit >= 0 and (estimated_bytes(frame) <= limit or _measured_bytes(frame) <= limit)
 
 
 def fits_one_task(frame: DataFrame) -> bool:
@@ -36,25 +41,17 @@ def fits_one_task(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= byte_limit(frame.sparkSession, SINGLE_TASK_SETTING)
 
 
-def broadcast_if_small(dictionary: DataFrame) -> DataFrame:
-    """Mark a dictionary for broadcast if it fits; a larger one is joined by a shuffle."""
-    return F.broadcast(dictionary) if fits_broadcast(dictionary) else dictionary
-
-
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Like ``broadcast_if_small``, but measures a table of keys whose estimate is too large.
-
-    That runs a job. It pays where the other side is so large that even preparing its shuffle, as
-    adaptive execution would before it noticed the small side, costs more.
-    """
-    if fits_broadcast(keys):
-        return F.broadcast(keys)
-    widths = (8 + F.zeroifnull(F.octet_length(keys[name].cast("string"))) for name in keys.columns)
-    size = keys.agg(F.sum(sum(widths))).first()[0] or 0
-    return F.broadcast(keys) if size <= byte_limit(keys.sparkSession, BROADCAST_SETTING) else keys
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a dictionary or a list of keys for broadcast if it fits; otherwise it is shuffled."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan by its unique key if it has fewer splits than there are cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def _measured_bytes(frame: DataFrame) -> int:
+    lengths = (F.octet_length(frame[name].cast("string")) for name in frame.columns)
+    return frame.agg(F.sum(sum(8 + F.zeroifnull(length) for length in lengths))).first()[0] or 0

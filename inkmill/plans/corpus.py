@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.jobs import views
+from inkmill import views
 from inkmill.operators import lines, passages, tokens
 from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library

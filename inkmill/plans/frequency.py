@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.jobs import views
+from inkmill import views
 from inkmill.jobs.vocabulary_study import study_vocabularies
 from inkmill.operators import dictionaries, frequency, sketches, tokens
 from inkmill.operators.attribution import attribute_works

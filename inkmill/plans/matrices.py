@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.jobs import views
+from inkmill import views
 from inkmill.jobs.topic_studies import build_chapter_matrix
 from inkmill.operators import matrix
 from inkmill.operators.ranking import rank_counts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.jobs import views
+from inkmill import views
 from inkmill.operators.ranking import chart_levels, top_n
 from inkmill.operators.statistics import box_statistics, group_shares
 from inkmill.operators.tokens import count_words, remove_stop_words

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill import views
 from inkmill.functions.text import section_index
-from inkmill.jobs import views
 from inkmill.operators import sentiment, statistics
 from inkmill.operators.dictionaries import POLARITIES, score_weights, with_labels
 from inkmill.operators.reshape import stack, widen

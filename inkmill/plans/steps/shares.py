@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill import views
 from inkmill.functions import numeric
 from inkmill.functions.keys import topic_label
-from inkmill.jobs import views
 from inkmill.operators import topic_tables
 from inkmill.operators.reshape import topic_columns
 from inkmill.plans import sql_parts as sql

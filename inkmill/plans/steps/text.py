@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill import views
 from inkmill.functions.keys import document_key
 from inkmill.functions.text import (
     PREFIXED_HEADING,
@@ -14,7 +15,6 @@ from inkmill.functions.text import (
     section_index,
     words,
 )
-from inkmill.jobs import views
 from inkmill.operators import lines, tokens
 from inkmill.operators.dictionaries import parse_lexicon_files
 from inkmill.operators.reshape import stack

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkmill.jobs import views
+from inkmill import views
 from inkmill.operators import topic_tables
 from inkmill.operators.statistics import box_outliers
 from inkmill.plans import sql_parts as sql

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkmill.jobs import topic_studies, views
+from inkmill import views
+from inkmill.jobs import topic_studies
 from inkmill.jobs.topic_studies import CHAPTER_TOPICS, NEWS_TOPICS
 from inkmill.operators.matrix import chapter_cells
 from inkmill.operators.ranking import rank_values

@@ -1,4 +1,4 @@
-"""Folders of plain-text files, read in the shape of the ``book_files`` and ``lexicon_files``."""
+"""Folders of plain-text files, read in the shape of ``book_files`` or ``lexicon_files``."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 def read_book_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read UTF-8 files called ``<work_id>-<file_id>.txt``; ``fetched_at`` is their UTC time."""
     name = r"/([0-9]+)-([0-9]+)\.txt\z"
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    modified = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
     return _read_files(spark, folder, "*.txt").select(
         _name_part(name, 2).cast("bigint").alias("file_id"),
         _name_part(name, 1).cast("bigint").alias("work_id"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+        modified.alias("fetched_at"),
         "content",
     )
 

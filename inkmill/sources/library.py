@@ -40,10 +40,11 @@ class Library:
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream: its present files, and those that are added to it later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # Left to its default age, a stream would skip a late file that kept an old timestamp.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
     def lines(self) -> DataFrame:
         """The corpus as ``work_id, ord, text``. A line can be stored more than once."""

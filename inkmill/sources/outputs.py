@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkmill.operators.joins import join_on
-from inkmill.operators.sizing import broadcast_if_few
+from inkmill.operators.sizing import broadcast_if_small
 from inkmill.session import side_by_side
 
 MARKER = "_COMMITTED"
@@ -26,7 +26,10 @@ _RELEASE_NAME = re.compile(r"(?P<number>\d{10})-from-(?P<first>\d+)-[0-9a-f]{32}
 
 # Beyond this many releases, a table's recent ones are merged into its next write.
 MAX_RELEASES = 16
+
+# The size of a scan filter: listed values, and those among them that get a range of their own.
 MAX_FILTER_VALUES = 10_000
+MAX_FILTER_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -104,23 +107,16 @@ class StoredTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it stood after write number ``as_of``."""
-        found = releases(self.spark, self.folder, as_of)
-        if not found:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._latest(found).where(~F.col("_cleared")).drop("_write", "_cleared")
+        return self._visible(releases(self.spark, self.folder, as_of), "true")
 
-    def read_matching(self, column: str, wanted: DataFrame) -> DataFrame:
-        """At least the rows whose integer ``column`` has a value that occurs in ``wanted``.
+    def read_matching(self, wanted: DataFrame, column: str, since: str | None = None) -> DataFrame:
+        """At least the rows whose integer key ``column`` has a value that occurs in ``wanted``.
 
-        A moderate number of values becomes a scan filter, by which Parquet skips the other files.
+        With ``since``, an integer column of both tables, rows before a value's earliest wanted one
+        aren't needed. Both become a scan filter, by which Parquet skips the rest of a long history.
         """
-        if not releases(self.spark, self.folder):
-            return self.read()
-        values = wanted.select(column).dropna().distinct().take(MAX_FILTER_VALUES + 1)
-        if len(values) > MAX_FILTER_VALUES:
-            return self.read()
-        listed = ", ".join(str(int(row[0])) for row in values)
-        return self.read().where(f"`{column}` IN ({listed or 'NULL'})")
+        found = releases(self.spark, self.folder)
+        return self._visible(found, _scan_filter(wanted, column, since) if found else "true")
 
     def write(
         self, rows: DataFrame, clear: DataFrame | None = None, number: int | None = None
@@ -152,13 +148,19 @@ class StoredTable:
             release.write("rows", change)
         return True
 
-    def _latest(self, found: Sequence[Release]) -> DataFrame:
+    def _visible(self, found: Sequence[Release], condition: str) -> DataFrame:
+        if not found:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._latest(found, condition).where(~F.col("_cleared")).drop("_write", "_cleared")
+
+    def _latest(self, found: Sequence[Release], condition: str = "true") -> DataFrame:
         """Each key's rows from its last write. The oldest release, often the bulk, is read once."""
-        rows = self._scan(found)
+        rows = self._scan(found).where(condition)
         if not self.key or len(found) == 1:
             return rows
-        changed = self._scan(found[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
-        rows = join_on(rows, broadcast_if_few(changed), self.key, "left")
+        changes = self._scan(found[1:]).where(condition)
+        changed = changes.groupBy(*self.key).agg(F.max("_write").alias("_last"))
+        rows = join_on(rows, broadcast_if_small(changed), self.key, "left")
         return rows.where(F.coalesce("_last", "_write") == F.col("_write")).drop("_last")
 
     def _scan(self, found: Sequence[Release]) -> DataFrame:
@@ -170,6 +172,18 @@ def _next_number(found: Sequence[Release]) -> int:
     return found[-1].number + 1 if found else 0
 
 
+def _scan_filter(wanted: DataFrame, column: str, since: str | None) -> str:
+    earliest = wanted.dropna(subset=column).groupBy(column).agg(F.min(since or F.lit(None)))
+    starts = dict(earliest.take(MAX_FILTER_VALUES + 1))
+    if len(starts) > MAX_FILTER_VALUES:
+        return "true"
+    known = (value for value in starts if starts[value] is not None)
+    furthest = sorted(known, key=starts.get)[-MAX_FILTER_RANGES:]
+    ranges = [f"({column} = {value:d} AND {since} >= {starts.pop(value):d})" for value in furthest]
+    others = ", ".join(f"{value:d}" for value in starts) or "NULL"
+    return " OR ".join([f"{column} IN ({others})", *ranges])
+
+
 def _worth_merging(found: Sequence[Release]) -> Sequence[Release]:
     """The releases from the oldest one that the later ones outweigh, and at least the last two.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
-from inkmill.operators.sizing import broadcast_if_few
+from inkmill.operators.sizing import broadcast_if_small
 from inkmill.sources.outputs import StoredTable
 from inkmill.sources.scratch import materialize
 
@@ -35,18 +35,19 @@ class Stretches:
         entries = self.describe(lines).sortWithinPartitions("work_id", "ord")
         self.ledger.write(entries, number=number)
         earliest = materialize(lines.groupBy("work_id").agg(F.min("ord").alias("earliest")))
-        stored = self.table.read_matching("work_id", earliest)
+        stored = self.table.read_matching(earliest, "work_id")
         resume = materialize(self._resume_points(stored, earliest))
-        recorded = self.ledger.read_matching("work_id", earliest)
-        tails = join_on(recorded, broadcast_if_few(resume), ["work_id"])
-        tails = tails.where((F.col("resumed") == 0) | (F.col("ord") >= F.col("first_ord")))
+        starts = resume.withColumnRenamed("first_ord", "ord")
+        recorded = self.ledger.read_matching(starts, "work_id", since="ord")
+        tails = join_on(recorded, broadcast_if_small(resume), ["work_id"])
+        tails = tails.where(F.col("first_ord").isNull() | (F.col("ord") >= F.col("first_ord")))
         # Lines are only added, so only stretch 0 can vanish: front matter that gets a heading.
         recut = resume.where(F.col("resumed") == 0).withColumnRenamed("resumed", self.counter)
         self.table.write(self.cut(tails.drop("first_ord")), clear=recut, number=number)
 
     def _resume_points(self, stored: DataFrame, earliest: DataFrame) -> DataFrame:
         return (
-            join_on(stored, broadcast_if_few(earliest), ["work_id"])
+            join_on(stored, broadcast_if_small(earliest), ["work_id"])
             .where(F.col("first_ord") < F.col("earliest"))
             .unionByName(earliest, allowMissingColumns=True)
             .groupBy("work_id")

@@ -35,7 +35,7 @@ class RunningTotals:
         """Count a batch's new lines, and only then mark them, so a stop between loses nothing."""
         bit = F.expr(f"shiftleft(1L, int(pmod(ord, {1 << _RUN_BITS})))")
         marked = lines.withColumns({"run": F.shiftright("ord", _RUN_BITS), "bits": bit})
-        earlier = _merge_bits(self.seen.read_matching("work_id", lines))
+        earlier = _merge_bits(self.seen.read_matching(marked, "work_id", since="run"))
         earlier = earlier.withColumnRenamed("bits", "seen_bits")
         unseen = F.zeroifnull("seen_bits").bitwiseAND(F.col("bits")) == 0
         fresh = join_on(marked, earlier, ["work_id", "run"], "left").where(unseen)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from inkmill.jobs import views
+from inkmill import views
 from inkmill.jobs.topic_studies import NEWS_TOPICS, SEED
 from inkmill.operators.sentiment import SECTION_LINES
 from inkmill.sources.library import Library

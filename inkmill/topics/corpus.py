@@ -18,7 +18,7 @@ from inkmill.operators.joins import join_on
 from inkmill.operators.reshape import gather_sorted, stack
 from inkmill.operators.sizing import (
     MODEL_BROADCAST_SETTING,
-    broadcast_if_few,
+    broadcast_if_small,
     byte_limit,
     fits_one_task,
 )
@@ -149,7 +149,7 @@ class Corpus:
         for step in inference.steps:
             uses = run(guessed, [step], batches.row_uses, per_row).groupBy(*DOCUMENT_KEY)
             uses = materialize(uses.agg(sum_by_topic(topics).alias("uses")))
-            guessed = join_on(parts, broadcast_if_few(uses), DOCUMENT_KEY)
+            guessed = join_on(parts, broadcast_if_small(uses), DOCUMENT_KEY)
         return [whole, run(guessed, [], report, columns)]
 
     def _with_betas(self, betas: Sequence[Betas]) -> DataFrame:

@@ -79,12 +79,13 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def deliver(folder: Path | str, name: str, rows: list[tuple]) -> None:
+def deliver(folder: Path | str, name: str, rows: list[tuple]) -> Path:
     """Add one file to a table's directory."""
     directory = Path(folder) / f"{name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
-    part = len(list(directory.iterdir()))
-    pq.write_table(arrow_table(name, rows), directory / f"part-{part:03d}.parquet")
+    file = directory / f"part-{len(list(directory.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def write(folder: Path, rows: dict[str, list[tuple]]) -> str:

@@ -86,12 +86,15 @@ def test_many_writes_match_a_list_in_memory(spark, tmp_path, monkeypatch, key):
 
 def test_reading_some_keys_filters_at_the_scan(spark, tmp_path, monkeypatch):
     log = StoredTable(spark, str(tmp_path), SCHEMA)
-    log.write(frame(spark, [(1, 1), (2, 2), (3, 3)]))
-    wanted = frame(spark, [(1, 0), (3, 0), (None, 0)])
-    assert rows(log.read_matching("key", wanted)) == [(1, 1), (3, 3)]
-    assert log.read_matching("key", wanted.limit(0)).isEmpty()
+    log.write(frame(spark, [(1, -5), (1, 1), (2, 2), (3, 3), (3, 9), (4, 4)]))
+    wanted = frame(spark, [(1, -1), (3, 12), (3, 9), (4, None), (None, 0)])
+    assert rows(log.read_matching(wanted, "key")) == [(1, -5), (1, 1), (3, 3), (3, 9), (4, 4)]
+    assert rows(log.read_matching(wanted, "key", since="value")) == [(1, 1), (3, 9), (4, 4)]
+    assert log.read_matching(wanted.limit(0), "key").isEmpty()
+    monkeypatch.setattr(outputs, "MAX_FILTER_RANGES", 1)
+    assert rows(log.read_matching(wanted, "key", "value")) == [(1, -5), (1, 1), (3, 9), (4, 4)]
     monkeypatch.setattr(outputs, "MAX_FILTER_VALUES", 1)
-    assert log.read_matching("key", wanted).count() == 3
+    assert log.read_matching(wanted, "key").count() == 6
 
 
 def cluster_session(configured):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.operators import lines, passages
-from inkmill.operators.sizing import BROADCAST_SETTING, broadcast_if_few
+from inkmill.operators.sizing import BROADCAST_SETTING, broadcast_if_small
 from inkmill.operators.statistics import group_shares
 from inkmill.plans.catalog import all_queries
 from tests.helpers import sample_library, session_settings
@@ -78,7 +78,7 @@ def test_only_tables_that_pass_the_size_check_are_broadcast(spark, name, nothing
 def test_keys_of_unknown_size_are_measured(spark, nothing_is_small):
     def is_broadcast(width: int) -> bool:
         keys = spark.createDataFrame([("x" * width,)], "key string")
-        return "Broadcast" in final_plan(keys.join(broadcast_if_few(keys), "key"))
+        return "Broadcast" in final_plan(keys.join(broadcast_if_small(keys), "key"))
 
     with session_settings(spark, {BROADCAST_SETTING: "100"}):
         assert is_broadcast(10) and not is_broadcast(1000)

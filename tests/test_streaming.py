@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from contextlib import contextmanager
 from itertools import product
@@ -117,6 +118,15 @@ def test_a_section_that_loses_its_words_disappears(spark, tmp_path):
     assert rows(job.catch_up()) == [(1, 2, 30, 1, 0, -1)]
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    tables = {"book_lines": [(1, 1, "", START)]}
+    library = Library(spark, odd_library.write(tmp_path / "in", tables))
+    job = watchers.watch_daily_sentiment(library, str(tmp_path / "out"))
+    job.catch_up()
+    os.utime(odd_library.deliver(library.folder, "book_lines", [(1, 2, "", START)]), (1, 1))
+    assert rows(job.catch_up(), "fetch_day", "lines") == [(START.date(), 2)]
+
+
 def test_failed_and_older_files_replace_nothing(spark, tmp_path):
     later = START.replace(year=2025)
     tables = {"book_files": [(1, 7, later, "new")]}
