@@ -179,8 +179,8 @@ def _scan_filter(wanted: DataFrame, column: str, since: str | None) -> str:
         return "true"
     known = (value for value in starts if starts[value] is not None)
     furthest = sorted(known, key=starts.get)[-MAX_FILTER_RANGES:]
-    ranges = [f"({column} = {value:d} AND {since} >= {starts.pop(value):d})" for value in furthest]
-    others = ", ".join(f"{value:d}" for value in starts) or "NULL"
+    ranges = [f"({column} = {value:d} AND {since} >= {starts[value]:d})" for value in furthest]
+    others = ", ".join(f"{value:d}" for value in starts if value not in furthest) or "NULL"
     return " OR ".join([f"{column} IN ({others})", *ranges])
 
 

@@ -13,6 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+TERM_KEY = ["model", "term"]
+
+# Numbered terms, and an array with a column for each number.
+TermTable = tuple[pa.Table, np.ndarray]
+
 # The first half of a pilot fit runs under strong priors. They keep documents and terms from
 # settling on a topic before the topics have taken shape, which avoids most poor optima.
 PILOT_STEPS = 40
@@ -94,7 +99,7 @@ class Cells(Counts):
     def look_up(self, terms: pa.Table, beta: np.ndarray) -> np.ndarray:
         """Each cell's column of ``beta``, whose ``terms`` are numbered; zeros if it has none."""
         wanted = pa.table({**self.vocabulary, "slot": np.arange(len(self.vocabulary["term"]))})
-        found = terms.join(wanted, ["model", "term"], join_type="inner", use_threads=False)
+        found = terms.join(wanted, TERM_KEY, join_type="inner", use_threads=False)
         local = np.zeros((len(beta), len(wanted)))
         local[:, found["slot"].to_numpy()] = beta[:, found["column"].to_numpy()]
         return local.take(self.term_of_cell, axis=1)
@@ -178,29 +183,34 @@ def row_uses(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndar
 def run(
     inference: Inference,
     report: Report,
-    topics: int,
-    broadcasts: Sequence,
+    tables: Sequence[TermTable],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Settle and report each batch.
-
-    The betas come from ``broadcasts``, or from a ``betas`` column that has as many tables. The
-    first guess is equal uses, unless there is a ``uses`` column.
-    """
-    for batch in _sliced(batches, max(1, ARRAY_ENTRIES // (topics * len(broadcasts) or 1))):
+    """Settle and report each batch, starting from equal uses or from its ``uses`` column."""
+    topics = len(tables[0][1])
+    for batch in _sliced(batches, ARRAY_ENTRIES // max(1, topics * len(tables))):
         cells = Cells(batch)
-        if "betas" in batch.schema.names:
-            betas = np.split(_columns(batch["betas"], len(cells.n)), len(broadcasts))
-        else:
-            betas = [cells.look_up(*table.value) for table in broadcasts]
+        betas = [cells.look_up(*table) for table in tables]
         if "uses" in batch.schema.names:
-            guess = _columns(batch["uses"], len(batch))
+            guess = _columns(batch["uses"], topics)
         else:
             guess = np.ones((topics, len(batch)))
         uses = inference.settle(cells, betas, guess)
         yield pa.record_batch(report(inference, cells, betas[-1], uses))
 
 
+def term_table(rows: pa.Table, column: str, topics: int) -> TermTable:
+    """Prepare ``model, term`` rows with an array of topics in ``column`` for looking up."""
+    terms = rows.select(TERM_KEY).append_column("column", pa.array(np.arange(len(rows))))
+    return terms.combine_chunks(), _columns(rows[column], topics)
+
+
+def dealt_tables(rows: pa.Table, tables: int, topics: int) -> list[TermTable]:
+    """A ``term_table`` of betas for each number in the rows' ``table`` column."""
+    parts = (rows.filter(pc.equal(rows["table"], number)) for number in range(tables))
+    return [term_table(part, "beta", topics) for part in parts]
+
+
 def lda_pilot(sample: pa.Table, *, topics: int, seed: int, alpha: float, eta: float) -> pa.Table:
     """Fit one model's bounded sample from one random start, and return it as a single row."""
     (batch,) = sample.sort_by("draw").combine_chunks().to_batches()
@@ -247,9 +257,9 @@ def _sliced(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[pa.Record
             yield batch[rows]
 
 
-def _columns(lists: pa.ListArray, count: int) -> np.ndarray:
-    """An array of ``count`` columns, filled from lists one column after the other."""
-    return np.ascontiguousarray(pc.list_flatten(lists).to_numpy().reshape(count, -1).T)
+def _columns(lists: pa.Array | pa.ChunkedArray, topics: int) -> np.ndarray:
+    """One column of an array per list."""
+    return np.ascontiguousarray(pc.list_flatten(lists).to_numpy().reshape(len(lists), topics).T)
 
 
 def _rows(values: np.ndarray) -> pa.ListArray:

@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.numeric import repeatable_draw
 from inkmill.operators.joins import join_on
 from inkmill.operators.reshape import gather_sorted, stack
-from inkmill.operators.sizing import (
-    MODEL_BROADCAST_SETTING,
-    broadcast_if_small,
-    byte_limit,
-    fits_one_task,
-)
+from inkmill.operators.sizing import broadcast_if_small, fits_one_task
 from inkmill.sources.scratch import materialize
 from inkmill.topics import batches
-from inkmill.topics.batches import Inference
+from inkmill.topics.batches import TERM_KEY, Inference, Report
+from inkmill.topics.betas import Betas, sum_by_topic
 
 cloudpickle.register_pickle_by_value(batches)
 
-TERM_KEY = ["model", "term"]
 DOCUMENT_KEY = ["model", "document"]
 _ROW_KEY = [*DOCUMENT_KEY, "part"]
 
@@ -38,40 +31,7 @@ _PROBES_PER_ROW = 1000
 # Bounds the broadcast list of documents to split. Any smaller ones beyond it stay in one piece.
 _MAX_SPLIT_DOCUMENTS = 100_000
 
-
-@dataclass(frozen=True)
-class Betas:
-    """Topic probabilities on their way to the tasks.
-
-    A small model travels as a ``broadcast``. Any other stays a ``table`` of ``model, term, beta``
-    with an array of topics per row.
-    """
-
-    topics: int
-    table: DataFrame | None = None
-    broadcast: Broadcast | None = None
-
-    @classmethod
-    def as_given(cls, table: DataFrame, topics: int) -> Betas:
-        """Probabilities that are used as they are."""
-        if not is_small(table, topics):
-            return cls(topics, table=table)
-        local = table.toArrow()
-        beta = _matrix(local["beta"], topics)
-        return cls(topics, broadcast=_broadcast(table.sparkSession, local, beta))
-
-    @classmethod
-    def from_counts(
-        cls, counts: DataFrame, topics: int, smoothing: float, local: pa.Table | None
-    ) -> Betas:
-        """Each term's share of its topic's smoothed ``counts``; ``local`` is a small one's copy."""
-        if local is None:
-            return cls(topics, table=normalize(counts, topics, smoothing))
-        smoothed = _matrix(local["counts"], topics) + smoothing
-        model = pc.dictionary_encode(local["model"].combine_chunks()).indices.to_numpy()
-        totals = np.array([np.bincount(model, topic)[model] for topic in smoothed])
-        beta = smoothed / np.where(totals, totals, 1)
-        return cls(topics, broadcast=_broadcast(counts.sparkSession, local, beta))
+CELLS_PER_SHARD = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -128,65 +88,83 @@ class Corpus:
         return f"{name} {self.documents.schema[name].dataType.simpleString()}"
 
     def _pass(
-        self, inference: Inference, betas: Sequence[Betas], report: batches.Report, columns: str
+        self, inference: Inference, betas: Sequence[Betas], report: Report, columns: str
     ) -> list[DataFrame]:
         """The report on the whole documents, and that on the parts if there are any."""
-        topics, broadcasts = betas[0].topics, [table.broadcast for table in betas]
-
-        def run(rows: DataFrame, steps: Sequence[int], report: batches.Report, columns: str):
-            task = partial(batches.run, inference._replace(steps=steps), report, topics, broadcasts)
-            return rows.mapInArrow(task, f"{self.field('model')}, {columns}")
-
-        def rows_where(condition: Column) -> DataFrame:
-            chosen = replace(self, documents=self.documents.where(condition))
-            return chosen.documents if all(broadcasts) else chosen._with_betas(betas)
-
-        whole = run(rows_where(F.col("part").isNull()), inference.steps, report, columns)
+        model = self.field("model")
+        whole = self._whole.run(inference, betas, report, f"{model}, {columns}")
         if not self.has_parts:
             return [whole]
-        guessed = parts = materialize(rows_where(F.col("part").isNotNull()))
-        per_row = f"{self.field('document')}, counts array<double>"
+        uses, per_row = None, f"{model}, {self.field('document')}, counts array<double>"
         for step in inference.steps:
-            uses = run(guessed, [step], batches.row_uses, per_row).groupBy(*DOCUMENT_KEY)
-            uses = materialize(uses.agg(sum_by_topic(topics).alias("uses")))
-            guessed = join_on(parts, broadcast_if_small(uses), DOCUMENT_KEY)
-        return [whole, run(guessed, [], report, columns)]
-
-    def _with_betas(self, betas: Sequence[Betas]) -> DataFrame:
-        """The rows with their own terms' betas, for a model of any size."""
-        cells = self.cells().withColumn("betas", F.array().cast("array<double>"))
-        for table in betas:
-            beta = F.coalesce("beta", F.array_repeat(F.lit(0.0), table.topics))
-            cells = join_on(cells, table.table, TERM_KEY, "left")
-            cells = cells.withColumn("betas", F.concat("betas", beta)).drop("beta")
-        return _pack(cells, betas="betas").withColumn("betas", F.flatten("betas"))
-
+            one_step = inference._replace(steps=[step])
+            parts = self._split.run(one_step, betas, batches.row_uses, per_row, uses)
+            summed = sum_by_topic(betas[0].topics).alias("uses")
+            uses = materialize(parts.groupBy(*DOCUMENT_KEY).agg(summed))
+        settled = inference._replace(steps=[])
+        return [whole, self._split.run(settled, betas, report, f"{model}, {columns}", uses)]
 
-def is_small(terms: DataFrame, topics: int) -> bool:
-    """Measure whether a table of terms and their topics may be collected and broadcast."""
-    size = terms.agg(F.sum(F.octet_length("term") + 8 * (topics + 3))).first()[0] or 0
-    return size <= byte_limit(terms.sparkSession, MODEL_BROADCAST_SETTING)
+    @cached_property
+    def _whole(self) -> _Rows:
+        return _Rows(self.documents.where(F.col("part").isNull()))
 
+    @cached_property
+    def _split(self) -> _Rows:
+        return _Rows(materialize(self.documents.where(F.col("part").isNotNull())))
 
-def sum_by_topic(topics: int) -> Column:
-    """Aggregate: the element-wise sum of the ``counts`` arrays."""
-    sums = (F.sum(F.col("counts")[topic]) for topic in range(topics))
-    return F.array(*sums).cast("array<double>")
 
+@dataclass(frozen=True)
+class _Rows:
+    """Rows of a corpus on their way to the tasks.
 
-def normalize(counts: DataFrame, topics: int, smoothing: float) -> DataFrame:
-    """``model, term, beta`` from ``model, term, counts``. A topic without counts is all zeros."""
-    smoothed = counts.withColumn("counts", F.transform("counts", lambda count: count + smoothing))
-    totals = smoothed.groupBy("model").agg(sum_by_topic(topics).alias("totals"))
-    beta = F.zip_with("counts", "totals", lambda n, total: F.zeroifnull(F.try_divide(n, total)))
-    return join_on(smoothed, totals, ["model"]).select(*TERM_KEY, beta.alias("beta"))
-
+    A model that is too large to broadcast is dealt out instead. The rows are grouped into shards
+    of bounded size, and each shard is sent the betas of its own terms, once each.
+    """
 
-def one_row_per_topic(table: DataFrame, column: str, numbers: Sequence[int]) -> DataFrame:
-    """Unpack an array column into ``topic`` and its value."""
-    kept = [other for other in table.columns if other != column]
-    entries = F.inline(F.arrays_zip(F.lit(list(numbers)).cast("array<int>"), column))
-    return table.select(*kept, entries.alias("topic", column))
+    rows: DataFrame
+
+    def run(
+        self,
+        inference: Inference,
+        betas: Sequence[Betas],
+        report: Report,
+        schema: str,
+        uses: DataFrame | None = None,
+    ) -> DataFrame:
+        """Settle the rows' documents, starting from ``uses`` if given, and report on them."""
+        rows, topics = self.rows, betas[0].topics
+        if uses is not None:
+            rows = join_on(rows, broadcast_if_small(uses), DOCUMENT_KEY)
+        broadcasts = [table.broadcast for table in betas]
+
+        def with_broadcasts(documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = [broadcast.value for broadcast in broadcasts]
+            return batches.run(inference, report, tables, documents)
+
+        def with_dealt(documents: pa.Table, dealt: pa.Table) -> pa.Table:
+            tables = batches.dealt_tables(dealt, len(broadcasts), topics)
+            reports = batches.run(inference, report, tables, documents.to_batches())
+            return pa.Table.from_batches(reports)
+
+        if all(broadcasts):
+            return rows.mapInArrow(with_broadcasts, schema)
+        numbered = stack(b.table.withColumn("table", F.lit(at)) for at, b in enumerate(betas))
+        dealt = join_on(numbered, self._shard_terms, TERM_KEY).groupBy("shard")
+        shards = rows.withColumn("shard", self._shard).groupBy("shard")
+        return shards.cogroup(dealt).applyInArrow(with_dealt, schema)
+
+    @cached_property
+    def _shard(self) -> Column:
+        cells = self.rows.agg(F.sum(F.size("counts"))).first()[0] or 0
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        # Shards are hashed to tasks, so it takes several per core to keep all cores busy.
+        return F.pmod(F.xxhash64(*_ROW_KEY), F.lit(max(4 * cores, cells // CELLS_PER_SHARD)))
+
+    @cached_property
+    def _shard_terms(self) -> DataFrame:
+        shards = self.rows.select(self._shard.alias("shard"), "model", "terms").repartition("shard")
+        terms = shards.select("shard", "model", F.explode("terms").alias("term"))
+        return materialize(terms.distinct())
 
 
 def _assign_parts(cells: DataFrame, terms_per_row: int) -> DataFrame:
@@ -203,12 +181,3 @@ def _assign_parts(cells: DataFrame, terms_per_row: int) -> DataFrame:
 
 def _pack(cells: DataFrame, **further: str) -> DataFrame:
     return gather_sorted(cells, _ROW_KEY, {"terms": "term", "counts": "n", **further})
-
-
-def _matrix(arrays: pa.ChunkedArray, topics: int) -> np.ndarray:
-    return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), topics).T
-
-
-def _broadcast(spark: SparkSession, local: pa.Table, beta: np.ndarray) -> Broadcast:
-    terms = local.select(TERM_KEY).append_column("column", pa.array(np.arange(len(local))))
-    return spark.sparkContext.broadcast((terms.combine_chunks(), beta))

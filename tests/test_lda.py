@@ -70,13 +70,14 @@ def test_slicing_a_batch_changes_no_mixture(monkeypatch):
         "document": list(range(40)),
         "terms": [[str(term) for term in range(length)] for length in lengths],
         "counts": [random.integers(1, 9, size=length) for length in lengths],
-        "betas": [random.random(3 * length) for length in lengths],
     }
     batch = pa.record_batch(documents)
+    model = [{"model": 0, "term": str(term), "beta": random.random(3)} for term in range(25)]
+    tables = [batches.term_table(pa.Table.from_pylist(model), "beta", 3)]
 
     def mixtures():
         inference = batches.Inference(0.3, [0] * 5)
-        return list(batches.run(inference, batches.mixtures, 3, [None], [batch[:0], batch]))
+        return list(batches.run(inference, batches.mixtures, tables, [batch[:0], batch]))
 
     whole = mixtures()
     monkeypatch.setattr(batches, "ARRAY_ENTRIES", 150)
