@@ -109,12 +109,20 @@ def mark_agreement(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def topic_confusion(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many of each title's chapters are taken for which title; null stands for none."""
-    chapters = F.count_distinct("chapter")
-    sent = with_consensus(classified, by, "left").groupBy(*by, "title", "consensus")
-    totals = classified.groupBy(*by, "title").agg(chapters.alias("_all"))
+    """How many of each title's chapters are taken for which title; null stands for none.
+
+    Chapters with the same strongest topics go the same way, so they are counted before the join.
+    """
+    topics = F.sort_array(F.collect_set("topic")).alias("topics")
+    chapters = classified.groupBy(*by, "title", "chapter").agg(topics)
+    kinds = chapters.groupBy(*by, "title", "topics").agg(F.count("*").alias("n"))
+    totals = kinds.groupBy(*by, "title").agg(F.sum("n").alias("total"))
+    votes = join_on(kinds, totals, [*by, "title"]).withColumn("topic", F.explode("topics"))
+    claims = consensus_topics(classified, by).drop("n")
     return (
-        join_on(sent.agg(chapters.alias("chapters")), totals, [*by, "title"])
-        .withColumn("share", F.col("chapters") / F.col("_all"))
-        .drop("_all")
+        join_on(votes, claims, [*by, "topic"], "left")
+        .drop("topic")
+        .distinct()
+        .groupBy(*by, "title", "consensus")
+        .agg(F.sum("n").alias("chapters"), (F.sum("n") / F.max("total")).alias("share"))
     )

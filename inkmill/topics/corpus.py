@@ -179,5 +179,5 @@ def _assign_parts(cells: DataFrame, terms_per_row: int) -> DataFrame:
     return marked.withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
 
 
-def _pack(cells: DataFrame, **further: str) -> DataFrame:
-    return gather_sorted(cells, _ROW_KEY, {"terms": "term", "counts": "n", **further})
+def _pack(cells: DataFrame) -> DataFrame:
+    return gather_sorted(cells, _ROW_KEY, {"terms": "term", "counts": "n"})

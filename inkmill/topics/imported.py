@@ -29,15 +29,16 @@ class ImportedModel:
         topic = F.col("topic")
         cells = (F.max(F.when(topic == n, F.col("beta")).otherwise(0)) for n in self.numbers)
         by_term = beta.where(F.col("beta") > 0).groupBy("term")
-        self.terms = by_term.agg(F.array(*cells).cast("array<double>").alias("beta"))
+        terms = by_term.agg(
+            F.array(*cells).cast("array<double>").alias("beta"), F.sum("beta").alias("total")
+        )
+        # Only the ratios of a term's betas matter, and scaled to a sum of 1 they cannot underflow.
+        scaled = F.transform("beta", lambda value: value / F.col("total"))
+        self.terms = terms.select("term", scaled.alias("beta"))
 
     def word_shares(self, tokens: DataFrame, by: Sequence[str]) -> DataFrame:
         """A quick estimate of each group's topic ``share``, dividing words by their betas alone."""
-        total = F.aggregate("beta", F.lit(0.0), lambda so_far, beta: so_far + beta)
-        parts = self.terms.select(
-            F.col("term").alias("word"),
-            F.transform("beta", lambda beta: beta / total).alias("counts"),
-        )
+        parts = self.terms.toDF("word", "counts")
         sums = (
             tokens.join(broadcast_if_small(parts), "word")
             .groupBy(*by)

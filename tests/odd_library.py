@@ -187,7 +187,7 @@ def _topic_tables(chance: random.Random) -> dict[str, list[tuple]]:
         for term in (*PLAIN_WORDS[1:], "café", "unused")
         if chance.random() < 0.9
     ]
-    model += [(9, "sea", 0.0), (1, "the", 0.0)]
+    model += [(9, "sea", 0.0), (1, "the", 0.0), (2, "1811", 1e-290)]
     keys = [f"{t}_{c}" for t in ("A", "B_2", "", "É\n") for c in range(1, chance.randint(2, 14))]
     keys += ["A", "12", "A_", "A_0", "A_01", "A_1234567890", "A_1\n", "C_999999999"]
     gammas = [None, 0.0, 0.125, 0.25, 0.25, 0.25, 0.375, 1.0]
