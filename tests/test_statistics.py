@@ -9,7 +9,8 @@ import pytest
 
 from inkmill.operators import frequency
 from inkmill.operators.statistics import box_outliers, box_statistics, pearson_test
-from tests.helpers import rows
+from inkmill.plans.frequency import AUTHOR_CORRELATION_SQL, author_correlation
+from tests.helpers import rows, run_sql, sample_library, table_rows
 
 
 def correlate(spark, pairs):
@@ -46,6 +47,15 @@ def test_degenerate_correlations(spark, pairs, expected):
     assert correlate(spark, pairs) == expected
 
 
+def test_tiny_p_values_keep_their_precision(spark):
+    folder = sample_library("sf0.01")
+    series = f"SELECT author, if(p_value < 1e-300, 0, p_value) FROM ({AUTHOR_CORRELATION_SQL})"
+    expected = dict(table_rows(run_sql(folder, series).drop_null()))
+    assert any(0 < p_value < 1e-100 for p_value in expected.values())
+    found = dict(rows(author_correlation(spark, folder).select("author", "p_value").dropna()))
+    assert found == pytest.approx(expected, rel=1e-8, abs=0)
+
+
 def test_a_vanishing_p_value_is_zero(spark):
     _, r, _, _, p_value, _, _ = correlate(spark, [(x, x + x % 7) for x in range(5000)])
     assert r < 1 and p_value == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from inkmill.jobs import topic_studies
 from inkmill.plans import sql_parts as sql
@@ -45,8 +46,10 @@ def imported_model_inputs(folder: str):
     return counts, pd.DataFrame(1 / len(beta), counts.index, beta.index), beta[counts.columns]
 
 
-def listed(matrix: pd.DataFrame) -> list[tuple]:
-    return [(*key, value if value >= 1e-100 else 0.0) for key, value in matrix.stack().items()]
+def assert_same_probabilities(frame, matrix: pd.DataFrame) -> None:
+    """Equal by relative error, however small, down to the size that is reported as 0."""
+    expected = matrix.where(matrix >= 1e-100, 0.0).stack().to_dict()
+    assert {row[:-1]: row[-1] for row in rows(frame)} == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def perplexity_ratio(cells: pd.DataFrame, beta: pd.DataFrame) -> float:
@@ -67,14 +70,14 @@ def test_inferred_shares_match_brute_force(spark, odd_folder, at_both_sizes):
     counts, gamma, beta = imported_model_inputs(odd_folder)
     for _ in range(20):
         gamma, _ = em_step(counts, gamma, beta)
-    assert_same_rows(rows(topic_models.infer_chapter_topics(spark, odd_folder)), listed(gamma))
+    assert_same_probabilities(topic_models.infer_chapter_topics(spark, odd_folder), gamma)
 
 
 def test_refined_betas_match_brute_force(spark, odd_folder, at_both_sizes):
     counts, gamma, beta = imported_model_inputs(odd_folder)
     for _ in range(10):
         gamma, beta = em_step(counts, gamma, beta)
-    assert_same_rows(rows(topic_models.refine_topic_model(spark, odd_folder)), listed(beta))
+    assert_same_probabilities(topic_models.refine_topic_model(spark, odd_folder), beta)
 
 
 def test_two_topics_explain_the_news(spark):
