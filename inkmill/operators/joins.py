@@ -1,4 +1,4 @@
-"""Joins in which a missing value is a key like any other."""
+"""Joins in which a missing value is a key like any other, and filters that spare them a scan."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size of a scan filter: listed values, and those among them that get a range of their own.
+MAX_FILTER_VALUES = 10_000
+MAX_FILTER_RANGES = 16
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +25,21 @@ def join_on(
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def scan_filter(wanted: DataFrame, column: str, since: str | None = None) -> str:
+    """A SQL condition that lets through at least the rows whose ``column`` occurs in ``wanted``.
+
+    Parquet skips row groups by such a condition, but not by a join. The join is still needed, as
+    everything passes if the values are too many or no integers. With ``since``, an integer column,
+    rows before a value's earliest wanted one need not pass.
+    """
+    earliest = wanted.dropna(subset=column).groupBy(column).agg(F.min(since or F.lit(None)))
+    starts = dict(earliest.take(MAX_FILTER_VALUES + 1))
+    if len(starts) > MAX_FILTER_VALUES or not all(isinstance(value, int) for value in starts):
+        return "true"
+    known = (value for value in starts if starts[value] is not None)
+    furthest = sorted(known, key=starts.get)[-MAX_FILTER_RANGES:]
+    ranges = [f"({column} = {value} AND {since} >= {starts[value]:d})" for value in furthest]
+    others = ", ".join(str(value) for value in starts if value not in furthest) or "NULL"
+    return " OR ".join([f"{column} IN ({others})", *ranges])

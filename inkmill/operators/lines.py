@@ -19,7 +19,7 @@ from inkmill.functions.text import (
     PREFIXED_HEADING,
     is_heading,
 )
-from inkmill.operators.joins import join_on
+from inkmill.operators.joins import join_on, scan_filter
 from inkmill.operators.ordering import spans, sums_before
 from inkmill.operators.sizing import fits_broadcast, fits_one_task
 
@@ -64,9 +64,13 @@ def catalogued_lines(lines: DataFrame, catalog: DataFrame, how: str = "inner") -
     return _catalogued_blocks(lines, catalog, how).select(*catalog.columns, F.inline("lines"))
 
 
-def select_works(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lines of the works whose ``work_id`` occurs in ``wanted``, each once."""
-    return catalogued_lines(lines, wanted.select("work_id").distinct())
+def select_works(lines: DataFrame, wanted: DataFrame, attach: Sequence[str] = ()) -> DataFrame:
+    """The lines of the works whose ``work_id`` occurs in ``wanted``, each once.
+
+    ``attach`` names columns of ``wanted`` to add, which must have one value per work.
+    """
+    works = wanted.select("work_id", *attach).distinct()
+    return catalogued_lines(lines.where(scan_filter(wanted, "work_id")), works)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

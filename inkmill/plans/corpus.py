@@ -23,7 +23,7 @@ CORPUS_BY_ID_SQL = f"WITH {sql.LINES} SELECT * FROM lines SEMI JOIN reading_list
 def corpus_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the works that reading lists ask for by title, with that title attached."""
     library = Library(spark, folder)
-    titled = lines.catalogued_lines(library.lines(), views.listed_titles(library))
+    titled = lines.select_works(library.lines(), views.listed_titles(library), attach=["title"])
     return titled.select("work_id", "ord", "text", "title")
 
 

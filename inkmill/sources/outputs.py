@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkmill.operators.joins import join_on
+from inkmill.operators.joins import join_on, scan_filter
 from inkmill.operators.sizing import broadcast_if_small
 from inkmill.session import side_by_side
 
@@ -27,10 +27,6 @@ _RELEASE_NAME = re.compile(r"(?P<number>\d{10})-from-(?P<first>\d+)-[0-9a-f]{32}
 # Beyond this many releases, a table's recent ones are merged into its next write.
 MAX_RELEASES = 16
 
-# The size of a scan filter: listed values, and those among them that get a range of their own.
-MAX_FILTER_VALUES = 10_000
-MAX_FILTER_RANGES = 16
-
 
 @dataclass(frozen=True)
 class Release:
@@ -110,13 +106,9 @@ class StoredTable:
         return self._visible(releases(self.spark, self.folder, as_of), "true")
 
     def read_matching(self, wanted: DataFrame, column: str, since: str | None = None) -> DataFrame:
-        """At least the rows whose integer key ``column`` has a value that occurs in ``wanted``.
-
-        With ``since``, an integer column of both tables, rows before a value's earliest wanted one
-        aren't needed. Both become a scan filter, by which Parquet skips the rest of a long history.
-        """
+        """At least the rows that match ``wanted`` in a key ``column``; see ``scan_filter``."""
         found = releases(self.spark, self.folder)
-        return self._visible(found, _scan_filter(wanted, column, since) if found else "true")
+        return self._visible(found, scan_filter(wanted, column, since) if found else "true")
 
     def write(
         self, rows: DataFrame, clear: DataFrame | None = None, number: int | None = None
@@ -172,18 +164,6 @@ def _next_number(found: Sequence[Release]) -> int:
     return found[-1].number + 1 if found else 0
 
 
-def _scan_filter(wanted: DataFrame, column: str, since: str | None) -> str:
-    earliest = wanted.dropna(subset=column).groupBy(column).agg(F.min(since or F.lit(None)))
-    starts = dict(earliest.take(MAX_FILTER_VALUES + 1))
-    if len(starts) > MAX_FILTER_VALUES:
-        return "true"
-    known = (value for value in starts if starts[value] is not None)
-    furthest = sorted(known, key=starts.get)[-MAX_FILTER_RANGES:]
-    ranges = [f"({column} = {value:d} AND {since} >= {starts[value]:d})" for value in furthest]
-    others = ", ".join(f"{value:d}" for value in starts if value not in furthest) or "NULL"
-    return " OR ".join([f"{column} IN ({others})", *ranges])
-
-
 def _worth_merging(found: Sequence[Release]) -> Sequence[Release]:
     """The releases from the oldest one that the later ones outweigh, and at least the last two.
 

@@ -8,7 +8,7 @@ from itertools import accumulate, product
 import pytest
 import regex
 
-from inkmill.operators import lines, passages
+from inkmill.operators import joins, lines, passages
 from inkmill.operators.tokens import tokenize_words
 from tests.helpers import in_order, rows
 from tests.odd_library import random_line
@@ -61,6 +61,17 @@ def test_the_three_chapter_rules_differ(two_books):
     assert rows(passages.count_segments(two_books)) == [("A", 3), ("B", 4)]
 
 
+def test_selecting_more_works_than_a_scan_filter_lists(spark, monkeypatch, at_both_sizes):
+    monkeypatch.setattr(joins, "MAX_FILTER_VALUES", 2)
+    wanted = spark.createDataFrame([(0,), (2,), (2,), (3,), (9,), (None,)], "work_id bigint")
+    selected = lines.select_works(line_table(spark, ["a", "b", "c", "d"], gap=1), wanted)
+    assert rows(selected, "text") == [("a",), ("c",), ("d",)]
+
+
+def test_selecting_works_by_name(two_books):
+    assert lines.select_works(two_books, two_books.where("text = 'Bad sea.'")).count() == 7
+
+
 def test_metadata_travels_with_its_line(spark):
     given = [(1, 9, "b", "p. 2"), (1, 5, "a", "p. 1"), (1, 5, "a", "p. 1")]
     table = spark.createDataFrame(given, f"{LINE_SCHEMA}, page string")

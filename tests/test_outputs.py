@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from inkmill.operators import joins
 from inkmill.sources import outputs, scratch
 from inkmill.sources.outputs import StoredTable, latest_release, new_release, releases
 from tests.helpers import in_order, rows
@@ -91,9 +92,9 @@ def test_reading_some_keys_filters_at_the_scan(spark, tmp_path, monkeypatch):
     assert rows(log.read_matching(wanted, "key")) == [(1, -5), (1, 1), (3, 3), (3, 9), (4, 4)]
     assert rows(log.read_matching(wanted, "key", since="value")) == [(1, 1), (3, 9), (4, 4)]
     assert log.read_matching(wanted.limit(0), "key").isEmpty()
-    monkeypatch.setattr(outputs, "MAX_FILTER_RANGES", 1)
+    monkeypatch.setattr(joins, "MAX_FILTER_RANGES", 1)
     assert rows(log.read_matching(wanted, "key", "value")) == [(1, -5), (1, 1), (3, 9), (4, 4)]
-    monkeypatch.setattr(outputs, "MAX_FILTER_VALUES", 1)
+    monkeypatch.setattr(joins, "MAX_FILTER_VALUES", 1)
     assert log.read_matching(wanted, "key").count() == 6
 
 

@@ -86,6 +86,7 @@ def test_keys_of_unknown_size_are_measured(spark, nothing_is_small):
 
 def test_filters_and_column_choices_reach_the_scan(spark):
     assert "ReadSchema: struct<work_id:bigint,ord:bigint>" in query_plan(spark, "line_numbers")
+    assert "In(work_id, [" in query_plan(spark, "corpus_by_metadata")
     tone = query_plan(spark, "news_tone")
     assert "GreaterThanOrEqual(n,1)" in tone and "EqualTo(lexicon,finance)" in tone
     trajectory = query_plan(spark, "sentiment_trajectory")
