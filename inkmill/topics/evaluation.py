@@ -41,7 +41,9 @@ def compare_topic_counts(
 
     The ``recommended`` count is the smallest whose perplexity is within ``slack`` of the best.
     """
-    is_held_out = repeatable_draw(F.lit("held out"), "document", F.lit(seed)) < held_out
+    draw = repeatable_draw(F.lit("held out"), "document", F.lit(seed))
+    # In a small corpus no draw may be low enough, so the lowest one always is.
+    is_held_out = draw <= max(held_out, corpus.documents.agg(F.min(draw)).first()[0] or 0)
     training = replace(corpus, documents=corpus.documents.where(~is_held_out))
     testing = replace(corpus, documents=corpus.documents.where(is_held_out))
 

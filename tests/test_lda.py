@@ -203,6 +203,11 @@ def test_held_out_documents_reveal_the_planted_count(corpus):
     assert rows(scores, "topics", "recommended") == [(2, False), (4, True), (6, False)]
 
 
+def test_some_document_is_always_held_out(corpus):
+    scores = compare_topic_counts(corpus, candidates=(1, 4), held_out=1e-9)
+    assert rows(scores, "held_out_documents", "recommended") == [(1, False), (1, True)]
+
+
 def test_topic_numbers_of_another_seed_are_matched(corpus):
     topics = rows(seed_stability(corpus, LdaSettings(topics=4), other_seed=2))
     assert len(topics) == 160
