@@ -2,7 +2,7 @@
 
 A work is never joined into one string. Each block of lines is cut into pieces on its own. Every
 piece but a block's first opens a passage; whether the first one does depends on how the text
-before it ended. Only the pieces at the two edges of a block are shuffled to be sewn together.
+before it ended. Only the pieces at the two edges of a block then need sewing together.
 """
 
 from __future__ import annotations

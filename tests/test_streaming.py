@@ -15,7 +15,7 @@ from inkmill.plans import streams
 from inkmill.sources import outputs
 from inkmill.sources.library import Library
 from inkmill.streaming import learning, watchers
-from inkmill.streaming.lines import chapter_index
+from inkmill.streaming.lines import chapter_index, daily_sentiment
 from inkmill.topics.corpus import Corpus
 from inkmill.topics.evaluation import fit_report
 from tests import odd_library
@@ -90,6 +90,26 @@ def test_every_order_in_which_four_lines_can_arrive(spark, tmp_path, section_lin
         assert_matches_sql(job.catch_up(), folder, statement)
 
 
+@pytest.mark.parametrize("result", ["chapters", "days"])
+def test_a_backlog_long_enough_for_releases_to_merge(spark, tmp_path, monkeypatch, result):
+    monkeypatch.setattr(outputs, "MAX_RELEASES", 2)
+    tables = odd_library.tables(seed=3)
+    backlog = tables.pop("book_lines")
+    folder, output = odd_library.write(tmp_path / "in", tables), str(tmp_path / "out")
+    for part in range(4):
+        odd_library.deliver(folder, "book_lines", backlog[part::4])
+    library = Library(spark, folder)
+    arriving = library.stream("book_lines", files_per_batch=1)
+    if result == "chapters":
+        job, statement = chapter_index(arriving, output), streams.STREAM_CHAPTER_INDEX_SQL
+    else:
+        job = daily_sentiment(arriving, library.lexicon("polarity"), output)
+        statement = streams.STREAM_DAILY_SENTIMENT_SQL
+    assert_matches_sql(job.catch_up(), folder, statement)
+    current = outputs.releases(spark, f"{output}/{result}")
+    assert len(current) <= 2 and current[-1].number == 4
+
+
 def test_a_late_heading_renumbers_only_what_follows_it(spark, tmp_path):
     first = {1: "Title", 10: "Chapter 1", 20: "Chapter 2", 21: "a", 29: None, 30: "Chapter 3"}
     late = {25: "Chapter 2b", 21: "a"}
