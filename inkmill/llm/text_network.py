@@ -19,20 +19,20 @@ STRIDE = 24
 _WORD_FEATURES = 4
 _CHARACTER_FEATURES = 4
 _HIDDEN = 8
-_GRAM_BYTES = (3, 4, 5)
-_GRAM_BITS = 19
+_GRAM_BYTES = (4, 5, 6, 8)
+_GRAM_BITS = 20
 
 _WINDOWS_PER_PASS = 512
 _GRAMS_PER_PASS = 1 << 18
 _WINDOWS_PER_STEP = 64
 _LEARNING_RATES = (0.02, 0.01, 0.005)
-_EMBEDDING_RATE = 0.3
+_EMBEDDING_RATE = 1.0
 
 # A word gets a vector of its own if this many training texts have it.
 _MIN_TEXTS_PER_WORD = 3
 
 # The log-likelihood ratio from which a feature's lean to one class is taken for more than chance.
-_SIGNIFICANT = 8.0
+_SIGNIFICANT = 12.0
 
 # Lookup from a byte to itself, or to a space for ASCII that is neither letter nor digit.
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
@@ -167,6 +167,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> TextNet
             # Hiding the words now and then teaches the network to know new ones by their spelling.
             shown = rows if random.random() < 0.5 else np.full_like(rows, -1)
             optimizer.step(network.learn(reading, shown, chosen, targets), rate)
+    # The steps saw both classes equally often, which the sample doesn't.
+    network.weights["bias"] += np.float32(np.log(len(positive) / len(negative)))
     return network
 
 

@@ -29,7 +29,7 @@ def test_words_hash_alike_only_if_all_their_bytes_are_alike():
     words = [a * n + b + a * m for a in "a\0" for b in "bé" for n in range(20) for m in range(20)]
     hashes = Words(pa.array([" ".join(words), None, "\n".join(words)])).hashes().tolist()
     assert hashes[: len(words)] == hashes[len(words) :]
-    assert len(set(hashes)) == len(words)
+    assert len(set(hashes)) == len(set(words))
 
 
 @pytest.mark.parametrize("window", [1, 2, 7, 20, 35])
