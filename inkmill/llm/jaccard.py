@@ -9,8 +9,8 @@ and none of them can lose a link:
 3. Linked sets share one of their rarest shingles. The first document to have such a shingle is its
    *pivot*, and the sets of one pivot and size band form a *pool*.
 
-A pool is cut into blocks of bounded size, and each block is a tile. Pairs of blocks follow only
-where the pool isn't connected by then, so a group of near copies takes linear work however large.
+Pools are cut into blocks of bounded size. At first each set is compared within one block. All other
+tiles follow only where a pool isn't connected by then, so a group of near copies takes linear work.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import blobs, lists, offsets_of, ranges, raw_bytes, text_slices
@@ -36,6 +36,9 @@ from inkmill.operators.sizing import broadcast_if_small, estimated_bytes, use_al
 BLOCK_SHINGLES = 1 << 19
 _SET_OVERHEAD = 256
 
+# One in so many sets of a large pool lies in more than one of the first tiles.
+_ROAMING = 8
+
 # The frequency sketch has from 1 to 2,048 slices of 4,096 counters: a broadcast of 32 MB at most.
 _SKETCH_SLICE = 1 << 12
 _MAX_SKETCH_SLICES = 1 << 11
@@ -65,20 +68,12 @@ def jaccard_components(
         suspects = texts.join(_suspects(linkable, copies), "doc_id", "left_semi").distinct()
         sets = store(_shingle_sets(suspects, similarity))
         members = store(_pool_members(sets, similarity, block_shingles, store))
-
-        block = F.pmod(F.xxhash64("doc_id", *_POOL), F.col("blocks"))
-        tiles = members.withColumns({"label": F.col("doc_id"), "side": F.lit(0)})
-        # Some sets visit the next block too, which chains the blocks of a group together.
-        visits = (F.col("blocks") > 1) & (F.pmod(F.hash("doc_id", *_POOL), F.lit(8)) == 0)
-        visited = F.when(visits & (block > 0), F.floor(block / 8))
-        tiles = tiles.withColumn("tile", F.explode(F.array_compact(F.array(block, visited))))
-        links = _link_tiles(tiles, sets, similarity).union(copies.select("doc_id", "first_id"))
-        components = connected_components(links, store)
-
-        crowded = members.where("blocks > 1")
-        if crowded.count() and (tiles := _open_tiles(crowded, components, block_shingles, store)):
-            links = _link_tiles(tiles, sets, similarity).union(components)
-            components = connected_components(links, store)
+        links = _link_tiles(store(_first_tiles(members)), sets, similarity)
+        components = connected_components(links.union(copies.drop("digest")), store)
+        tiles = store(_open_tiles(members, components, block_shingles))
+        if tiles.count():
+            links = _link_tiles(tiles, sets, similarity)
+            components = connected_components(links.union(components), store)
         labelled = _labelled(profiles.select("doc_id", "n_shingles"), components)
         return keep(labelled.withColumnRenamed("label", "component_id"))
 
@@ -242,36 +237,50 @@ def _pool_members(
     return join_on(members.select(*_POOL, "doc_id", "weight"), pools, _POOL)
 
 
-def _open_tiles(
-    members: DataFrame, components: DataFrame, block_shingles: int, store: Store
-) -> DataFrame | None:
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that connect most of each group: every set lies in one block of its first pivot.
+
+    A few sets also visit an earlier block and their other large pools, which chains those together.
+    """
+    first = F.col("pivot") == F.min("pivot").over(Window.partitionBy("doc_id"))
+    roams = (F.col("blocks") > 1) & (F.pmod(F.hash("doc_id", *_POOL), F.lit(_ROAMING)) == 0)
+    block = F.pmod(F.xxhash64("doc_id", *_POOL), F.col("blocks"))
+    tiles = F.array_compact(F.array(block, F.when(roams & (block > 0), F.floor(block / _ROAMING))))
+    return (
+        members.withColumn("first", first)
+        .where(F.col("first") | roams)
+        .select(*_POOL, "doc_id", F.explode(tiles).alias("tile"))
+        .withColumns({"label": F.col("doc_id"), "side": F.lit(0)})
+    )
+
+
+def _open_tiles(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles that set each pool's *strays*, those outside its main component, against the pool."""
     members = _labelled(members, components)
-    parts = members.groupBy(*_POOL, "label").agg(F.sum("weight").alias("w"), F.count("*").alias("n"))
+    parts = members.groupBy(*_POOL, "label").agg(
+        F.sum("weight").alias("w"), F.count("*").alias("n")
+    )
     pools = parts.groupBy(*_POOL).agg(
-        F.max(F.struct("w", "n", "label")).alias("main"), F.sum("w").alias("w"), F.sum("n").alias("n")
+        F.max(F.struct("w", "n", "label")).alias("main"), *(F.sum(c).alias(c) for c in ("w", "n"))
     )
     weight, number = F.col("main.w"), F.col("main.n")
-    pools = store(
-        pools.where(F.col("n") > number).select(
-            *_POOL,
-            F.col("main.label").alias("main"),
-            _blocks(F.col("w") - weight, F.col("n") - number, block_shingles).alias("strays"),
-            _blocks(weight, number, block_shingles).alias("mains"),
-        )
+    pools = pools.where(F.col("n") > number).select(
+        *_POOL,
+        F.col("main.label").alias("main"),
+        _blocks(F.col("w") - weight, F.col("n") - number, block_shingles).alias("strays"),
+        _blocks(weight, number, block_shingles).alias("mains"),
     )
-    if not pools.count():
-        return None
     draw, strays, mains = F.xxhash64("doc_id"), F.col("strays"), F.col("mains")
-    is_stray = F.col("label") != F.col("main")
-    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
-    met = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
+    is_stray, one_tile = F.col("label") != F.col("main"), F.when(F.col("blocks") == 1, 0)
+    own = one_tile.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
+    last = one_tile.when(is_stray, strays + mains - 1).otherwise(strays - 1)
     other = F.col("other")
+    tile = F.greatest(own, other) * strays + F.least(own, other)
     return (
-        members.join(broadcast_if_small(pools), _POOL)
-        .withColumn("other", F.explode(met))
-        .withColumn("tile", F.greatest(own, other) * strays + F.least(own, other))
-        .withColumn("side", F.signum(own - other).cast("int"))
+        join_on(members, pools, _POOL)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .withColumns({"tile": tile, "side": F.signum(own - other).cast("int")})
+        .select(*_POOL, "doc_id", "tile", "label", "side")
     )
 
 
@@ -280,7 +289,7 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
         return link_tile(tile, similarity)
 
     return (
-        tiles.join(sets, "doc_id")
+        sets.join(broadcast_if_small(tiles), "doc_id")
         .select(*_POOL, "tile", "side", "label", "shingles")
         .groupBy(*_POOL, "tile")
         .applyInArrow(link, "node bigint, component bigint")
