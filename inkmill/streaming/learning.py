@@ -2,45 +2,95 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from inkmill.operators.joins import scan_filter
 from inkmill.operators.matrix import sound_triplets, sum_cells
-from inkmill.sources.outputs import latest_release, new_release, releases
+from inkmill.operators.reshape import stack
+from inkmill.operators.sizing import broadcast_if_small
+from inkmill.sources.outputs import StoredTable, latest_release, new_release, releases
+from inkmill.sources.scratch import materialize
 from inkmill.streaming.runner import StreamJob
+from inkmill.topics.betas import sum_by_topic
 from inkmill.topics.corpus import Corpus
+from inkmill.topics.evaluation import match_topics
 from inkmill.topics.lda import LdaSettings, TopicModel, fit_topics
 
+_LEDGER_SCHEMA = "document bigint, term string, n bigint, counts array<double>"
+
 
 def current_model(spark: SparkSession, output: str) -> TopicModel:
     """The model as ``learn_topics`` last stored it."""
     return TopicModel.load(latest_release(spark, f"{output}/model"))
 
 
-def learn_topics(
-    triplets: DataFrame, output: str, settings: LdaSettings, memory: float = 1.0
-) -> StreamJob:
-    """Fit a model to the first batch and update it with each later one; the result is its beta.
+def learn_topics(triplets: DataFrame, output: str, settings: LdaSettings) -> StreamJob:
+    """Keep a model of all rows so far, in whatever order they come; the result is its beta.
 
-    Earlier batches are never read again, and new terms join the vocabulary as they come. Rows of
-    one document that arrive in different batches are learned from as separate documents.
+    A batch has the documents that it touches inferred again, whole, and their new counts replace
+    their old ones. Whenever the number of words passes a power of two, the model is fitted afresh
+    under the same topic numbers. So a poor start doesn't last, and all refits together cost no more
+    than twice the last.
     """
-    spark, folder = triplets.sparkSession, f"{output}/model"
-
-    def learn(batch: DataFrame, number: int) -> None:
-        stored = releases(spark, folder)
-        if (stored and stored[-1].number >= number) or batch.isEmpty():
-            return
-        corpus = Corpus.from_cells(sum_cells(batch))
-        if stored:
-            model = TopicModel.load(stored[-1]).update(corpus, memory)
-        else:
-            model = fit_topics(corpus, settings)
-        with new_release(spark, folder, number) as release:
-            model.save(release)
+    spark = triplets.sparkSession
+    ledger = StoredTable(spark, f"{output}/cells", _LEDGER_SCHEMA, ["document"])
+    learner = _Learner(ledger, f"{output}/model", settings)
 
     def read() -> DataFrame:
-        if not releases(spark, folder):
+        if not releases(spark, learner.folder):
             return spark.createDataFrame([], "topic int, term string, beta double")
         return current_model(spark, output).beta()
 
-    return StreamJob(sound_triplets(triplets), output, learn, read)
+    return StreamJob(sound_triplets(triplets), output, learner.learn, read)
+
+
+@dataclass(frozen=True)
+class _Learner:
+    """The model in ``folder`` is the sum of the ``ledger``, which has each cell's topic counts."""
+
+    ledger: StoredTable
+    folder: str
+    settings: LdaSettings
+
+    def learn(self, batch: DataFrame, number: int) -> None:
+        """Write the ledger, then the model. A repeated batch starts from the same old ledger."""
+        spark = self.ledger.spark
+        stored, added = releases(spark, self.folder), batch.agg(F.sum("n")).first()[0]
+        if (stored and stored[-1].number >= number) or not added:
+            return
+        model = TopicModel.load(stored[-1]) if stored else None
+        words = _words(model) if model else 0
+        refit = (words + added).bit_length() > words.bit_length()
+        earlier = self.ledger.read(as_of=number - 1)
+        if not refit:
+            touched = materialize(batch.select("document").distinct())
+            earlier = earlier.where(scan_filter(touched, "document"))
+            earlier = earlier.join(broadcast_if_small(touched), "document", "left_semi")
+        corpus = Corpus.from_cells(sum_cells(stack([earlier, batch])))
+        teacher = self._refitted(corpus, model) if refit else model
+        parts = [materialize(teacher.cell_counts(corpus))]
+        self.ledger.write(parts[0], number=number)
+        if not refit:
+            undone = earlier.withColumn("counts", F.transform("counts", lambda count: -count))
+            parts += [model.counts, undone]
+        total = sum_by_topic(self.settings.topics).alias("counts")
+        counts = stack(parts).groupBy("term").agg(total).withColumn("model", F.lit(0))
+        with new_release(spark, self.folder, number) as release:
+            TopicModel(counts, self.settings).save(release)
+
+    def _refitted(self, corpus: Corpus, previous: TopicModel | None) -> TopicModel:
+        model = fit_topics(corpus, self.settings)
+        if previous is None:
+            return model
+        both = model.beta().join(previous.beta().toDF("was", "term", "old_beta"), "term")
+        overlaps = both.groupBy("topic", "was").agg(F.sum(F.least("beta", "old_beta"))).collect()
+        numbers = match_topics({(new, old): n for new, old, n in overlaps}, self.settings.topics)
+        renumbered = F.array(*(F.col("counts")[numbers.index(old)] for old in sorted(numbers)))
+        return TopicModel(model.counts.withColumn("counts", renumbered), self.settings)
+
+
+def _words(model: TopicModel) -> int:
+    return round(model.counts.select(F.explode("counts").alias("n")).agg(F.sum("n")).first()[0])

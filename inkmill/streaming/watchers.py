@@ -48,8 +48,8 @@ def watch_file_topics(library: Library, output: str) -> StreamJob:
 
 
 def watch_news_topics(
-    library: Library, output: str, topics: int = NEWS_TOPICS, seed: int = SEED, memory: float = 1.0
+    library: Library, output: str, topics: int = NEWS_TOPICS, seed: int = SEED
 ) -> StreamJob:
     """Keep a topic model learning as news arrives."""
     settings = LdaSettings(topics, seed)
-    return learning.learn_topics(library.stream("news_terms"), output, settings, memory)
+    return learning.learn_topics(library.stream("news_terms"), output, settings)

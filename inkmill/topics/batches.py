@@ -6,7 +6,7 @@ executors by value, so it may import nothing but NumPy and Arrow.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +18,6 @@ TERM_KEY = ["model", "term"]
 # Numbered terms, and an array with a column for each number.
 TermTable = tuple[pa.Table, np.ndarray]
 
-# The first half of a pilot fit runs under strong priors. They keep documents and terms from
-# settling on a topic before the topics have taken shape, which avoids most poor optima.
-PILOT_STEPS = 40
-PILOT_INNER_STEPS = 2
-WARM_DOCUMENT_PRIOR = 50.0
-WARM_TERM_PRIOR = 1.0
-
 # Multiples of this add up exactly, so a fit doesn't depend on how the data is partitioned.
 COUNT_UNIT = 2.0**-20
 
@@ -34,7 +27,7 @@ _ALMOST_ZERO = 1e-280
 # Iterating on this many cells at a time keeps the arrays in the processor's cache.
 CELLS_PER_CHUNK = 8192
 
-# Batches and pilots are sized so that an array of topics by cells holds about this many at most.
+# Batches are sized so that an array of topics by cells holds about this many at most.
 ARRAY_ENTRIES = 1 << 23
 
 
@@ -54,13 +47,6 @@ class Counts:
         """Sum the cells of each document."""
         return np.add.reduceat(per_cell, self.starts, axis=-1)
 
-    def divide(self, shares: np.ndarray, beta: np.ndarray) -> np.ndarray:
-        """Divide each cell's count among the topics in proportion to share times beta."""
-        parts = self.spread(shares)
-        parts *= beta
-        parts *= self.n / np.maximum(parts.sum(axis=0), _ALMOST_ZERO)
-        return parts
-
     def chunks(self) -> Iterator[tuple[Counts, slice, slice]]:
         """Runs of whole rows, each with the slices of rows and of cells that it covers."""
         for rows in _runs(self.lengths, CELLS_PER_CHUNK):
@@ -109,69 +95,101 @@ class Inference(NamedTuple):
     """How to work out each document's *uses*: the number of its words that each topic gave.
 
     ``alpha`` is the Dirichlet prior of variational inference (Blei, Ng and Jordan 2003, section
-    5.2), or 0 for plain EM. ``steps`` says which table of betas each step takes; their number is
-    fixed so that a document's result doesn't depend on its batch. If ``blind``, only every other
-    term is shown to the steps, and only the terms between are scored.
+    5.2), or 0 for plain EM. The number of ``steps`` is fixed so that a document's result doesn't
+    depend on its batch. If ``blind``, only every other term is shown to the steps, and only the
+    terms between are scored. The topics may be those of several rival ``starts``, one after the
+    other, each of which explains all words by itself.
     """
 
     alpha: float
-    steps: Sequence[int]
+    steps: int
     blind: bool = False
+    starts: int = 1
 
-    def settle(self, cells: Counts, betas: Sequence[np.ndarray], uses: np.ndarray) -> np.ndarray:
+    def settle(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """Take all the steps from a first guess."""
         if self.blind:
-            betas = [beta * ~cells.odd_places() for beta in betas]
+            beta = beta * ~cells.odd_places()
         uses = uses.copy()
         for chunk, rows, span in cells.chunks():
-            for table in self.steps:
-                parts = self.parts(chunk, betas[table][:, span], uses[:, rows])
-                uses[:, rows] = chunk.by_document(parts)
+            for _ in range(self.steps):
+                uses[:, rows] = chunk.by_document(self.parts(chunk, beta[:, span], uses[:, rows]))
         return uses
 
     def parts(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
-        """Each topic's part of each cell."""
-        shares = np.exp(digamma(uses + self.alpha)) if self.alpha else self.gamma(uses)
-        return cells.divide(shares, beta)
+        """Divide each cell's count among the topics in proportion to share times beta."""
+        parts = cells.spread(np.exp(digamma(uses + self.alpha)) if self.alpha else self.gamma(uses))
+        parts *= beta
+        parts = self._by_start(parts)
+        parts *= cells.n / np.maximum(parts.sum(axis=1, keepdims=True), _ALMOST_ZERO)
+        return parts.reshape(beta.shape)
 
     def gamma(self, uses: np.ndarray) -> np.ndarray:
         """Each topic's share of each document."""
-        weights = uses + self.alpha
-        return weights / np.maximum(weights.sum(axis=0), _ALMOST_ZERO)
+        weights = self._by_start(uses + self.alpha)
+        totals = np.maximum(weights.sum(axis=1, keepdims=True), _ALMOST_ZERO)
+        return (weights / totals).reshape(uses.shape)
 
     def log_likelihood(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
-        """Each cell's log-likelihood; 0 for a term that the model doesn't know."""
-        chance = (cells.spread(self.gamma(uses)) * beta).sum(axis=0)
+        """Each start's log-likelihood of each cell; 0 for a term that the model doesn't know."""
+        chance = self._by_start(cells.spread(self.gamma(uses)) * beta).sum(axis=1)
         return cells.n * np.log(np.where(chance > 0, chance, 1.0))
 
     def summable(self, counts: np.ndarray) -> np.ndarray:
         """Multiples of ``COUNT_UNIT``, except without priors, where the tiniest counts matter."""
         return np.rint(counts / COUNT_UNIT) * COUNT_UNIT if self.alpha else counts
 
+    def expected_counts(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Summable ``parts``, in which a new term follows its document's mixture."""
+        return self.summable(self.parts(cells, np.where(beta.any(axis=0), beta, 1.0), uses))
+
+    def _by_start(self, values: np.ndarray) -> np.ndarray:
+        return values.reshape(self.starts, -1, values.shape[-1])
 
-# What to make of a batch once its uses have settled. It is given the last table of betas.
+
+# What to make of a batch, its betas and its settled uses.
 Report = Callable[[Inference, Cells, np.ndarray, np.ndarray], dict]
 
 
 def term_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
-    """Per term, its expected count in each topic. A new term follows its documents' mixtures."""
-    parts = inference.parts(cells, np.where(beta.any(axis=0), beta, 1.0), uses)
-    fit = inference.log_likelihood(cells, beta, uses)
+    """Per term, its expected count in each topic and its log-likelihood under each start."""
+    fit = inference.summable(inference.log_likelihood(cells, beta, uses))
     return {
         **cells.vocabulary,
-        "counts": _rows(cells.by_term(inference.summable(parts))),
-        "log_likelihood": cells.by_term(fit[np.newaxis])[0],
+        "counts": _rows(cells.by_term(inference.expected_counts(cells, beta, uses))),
+        "log_likelihood": _rows(cells.by_term(fit)),
     }
 
 
+def cell_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
+    """Per cell, its count ``n`` and how that divides among the topics."""
+    rows = cells.spread(np.arange(len(cells.lengths)))
+    return {
+        **{name: column.take(rows) for name, column in cells.keys.items()},
+        "term": cells.vocabulary["term"].take(cells.term_of_cell),
+        "n": cells.n.astype(np.int64),
+        "counts": _rows(inference.expected_counts(cells, beta, uses)),
+    }
+
+
+def both_margins(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
+    """One division of the cells, summed per term and, in rows without a term, per document."""
+    parts = inference.parts(cells, beta, uses)
+    terms = pa.table({**cells.vocabulary, "counts": _rows(cells.by_term(parts))})
+    documents = pa.table({**cells.keys, "counts": _rows(cells.by_document(parts))})
+    both = pa.concat_tables([terms, documents], promote_options="default")
+    return {name: both[name].combine_chunks() for name in ("model", "document", "term", "counts")}
+
+
 def mixtures(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
     """Per row, its topic shares and the log-likelihood of the ``words`` that the model knows."""
-    scored = beta * cells.odd_places() if inference.blind else beta
+    asked, known = cells.odd_places() if inference.blind else True, beta.any(axis=0)
     return {
         **cells.keys,
         "gamma": _rows(inference.gamma(uses)),
-        "words": cells.by_document(cells.n * scored.any(axis=0)).astype(np.int64),
-        "log_likelihood": cells.by_document(inference.log_likelihood(cells, scored, uses)),
+        "words": cells.by_document(cells.n * (asked & known)).astype(np.int64),
+        "unknown_words": cells.by_document(cells.n * (asked & ~known)).astype(np.int64),
+        "log_likelihood": cells.by_document(inference.log_likelihood(cells, beta * asked, uses)[0]),
     }
 
 
@@ -181,22 +199,18 @@ def row_uses(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndar
 
 
 def run(
-    inference: Inference,
-    report: Report,
-    tables: Sequence[TermTable],
-    batches: Iterable[pa.RecordBatch],
+    inference: Inference, report: Report, table: TermTable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Settle and report each batch, starting from equal uses or from its ``uses`` column."""
-    topics = len(tables[0][1])
-    for batch in _sliced(batches, ARRAY_ENTRIES // max(1, topics * len(tables))):
+    topics = len(table[1])
+    for batch in _sliced(batches, ARRAY_ENTRIES // max(1, topics)):
         cells = Cells(batch)
-        betas = [cells.look_up(*table) for table in tables]
+        beta = cells.look_up(*table)
         if "uses" in batch.schema.names:
             guess = _columns(batch["uses"], topics)
         else:
             guess = np.ones((topics, len(batch)))
-        uses = inference.settle(cells, betas, guess)
-        yield pa.record_batch(report(inference, cells, betas[-1], uses))
+        yield pa.record_batch(report(inference, cells, beta, inference.settle(cells, beta, guess)))
 
 
 def term_table(rows: pa.Table, column: str, topics: int) -> TermTable:
@@ -205,39 +219,6 @@ def term_table(rows: pa.Table, column: str, topics: int) -> TermTable:
     return terms.combine_chunks(), _columns(rows[column], topics)
 
 
-def dealt_tables(rows: pa.Table, tables: int, topics: int) -> list[TermTable]:
-    """A ``term_table`` of betas for each number in the rows' ``table`` column."""
-    parts = (rows.filter(pc.equal(rows["table"], number)) for number in range(tables))
-    return [term_table(part, "beta", topics) for part in parts]
-
-
-def lda_pilot(sample: pa.Table, *, topics: int, seed: int, alpha: float, eta: float) -> pa.Table:
-    """Fit one model's bounded sample from one random start, and return it as a single row."""
-    (batch,) = sample.sort_by("draw").combine_chunks().to_batches()
-    cells = Cells(batch)
-    random = np.random.default_rng([seed, batch["start"][0].as_py()])
-    parts = cells.spread(random.dirichlet(np.ones(topics), len(batch)).T) * cells.n
-    uses = np.ones((topics, len(batch)))
-    for step in range(PILOT_STEPS):
-        warm = step < PILOT_STEPS // 2
-        inference = Inference(WARM_DOCUMENT_PRIOR / topics if warm else alpha, steps=())
-        counts = cells.by_term(parts) + (WARM_TERM_PRIOR if warm else eta)
-        beta = (counts / counts.sum(axis=1, keepdims=True)).take(cells.term_of_cell, axis=1)
-        for _ in range(PILOT_INNER_STEPS):
-            parts = inference.parts(cells, beta, uses)
-            uses = cells.by_document(parts)
-    whole = [0, len(cells.vocabulary["term"])]
-    return pa.table(
-        {
-            "model": batch["model"][:1],
-            "start": batch["start"][:1],
-            "log_likelihood": [inference.log_likelihood(cells, beta, uses).sum()],
-            "terms": pa.ListArray.from_arrays(whole, cells.vocabulary["term"]),
-            "counts": pa.ListArray.from_arrays(whole, _rows(cells.by_term(parts))),
-        }
-    )
-
-
 def digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function of positive numbers: six steps of recurrence, then its series."""
     y = x + 6

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
-from inkmill.operators.sizing import MODEL_BROADCAST_SETTING, byte_limit
+from inkmill.operators.sizing import MODEL_BROADCAST_SETTING, broadcast_if_small, byte_limit
 from inkmill.topics.batches import TERM_KEY, term_table
 
 
@@ -51,6 +51,11 @@ class Betas:
         beta = smoothed / np.where(totals, totals, 1)
         return cls(topics, broadcast=counts.sparkSession.sparkContext.broadcast((terms, beta)))
 
+    def release(self) -> None:
+        """Free the executors' copies. They would be sent again if they were still needed."""
+        if self.broadcast:
+            self.broadcast.unpersist()
+
 
 def is_small(terms: DataFrame, topics: int) -> bool:
     """Measure whether a table of terms and their topics may be collected and broadcast."""
@@ -58,9 +63,9 @@ def is_small(terms: DataFrame, topics: int) -> bool:
     return size <= byte_limit(terms.sparkSession, MODEL_BROADCAST_SETTING)
 
 
-def sum_by_topic(topics: int) -> Column:
-    """Aggregate: the element-wise sum of the ``counts`` arrays."""
-    sums = (F.sum(F.col("counts")[topic]) for topic in range(topics))
+def sum_by_topic(topics: int, column: str = "counts") -> Column:
+    """Aggregate: the element-wise sum of an array column."""
+    sums = (F.sum(F.col(column)[topic]) for topic in range(topics))
     return F.array(*sums).cast("array<double>")
 
 
@@ -69,7 +74,8 @@ def normalize(counts: DataFrame, topics: int, smoothing: float) -> DataFrame:
     smoothed = counts.withColumn("counts", F.transform("counts", lambda count: count + smoothing))
     totals = smoothed.groupBy("model").agg(sum_by_topic(topics).alias("totals"))
     beta = F.zip_with("counts", "totals", lambda n, total: F.zeroifnull(F.try_divide(n, total)))
-    return join_on(smoothed, totals, ["model"]).select(*TERM_KEY, beta.alias("beta"))
+    with_totals = join_on(smoothed, broadcast_if_small(totals), ["model"])
+    return with_totals.select(*TERM_KEY, beta.alias("beta"))
 
 
 def one_row_per_topic(table: DataFrame, column: str, numbers: Sequence[int]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.numeric import repeatable_draw
 from inkmill.operators.joins import join_on
 from inkmill.operators.reshape import gather_sorted, stack
-from inkmill.operators.sizing import broadcast_if_small, fits_one_task
+from inkmill.operators.sizing import broadcast_if_small
 from inkmill.sources.scratch import materialize
 from inkmill.topics import batches
 from inkmill.topics.batches import TERM_KEY, Inference, Report
@@ -28,9 +28,6 @@ _ROW_KEY = [*DOCUMENT_KEY, "part"]
 TERMS_PER_ROW = 1_000_000
 _PROBES_PER_ROW = 1000
 
-# Bounds the broadcast list of documents to split. Any smaller ones beyond it stay in one piece.
-_MAX_SPLIT_DOCUMENTS = 100_000
-
 CELLS_PER_SHARD = 2_000_000
 
 
@@ -54,32 +51,47 @@ class Corpus:
     def from_cells(
         cls, cells: DataFrame, by: str | None = None, terms_per_row: int = TERMS_PER_ROW
     ) -> Corpus:
-        """Pack and store ``document, term, n`` cells, which must be different and positive.
-
-        Cells that would all fit one task aren't searched for documents to split.
-        """
-        cells = cells.withColumn("model", F.col(by) if by else F.lit(0))
-        if fits_one_task(cells):
-            return cls(materialize(_pack(cells.withColumn("part", F.lit(None).cast("bigint")))), by)
-        documents = materialize(_pack(_assign_parts(cells, terms_per_row)))
-        return cls(documents, by, has_parts=documents.where(F.col("part").isNotNull()).count() > 0)
+        """Pack and store ``document, term, n`` cells, which must be different and positive."""
+        model = (F.col(by) if by else F.lit(0)).alias("model")
+        cells = materialize(cells.select(model, "document", "term", "n"))
+        giants = _giants(cells, terms_per_row)
+        has_parts = giants.count() > 0
+        if has_parts:
+            cells = join_on(cells, broadcast_if_small(materialize(giants)), DOCUMENT_KEY, "left")
+        part = F.pmod(F.xxhash64("term"), "parts") if has_parts else F.lit(None).cast("bigint")
+        return cls(materialize(_pack(cells.withColumn("part", part))), by, has_parts)
 
     def cells(self) -> DataFrame:
         """``model, document, part, term, n``."""
         entries = F.inline(F.arrays_zip("terms", "counts")).alias("term", "n")
         return self.documents.select(*_ROW_KEY, entries)
 
-    def term_counts(self, inference: Inference, betas: Sequence[Betas]) -> DataFrame:
+    def term_counts(self, inference: Inference, betas: Betas) -> DataFrame:
         """One pass, for ``model, term, counts, log_likelihood`` rows that are yet to be summed."""
-        columns = "term string, counts array<double>, log_likelihood double"
+        columns = "term string, counts array<double>, log_likelihood array<double>"
         return stack(self._pass(inference, betas, batches.term_counts, columns))
 
-    def mixtures(self, inference: Inference, betas: Sequence[Betas]) -> DataFrame:
-        """One pass, for each ``model, document`` with ``gamma, words, log_likelihood``."""
-        scores = "gamma array<double>, words bigint, log_likelihood double"
+    def cell_counts(self, inference: Inference, betas: Betas) -> DataFrame:
+        """One pass, for each ``model, document, term, n`` with the topics' ``counts`` of it."""
+        columns = f"{self.field('document')}, term string, n bigint, counts array<double>"
+        return stack(self._pass(inference, betas, batches.cell_counts, columns))
+
+    def em_step(self, betas: Betas, uses: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Divide every cell once, and store the terms' ``counts`` and the documents' ``uses``."""
+        keys = ", ".join(map(self.field, DOCUMENT_KEY))
+        schema = f"{keys}, term string, counts array<double>"
+        parts = self._all.run(Inference(0, steps=0), betas, batches.both_margins, schema, uses)
+        total = sum_by_topic(betas.topics).alias("counts")
+        sums = materialize(parts.groupBy(*DOCUMENT_KEY, "term").agg(total))
+        uses = sums.where("term IS NULL").select(*DOCUMENT_KEY, F.col("counts").alias("uses"))
+        return sums.where("term IS NOT NULL").drop("document"), uses
+
+    def mixtures(self, inference: Inference, betas: Betas) -> DataFrame:
+        """One pass, for each ``model, document`` with its ``gamma`` and how well that fits."""
+        scores = "gamma array<double>, words bigint, unknown_words bigint, log_likelihood double"
         columns = f"{self.field('document')}, {scores}"
         whole, *split = self._pass(inference, betas, batches.mixtures, columns)
-        sums = [F.sum(name).alias(name) for name in ("words", "log_likelihood")]
+        sums = [F.sum(name).alias(name) for name in ("words", "unknown_words", "log_likelihood")]
         gamma = F.first("gamma").alias("gamma")
         return stack([whole, *(rows.groupBy(*DOCUMENT_KEY).agg(gamma, *sums) for rows in split)])
 
@@ -88,7 +100,7 @@ class Corpus:
         return f"{name} {self.documents.schema[name].dataType.simpleString()}"
 
     def _pass(
-        self, inference: Inference, betas: Sequence[Betas], report: Report, columns: str
+        self, inference: Inference, betas: Betas, report: Report, columns: str
     ) -> list[DataFrame]:
         """The report on the whole documents, and that on the parts if there are any."""
         model = self.field("model")
@@ -96,14 +108,18 @@ class Corpus:
         if not self.has_parts:
             return [whole]
         uses, per_row = None, f"{model}, {self.field('document')}, counts array<double>"
-        for step in inference.steps:
-            one_step = inference._replace(steps=[step])
+        one_step = inference._replace(steps=1)
+        for _ in range(inference.steps):
             parts = self._split.run(one_step, betas, batches.row_uses, per_row, uses)
-            summed = sum_by_topic(betas[0].topics).alias("uses")
+            summed = sum_by_topic(betas.topics).alias("uses")
             uses = materialize(parts.groupBy(*DOCUMENT_KEY).agg(summed))
-        settled = inference._replace(steps=[])
+        settled = inference._replace(steps=0)
         return [whole, self._split.run(settled, betas, report, f"{model}, {columns}", uses)]
 
+    @cached_property
+    def _all(self) -> _Rows:
+        return _Rows(self.documents)
+
     @cached_property
     def _whole(self) -> _Rows:
         return _Rows(self.documents.where(F.col("part").isNull()))
@@ -126,30 +142,29 @@ class _Rows:
     def run(
         self,
         inference: Inference,
-        betas: Sequence[Betas],
+        betas: Betas,
         report: Report,
         schema: str,
         uses: DataFrame | None = None,
     ) -> DataFrame:
         """Settle the rows' documents, starting from ``uses`` if given, and report on them."""
-        rows, topics = self.rows, betas[0].topics
+        rows, topics, broadcast = self.rows, betas.topics, betas.broadcast
         if uses is not None:
             rows = join_on(rows, broadcast_if_small(uses), DOCUMENT_KEY)
-        broadcasts = [table.broadcast for table in betas]
 
-        def with_broadcasts(documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = [broadcast.value for broadcast in broadcasts]
-            return batches.run(inference, report, tables, documents)
+        def with_broadcast(documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return batches.run(inference, report, broadcast.value, documents)
 
         def with_dealt(documents: pa.Table, dealt: pa.Table) -> pa.Table:
-            tables = batches.dealt_tables(dealt, len(broadcasts), topics)
-            reports = batches.run(inference, report, tables, documents.to_batches())
+            table = batches.term_table(dealt, "beta", topics)
+            reports = batches.run(inference, report, table, documents.to_batches())
             return pa.Table.from_batches(reports)
 
-        if all(broadcasts):
-            return rows.mapInArrow(with_broadcasts, schema)
-        numbered = stack(b.table.withColumn("table", F.lit(at)) for at, b in enumerate(betas))
-        dealt = join_on(numbered, self._shard_terms, TERM_KEY).groupBy("shard")
+        if broadcast:
+            return rows.mapInArrow(with_broadcast, schema)
+        dealt = join_on(betas.table, self._shard_terms, TERM_KEY)
+        # The betas may stem from these very rows, and the two sides must not share a column.
+        dealt = dealt.toDF(*dealt.columns).groupBy("shard")
         shards = rows.withColumn("shard", self._shard).groupBy("shard")
         return shards.cogroup(dealt).applyInArrow(with_dealt, schema)
 
@@ -167,16 +182,12 @@ class _Rows:
         return materialize(terms.distinct())
 
 
-def _assign_parts(cells: DataFrame, terms_per_row: int) -> DataFrame:
-    # Sizes are estimated, which spares a shuffle of all cells. Drawing on ``n`` as well leaves the
-    # plan of the cells whole, so that Spark computes it once.
+def _giants(cells: DataFrame, terms_per_row: int) -> DataFrame:
+    """The documents that need several ``parts``. Sizes are estimated, which spares a shuffle."""
     rate = min(1.0, _PROBES_PER_ROW / terms_per_row)
-    probes = cells.where(repeatable_draw("term", "n") <= rate).groupBy(*DOCUMENT_KEY)
+    probes = cells.where(repeatable_draw("term") <= rate).groupBy(*DOCUMENT_KEY)
     sizes = probes.agg(F.ceil(F.count("*") / rate / terms_per_row).alias("parts"))
-    giants = sizes.where(F.col("parts") > 1)
-    largest = giants.orderBy(F.desc("parts"), *DOCUMENT_KEY).limit(_MAX_SPLIT_DOCUMENTS)
-    marked = join_on(cells, F.broadcast(largest), DOCUMENT_KEY, "left")
-    return marked.withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
+    return sizes.where(F.col("parts") > 1)
 
 
 def _pack(cells: DataFrame) -> DataFrame:

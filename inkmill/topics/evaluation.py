@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,7 @@ def compare_topic_counts(
     """Fit a model per candidate count and give its perplexity on ``held_out`` documents.
 
     The ``recommended`` count is the smallest whose perplexity is within ``slack`` of the best.
+    Words that no training document has cannot be scored, and are counted in ``unknown_words``.
     """
     draw = repeatable_draw(F.lit("held out"), "document", F.lit(seed))
     # In a small corpus no draw may be low enough, so the lowest one always is.
@@ -53,6 +54,7 @@ def compare_topic_counts(
             F.lit(topics).alias("topics"),
             F.count("*").alias("held_out_documents"),
             F.zeroifnull(F.sum("words")).alias("scored_words"),
+            F.zeroifnull(F.sum("unknown_words")).alias("unknown_words"),
             _perplexity().alias("perplexity"),
         )
 
@@ -77,14 +79,13 @@ def seed_stability(corpus: Corpus, settings: LdaSettings, other_seed: int) -> Da
 
     fits = stack(side_by_side(corpus.documents.sparkSession, assign, seeds))
     topics = materialize(fits.groupBy("document").agg(*(F.max(name).alias(name) for name in seeds)))
-    matched = F.lit(_match_topics(topics, settings.topics))
+    pairs = topics.groupBy("topic_other", "topic").count().collect()
+    matched = F.lit(match_topics({(other, first): n for other, first, n in pairs}, settings.topics))
     return topics.withColumn("topic_other", F.element_at(matched, F.col("topic_other")))
 
 
-def _match_topics(assigned: DataFrame, topics: int) -> list[int]:
-    """The first fit's number for each other topic: swap numbers while more documents agree."""
-    pairs = assigned.groupBy("topic_other", "topic").count().collect()
-    agreeing = {(other, first): count for other, first, count in pairs}
+def match_topics(agreeing: Mapping[tuple[int, int], float], topics: int) -> list[int]:
+    """A first fit's number for each topic of another, given how far each ``other, first`` agree."""
 
     def agreement(numbers: Sequence[int]) -> int:
         return sum(agreeing.get(pair, 0) for pair in enumerate(numbers, start=1))

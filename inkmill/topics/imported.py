@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from inkmill.functions.numeric import flush_to_zero
 from inkmill.operators.sizing import broadcast_if_small
 from inkmill.sources.scratch import materialize
-from inkmill.topics.batches import TERM_KEY, Inference
+from inkmill.topics.batches import Inference
 from inkmill.topics.betas import Betas, normalize, one_row_per_topic, sum_by_topic
 from inkmill.topics.corpus import Corpus
 
 NEGLIGIBLE = 1e-100
+_TIED_PROBABILITY = 1e-9
 
 
 class ImportedModel:
@@ -50,26 +51,35 @@ class ImportedModel:
 
     def infer(self, cells: DataFrame, steps: int = 20) -> DataFrame:
         """``document, topic, gamma`` with the betas held fixed. All steps take a single pass."""
-        mixtures = self._corpus(cells).mixtures(Inference(0, [0] * steps), [self._betas()])
+        mixtures = self._corpus(cells).mixtures(Inference(0, steps), self._betas())
         gamma = flush_to_zero(F.col("gamma"), NEGLIGIBLE).alias("gamma")
         return one_row_per_topic(mixtures, "gamma", self.numbers).select("document", "topic", gamma)
 
+    def assign_words(self, cells: DataFrame, steps: int = 20) -> DataFrame:
+        """Each cell with its likeliest ``topic``, the first on a tie, and its ``probability``."""
+        divided = self._corpus(cells).cell_counts(Inference(0, steps), self._betas())
+        n, best = F.col("n"), F.col("probability")
+        tied = F.transform("counts", lambda part: part / n >= best - _TIED_PROBABILITY)
+        topic = F.lit(self.numbers).cast("array<int>")[F.array_position(tied, True) - 1]
+        assigned = divided.withColumn("probability", F.array_max("counts") / n)
+        return assigned.select("document", "term", "n", topic.alias("topic"), "probability")
+
     def refine(self, cells: DataFrame, steps: int = 10) -> DataFrame:
         """``topic, term, beta`` adapted to a corpus by updating shares and betas together.
 
-        A pass works each document's shares out again from the betas of the earlier steps. That
-        is cheaper than writing the whole corpus back with new shares after every step.
+        A step reads the corpus once, with the current betas and a narrow table of the shares.
         """
         if steps < 1:
             raise ValueError("refining takes at least one step")
         corpus, topics = self._corpus(cells), len(self.numbers)
-        history = [self._betas()]
-        for done in range(steps):
-            parts = corpus.term_counts(Inference(0, range(done)), history)
-            counts = materialize(parts.groupBy(*TERM_KEY).agg(sum_by_topic(topics).alias("counts")))
-            # The counted terms are among the model's, so they are small if those are.
-            local = counts.toArrow() if history[0].broadcast else None
-            history.append(Betas.from_counts(counts, topics, 0.0, local))
+        betas, uses = self._betas(), None
+        for left in reversed(range(steps)):
+            counts, uses = corpus.em_step(betas, uses)
+            betas.release()
+            if left:
+                # The counted terms are among the model's, so they are small if those are.
+                local = counts.toArrow() if betas.broadcast else None
+                betas = Betas.from_counts(counts, topics, 0.0, local)
         beta = flush_to_zero(F.col("beta"), NEGLIGIBLE).alias("beta")
         refined = normalize(counts, topics, smoothing=0.0)
         return one_row_per_topic(refined, "beta", self.numbers).select("topic", "term", beta)

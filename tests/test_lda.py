@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,7 @@ from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, rows, session_sett
 
 CELL_SCHEMA = "document bigint, term string, n bigint"
 
-# The pilot is kept so small that the passes over all documents have work left to do.
-SETTINGS = LdaSettings(topics=4, pilot_cells_per_topic=100)
+SETTINGS = LdaSettings(topics=4)
 
 
 def planted_cells(books: int = 4, chapters: int = 40) -> list[tuple]:
@@ -73,11 +73,11 @@ def test_slicing_a_batch_changes_no_mixture(monkeypatch):
     }
     batch = pa.record_batch(documents)
     model = [{"model": 0, "term": str(term), "beta": random.random(3)} for term in range(25)]
-    tables = [batches.term_table(pa.Table.from_pylist(model), "beta", 3)]
+    table = batches.term_table(pa.Table.from_pylist(model), "beta", 3)
 
     def mixtures():
-        inference = batches.Inference(0.3, [0] * 5)
-        return list(batches.run(inference, batches.mixtures, tables, [batch[:0], batch]))
+        inference = batches.Inference(0.3, steps=5)
+        return list(batches.run(inference, batches.mixtures, table, [batch[:0], batch]))
 
     whole = mixtures()
     monkeypatch.setattr(batches, "ARRAY_ENTRIES", 150)
@@ -173,29 +173,38 @@ def test_unknown_terms_leave_a_document_undecided(spark, model):
     assert rows(model.mixtures(strange), "gamma", "words") == [([0.25] * 4, 0)]
 
 
-def test_an_update_files_new_terms_under_the_right_topic(spark, model):
-    later = [(d, term, 4) for d in range(9) for term in ("2-0", "2-1", "2-2", "newcomer")]
-    updated = model.update(Corpus.from_cells(spark.createDataFrame(later, CELL_SCHEMA)), memory=0.5)
-    before, after = (dict(rows(m.counts, "term", "counts")) for m in (model, updated))
+def test_new_terms_are_filed_under_their_documents_topic(spark, model):
+    later = [(1, term, 4) for term in ("2-0", "2-1", "2-2", "newcomer")]
+    divided = model.cell_counts(Corpus.from_cells(spark.createDataFrame(later, CELL_SCHEMA)))
+    before, after = (dict(rows(table, "term", "counts")) for table in (model.counts, divided))
     assert np.argmax(after["newcomer"]) == np.argmax(before["2-0"])
-    assert sum(after["newcomer"]) == pytest.approx(36)
-    assert after["common"] == pytest.approx([count / 2 for count in before["common"]])
+    assert sum(after["newcomer"]) == pytest.approx(4)
 
 
-def test_small_and_large_collections_are_fitted_separately(spark, at_both_sizes):
-    sizes = {"large": 60, "also large": 50, "small": 5}
+def test_a_fit_says_whether_it_converged(corpus, model):
+    assert rows(model.convergence, "converged") == [(True,)]
+    hasty = fit_topics(corpus, replace(SETTINGS, max_passes=1))
+    assert rows(hasty.convergence, "passes", "converged") == [(1, False)]
+    assert rows(hasty.counts, "term", "counts") != rows(model.counts, "term", "counts")
+
+
+def test_each_collection_stops_on_its_own_likelihood(spark, at_both_sizes):
+    sizes = {"large": 60, "small": 5}
     cells = [(name, *cell) for name, size in sizes.items() for cell in planted_cells(2, size)]
+    cells += [("flat", 1, "word", 50)]
     table = spark.createDataFrame(cells, f"shelf string, {CELL_SCHEMA}")
-    settings = LdaSettings(topics=2, pilot_cells_per_topic=200)
+    settings = LdaSettings(topics=2, warm_passes=2)
     corpus = Corpus.from_cells(table, by="shelf")
     model = fit_topics(corpus, settings)
-    found = sorted((name, topic) for name, _, topic in topics_by_book(model.mixtures(corpus)))
-    assert found == [(name, topic) for name in sorted(sizes) for topic in (1, 2)]
+    passes = dict(rows(model.convergence, "model", "passes"))
+    assert passes["flat"] < passes["large"]
+    found = topics_by_book(model.mixtures(corpus).where("model != 'flat'"))
+    assert sorted((name, topic) for name, _, topic in found) == list(product(sizes, (1, 2)))
     beta = model.beta().toPandas()
-    assert dict(beta.groupby("shelf").term.nunique()) == {k: 41 + 2 * n for k, n in sizes.items()}
+    assert dict(beta.groupby("shelf").term.nunique()) == {"flat": 1, "large": 161, "small": 51}
     assert list(beta.groupby(["shelf", "topic"]).beta.sum()) == pytest.approx([1] * 6)
-    alone = fit_topics(Corpus.from_cells(table.where("shelf = 'small'")), settings)
-    assert_same_rows(rows(model.beta().where("shelf = 'small'").drop("shelf")), rows(alone.beta()))
+    alone = fit_topics(Corpus.from_cells(table.where("shelf = 'large'")), settings)
+    assert_same_rows(rows(model.beta().where("shelf = 'large'").drop("shelf")), rows(alone.beta()))
 
 
 def test_held_out_documents_reveal_the_planted_count(corpus):

@@ -159,19 +159,22 @@ def test_failed_and_older_files_replace_nothing(spark, tmp_path):
     assert rows(quarantine, "file_id", "reason") == [(3, "empty")]
 
 
-def test_a_model_keeps_learning_across_a_stop(spark, tmp_path):
+def test_a_model_learns_from_shuffled_rows_across_a_stop(spark, tmp_path):
     samples = sample_library("sf0.01")
-    news = table_rows(run_sql(samples, "FROM news_terms ORDER BY document"))
+    news = table_rows(run_sql(samples, "FROM news_terms"))
+    random.Random(0).shuffle(news)
     library, output = Library(spark, str(tmp_path)), str(tmp_path / "out")
-    third = len(news) // 3
+    few, most, nearly_all = (len(news) * percent // 100 for percent in (2, 60, 70))
 
-    odd_library.deliver(tmp_path, "news_terms", news[:third])
+    odd_library.deliver(tmp_path, "news_terms", news[:few])
     first_vocabulary = watchers.watch_news_topics(library, output).catch_up().count() // 2
+    odd_library.deliver(tmp_path, "news_terms", news[few:most])
+    watchers.watch_news_topics(library, output).catch_up()
     first = learning.current_model(spark, output)
-    odd_library.deliver(tmp_path, "news_terms", news[third : 2 * third])
+    odd_library.deliver(tmp_path, "news_terms", news[most:nearly_all])
     with stopped_after_next_write():
         watchers.watch_news_topics(library, output).catch_up()
-    odd_library.deliver(tmp_path, "news_terms", news[2 * third :])
+    odd_library.deliver(tmp_path, "news_terms", news[nearly_all:])
     watchers.watch_news_topics(library, output).catch_up()
     last = learning.current_model(spark, output)
 
