@@ -1,55 +1,68 @@
 """Naming the likely author of a work from its words alone.
 
-The model is a table of marker words. A word marks an author who accounts for a large part of its
-use once all authors are scaled to the same length. Only a few authors can hold a large part of
-one word, so scoring is a join on the word with a small fan-out, never works times authors.
+Every author has a profile over all the words that they use. A work isn't scored against every
+profile: its most distinctive words find the authors for whom those are distinctive too, and these
+candidates are then scored on all its words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import WORD
 from inkmill.operators.frequency import count_known_and_unknown
+from inkmill.operators.joins import join_on
 from inkmill.operators.lines import catalogued_lines
 from inkmill.operators.reshape import stack
 from inkmill.operators.statistics import group_shares
 from inkmill.operators.tokens import tokenize_words
 from inkmill.sources.scratch import materialize
 
+# Taken off an author's count of each word, so that a single use proves little.
+_DISCOUNT = 0.9
 
-def marker_words(counts: DataFrame, min_part: float = 0.1, min_uses: int = 2) -> DataFrame:
-    """Learn ``word, author, weight`` from ``author, word, n``; at most ``1 / min_part`` per word.
-
-    The weight is the author's part squared: the evidence, discounted by how unsure it is.
-    """
-    rates = group_shares(counts, ["author"]).withColumnRenamed("proportion", "rate")
-    parts = group_shares(rates, ["word"], "rate")
-    markers = parts.where((F.col("proportion") >= min_part) & (F.col("n") >= min_uses))
-    return markers.select("word", "author", (F.col("proportion") ** 2).alias("weight"))
 
+def predict_authors(
+    counts: DataFrame, known: DataFrame, signature: int = 50, candidates: int = 20
+) -> DataFrame:
+    """``work_id, predicted_author`` for ``work_id, word, n``, learned from ``author, word, n``.
 
-def predict_authors(counts: DataFrame, markers: DataFrame) -> DataFrame:
-    """``work_id, predicted_author`` for the works in ``work_id, word, n`` that use a marker.
-
-    Counts are damped, so that one name repeated all through a book cannot decide alone.
+    Each work and author has a ``signature`` of distinctive words. The ``candidates`` who share most
+    of a work's are joined by the keenest users of those words. Each word of the work then counts
+    for a candidate by the square of their part in its use, with all authors scaled to one length.
+    A work without a known word gets no row.
     """
+    profiles = materialize(group_shares(known, ["author"]))
+    keenest = F.min(F.struct(-F.col("proportion"), "author"))["author"].alias("keenest")
+    usage = materialize(profiles.groupBy("word").agg(F.sum("proportion").alias("pooled"), keenest))
+    works = materialize(join_on(group_shares(counts, ["work_id"]), usage, ["word"]))
+    authors = profiles.select("author").distinct().count()
+    asked = materialize(_signatures(works, "work_id", signature, authors))
+    offered = _signatures(join_on(profiles, usage, ["word"]), "author", signature, authors)
+    matches = asked.select("work_id", "word").join(offered.select("author", "word"), "word")
+    votes = stack([matches, asked.select("work_id", F.col("keenest").alias("author"))])
+    votes = votes.groupBy("work_id", "author").agg(F.count("*").alias("weight"))
+    shortlist = _heaviest(votes, "work_id", "author", candidates).drop("weight")
+    part = F.col("proportion") / F.col("pooled")
+    evidence = F.col("n") * part**2 * (1 - _DISCOUNT / F.col("uses"))
     scores = (
-        counts.select("work_id", "word", "n")
-        .join(markers, "word")
+        join_on(works.select("work_id", "word", "n", "pooled"), shortlist, ["work_id"])
+        .join(profiles.withColumnRenamed("n", "uses"), ["author", "word"])
         .groupBy("work_id", "author")
-        .agg(F.round(F.sum(F.log1p("n") * F.col("weight")), 9).alias("score"))
+        .agg(F.round(F.sum(evidence), 9).alias("score"))
     )
     best = F.min(F.struct(-F.col("score"), "author"))["author"]
     return scores.groupBy("work_id").agg(best.alias("predicted_author"))
 
 
-def attribute_works(lines: DataFrame, authors: DataFrame) -> DataFrame:
+def attribute_works(
+    lines: DataFrame, authors: DataFrame, signature: int = 50, candidates: int = 20
+) -> DataFrame:
     """Attribute the anonymous works among ``work_id, author``, and some known ones as a test.
 
     Only works with a word take part. The last work of every author who has several is held out
-    from learning. A work without any marker goes to the author with the most works.
+    from learning. A work without any known word is ``guessed`` to be the most prolific author's.
     """
     worded = lines.where(F.col("text").rlike(WORD)).select("work_id").distinct()
     works = materialize(authors.join(worded, "work_id", "left_semi"))
@@ -60,6 +73,21 @@ def attribute_works(lines: DataFrame, authors: DataFrame) -> DataFrame:
     roles = stack([works.join(questioned, "work_id", "left_anti"), questioned.select("work_id")])
     tokens = tokenize_words(catalogued_lines(lines, roles))
     known, unknown = count_known_and_unknown(tokens, "author")
-    predicted = questioned.join(predict_authors(unknown, marker_words(known)), "work_id", "left")
+    predictions = predict_authors(unknown, known, signature, candidates)
     most_prolific = careers.agg(F.min(F.struct(-F.col("works"), "author"))["author"]).scalar()
-    return predicted.withColumn("predicted_author", F.coalesce("predicted_author", most_prolific))
+    named = F.col("predicted_author")
+    return questioned.join(predictions, "work_id", "left").withColumns(
+        {"predicted_author": F.coalesce(named, most_prolific), "guessed": named.isNull()}
+    )
+
+
+def _signatures(shares: DataFrame, by: str, size: int, authors: int) -> DataFrame:
+    """The words whose counts exceed an average author's most surely, by Poisson deviance."""
+    ratio = F.col("proportion") * authors / F.col("pooled")
+    deviance = F.signum(ratio - 1) * F.col("n") * (F.log(ratio) - 1 + 1 / ratio)
+    return _heaviest(shares.withColumn("weight", F.round(deviance, 9)), by, "word", size)
+
+
+def _heaviest(rows: DataFrame, by: str, name: str, size: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("weight"), name))
+    return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
