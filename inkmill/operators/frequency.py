@@ -17,9 +17,6 @@ from inkmill.operators.statistics import group_shares, pearson_test
 from inkmill.operators.tokens import count_words
 from inkmill.sources.scratch import materialize
 
-# Comparing every group with every other suits a few groups, such as shelves, and no more.
-MAX_COMPARED_GROUPS = 1000
-
 _TIED_CORRELATION = 1e-9
 
 
@@ -44,6 +41,16 @@ def top_words(counts: DataFrame, by: str, n: int = 10, shared: str = "groups") -
     return join_on(leaders, lists, ["word"])
 
 
+def tf_idf(counts: DataFrame, by: str) -> DataFrame:
+    """Add each word's share ``tf`` of its group, its rarity ``idf`` among groups, and ``tf_idf``."""
+    counts = materialize(counts)
+    groups = counts.agg(F.count_distinct(by)).first()[0]
+    rarity = counts.groupBy("word").agg(F.log(groups / F.count("*")).alias("idf"))
+    shares = group_shares(counts, [by], stored=True).withColumnRenamed("proportion", "tf")
+    weighed = join_on(shares, broadcast_if_small(rarity), ["word"])
+    return weighed.withColumn("tf_idf", F.col("tf") * F.col("idf"))
+
+
 def stop_list_effect(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per stop list: its ``entries`` and the tokens it removes, keeps, and is alone in removing."""
     listing = stop_words.groupBy("word").agg(F.sort_array(F.collect_set("lexicon")).alias("lists"))
@@ -73,13 +80,14 @@ def compare_frequencies(counts: DataFrame, by: str, baseline: str) -> DataFrame:
     many groups take ``shared_with_baseline``, which leaves the nulls out.
     """
     counts = materialize(counts)
-    others = F.lit([group for group in _few_groups(counts, by) if group != baseline])
+    others = counts.where(F.col(by) != baseline).agg(F.collect_set(by)).scalar()
     by_group = F.map_from_entries(F.collect_list(F.struct(by, "proportion"))).alias("shares")
     return (
-        group_shares(counts, [by])
+        group_shares(counts, [by], stored=True)
         .groupBy("word")
         .agg(by_group)
-        .withColumn(by, F.explode(others.cast("array<string>")))
+        .withColumn("others", others)
+        .withColumn(by, F.explode("others"))
         .select(
             "word",
             by,
@@ -142,10 +150,9 @@ def vocabulary_summary(counts: DataFrame, by: str, baseline: str) -> DataFrame:
 
 
 def correlation_matrix(counts: DataFrame, by: str) -> DataFrame:
-    """For each two of a few groups, the number of shared words and the correlation over them."""
+    """For each two groups, the number of shared words and the correlation over them."""
     first, second = f"{by}_a", f"{by}_b"
     counts = materialize(counts)
-    _few_groups(counts, by)
     left = counts.select("word", F.col(by).alias(first), F.col("n").alias("n_a"))
     right = counts.select("word", F.col(by).alias(second), F.col("n").alias("n_b"))
     return (
@@ -165,8 +172,7 @@ def count_known_and_unknown(tokens: DataFrame, by: str) -> tuple[DataFrame, Data
 
 
 def closest_group(counts: DataFrame, item: str, group_counts: DataFrame, by: str) -> DataFrame:
-    """For each item, the one of a few groups whose word use correlates best with its own."""
-    _few_groups(group_counts, by)
+    """For each item, the group whose word use correlates best with its own."""
     profiles = group_counts.withColumnRenamed("n", "group_n")
     fits = (
         join_on(counts.withColumnRenamed("n", "item_n"), profiles, ["word"])
@@ -185,11 +191,3 @@ def closest_group(counts: DataFrame, item: str, group_counts: DataFrame, by: str
 
 def _baseline_counts(counts: DataFrame, by: str, baseline: str) -> DataFrame:
     return counts.where(F.col(by) == baseline).select("word", F.col("n").alias("baseline_n"))
-
-
-def _few_groups(counts: DataFrame, by: str) -> list[str]:
-    """The groups' names. Too many of them are refused before any rows multiply."""
-    groups = [row[0] for row in counts.select(by).distinct().take(MAX_COMPARED_GROUPS + 1)]
-    if len(groups) > MAX_COMPARED_GROUPS:
-        raise ValueError(f"over {MAX_COMPARED_GROUPS} values of {by}: compare with a baseline")
-    return groups

@@ -40,8 +40,11 @@ class _Rule:
     ending: Column
 
 
-def work_sentences(lines: DataFrame) -> DataFrame:
-    """Split each work into ``pos, sentence``, lower-cased, with punctuation kept."""
+def work_sentences(lines: DataFrame, between: tuple[int, int] | None = None) -> DataFrame:
+    """Split each work into ``pos, sentence``, lower-cased, with punctuation kept.
+
+    With ``between``, a first and a last position, only the blocks that hold those are unpacked.
+    """
     has_text = F.trim("head") != ""
     capital = F.col("head").rlike(rf"\A *+{SENTENCE_START}")
     mark = F.regexp_extract("tail", rf"([.!?]){SENTENCE_CLOSERS} *+\z", 1)
@@ -54,7 +57,7 @@ def work_sentences(lines: DataFrame) -> DataFrame:
         ending=F.when(has_text, ending),
     )
     sentence = F.lower(F.trim("passage")).alias("sentence")
-    return _passages(lines, rule).select("work_id", "pos", sentence)
+    return _passages(lines, rule, between).select("work_id", "pos", sentence)
 
 
 def work_segments(lines: DataFrame, delimiter: str = CHAPTER_DELIMITER) -> DataFrame:
@@ -86,10 +89,16 @@ def _delimiter_rule(delimiter: str) -> _Rule:
     )
 
 
+def _readable_blocks(lines: DataFrame) -> DataFrame:
+    return pack_lines(lines.select("work_id", "ord", "text").where(F.col("text").isNotNull()))
+
+
+def _pieces(rule: _Rule) -> Column:
+    return rule.cut(F.array_join(F.sort_array("lines")["text"], rule.line_separator))
+
+
 def _cut_blocks(lines: DataFrame, rule: _Rule) -> DataFrame:
-    readable = lines.select("work_id", "ord", "text").where(F.col("text").isNotNull())
-    text = F.array_join(F.sort_array("lines")["text"], rule.line_separator)
-    return pack_lines(readable).select(*BLOCK_KEY, rule.cut(text).alias("pieces"))
+    return _readable_blocks(lines).select(*BLOCK_KEY, _pieces(rule).alias("pieces"))
 
 
 def _later_pieces() -> Column:
@@ -124,17 +133,24 @@ def _openings(blocks: DataFrame, rule: _Rule, order: Mapping[str, int]) -> DataF
     )
 
 
-def _passages(lines: DataFrame, rule: _Rule) -> DataFrame:
-    order = block_order(lines)
-    # This shuffle keeps the pieces, so that the readers below share one run of the pattern.
-    blocks = _cut_blocks(lines, rule).repartition("block", "work_id")
+def _passages(lines: DataFrame, rule: _Rule, between: tuple[int, int] | None = None) -> DataFrame:
+    order, blocks = block_order(lines), _cut_blocks(lines, rule)
+    if not between:
+        # This shuffle keeps the pieces, so that the readers below share one run of the pattern.
+        blocks = blocks.repartition("block", "work_id")
     offsets = sums_before(_openings(blocks, rule, order), ["work_id"], order, ["opened"])
     lead_in = F.when(F.col("follows_text"), rule.line_separator).otherwise("")
     head = F.concat(lead_in, F.element_at("pieces", 1))
-    head_pos = F.col("opened_before") + F.col("opened") - F.col("later")
+    tail_pos = F.col("opened_before") + F.col("opened")
+    head_pos = tail_pos - F.col("later")
+    if between:
+        wanted = offsets.where((tail_pos >= between[0]) & (head_pos <= between[1]))
+        placed = _readable_blocks(lines).join(wanted.hint("shuffle_hash"), BLOCK_KEY)
+        placed = placed.withColumn("pieces", _pieces(rule))
+    else:
+        placed = blocks.join(offsets.hint("shuffle_hash"), ["block", "work_id"])
     pieces = (
-        blocks.join(offsets.hint("shuffle_hash"), ["block", "work_id"])
-        .select(
+        placed.select(
             *BLOCK_KEY,
             "later",
             head_pos.alias("head_pos"),
@@ -143,8 +159,10 @@ def _passages(lines: DataFrame, rule: _Rule) -> DataFrame:
         .withColumn("pos", F.col("head_pos") + F.col("place"))
         .where(F.col("pos") > 0)
     )
-    at_edge = (F.col("place") == 0) | (F.col("place") == F.col("later"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "passage")))["passage"]
-    sewn = pieces.where(at_edge).groupBy("work_id", "pos")
-    sewn = sewn.agg(F.array_join(in_order, "").alias("passage"))
+    passage = F.array_join(in_order, "").alias("passage")
+    if between:
+        return pieces.where(F.col("pos").between(*between)).groupBy("work_id", "pos").agg(passage)
+    at_edge = (F.col("place") == 0) | (F.col("place") == F.col("later"))
+    sewn = pieces.where(at_edge).groupBy("work_id", "pos").agg(passage)
     return pieces.where(~at_edge).select(*sewn.columns).unionByName(sewn)

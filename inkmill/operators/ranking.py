@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
 
-# Means are compared to this many decimals, so that the order of summing cannot break a tie.
-_MEAN_DECIMALS = 12
+# Means are compared to this many digits, so that the order of summing cannot break a tie.
+_MEAN_DIGITS = 12
 
 
 def top_n(
@@ -50,6 +50,6 @@ def chart_levels(
     frame: DataFrame, category: str, weight: Column | str, within: Sequence[str] = ()
 ) -> DataFrame:
     """One row per category with its ``level``: its place on a chart axis, by rising mean weight."""
-    mean = F.round(F.avg(weight), _MEAN_DECIMALS).alias("_mean")
-    means = frame.groupBy(*within, category).agg(mean)
+    mean = F.format_string(f"%.{_MEAN_DIGITS - 1}e", F.avg(weight).cast("double"))
+    means = frame.groupBy(*within, category).agg(mean.try_cast("double").alias("_mean"))
     return number_rows(means, ["_mean", category], "level", within).drop("_mean")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.numeric import correlation, correlation_p_value
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
+from inkmill.operators.sizing import broadcast_if_small
 
 # The normal quantile of a 95% interval, and the reach of a whisker in interquartile ranges.
 NORMAL_95 = 1.959964
@@ -18,9 +19,15 @@ WHISKER_REACH = 1.5
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def group_shares(counts: DataFrame, by: Sequence[str], count: str = "n") -> DataFrame:
-    """Add ``proportion``: each row's part of its group's total count."""
+def group_shares(
+    counts: DataFrame, by: Sequence[str], count: str = "n", stored: bool = False
+) -> DataFrame:
+    """Add ``proportion``: each row's part of its group's total count.
+
+    If the counts are ``stored``, measuring the totals is cheap, and small ones are broadcast.
+    """
     totals = counts.groupBy(*by).agg(F.sum(count).alias("_total"))
+    totals = broadcast_if_small(totals) if stored else totals
     shares = join_on(counts, totals, by).withColumn("proportion", F.try_divide(count, "_total"))
     return shares.drop("_total")
 

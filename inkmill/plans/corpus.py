@@ -100,7 +100,7 @@ TOKENIZE_SENTENCES_SQL = f"WITH {sql.SENTENCES} SELECT * FROM sentences"
 
 def nth_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The second and third sentence of every work."""
-    return tokenize_sentences(spark, folder).where(F.col("pos").isin(2, 3))
+    return passages.work_sentences(Library(spark, folder).lines(), between=(2, 3))
 
 
 NTH_SENTENCES_SQL = f"{TOKENIZE_SENTENCES_SQL} WHERE pos IN (2, 3)"

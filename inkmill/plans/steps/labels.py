@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from inkmill import views
 from inkmill.functions.text import section_index
 from inkmill.operators import sentiment, statistics
-from inkmill.operators.dictionaries import POLARITIES, score_weights, with_labels
+from inkmill.operators.dictionaries import POLARITIES, label_weights, score_weights, with_labels
+from inkmill.operators.joins import join_on
 from inkmill.operators.reshape import stack, widen
 from inkmill.plans import sql_parts as sql
-from inkmill.plans.sentiment import (
-    SENTIMENT_TRAJECTORY_SQL,
-    scored_trajectory,
-    sentiment_trajectory,
-)
+from inkmill.plans.sentiment import SENTIMENT_TRAJECTORY_SQL, sentiment_trajectory
 from inkmill.sources.library import Library
+from inkmill.sources.scratch import materialize
 
 # The labels of the emotion lexicon, besides its two polarities.
 EMOTIONS = ("anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust")
@@ -84,9 +82,15 @@ GROUP_SUM_SQL = f"""
 
 
 def totals_left_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every chapter's negative words beside its total words."""
-    library = Library(spark, folder)
-    return sentiment.chapter_negativity(views.annotated_tokens(library), views.polarity(library))
+    """Every chapter's total words beside its negative words, which are null if it has none."""
+    library, key = Library(spark, folder), ["work_id", "chapter"]
+    tokens = views.annotated_tokens(library).where(F.col("chapter") > 0)
+    marked = sentiment.look_up(tokens, label_weights(views.polarity(library), ["negative"]), "left")
+    counts = materialize(marked.groupBy(*key, F.isnotnull("negative").alias("dark")).count())
+    totals = counts.groupBy(*key).agg(F.sum("count").alias("words"))
+    dark = counts.where("dark").select(*key, F.col("count").alias("negativewords"))
+    ratio = (F.zeroifnull("negativewords") / F.col("words")).alias("ratio")
+    return join_on(totals, dark, key, "left").select(*key, "negativewords", "words", ratio)
 
 
 TOTALS_LEFT_JOIN_SQL = f"""
@@ -96,7 +100,7 @@ TOTALS_LEFT_JOIN_SQL = f"""
     dark AS (
         SELECT work_id, chapter, count(DISTINCT (ord, pos)) AS n
         FROM labelled WHERE sentiment = 'negative' GROUP BY ALL)
-    SELECT work_id, chapter, coalesce(n, 0) AS negativewords, words, negativewords / words AS ratio
+    SELECT work_id, chapter, n AS negativewords, words, coalesce(n, 0) / words AS ratio
     FROM totals LEFT JOIN dark USING (work_id, chapter)"""
 
 
@@ -125,8 +129,12 @@ PEARSON_TEST_SQL = f"""
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The counted and the scored trajectory in one table; scored rows have no counts."""
-    counted = sentiment_trajectory(spark, folder).withColumn("method", F.lit("polarity"))
-    return stack([counted, scored_trajectory(spark, folder).withColumn("method", F.lit("scores"))])
+    library = Library(spark, folder)
+    lexicons = {"polarity": views.polarity(library), "scores": library.table("word_scores")}
+    curves = materialize(sentiment.compare_lexicons(views.annotated_tokens(library), lexicons))
+    curves = curves.select("work_id", "index", *POLARITIES, "sentiment", "method")
+    scored = curves.where("method = 'scores'").drop(*POLARITIES)
+    return stack([curves.where("method = 'polarity'"), scored])
 
 
 UNION_BY_NAME_SQL = f"""

@@ -126,7 +126,9 @@ FLOOR_DIVIDE_SQL = f"SELECT *, linenumber // 80 AS index FROM ({LINE_NUMBERS_SQL
 
 def nth_row(spark: SparkSession, folder: str) -> DataFrame:
     """The line at position 1 of every work, which usually is its printed title."""
-    return lines.number_lines(Library(spark, folder).lines()).where(F.col("linenumber") == 1)
+    first = F.min(F.struct("ord", "text")).alias("line")
+    firsts = Library(spark, folder).lines().groupBy("work_id").agg(first)
+    return firsts.select("work_id", "line.*", F.lit(1).cast("bigint").alias("linenumber"))
 
 
 NTH_ROW_SQL = f"WITH {sql.ANNOTATED} SELECT * EXCLUDE (chapter) FROM annotated WHERE linenumber = 1"

@@ -35,7 +35,10 @@ def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
     filled = files.select(name, "modificationTime", content)
     # Spark lists empty files but gives them no row. They matter here, as failed deliveries.
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
+    # The listing stays in the JVM, where the scan holds it anyway, and the join reads no content.
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
     empty = listed.select(name).join(filled, "name", "left_anti").withColumn("content", F.lit(""))
     return filled.unionByName(empty, allowMissingColumns=True)
 

@@ -18,7 +18,7 @@ from inkmill.operators.tokens import remove_stop_words, sum_tallies, tally_words
 from inkmill.sources.outputs import StoredTable
 from inkmill.streaming.runner import StreamJob
 from inkmill.streaming.stretches import Stretches
-from inkmill.streaming.totals import SEEN_SCHEMA, RunningTotals
+from inkmill.streaming.totals import SEEN_KEY, SEEN_SCHEMA, RunningTotals
 
 _LINE = ["work_id", "ord", "text"]
 _COUNTS = "negative bigint, positive bigint"
@@ -118,7 +118,7 @@ def chapter_index(lines: DataFrame, output: str) -> StreamJob:
 def _totals_job(
     lines: DataFrame, output: str, table: StoredTable, count: Callable[[DataFrame], DataFrame]
 ) -> StreamJob:
-    seen = StoredTable(lines.sparkSession, f"{output}/seen_lines", SEEN_SCHEMA)
+    seen = StoredTable(lines.sparkSession, f"{output}/seen_lines", SEEN_SCHEMA, SEEN_KEY)
     return StreamJob(lines, output, RunningTotals(table, seen, count).add, table.read)
 
 

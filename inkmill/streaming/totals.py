@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
 from inkmill.operators.reshape import stack
+from inkmill.operators.sizing import broadcast_if_small
 from inkmill.sources.outputs import StoredTable
+from inkmill.sources.scratch import materialize
 
 SEEN_SCHEMA = "work_id bigint, run bigint, bits bigint"
+SEEN_KEY = ["work_id", "run"]
 
 # One 64-bit number records which lines of a run of 2**6 have arrived.
 _RUN_BITS = 6
@@ -36,19 +39,21 @@ class RunningTotals:
         bit = F.expr(f"shiftleft(1L, int(pmod(ord, {1 << _RUN_BITS})))")
         marked = lines.withColumns({"run": F.shiftright("ord", _RUN_BITS), "bits": bit})
         earlier = _merge_bits(self.seen.read_matching(marked, "work_id", since="run"))
-        earlier = earlier.withColumnRenamed("bits", "seen_bits")
-        unseen = F.zeroifnull("seen_bits").bitwiseAND(F.col("bits")) == 0
-        fresh = join_on(marked, earlier, ["work_id", "run"], "left").where(unseen)
-        self._add_to_totals(self.count(fresh.select(*lines.columns)), number)
-        self.seen.write(_merge_bits(marked), number=number)
-
-    def _add_to_totals(self, amounts: DataFrame, number: int) -> None:
-        key = self.table.key
+        earlier, seen_bits = earlier.toDF(*SEEN_KEY, "seen_bits"), F.zeroifnull("seen_bits")
+        unseen = seen_bits.bitwiseAND(F.col("bits")) == 0
+        fresh = join_on(marked, earlier, SEEN_KEY, "left").where(unseen)
+        self.table.write(self.new_totals(self.count(fresh.select(*lines.columns))), number=number)
+        runs = join_on(_merge_bits(marked), earlier, SEEN_KEY, "left")
+        self.seen.write(runs.withColumn("bits", seen_bits.bitwiseOR(F.col("bits"))), number=number)
+
+    def new_totals(self, amounts: DataFrame) -> DataFrame:
+        """The totals of the keys in ``amounts``. For a small batch, no others are shuffled."""
+        key, amounts = self.table.key, materialize(amounts)
         sums = [F.sum(column).alias(column) for column in amounts.columns if column not in key]
-        both = stack([self.table.read(), amounts.withColumn("changed", F.lit(True))])
-        totals = both.groupBy(*key).agg(*sums, F.max("changed").alias("changed"))
-        self.table.write(totals.where("changed"), number=number)
+        keys = broadcast_if_small(amounts.select(*key))
+        touched = join_on(self.table.read(), keys, key, "left_semi")
+        return stack([touched, amounts]).groupBy(*key).agg(*sums)
 
 
 def _merge_bits(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("work_id", "run").agg(F.bit_or("bits").alias("bits"))
+    return marks.groupBy(*SEEN_KEY).agg(F.bit_or("bits").alias("bits"))

@@ -12,6 +12,9 @@ from inkmill.operators import lines, passages
 from inkmill.operators.sizing import BROADCAST_SETTING, broadcast_if_small
 from inkmill.operators.statistics import group_shares
 from inkmill.plans.catalog import all_queries
+from inkmill.sources.outputs import StoredTable
+from inkmill.streaming.totals import RunningTotals
+from inkmill.topics.betas import normalize
 from tests.helpers import sample_library, session_settings
 
 TEXT_QUERIES = [
@@ -93,6 +96,33 @@ def test_filters_and_column_choices_reach_the_scan(spark):
     assert "fetched_at" not in trajectory and "chapter" not in trajectory
 
 
+def test_fetching_by_position_moves_little_text(spark):
+    first_lines = query_plan(spark, "nth_row")
+    assert "partial_min" in first_lines and first_lines.count("Exchange") == 1
+    sentences = query_plan(spark, "nth_sentences")
+    assert "REPARTITION" not in sentences and len(re.findall(r"FileScan.*text#", sentences)) == 1
+
+
+@pytest.mark.parametrize("name", ["union_by_name", "totals_left_join"])
+def test_both_sides_come_from_one_stored_count(spark, name):
+    assert "regexp_extract_all" not in query_plan(spark, name)
+
+
+def test_a_model_is_not_shuffled_to_meet_its_totals(spark):
+    counts = spark.range(99).selectExpr("id % 2 AS model", "string(id) AS term", "array(1D) AS counts")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in final_plan(normalize(counts, 1, 0.0))
+
+
+def test_a_small_batch_shuffles_only_the_totals_that_it_touches(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.write(spark.range(1000).withColumn("n", F.lit(1)))
+    totals = RunningTotals(table, table, None).new_totals(spark.range(2).withColumn("n", F.lit(5)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert re.search(r"BroadcastHashJoin.*LeftSemi", final_plan(totals))
+    assert sorted(totals.collect()) == [(0, 6), (1, 6)]
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark):
     assert re.search(r"WindowGroupLimit.*Partial", query_plan(spark, "author_top_words"))
 

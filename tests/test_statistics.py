@@ -83,8 +83,11 @@ def test_quartiles_of_a_group_that_spans_partitions(spark, nothing_is_small):
         assert quartiles == pytest.approx(np.quantile(groups[size], [0.25, 0.5, 0.75]))
 
 
-def test_too_many_groups_are_not_compared_with_each_other(spark):
-    counts = spark.range(frequency.MAX_COMPARED_GROUPS + 1)
-    counts = counts.selectExpr("string(id) AS author", "'sea' AS word", "1L AS n")
-    with pytest.raises(ValueError, match="compare with a baseline"):
-        frequency.correlation_matrix(counts, "author")
+def test_any_number_of_groups_can_be_compared(spark):
+    counts = spark.range(1001).selectExpr("string(id) AS shelf", "explode(array(1L, 2L, 3L)) AS n")
+    counts = counts.selectExpr("shelf", "string(n) AS word", "if(shelf = '7', 4 - n, n) AS n")
+    signs = frequency.correlation_matrix(counts, "shelf").groupBy("r").count()
+    assert dict(rows(signs)) == {-1: 1000, 1: 1000 * 999 // 2}
+    assert frequency.compare_frequencies(counts, "shelf", "0").count() == 3000
+    item = counts.where("shelf = '7'").withColumnRenamed("shelf", "work")
+    assert rows(frequency.closest_group(item, "work", counts, "shelf")) == [("7", "7", 3, 1.0)]
