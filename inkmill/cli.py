@@ -7,8 +7,11 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from inkmill.jobs import editions, ingest, topic_studies
+from inkmill.jobs.chosen_books import study_chosen_books
+from inkmill.jobs.lexicon_study import study_uploaded_lexicons
 from inkmill.jobs.sentiment_study import study_sentiment
 from inkmill.jobs.vocabulary_study import study_vocabularies
+from inkmill.operators.matrix import inspect_document
 from inkmill.plans.catalog import all_queries
 from inkmill.session import build_session
 from inkmill.sources.library import Library
@@ -20,6 +23,8 @@ from inkmill.streaming.runner import StreamJob
 JOBS = (
     study_vocabularies,
     study_sentiment,
+    study_chosen_books,
+    study_uploaded_lexicons,
     topic_studies.study_news_topics,
     topic_studies.study_chapter_topics,
     topic_studies.study_reading_lists,
@@ -73,6 +78,10 @@ def _run_query(library: Library, name: str, output: str | None, format: str, row
         result.show(rows, truncate=60)
 
 
+def _inspect(library: Library, document: int, rows: int) -> None:
+    inspect_document(library.table("news_terms"), document).show(rows, truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="inkmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -85,6 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder to save the result in")
     query.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    lookup = commands.add_parser("inspect", help="Show the terms of one news document.")
+    lookup.set_defaults(command=_inspect)
+    lookup.add_argument("library", help="the folder of the input tables")
+    lookup.add_argument("document", type=int, help="the document's id")
+    lookup.add_argument("--rows", type=int, default=20, help="how many rows to show")
     for job in (*JOBS, *STREAMS):
         name = job.__name__.replace("_", "-")
         _add_job(commands.add_parser(name, help=_summary(job), description=job.__doc__), job)
@@ -99,7 +113,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
         required = parameter.default is parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type={"int": int, "float": float}.get(parameter.annotation, str),
+            type={"int": int, "float": float}.get(parameter.annotation.split()[0], str),
+            nargs="+" if "Sequence" in parameter.annotation else None,
             required=required,
             default=None if required else parameter.default,
             help=None if required else "default: %(default)s",

@@ -11,6 +11,7 @@ from inkmill import views
 from inkmill.functions.keys import split_document_key
 from inkmill.operators import matrix, topic_tables
 from inkmill.operators.joins import join_on
+from inkmill.operators.sizing import broadcast_if_small
 from inkmill.sources.library import Library
 from inkmill.sources.outputs import Release, new_release
 from inkmill.sources.scratch import materialize
@@ -58,7 +59,7 @@ def study_news_topics(
         beta, _ = release.write_all({"beta": model.beta(), "gamma": model.gamma(corpus)})
         release.write_all(
             {
-                "top_terms": topic_tables.top_terms(beta),
+                "top_terms": topic_tables.levelled_terms(beta),
                 "log_ratios": topic_tables.topic_log_ratio(beta),
             }
         )
@@ -71,7 +72,8 @@ def study_chapter_topics(
     """Model all chapters without their titles, and see whether each book's chapters stay together.
 
     Writes the chapter ``matrix``, the model, ``beta``, ``gamma``, five ``top_terms`` per topic,
-    gamma's ``spread`` per title, each title's ``consensus`` and the classified ``chapters``.
+    gamma's ``spread`` per title, each title's ``consensus`` and the classified ``chapters``,
+    each with its topic's leading terms and whether it is ``misclassified``.
     """
     corpus = Corpus.from_cells(views.chapter_cells(library))
     model = fit_topics(corpus, LdaSettings(topics, seed))
@@ -86,12 +88,13 @@ def study_chapter_topics(
                 "matrix": corpus.cells().select("document", "term", "n"),
             }
         )
+        leaders = release.write("top_terms", topic_tables.levelled_terms(beta, 5))
+        labels = broadcast_if_small(topic_tables.topic_labels(leaders))
         release.write_all(
             {
-                "top_terms": topic_tables.top_terms(beta, 5),
                 "spread": topic_tables.topic_spread(topic_tables.chapter_gamma(gamma)),
                 "consensus": topic_tables.consensus_topics(classified),
-                "chapters": topic_tables.mark_agreement(classified).drop("misclassified"),
+                "chapters": join_on(topic_tables.mark_agreement(classified), labels, ["topic"]),
             }
         )
     return release
@@ -118,7 +121,7 @@ def study_reading_lists(
         release.write_all(
             {
                 "gamma": model.gamma_table(mixtures),
-                "top_terms": topic_tables.top_terms(model.beta(), 5, ["list_id"]),
+                "top_terms": topic_tables.levelled_terms(model.beta(), 5, ["list_id"]),
                 "chapters": topic_tables.mark_agreement(classified, ["list_id"]).drop("agrees"),
             }
         )

@@ -15,6 +15,8 @@ from inkmill.functions.keys import document_key
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
 from inkmill.operators.reshape import gather_sorted
+from inkmill.operators.sizing import broadcast_if_small
+from inkmill.sources.scratch import materialize
 
 
 def triplet_problem() -> Column:
@@ -117,3 +119,18 @@ def summarize_matrix(cells: DataFrame) -> DataFrame:
         F.try_divide(empty.cast("double"), area.cast("double")).alias("sparsity"),
         "longest_term",
     )
+
+
+def inspect_document(triplets: DataFrame, document: int | str) -> DataFrame:
+    """One document's terms by falling count, each beside its use in the whole raw matrix.
+
+    The document is picked at the scan, and only the rows of its own terms are shuffled.
+    """
+    sound = sound_triplets(triplets)
+    own = materialize(sum_cells(sound.where(F.col("document") == document)).drop("document"))
+    uses = sound.join(broadcast_if_small(own.select("term")), "term", "left_semi")
+    usage = term_usage(sum_cells(uses)).withColumnRenamed("n", "overall")
+    share = (F.col("n") / own.agg(F.sum("n")).scalar()).alias("share")
+    overall = (F.col("overall") / sound.agg(F.sum("n")).scalar()).alias("overall_share")
+    compared = own.join(usage, "term").select("term", "n", share, "documents", overall)
+    return compared.orderBy(F.desc("n"), "term")

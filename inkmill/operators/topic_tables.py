@@ -16,6 +16,7 @@ from inkmill.functions.numeric import log2_ratio
 from inkmill.operators.joins import join_on
 from inkmill.operators.ranking import chart_levels, top_n
 from inkmill.operators.reshape import topic_columns
+from inkmill.operators.sizing import broadcast_if_small
 from inkmill.operators.statistics import box_statistics
 
 
@@ -24,11 +25,23 @@ def top_terms(beta: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame
     return top_n(beta, n, "beta", [*by, "topic"], rank="rank")
 
 
+def levelled_terms(beta: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """``top_terms`` with each one's ``level`` on the axis of its topic's bar chart."""
+    level = F.row_number().over(Window.partitionBy(*by, "topic").orderBy("beta", "term"))
+    return top_terms(beta, n, by).withColumn("level", level)
+
+
 def top_terms_chart(beta: DataFrame, n: int = 10) -> DataFrame:
-    """``top_terms`` for a bar chart: a ``panel`` per topic, and each term's ``level`` in it."""
-    leaders = top_terms(beta, n).drop("rank").withColumn("panel", F.col("topic").cast("string"))
-    level = F.row_number().over(Window.partitionBy("topic").orderBy("beta", "term"))
-    return leaders.withColumn("level", level).orderBy("topic", F.desc("beta"), "term")
+    """``levelled_terms`` in reading order, with a ``panel`` per topic."""
+    panel = F.col("topic").cast("string").alias("panel")
+    chart = levelled_terms(beta, n).select(*beta.columns, panel, "level")
+    return chart.orderBy("topic", F.desc("beta"), "term")
+
+
+def topic_labels(levelled: DataFrame) -> DataFrame:
+    """Per topic, its ``levelled_terms`` as the arrays ``terms`` and ``betas``, in chart order."""
+    leaders = F.sort_array(F.collect_list(F.struct("level", "term", "beta")))
+    return levelled.groupBy("topic").agg(leaders.term.alias("terms"), leaders.beta.alias("betas"))
 
 
 def topic_log_ratio(
@@ -93,17 +106,18 @@ def misclassified_chapters(classified: DataFrame, by: Sequence[str] = ()) -> Dat
 def mark_agreement(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add whether a chapter's topic is its own title's consensus, and whether it is another's.
 
-    The flags are ``agrees`` and ``misclassified``. Claims are counted rather than listed, so the
-    work stays linear however many titles share a topic.
+    The flags are ``agrees`` and ``misclassified``. Claims are counted, in ``other_titles``, rather
+    than listed, so the work stays linear however many titles share a topic.
     """
     claims = consensus_topics(classified, by).withColumnRenamed("consensus", "title")
     own = claims.select(*by, "title", "topic", F.lit(1).alias("_own"))
     claimants = claims.groupBy(*by, "topic").agg(F.count("*").alias("_claims"))
     marked = join_on(classified, own, [*by, "title", "topic"], "left")
     return (
-        join_on(marked, claimants, [*by, "topic"], "left")
+        join_on(marked, broadcast_if_small(claimants), [*by, "topic"], "left")
         .withColumn("agrees", F.col("_own").isNotNull())
-        .withColumn("misclassified", F.zeroifnull("_claims") > F.zeroifnull("_own"))
+        .withColumn("other_titles", F.zeroifnull("_claims") - F.zeroifnull("_own"))
+        .withColumn("misclassified", F.col("other_titles") > 0)
         .drop("_own", "_claims")
     )
 

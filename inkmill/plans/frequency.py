@@ -228,7 +228,7 @@ CLOSEST_SHELF_SQL = f"""
 def attribute_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The likely author of each anonymous work, and of one held-out work per author as a test."""
     library = Library(spark, folder)
-    return attribute_works(library.lines(), library.table("works").select("work_id", "author"))
+    return attribute_works(library.lines(), library.table("works").select("work_id", "author")).drop("guessed")
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,3 +245,17 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 def _shared_with_baseline(spark: SparkSession, folder: str) -> DataFrame:
     counts = views.author_vocabularies(Library(spark, folder))
     return frequency.shared_with_baseline(counts, "author", BASELINE_AUTHOR)
+
+
+def work_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of every work, weighed by how peculiar it is to that work."""
+    counts = tokens.count_words(views.book_tokens(Library(spark, folder)), ["work_id"])
+    return frequency.tf_idf(counts, "work_id")
+
+
+WORK_TF_IDF_SQL = f"""
+    WITH {sql.TOKENS}, counts AS (SELECT work_id, word, count(*) AS n FROM tokens GROUP BY ALL)
+    SELECT *, n / sum(n) OVER (PARTITION BY work_id) AS tf,
+        ln(count(DISTINCT work_id) OVER () / count(*) OVER (PARTITION BY word)) AS idf,
+        tf * idf AS tf_idf
+    FROM counts"""

@@ -13,6 +13,8 @@ from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library
 from inkmill.sources.scratch import scratch_folder
 
+INSPECTED_DOCUMENT = 6
+
 
 def chapter_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every chapter as a document, with the counts of its non-stop words."""
@@ -95,3 +97,16 @@ PRUNE_DTM_SQL = f"""
         ORDER BY sum(n) DESC, term LIMIT 5000)
     SELECT document, dense_rank() OVER (ORDER BY term) AS term_id, term, n
     FROM cells JOIN kept USING (term)"""
+
+
+def inspect_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms of news document 6 by falling count, each beside its use in the whole matrix."""
+    return matrix.inspect_document(Library(spark, folder).table("news_terms"), INSPECTED_DOCUMENT)
+
+
+INSPECT_DOCUMENT_SQL = f"""
+    WITH {sql.CELLS}
+    SELECT term, n, n / sum(n) OVER (PARTITION BY document) AS share,
+        count(*) OVER (PARTITION BY term) AS documents,
+        sum(n) OVER (PARTITION BY term) / sum(n) OVER () AS overall_share
+    FROM cells QUALIFY document = {INSPECTED_DOCUMENT} ORDER BY n DESC, term"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill import views
+from inkmill.jobs.chosen_books import study_chosen_books
+from inkmill.jobs.lexicon_study import study_uploaded_lexicons
 from inkmill.jobs.sentiment_study import study_sentiment
 from inkmill.operators import dictionaries, sentiment
 from inkmill.operators.matrix import sound_triplets
@@ -283,3 +285,51 @@ BOOK_SENTIMENT_STUDY_SQL = f"""
         sum(if(method = 'scores', sentiment, 0))::BIGINT AS net_score,
         first(index ORDER BY sentiment, index) FILTER (method = 'polarity') AS darkest_index
     FROM sizes LEFT JOIN trajectories USING (work_id) GROUP BY ALL"""
+
+
+def chosen_book_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The sections of the books on reading lists under three lexicons, with their joy words."""
+    output = scratch_folder(spark, "chosen-books")
+    return study_chosen_books(Library(spark, folder), output).read("sections")
+
+
+CHOSEN_BOOK_SENTIMENT_SQL = f"""
+    WITH {sql.TRAJECTORIES},
+    chosen AS (
+        SELECT work_id FROM reading_lists
+        UNION SELECT work_id FROM works SEMI JOIN reading_lists USING (title)),
+    nets AS (
+        SELECT work_id, index, max(sentiment) FILTER (method = 'polarity') AS net_polarity,
+            max(sentiment) FILTER (method = 'emotion') AS net_emotion,
+            max(sentiment) FILTER (method = 'scores') AS net_score
+        FROM trajectories GROUP BY ALL),
+    joys AS (
+        SELECT work_id, index, sum(n)::BIGINT AS joy, first(word ORDER BY n DESC, word) AS joy_word
+        FROM (SELECT work_id, index, word, count(*) AS n
+              FROM tokens JOIN sentiment_words USING (word)
+              WHERE lexicon = 'emotion' AND sentiment = 'joy' GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT * REPLACE (coalesce(joy, 0) AS joy)
+    FROM (SELECT DISTINCT work_id, linenumber // 80 AS index
+          FROM annotated SEMI JOIN chosen USING (work_id))
+    LEFT JOIN nets USING (work_id, index) LEFT JOIN joys USING (work_id, index)"""
+
+
+def uploaded_lexicon_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each shelf every uploaded dictionary covers, and the sentiment that it finds."""
+    output = scratch_folder(spark, "uploaded-lexicons")
+    return study_uploaded_lexicons(Library(spark, folder), output).read("shelves")
+
+
+UPLOADED_LEXICON_STUDY_SQL = f"""
+    WITH {sql.TOKENS}, {sql.UPLOADS},
+    counts AS (
+        SELECT shelf, word, count(*) AS n, sum(count(*)) OVER (PARTITION BY shelf) AS total
+        FROM tokens LEFT JOIN works USING (work_id) GROUP BY shelf, word),
+    entries AS (
+        SELECT upload_id, word,
+            sum(coalesce(score, (sentiment = 'positive')::INT - (sentiment = 'negative')::INT)) AS v
+        FROM uploads GROUP BY ALL)
+    SELECT upload_id, shelf, sum(n)::BIGINT AS matched, sum(n) / max(total) AS coverage,
+        sum(n * v)::BIGINT AS sentiment
+    FROM entries JOIN counts USING (word) GROUP BY ALL"""

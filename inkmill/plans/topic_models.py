@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkmill import views
+from inkmill.functions.keys import split_document_key
 from inkmill.jobs import topic_studies
 from inkmill.jobs.topic_studies import CHAPTER_TOPICS, NEWS_TOPICS
 from inkmill.operators.matrix import chapter_cells
@@ -48,7 +50,8 @@ def topic_seed_stability(spark: SparkSession, folder: str) -> DataFrame:
 def news_topic_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole news study and return each topic's ten leading terms."""
     output = scratch_folder(spark, "news-study")
-    return topic_studies.study_news_topics(Library(spark, folder), output).read("top_terms")
+    release = topic_studies.study_news_topics(Library(spark, folder), output)
+    return release.read("top_terms").drop("level")
 
 
 def chapter_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +62,20 @@ def chapter_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def chapter_topic_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chapter study and return each chapter's topic, and whether it is its book's."""
-    output = scratch_folder(spark, "chapter-study")
-    return topic_studies.study_chapter_topics(Library(spark, folder), output).read("chapters")
+    return _chapters(spark, folder).select("title", "chapter", "words", "topic", "gamma", "agrees")
+
+
+def misclassified_chapter_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chapter's fitted topic with its leading terms, and whether other books claim it."""
+    columns = ["title", "chapter", "topic", "terms", "betas", "other_titles", "misclassified"]
+    return _chapters(spark, folder).select(*columns, (~F.col("agrees")).alias("stray"))
 
 
 def reading_list_topic_study(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a model per reading list and show which chapters land with another of its books."""
     output = scratch_folder(spark, "reading-list-study")
-    return topic_studies.study_reading_lists(Library(spark, folder), output).read("chapters")
+    release = topic_studies.study_reading_lists(Library(spark, folder), output)
+    return release.read("chapters").drop("other_titles")
 
 
 def infer_chapter_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +85,16 @@ def infer_chapter_topics(spark: SparkSession, folder: str) -> DataFrame:
     return chapter_gamma(model.infer(chapter_cells(views.chapter_tokens(library))))
 
 
+def word_topic_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """The imported model's likeliest topic for every word of every chapter."""
+    library = Library(spark, folder)
+    model = ImportedModel(library.table("model_terms"))
+    assigned = model.assign_words(chapter_cells(views.chapter_tokens(library)))
+    return assigned.withColumns(split_document_key("document")).select(
+        "title", "chapter", F.col("term").alias("word"), "n", "topic", "probability"
+    )
+
+
 def refine_topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """The imported model adapted to this corpus's chapters, with its topic numbers kept."""
     library = Library(spark, folder)
@@ -85,3 +104,8 @@ def refine_topic_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _news(spark: SparkSession, folder: str) -> Corpus:
     return Corpus.from_cells(views.news_cells(Library(spark, folder)))
+
+
+def _chapters(spark: SparkSession, folder: str) -> DataFrame:
+    output = scratch_folder(spark, "chapter-study")
+    return topic_studies.study_chapter_topics(Library(spark, folder), output).read("chapters")

@@ -115,6 +115,7 @@ def _books(chance: random.Random) -> dict[str, list[tuple]]:
     works += [(32, "Unread", "Elm", None)]
     lines = [(30, 1, "Chapter 1 zzz", START), (31, 1, None, START), (41, 1, "", START)]
     lines += [(42, 1, "Chapter", START), (43, 1, "", START), (43, 9999, "", START)]
+    lines += [(44, 1, "Never", START), (44, 9999, " not ".join(reversed(PLAIN_WORDS)), START)]
     for work_id in [*range(17), 2**45, -3, 40]:
         first, gap = SPACINGS[work_id % len(SPACINGS)]
         for place in range(chance.choice([3, 79, 80, 170, 340]) if work_id else 900):
@@ -160,6 +161,7 @@ def _dictionaries(chance: random.Random) -> dict[str, list[tuple]]:
     upload_lines = [
         *["", "  ", "# note", " # kept", "\t", "Word", " pad \t JOY ", "a\tb\tc", "a\t", '"q\t2'],
         *["w\t+3", "w\t-0", "w\t6", "w\t2.5", "w\t 5 ", "w\t1\r", "w\t--1"],
+        *["Sea", "sea\tpositive", "sea\tpositive", "calm\tjoy", "calm\t-2"],
     ]
     kinds = ["stop", "labelled", "scored", "other"]
     uploads = [

@@ -76,7 +76,8 @@ def test_on_empty_tables(name, on_empty_tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["word_frequencies", "sentiment_word_counts", "top_topic_terms", "sort_rows"]
+    "name",
+    ["word_frequencies", "sentiment_word_counts", "top_topic_terms", "sort_rows", "inspect_document"],
 )
 def test_sorted_results_come_in_order(name, spark, odd_folder):
     query = QUERIES[name]

@@ -73,6 +73,18 @@ def test_inferred_shares_match_brute_force(spark, odd_folder, at_both_sizes):
     assert_same_probabilities(topic_models.infer_chapter_topics(spark, odd_folder), gamma)
 
 
+def test_assigned_words_match_brute_force(spark, odd_folder):
+    counts, gamma, beta = imported_model_inputs(odd_folder)
+    for _ in range(20):
+        gamma, _ = em_step(counts, gamma, beta)
+    expected = []
+    for (*chapter, word), n in counts.stack().loc[lambda cells: cells > 0].items():
+        parts = gamma.loc[tuple(chapter)] * beta[word]
+        parts /= parts.sum()
+        expected.append((*chapter, word, int(n), (parts >= parts.max() - 1e-9).idxmax(), parts.max()))
+    assert_same_rows(rows(topic_models.word_topic_assignments(spark, odd_folder)), expected)
+
+
 def test_refined_betas_match_brute_force(spark, odd_folder, at_both_sizes):
     counts, gamma, beta = imported_model_inputs(odd_folder)
     for _ in range(10):
@@ -99,7 +111,7 @@ def test_news_shares_imply_good_betas(spark):
 
 
 def test_news_topics_hardly_depend_on_the_seed(spark):
-    topics = topic_models.topic_seed_stability(spark, sample_library("sf0.01")).toPandas()
+    topics = topic_models.topic_seed_stability(spark, sample_library("sf0.1")).toPandas()
     assert (topics.topic == topics.topic_again).all()
     assert (topics.topic == topics.topic_other).mean() > 0.95
     assert 0.25 < (topics.topic == 1).mean() < 0.75
@@ -117,7 +129,8 @@ def test_the_news_study_writes_tables_of_one_fit(spark, tmp_path):
     cells, beta = fetch(folder, NEWS_CELLS), release.read("beta").toPandas()
     assert_same_rows(rows(TopicModel.load(release).beta()), beta.itertuples(index=False))
     beta["rank"] = beta.groupby("topic").beta.rank(method="min", ascending=False).astype(int)
-    top = beta[beta["rank"] <= 10]
+    top = beta[beta["rank"] <= 10].sort_values(["beta", "term"])
+    top["level"] = top.groupby("topic").cumcount() + 1
     assert_same_rows(rows(release.read("top_terms")), top.itertuples(index=False))
     assert top.term.duplicated().sum() <= 3
     assert set(top.term) <= set(cells.groupby("term").n.sum().nlargest(200).index)
@@ -133,7 +146,7 @@ def test_four_topics_explain_the_chapters(spark):
 
 
 def test_chapters_follow_their_books(spark, tmp_path):
-    folder = sample_library("sf0.01")
+    folder = sample_library("sf0.1")
     release = topic_studies.study_chapter_topics(Library(spark, folder), str(tmp_path))
     cells, chapters = fetch(folder, CHAPTER_CELLS), release.read("chapters").toPandas()
     keys = chapters.title + "_" + chapters.chapter.astype(str)
@@ -143,7 +156,15 @@ def test_chapters_follow_their_books(spark, tmp_path):
     assert chapters.agrees.mean() > 0.85
     assert chapters.topic.value_counts(normalize=True).max() < 0.5
     assert chapters.gamma.between(0.25, 1).all()
+    assert perplexity_ratio(cells, release.read("beta").toPandas()) < 0.6
+    assert rows(release.read("model_convergence"), "converged") == [(True,)]
     agreeing = chapters[chapters.agrees]
+    others = chapters.topic.map(agreeing.groupby("topic").title.nunique()) - chapters.agrees
+    assert (chapters.other_titles == others).all() and (chapters.misclassified == others.gt(0)).all()
+    for _, members in chapters.groupby("topic"):
+        used = cells[cells.document.isin(keys[members.index])].groupby("term").n.sum()
+        terms, betas = members.terms.iloc[0], list(members.betas.iloc[0])
+        assert set(terms) <= set(used.nlargest(20).index) and betas == sorted(betas)
     consensus = rows(release.read("consensus"), "consensus", "topic")
     assert set(consensus) == set(zip(agreeing.title, agreeing.topic))
     sizes = [release.read(name).count() for name in ("matrix", "gamma", "spread", "top_terms")]
@@ -174,8 +195,9 @@ def check_reading_lists(spark, folder: str, output: str) -> pd.DataFrame:
     return chapters
 
 
-def test_reading_lists_are_sorted_back_into_books(spark, tmp_path):
-    chapters = check_reading_lists(spark, sample_library("sf0.01"), str(tmp_path))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_reading_lists_are_sorted_back_into_books(spark, tmp_path, scale):
+    chapters = check_reading_lists(spark, sample_library(scale), str(tmp_path))
     pairs = chapters.merge(chapters, on="list_id")
     pairs = pairs.query("title_x != title_y or chapter_x != chapter_y")
     together = (pairs.topic_x == pairs.topic_y).groupby(pairs.title_x == pairs.title_y).mean()
