@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import blobs, bounded_runs, list_lengths, offsets_of, ranges, text_slices
-from inkmill.llm.tokens import ID, library_encoder, ship_tokenizer
+from inkmill.llm.tokens import ID, equivalent_ranks, library_encoder, ship_tokenizer
 from inkmill.operators.sizing import use_all_cores
 
 # A pool holds about this many windows' worth of documents.
 POOL_WINDOWS = 256
 
+# Each distinct word of this much text is tokenized once.
+_SLICE_BYTES = 8 << 20
+
 # A sequence's id is its partition, followed by this many bits for its number there.
 _SEQUENCE_BITS = 33
 
@@ -48,12 +51,13 @@ def pack_documents(
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("the capacity must be positive, and max_padding a share below 1")
     definition = ship_tokenizer(docs.sparkSession, tokenizer)
+    ranks = docs.sparkSession.sparkContext.broadcast(equivalent_ranks(definition.value))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequences = library_encoder(definition.value), 0
+        encoder, sequences = library_encoder(definition.value, ranks=ranks.value), 0
         tokenized = (
             pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"])})
-            for batch in text_slices(batches)
+            for batch in text_slices(batches, _SLICE_BYTES)
         )
         for pool in _pools(tokenized, POOL_WINDOWS * capacity):
             pieces = _pack_pool(pool, end_id, capacity, max_padding, sequences)

@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from inkmill.llm.arrays import blobs, lists, raw_bytes
+from inkmill.llm.arrays import blobs, lists, offsets_of, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -27,6 +28,10 @@ ID = np.dtype("<i4")
 _CACHE_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 130
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]{{1,64}}")
+
+# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,21 +62,38 @@ class ChunkedEncoder:
     """Encodes texts chunk by chunk, and remembers the ids of a bounded number of chunks.
 
     A chunk is roughly a word with the white space before it. No token spans two chunks, so the ids
-    are those of the whole text. ``encode`` returns the ids of one chunk.
+    are those of the whole text. ``encode`` returns the ids of one chunk. ``encode_plain``, if given,
+    returns the packed ids of many plain words at once.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
-        self._encode = encode
+    def __init__(
+        self,
+        encode: Callable[[str], Iterable[int]],
+        encode_plain: Callable[[pa.Array], pa.Array] | None = None,
+    ):
+        self._encode, self._encode_plain = encode, encode_plain
         self._known: dict[str, bytes] = {}
         self._bytes = 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
         first_chunks, chunks = _chunks(texts)
         chunks = pc.dictionary_encode(chunks)
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        distinct = chunks.dictionary
+        if self._encode_plain:
+            plain = pc.match_substring_regex(distinct, f"^{_PLAIN_WORD.pattern}$")
+            others = self._remembered(distinct.filter(pc.invert(plain)))
+            packed = pa.concat_arrays([others, self._encode_plain(distinct.filter(plain))])
+            packed = packed.take(np.argsort(pc.sort_indices(plain), kind="stable"))
+        else:
+            packed = self._remembered(distinct)
+        offsets, data = raw_bytes(packed.take(chunks.indices))
+        return lists(offsets[first_chunks] // ID.itemsize, data.view(ID))
+
+    def _remembered(self, chunks: pa.Array) -> pa.Array:
+        if self._bytes > _CACHE_BYTES:
+            self._known, self._bytes = {}, 0
+        distinct = chunks.to_numpy(zero_copy_only=False)
         packed = np.array(list(map(self._known.get, distinct)), object)
         missing = np.equal(packed, None)
         new = distinct[missing].tolist()
@@ -79,22 +101,50 @@ class ChunkedEncoder:
         packed[missing] = np.array(encoded, object)
         self._known.update(zip(new, encoded))
         self._bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        offsets, data = raw_bytes(pa.array(packed, pa.binary()).take(chunks.indices))
-        return lists(offsets[first_chunks] // ID.itemsize, data.view(ID))
+        return pa.array(packed, pa.binary())
+
 
+def library_encoder(
+    definition: str, special_tokens: bool = True, ranks: dict[bytes, int] | None = None
+) -> ChunkedEncoder:
+    """Encode with the ``tokenizers`` library. Special tokens in a text count only if wanted.
 
-def library_encoder(definition: str, special_tokens: bool = True) -> ChunkedEncoder:
-    """Encode with the ``tokenizers`` library. Special tokens in a text count only if wanted."""
+    Given the ``equivalent_ranks``, plain words go to tiktoken, which gets their ids much sooner.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = not special_tokens
-    spell, merge = plain_speller(tokenizer), tokenizer.model.tokenize
+    return ChunkedEncoder(
+        lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids,
+        _bulk_encoder(ranks) if ranks else None,
+    )
 
-    def encode(chunk: str) -> list[int]:
-        if spelled := spell(chunk):
-            return [token.id for token in merge(spelled)]
-        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkedEncoder(encode)
+def equivalent_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging a plain word by lowest id surely follows the rules.
+
+    It does if ids rise with the rules and every token is what the rules make of its own bytes,
+    for then no other pair than a token's rule ever stands ready to form it.
+    """
+    tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+    vocabulary, byte_of = model["vocab"], byte_spellings()
+    made = [left + right for left, right in model["merges"]]
+    if (
+        tokenizer.normalizer
+        or plain_speller(tokenizer)(" é") != "ĠÃ©"
+        or model["end_of_word_suffix"]
+        or model["continuing_subword_prefix"]
+        or made != sorted(set(made), key=vocabulary.get)
+        or any(len(tokenizer.model.tokenize(text)) > 1 for text in made)
+    ):
+        return None
+    return {bytes(map(byte_of.get, text)): vocabulary[text] for text in [*byte_of, *made]}
+
+
+def byte_spellings() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    shifted = {chr(0x100 + place): byte for place, byte in enumerate(others)}
+    return {chr(byte): byte for byte in _PRINTABLE_BYTES} | shifted
 
 
 def plain_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
@@ -114,12 +164,24 @@ def plain_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if not fits or any(token.strip().isalpha() for token in added):
         return lambda chunk: None
-    is_plain = re.compile(f" ?[{_LETTERS}]{{1,64}}").fullmatch
-    return lambda chunk: chunk.translate(table) if is_plain(chunk) else None
+    return lambda chunk: chunk.translate(table) if _PLAIN_WORD.fullmatch(chunk) else None
+
+
+def _bulk_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    """Encodes words as the lines of one text, and tells them apart by their tokens' widths."""
+    by_line = Encoding("lines", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    widths = np.zeros(max(ranks.values()) + 1, np.int32)
+    widths[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(words: pa.Array) -> pa.Array:
+        ids = by_line.encode_to_numpy(pc.binary_join(lists([0, len(words)], words), "\n")[0].as_py())
+        return blobs(np.searchsorted(offsets_of(widths[ids]), raw_bytes(words)[0]), ids)
+
+    return encode
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Cut before white space, after a lone line break, and before a word's full stop or comma."""
+    """Cut before white space, after a lone line break, and between a word and punctuation."""
     offsets, data = raw_bytes(texts)
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     # Unicode's other spaces are among the characters whose first byte is C2, E1, E2 or E3.
@@ -127,7 +189,7 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     ends_space[1:] |= data[:-1] == 0xC2
     ends_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     letter = (data >= ord("a")) & (data <= ord("z"))
-    stop = (data == ord(".")) | (data == ord(","))
+    stop = (data >= ord("!")) & (data <= ord("/")) & (data != ord("'"))
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (space[1:] & ~ends_space[:-1]) | (stop[1:] & letter[:-1])
     cut[2:-1] |= cut[1:-2] & (data[1:-1] == 0x0A) & (data[2:] > 0x20) & (data[2:] < 0x7F)
@@ -147,7 +209,7 @@ def _splits_like_chunks(tokenizer: Tokenizer) -> bool:
     def chunks(text: str) -> list[str]:
         return _chunks(pa.array([text]))[1].to_pylist()
 
-    probe = "a b.\nc,d!\n\n e\t1 2"
+    probe = "a b.\nc,d!\n\n e\t1 2 f-g/h#i"
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         pieces("é") == ["Ã©"]

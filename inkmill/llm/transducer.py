@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 from tokenizers import Tokenizer
 
-from inkmill.llm.tokens import plain_speller
+from inkmill.llm.tokens import byte_spellings, plain_speller
 
 # Texts and id lists are fed to the machines in blocks of this length.
 BLOCK = 4096
@@ -22,9 +22,6 @@ _UNSETTLED_CHARACTERS = 4
 
 _NO_RULE = 1 << 29
 
-# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 class MergeList:
     """The rules of a byte-level BPE model, and the lookahead that they need."""
@@ -163,9 +160,7 @@ class Decoder:
         if parsed["decoder"] and parsed["decoder"]["type"] != "ByteLevel":
             raise ValueError("the tokenizer must have a byte-level decoder or none")
         self._separator = b"" if parsed["decoder"] else b" "
-        others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
-        byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(others)}
+        byte_of = byte_spellings()
         added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         vocabulary = parsed["model"]["vocab"] | added
         self._bytes = np.full(max(vocabulary.values()) + 1, b"", object)

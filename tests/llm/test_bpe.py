@@ -17,6 +17,7 @@ from inkmill.llm.tokens import (
     BYTE_BPE,
     WORD_BPE,
     ChunkedEncoder,
+    equivalent_ranks,
     library_encoder,
     read_tokenizer,
     tokenizer_file,
@@ -34,7 +35,10 @@ texts = st.lists(fragments | st.characters(codec="utf-8"), max_size=40).map("".j
 def machines(name):
     definition = read_tokenizer(tokenizer_file(name))
     library = Tokenizer.from_file(tokenizer_file(name))
-    return library, Encoder(definition), Decoder(definition), library_encoder(definition)
+    ranks = equivalent_ranks(definition)
+    assert bool(ranks) == (name == BYTE_BPE)
+    chunked = library_encoder(definition, ranks=ranks)
+    return library, Encoder(definition), Decoder(definition), chunked
 
 
 def library_ids(name, text):
