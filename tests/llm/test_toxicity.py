@@ -15,8 +15,8 @@ from tests.llm.helpers import AWKWARD_TEXTS, DOCUMENTS, plan_of, prose, sample_r
 
 LABELS = "doc_id bigint, toxic int"
 
-# Made up for the tests: insults that share a stem.
-INSULTS = ["grumblewort", "grumbleface", "grumblebag", "grumbler"]
+# Made up for the tests: insults that share only a stem, so that the stem is what can be learned.
+INSULTS = [f"grumble{a}{b}{c}" for a in "bfklmpst" for b in "eiu" for c in ("", "n", "ck", "sh")]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def test_windows_overlap_and_cover_every_word():
         assert length <= 32 or present.sum() > length
 
 
-def test_one_insult_is_found_anywhere_in_a_long_text(spark, model):
+def test_one_unseen_insult_is_found_anywhere_in_a_long_text(spark, model):
     long = prose(999, 50_000, vocabulary=500)
     texts = [long, f"{long} GRUMBLEWORT!", f"grumblebag {long}", f"{long} grumblehead {long}"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
