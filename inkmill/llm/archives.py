@@ -34,7 +34,9 @@ SPAN_BYTES = 4 << 20
 
 _READ_BYTES = 1 << 18
 _ROWS_PER_STEP = 256
-_TEXT_FIELDS = ["record_id", "record_type", "page_id", "url", "date", "original_id", "payload_digest"]
+_TEXT_FIELDS = [
+    "record_id", "record_type", "page_id", "url", "date", "original_id", "payload_digest"
+]
 
 
 def write_packages(
@@ -72,7 +74,9 @@ def write_packages(
     original = F.when(F.col("original.name") != F.col("name"), F.col("original"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = (b.slice(at, _ROWS_PER_STEP) for b in batches for at in range(0, len(b), _ROWS_PER_STEP))
+        steps = (
+            b.slice(at, _ROWS_PER_STEP) for b in batches for at in range(0, len(b), _ROWS_PER_STEP)
+        )
         remaining = (page for step in steps for page in step.to_pylist())
         if first := next(remaining, None):
             package = f"{folder}/pages-{TaskContext.get().partitionId():06d}.wacz"
@@ -90,7 +94,9 @@ def write_packages(
 def find_packages(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}") -> DataFrame:
     """The URI of each ``package`` in and below a folder. No content is read."""
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
-    return spark.read.load(folder, "binaryFile", **options).selectExpr("_metadata.file_path package")
+    return spark.read.load(folder, "binaryFile", **options).selectExpr(
+        "_metadata.file_path package"
+    )
 
 
 def list_members(packages: DataFrame) -> DataFrame:
@@ -107,7 +113,9 @@ def list_members(packages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found)
 
     names = _spread(packages.select("package").dropna(), "package").distinct()
-    return names.mapInArrow(list_each, "package string, name string, method long, start long, size long")
+    return names.mapInArrow(
+        list_each, "package string, name string, method long, start long, size long"
+    )
 
 
 def locate_records(packages: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
@@ -121,7 +129,8 @@ def locate_records(packages: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFra
     unreadable = listed.groupBy("package").agg(
         F.max(is_archive & (F.col("method") != STORED)) | (F.max(is_archive) & ~F.max(is_index))
     )
-    if found := unreadable.toDF("package", "unreadable").where("unreadable").agg(F.min("package")).first()[0]:
+    unreadable = unreadable.toDF("package", "unreadable").where("unreadable")
+    if found := unreadable.agg(F.min("package")).first()[0]:
         raise ValueError(f"{found} needs an index and stored WARC members to be read by range")
     filename = F.substring_index("name", "/", -1).alias("filename")
     archives = listed.where(is_archive).select("package", filename, "start")
@@ -162,9 +171,12 @@ def read_records(located: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
 
     sound = (F.col("start") >= 0) & (F.col("length") >= 0)
     places = located.select(
-        "package", *(F.when(sound, F.col(name)).otherwise(0).alias(name) for name in ("start", "length"))
+        "package",
+        *(F.when(sound, F.col(name)).otherwise(0).alias(name) for name in ("start", "length")),
     ).withColumn("span", F.floor(F.col("start") / span_bytes))
-    declared = ", ".join([*(f"{name} string" for name, _ in fields), "start bigint, payload binary"])
+    declared = ", ".join(
+        [*(f"{name} string" for name, _ in fields), "start bigint, payload binary"]
+    )
     return (
         _spread(places, "package", "span")
         .sortWithinPartitions("package", "start")
@@ -178,14 +190,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Also adds ``refers_to``, the original's ``page_id``. Both are null if the original is missing.
     """
-    sized = keep(records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload"))
+    sized = keep(
+        records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
+    )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = (
         sized.where(~is_revisit & F.col("record_id").isNotNull())
         .groupBy(F.col("record_id").alias("original_id"))
         .agg(F.min("payload_bytes").alias("payload_bytes"), F.min("page_id").alias("refers_to"))
     )
-    revisits = join_on(sized.where(is_revisit).drop("payload_bytes"), originals, ["original_id"], "left")
+    revisits = join_on(
+        sized.where(is_revisit).drop("payload_bytes"), originals, ["original_id"], "left"
+    )
     return sized.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -234,7 +250,8 @@ def _index_lines(indexes: DataFrame, span_bytes: int) -> DataFrame:
             with _open(index["package"]) as file:
                 for lines in filter(None, _lines_of_span(file, index, span_bytes)):
                     texts = [line.decode(errors="replace") for line in lines]
-                    yield pa.record_batch({"package": [index["package"]] * len(texts), "line": texts})
+                    names = [index["package"]] * len(texts)
+                    yield pa.record_batch({"package": names, "line": texts})
 
     plain = (F.col("method") == STORED) & ~F.lower("name").endswith(".gz")
     spans = F.sequence(F.lit(0), F.when(plain, F.col("size") - 1).otherwise(0), F.lit(span_bytes))

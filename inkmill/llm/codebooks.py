@@ -1,4 +1,4 @@
-"""The two codebooks of an inverted multi-index (Babenko and Lempitsky 2012), and their traversal."""
+"""The codebooks of an inverted multi-index (Babenko and Lempitsky 2012), and their traversal."""
 
 from __future__ import annotations
 

@@ -68,7 +68,9 @@ class MultiIndex:
     measured_recall: float
 
 
-def embedding_duplicates(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
+def embedding_duplicates(
+    vectors: DataFrame, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
     """Per row of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept, measured_recall``.
 
     Vectors link if their cosine in double precision reaches the threshold; no other pair ever does.
@@ -151,7 +153,7 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _true_neighbours(
     distinct: DataFrame, queries: np.ndarray, keys: np.ndarray, books: Codebooks, threshold: float
 ) -> pa.Table:
-    """By brute force over all rows, the ``count`` of each ``query``'s neighbours in each ``cell``."""
+    """By brute force, the ``count`` of each ``query``'s neighbours in each ``cell``."""
     shipped = distinct.sparkSession.sparkContext.broadcast((queries, keys, books))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +163,8 @@ def _true_neighbours(
             other = keys[:, None] != batch["key"].field("high").to_numpy()
             query, row = np.nonzero((queries @ rows.T >= threshold) & other)
             hits = pa.table({"query": query, "cell": next(traverse(books, rows))[row]})
-            counts = hits.group_by(["query", "cell"], use_threads=False).aggregate([([], "count_all")])
-            yield from counts.to_batches()
+            counts = hits.group_by(["query", "cell"], use_threads=False)
+            yield from counts.aggregate([([], "count_all")]).to_batches()
 
     counts = distinct.mapInArrow(compare, "query bigint, cell bigint, count_all bigint")
     return counts.groupBy("query", "cell").agg(F.sum("count_all").alias("count")).toArrow()
@@ -171,7 +173,7 @@ def _true_neighbours(
 def _search(
     distinct: DataFrame, index: MultiIndex, settings: IndexSettings, store: Store
 ) -> DataFrame:
-    """Per tile and linked vector: its number of ``links`` there, and a link to its ``component``."""
+    """Per tile and linked vector: its ``links`` there, and a link to its ``component``."""
     shipped, visits = distinct.sparkSession.sparkContext.broadcast(index.books), index.visits
     width, threshold = sum(book.shape[1] for book in index.books), settings.threshold
 
@@ -192,7 +194,9 @@ def _search(
         {
             "length": F.size("embedding"),
             "resident": F.floor(F.col("cells")[0] / cells_per_tile) == F.col("tile"),
-            "cells": F.filter("cells", lambda cell: F.floor(cell / cells_per_tile) == F.col("tile")),
+            "cells": F.filter(
+                "cells", lambda cell: F.floor(cell / cells_per_tile) == F.col("tile")
+            ),
         }
     )
     parts = _split_crowded(stops, settings.tile_values, store)
@@ -233,8 +237,8 @@ def _verify_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
     for cell in np.unique(homes):
         hosts, guests = residents[homes == cell], owners[visiting & (cells == cell)]
         for some in np.array_split(guests, len(guests) // _ROWS_PER_STEP + 1):
-            close = (cosines(rows[some], rows[hosts]) >= threshold) & (keys[some, None] < keys[hosts])
-            guest, host = np.nonzero(close)
+            close = cosines(rows[some], rows[hosts]) >= threshold
+            guest, host = np.nonzero(close & (keys[some, None] < keys[hosts]))
             np.add.at(links, some[guest], copies[hosts[host]])
             np.add.at(links, hosts[host], copies[some[guest]])
             roots = unite(roots, some[guest], hosts[host])

@@ -101,9 +101,8 @@ def drop_exact_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) ->
         # Behind a generator the digest is computed once, and not again for each use of it.
         F.explode(F.array(_digest())).alias("text_sha256"),
     )
-    single, suspects = RepeatFilter(docs.select(_digest().alias("text_sha256")), filter_words).split(
-        hashed
-    )
+    repeats = RepeatFilter(docs.select(_digest().alias("text_sha256")), filter_words)
+    single, suspects = repeats.split(hashed)
     winners = suspects.groupBy("text_sha256").agg(F.min_by("row", "rank").alias("row"))
     return single.select("row.*").union(winners.select("row.*"))
 

@@ -102,7 +102,9 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             least = similarity.least_overlap(sizes)
             probes = np.minimum(sizes, sizes - least + margin(sizes))
             smallest = shingles[ranges(offsets[:-1], probes)].view(np.int64)
-            digests = [blake2b(shingles[a:b], digest_size=16).digest() for a, b in pairwise(offsets)]
+            digests = [
+                blake2b(shingles[a:b], digest_size=16).digest() for a, b in pairwise(offsets)
+            ]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -119,9 +121,11 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links_between_copies(profiles: DataFrame) -> DataFrame:
     """``digest, doc_id, first_id`` for each document whose set an earlier one has."""
-    classes = profiles.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    copied = classes.where("n > 1").drop("n")
-    return join_on(profiles.select("digest", "doc_id"), copied, ["digest"]).where("doc_id != first_id")
+    classes = profiles.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n")
+    )
+    copied = join_on(profiles.select("digest", "doc_id"), classes.where("n > 1"), ["digest"])
+    return copied.drop("n").where("doc_id != first_id")
 
 
 def _suspects(profiles: DataFrame, copies: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def split_preferences(chosen: DataFrame, rejected: DataFrame, turns_per_row: int = 1024) -> DataFrame:
+def split_preferences(
+    chosen: DataFrame, rejected: DataFrame, turns_per_row: int = 1024
+) -> DataFrame:
     """Per ``conv_id`` and ``part``: the ``prompt``, ``chosen`` and ``rejected`` lists of turns.
 
     Both inputs are ``conv_id, turn, role, text`` with turns numbered from 0 or 1, and an id pairs
@@ -43,7 +45,9 @@ def split_preferences(chosen: DataFrame, rejected: DataFrame, turns_per_row: int
     text is empty, a null turn comes first, and a row without an id belongs to no pair. Of rows with
     the same turn number, the greatest role and text counts. Other columns are ignored.
     """
-    turns = _side(chosen, "chosen").unionByName(_side(rejected, "rejected"), allowMissingColumns=True)
+    turns = _side(chosen, "chosen").unionByName(
+        _side(rejected, "rejected"), allowMissingColumns=True
+    )
     turns = turns.withColumn("part", F.expr(f"coalesce(turn, 0) div {turns_per_row:d}"))
     long_pairs = broadcast_if_small(keep(turns.where("part != 0").select("conv_id").distinct()))
     forks = keep(

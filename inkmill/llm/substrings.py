@@ -101,7 +101,9 @@ def _compared(
 
 
 def _starts_by_row(claims: DataFrame) -> DataFrame:
-    return claims.groupBy(*_ROW_KEY).agg(F.collect_set(F.struct("first", "windows")).alias("starts"))
+    return claims.groupBy(*_ROW_KEY).agg(
+        F.collect_set(F.struct("first", "windows")).alias("starts")
+    )
 
 
 def _stretches(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -177,7 +179,9 @@ def _cut(batch: pa.RecordBatch, window: int) -> pa.StructArray:
     # Bytes go up to the next word, but never the space that ``Words`` put after the text.
     following = np.append(words.starts, len(words.data))[last + 1]
     ends = np.minimum(following, words.text_starts[row + 1] - 1)
-    cuts = np.concatenate([[0], np.stack([words.starts[first], ends], 1).ravel(), [len(words.data)]])
+    cuts = np.concatenate(
+        [[0], np.stack([words.starts[first], ends], 1).ravel(), [len(words.data)]]
+    )
     kept = np.concatenate([words.data[start:end] for start, end in cuts.reshape(-1, 2)])
     lost = np.bincount(row + 1, ends - words.starts[first], len(batch) + 1).astype(np.int64)
     texts = pc.binary_slice(blobs(words.text_starts - np.cumsum(lost), kept), 0, -1)

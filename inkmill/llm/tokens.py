@@ -37,7 +37,7 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if FOLDER_VARIABLE not in os.environ:
-        raise RuntimeError(f"pass a tokenizer file, or set {FOLDER_VARIABLE} to the folder of {name}")
+        raise RuntimeError(f"set {FOLDER_VARIABLE} to the folder that holds {name}")
     return os.path.join(os.environ[FOLDER_VARIABLE], name)
 
 
@@ -62,8 +62,8 @@ class ChunkedEncoder:
     """Encodes texts chunk by chunk, and remembers the ids of a bounded number of chunks.
 
     A chunk is roughly a word with the white space before it. No token spans two chunks, so the ids
-    are those of the whole text. ``encode`` returns the ids of one chunk. ``encode_plain``, if given,
-    returns the packed ids of many plain words at once.
+    are those of the whole text. ``encode`` returns the ids of one chunk. If given,
+    ``encode_plain`` returns the packed ids of many plain words at once.
     """
 
     def __init__(
@@ -174,7 +174,8 @@ def _bulk_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     widths[list(ranks.values())] = list(map(len, ranks))
 
     def encode(words: pa.Array) -> pa.Array:
-        ids = by_line.encode_to_numpy(pc.binary_join(lists([0, len(words)], words), "\n")[0].as_py())
+        lines = pc.binary_join(lists([0, len(words)], words), "\n")[0].as_py()
+        ids = by_line.encode_to_numpy(lines)
         return blobs(np.searchsorted(offsets_of(widths[ids]), raw_bytes(words)[0]), ids)
 
     return encode

@@ -29,7 +29,7 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained ``network``. Without one, for want of toxic or clean examples, all texts score 0."""
+    """A trained ``network``. Without one, for want of examples, all texts score 0."""
 
     network: TextNetwork | None
 

@@ -109,7 +109,8 @@ class Encoder:
         parsed, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         self.transducer = MergeTransducer(MergeList(parsed["model"]))
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split, self._spell = tokenizer.pre_tokenizer.pre_tokenize_str, plain_speller(tokenizer)
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spell = plain_speller(tokenizer)
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._find_added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)").search

@@ -107,7 +107,8 @@ def learn_templates(pages: DataFrame, settings: TemplateSettings = TemplateSetti
             return F.try_divide(F.col("bad") + weight * prior, F.col("labelled") + weight)
 
         hosts = shapes.groupBy("host").agg(*_sums())
-        hosts = hosts.select("host", smoothed(F.lit(bad / labelled if labelled else 0.0)).alias("prior"))
+        overall = F.lit(bad / labelled if labelled else 0.0)
+        hosts = hosts.select("host", smoothed(overall).alias("prior"))
         shares = join_on(named.groupBy("host", "template").agg(*_sums()), hosts, ["host"])
         shares = shares.select("host", "template", smoothed(F.col("prior")).alias("bad_share"))
         templates = join_on(named.select("host", "shape", "template"), shares, ["host", "template"])

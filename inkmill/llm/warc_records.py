@@ -52,7 +52,8 @@ def index_line(url: str | None, date: str, filename: str, offset: int, length: i
 
 def read_record(data: bytes) -> dict:
     """Parse one record, gzipped or not. An HTTP message's payload is its body as it was sent."""
-    head, _, rest = (gzip.decompress(data) if data[:2] == _GZIP_MARK else data).partition(_BLANK_LINE)
+    plain = gzip.decompress(data) if data[:2] == _GZIP_MARK else data
+    head, _, rest = plain.partition(_BLANK_LINE)
     if not head.startswith(b"WARC/"):
         raise ValueError("no WARC record starts here")
     lines = re.sub("\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
