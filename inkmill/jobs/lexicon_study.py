@@ -28,7 +28,9 @@ def study_uploaded_lexicons(
     else:
         files = library.table("lexicon_files")
     label = F.col("sentiment")
-    value = F.coalesce("score", (label == "positive").cast("int") - (label == "negative").cast("int"))
+    value = F.coalesce(
+        "score", (label == "positive").cast("int") - (label == "negative").cast("int")
+    )
     entries = parse_lexicon_files(files).dropna(subset="word").groupBy("upload_id", "word")
     entries = entries.agg(F.sum(value).alias("value"))
 

@@ -94,10 +94,14 @@ def term_associations(cells: DataFrame, partners: int = 10, min_documents: int =
     one, other = F.col("one.term"), F.col("other.term")
     both_ways = F.stack(F.lit(2), one, other, other, one).alias("term", "partner")
     linked = _count_together(items, ["document"]).withColumn("r", r).where(F.col("r") > 0)
-    return top_n(linked.select(both_ways, "together", "r"), partners, F.round("r", 9), ["term"], "rank")
+    return top_n(
+        linked.select(both_ways, "together", "r"), partners, F.round("r", 9), ["term"], "rank"
+    )
 
 
-def topic_coherence(beta: DataFrame, tokens: DataFrame, by: Sequence[str], n: int = 10) -> DataFrame:
+def topic_coherence(
+    beta: DataFrame, tokens: DataFrame, by: Sequence[str], n: int = 10
+) -> DataFrame:
     """Per topic, how often its ``n`` leading terms share a document (Mimno et al. 2011).
 
     The columns ``by`` name the document of each ``word`` of the tokens.

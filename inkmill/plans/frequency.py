@@ -228,7 +228,8 @@ CLOSEST_SHELF_SQL = f"""
 def attribute_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The likely author of each anonymous work, and of one held-out work per author as a test."""
     library = Library(spark, folder)
-    return attribute_works(library.lines(), library.table("works").select("work_id", "author")).drop("guessed")
+    authors = library.table("works").select("work_id", "author")
+    return attribute_works(library.lines(), authors).drop("guessed")
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,8 +38,9 @@ def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     # The listing stays in the JVM, where the scan holds it anyway, and the join reads no content.
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
-    empty = listed.select(name).join(filled, "name", "left_anti").withColumn("content", F.lit(""))
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    names = listed.toDF("path").select(name)
+    empty = names.join(filled, "name", "left_anti").withColumn("content", F.lit(""))
     return filled.unionByName(empty, allowMissingColumns=True)
 
 
