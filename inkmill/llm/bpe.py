@@ -1,6 +1,6 @@
 """BPE encoding and decoding of a corpus with the streaming transducers.
 
-Both are column functions that need no shuffle, so every row is treated alike: repeated rows get
+These are column functions that need no shuffle, so every row is treated alike: repeated rows get
 equal results, an empty table stays empty, and a column already called ``output`` is replaced.
 """
 
@@ -44,10 +44,30 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", output: str = "tex
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(definition.value)
         for batch in batches:
-            lengths = list_lengths(batch)
-            for rows in bounded_runs(lengths, SLICE_BYTES // 4):
-                flat = batch[rows].flatten().fill_null(-1).to_numpy()
-                spans = pairwise(offsets_of(lengths[rows]))
-                yield pa.array([decoder.decode(flat[a:b]) for a, b in spans], pa.string())
+            for rows in bounded_runs(list_lengths(batch), SLICE_BYTES // 4):
+                yield _decoded(decoder, batch[rows])
 
     return docs.withColumn(output, decode_ids(ids))
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: str, text: str = "text", output: str = "round_trip"
+) -> DataFrame:
+    """Add a struct of each text's ``ids`` and their decoded ``text``, to see what a model sees.
+
+    It equals ``encode`` followed by ``decode``, with one Python worker per task instead of two.
+    """
+    definition = ship_tokenizer(docs.sparkSession, tokenizer)
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(definition.value)
+        for ids in map(ChunkedEncoder(Encoder(definition.value).encode), text_slices(batches)):
+            yield pa.StructArray.from_arrays([ids, _decoded(decoder, ids)], ["ids", "text"])
+
+    return docs.withColumn(output, there_and_back.asNondeterministic()(F.make_valid_utf8(text)))
+
+
+def _decoded(decoder: Decoder, ids: pa.Array) -> pa.Array:
+    flat, spans = ids.flatten().fill_null(-1).to_numpy(), pairwise(offsets_of(list_lengths(ids)))
+    return pa.array([decoder.decode(flat[start:end]) for start, end in spans], pa.string())

@@ -46,7 +46,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     pieces = packing.pack_documents(docs, tokenizer_file(BYTE_BPE), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +60,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
-    tokenizer = tokenizer_file(WORD_BPE)
-    decoded = bpe.decode(bpe.encode(_texts(spark, folder), tokenizer), tokenizer)
-    return decoded.select(
+    decoded = bpe.round_trip(_texts(spark, folder), tokenizer_file(WORD_BPE))
+    return decoded.select("doc_id", "round_trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -70,7 +71,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in a repeated run of 35, and a digest of the others."""
-    cleaned = substrings.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = substrings.remove_repeats(docs)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
