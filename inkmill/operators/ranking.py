@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
+from inkmill.sources.scratch import materialize
 
 # Means are compared to this many digits, so that the order of summing cannot break a tie.
 _MEAN_DIGITS = 12
@@ -27,6 +28,16 @@ def top_n(
     return ranked.withColumnRenamed("_rank", rank) if rank else ranked.drop("_rank")
 
 
+def top_counts(frame: DataFrame, n: int, count: str, by: Sequence[str], part: Column) -> DataFrame:
+    """The rows of ``top_n``, for counts on which more rows may tie than one task should take.
+
+    Each ``part`` of a group names its leaders, and those are ranked by their different counts.
+    """
+    leaders = top_n(frame.withColumn("_part", part), n, count, [*by, "_part"]).drop("_part")
+    ranked = rank_counts(materialize(leaders), count, by)
+    return ranked.where(F.col("rank") <= n).select(*frame.columns)
+
+
 def rank_counts(frame: DataFrame, count: str, by: Sequence[str]) -> DataFrame:
     """Add every row's ``rank`` by falling count within its group.
 

@@ -22,7 +22,7 @@ from inkmill.operators.dictionaries import (
     score_weights,
     with_labels,
 )
-from inkmill.operators.ranking import chart_levels, top_n
+from inkmill.operators.ranking import chart_levels, top_counts, top_n
 from inkmill.operators.reshape import widen
 from inkmill.operators.sizing import broadcast_if_small
 from inkmill.operators.tokens import tokenize_words
@@ -175,18 +175,22 @@ def chapter_emotions(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def extreme_sentences(sentences: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each work's most positive and most negative sentences, with their ``score``."""
+def extreme_sentences(sentences: DataFrame, scores: DataFrame, span: int = 1 << 16) -> DataFrame:
+    """Each work's most positive and most negative sentences, with their ``score``.
+
+    All ties stay. A work is searched ``span`` sentences at a time, so a refrain fills no one task.
+    """
     tokens = tokenize_words(sentences.withColumnRenamed("pos", "sentence_pos"), "sentence")
     scored = (
         look_up(tokens, score_weights(scores))
         .groupBy("work_id", F.col("sentence_pos").alias("pos"))
         .agg(F.sum("score").alias("score"))
         .where(F.col("score") != 0)
-        .withColumn("positive", F.col("score") > 0)
+        .withColumns({"positive": F.col("score") > 0, "strength": F.abs("score")})
     )
-    extremes = top_n(scored, 1, F.abs("score"), ["work_id", "positive"]).drop("positive")
-    return sentences.join(extremes, ["work_id", "pos"])
+    part = F.floor(F.col("pos") / span)
+    extremes = top_counts(scored, 1, "strength", ["work_id", "positive"], part)
+    return sentences.join(extremes.drop("positive", "strength"), ["work_id", "pos"])
 
 
 def stop_word_shift(tokens: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:

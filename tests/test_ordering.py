@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import last_before, number_rows, spans, sums_before
-from inkmill.operators.ranking import chart_levels, rank_counts, rank_values, top_n
+from inkmill.operators.ranking import chart_levels, rank_counts, rank_values, top_counts, top_n
 from inkmill.operators.reshape import widen
 from tests.helpers import in_order, rows
 
@@ -47,6 +47,12 @@ def test_top_lists_keep_ties(frame, weighted):
     assert rows(top_n(frame, 20, "weight", ["group"], rank="rank")) == leaders
 
 
+@pytest.mark.parametrize("n", [1, 20])
+def test_a_top_list_found_in_parts_keeps_ties_across_them(frame, weighted, n, at_both_sizes):
+    leaders = [row[:-1] for row in ranked(weighted) if row[-1] <= n]
+    assert rows(top_counts(frame, n, "weight", ["group"], F.col("name") % 7)) == leaders
+
+
 def test_a_missing_weight_is_never_on_top(spark):
     weights = spark.createDataFrame([(1, None), (2, None), (2, 0.5)], "group int, weight double")
     assert rows(top_n(weights, 2, "weight", ["group"])) == [(2, 0.5)]
