@@ -7,18 +7,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import list_lengths, lists, offsets_of
-from inkmill.llm.tokens import ChunkedEncoder, library_encoder, ship_tokenizer
+from inkmill.llm.arrays import bounded_runs, list_lengths, lists, offsets_of
+from inkmill.llm.tokens import ChunkedEncoder, equivalent_ranks, library_encoder, ship_tokenizer
 from inkmill.llm.workspace import keep
 from inkmill.operators.sizing import broadcast_if_small
 
 SIDES = ("chosen", "rejected")
 SECTIONS = ("prompt", *SIDES)
 
-_ROWS_PER_STEP = 512
+# Pairs with about this much text are tokenized at a time.
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -31,27 +33,47 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def split_preferences(
-    chosen: DataFrame, rejected: DataFrame, turns_per_row: int = 1024
-) -> DataFrame:
+def stack_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two tables of ``conv_id, turn, role, text`` as one, in which each row names its ``side``."""
+    first, second = (
+        turns.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    return first.union(second)
+
+
+def split_preferences(turns: DataFrame, turns_per_row: int = 1024) -> DataFrame:
     """Per ``conv_id`` and ``part``: the ``prompt``, ``chosen`` and ``rejected`` lists of turns.
 
-    Both inputs are ``conv_id, turn, role, text`` with turns numbered from 0 or 1, and an id pairs
-    them. The prompt is their longest common prefix of turns equal in role and text. A pair is one
-    row, part 0, unless it has more than ``turns_per_row`` turns; then each list continues in the
+    The input is ``conv_id, side, turn, role, text``, where the side is ``chosen`` or ``rejected``
+    and turns are numbered from 0 or 1. The prompt is the sides' longest common prefix of turns
+    equal in role and text. A pair is one row, part 0, and its text is shuffled once. If it has more
+    than ``turns_per_row`` turns, its repeated rows are dropped first and each list continues in the
     following parts, so that no task has to hold a whole conversation.
 
     Equal conversations have empty completions, and a missing side is an empty conversation. A null
-    text is empty, a null turn comes first, and a row without an id belongs to no pair. Of rows with
-    the same turn number, the greatest role and text counts. Other columns are ignored.
+    text is empty, a null turn comes first, and a row without an id or a known side belongs to no
+    pair. Of rows with the same turn number, the greatest role and text counts. Other columns are
+    ignored.
     """
-    turns = _side(chosen, "chosen").unionByName(
-        _side(rejected, "rejected"), allowMissingColumns=True
+    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    turns = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).select(
+        "conv_id",
+        F.expr(f"coalesce(cast(turn AS bigint), 0) div {turns_per_row:d}").alias("part"),
+        "side",
+        F.col("turn").cast("bigint"),
+        F.struct(F.make_valid_utf8("role").alias("role"), text).alias("said"),
+    )
+    is_long = F.max(F.col("part") != 0) | (F.count("*") > len(SIDES) * turns_per_row)
+    long_pairs = turns.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long")
+    long_pairs = broadcast_if_small(keep(long_pairs.select("conv_id")))
+    long_turns = keep(
+        turns.join(long_pairs, "conv_id", "left_semi")
+        .groupBy("conv_id", "part", "side", "turn")
+        .agg(F.max("said").alias("said"))
     )
-    turns = turns.withColumn("part", F.expr(f"coalesce(turn, 0) div {turns_per_row:d}"))
-    long_pairs = broadcast_if_small(keep(turns.where("part != 0").select("conv_id").distinct()))
     forks = keep(
-        _parts(turns.join(long_pairs, "conv_id", "left_semi"))
+        _parts(long_turns)
         .where("chosen != rejected")
         .groupBy("conv_id")
         .agg(F.min("part").alias("fork"))
@@ -60,7 +82,7 @@ def split_preferences(
     common = F.array_position(F.array_append(agree, False), False).cast("int") - 1
     shared = F.col("shared")
     return (
-        _parts(turns)
+        _parts(turns.join(long_pairs, "conv_id", "left_anti").unionByName(long_turns))
         .join(broadcast_if_small(forks), "conv_id", "left")
         .withColumn("shared", F.when(F.col("part") > F.col("fork"), 0).otherwise(common))
         .select(
@@ -73,7 +95,7 @@ def split_preferences(
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, tokenizer: str, template: ChatTemplate = ChatTemplate()
+    turns: DataFrame, tokenizer: str, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Render and tokenize the ``split_preferences``, which also says how odd rows are treated.
 
@@ -82,14 +104,16 @@ def format_preferences(
     text and footer of the learned role. A special token spelled out in a turn's text or role is
     plain text, so that no turn can close itself.
     """
-    definition = ship_tokenizer(chosen.sparkSession, tokenizer)
+    definition = ship_tokenizer(turns.sparkSession, tokenizer)
+    ranks = turns.sparkSession.sparkContext.broadcast(equivalent_ranks(definition.value))
+    footer = library_encoder(definition.value)(pa.array([template.footer]))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        footer = library_encoder(definition.value)(pa.array([template.footer]))
-        encoder = library_encoder(definition.value, special_tokens=False)
+        encoder = library_encoder(definition.value, special_tokens=False, ranks=ranks.value)
         for whole in batches:
-            for start in range(0, len(whole), _ROWS_PER_STEP):
-                batch = whole.slice(start, _ROWS_PER_STEP)
+            sizes = sum(_text_bytes(whole[section]) for section in SECTIONS)
+            for rows in bounded_runs(sizes, _SLICE_BYTES):
+                batch = whole[rows]
                 for section in SECTIONS:
                     ids, mask = _ids_and_mask(batch[section], encoder, footer)
                     batch = batch.append_column(f"{section}_ids", ids)
@@ -107,7 +131,7 @@ def format_preferences(
     def rendered(turn: Column) -> Column:
         return F.concat(turn.header, turn.text, F.lit(template.footer))
 
-    pairs = split_preferences(chosen, rejected)
+    pairs = split_preferences(turns)
     pairs = pairs.withColumns({section: F.transform(section, framed) for section in SECTIONS})
     added = (f"{section}_ids array<int>, {section}_mask array<boolean>" for section in SECTIONS)
     return (
@@ -118,23 +142,30 @@ def format_preferences(
     )
 
 
-def _side(turns: DataFrame, name: str) -> DataFrame:
-    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    said = F.struct(F.make_valid_utf8("role").alias("role"), text).alias(name)
-    return turns.select("conv_id", F.col("turn").cast("bigint"), said).dropna(subset="conv_id")
+def _parts(turns: DataFrame) -> DataFrame:
+    """Per ``conv_id`` and ``part``, each side's turns in order, one for each turn number."""
 
+    def turns_of(side: str) -> Column:
+        def counts(row: Column, place: Column) -> Column:
+            after = F.get("rows", place + 1)
+            outdone = after.side.eqNullSafe(side) & after.turn.eqNullSafe(row.turn)
+            return (row.side == side) & ~outdone
+
+        return F.filter("rows", counts).said.alias(side)
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """Per ``conv_id`` and ``part``, each side's turns in order."""
     return (
-        turns.groupBy("conv_id", "part", "turn")
-        .agg(*(F.max(side).alias(side) for side in SIDES))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", *SIDES))).alias("turns"))
-        .select("conv_id", "part", *(F.array_compact(f"turns.{s}").alias(s) for s in SIDES))
+        turns.groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("side", "turn", "said"))).alias("rows"))
+        .select("conv_id", "part", *map(turns_of, SIDES))
     )
 
 
+def _text_bytes(section: pa.ListArray) -> np.ndarray:
+    """The size of the texts in each list of turns."""
+    before = offsets_of(pc.binary_length(section.flatten().field("text")).to_numpy())
+    return np.diff(before[offsets_of(list_lengths(section))])
+
+
 def _ids_and_mask(
     section: pa.ListArray, encoder: ChunkedEncoder, footer: pa.ListArray
 ) -> tuple[pa.ListArray, pa.ListArray]:

@@ -3,8 +3,9 @@
 import pytest
 from tokenizers import Tokenizer
 
-from inkmill.llm.preferences import SECTIONS, format_preferences, split_preferences
+from inkmill.llm.preferences import SECTIONS, format_preferences, split_preferences, stack_sides
 from inkmill.llm.tokens import BYTE_BPE, tokenizer_file
+from tests.llm.helpers import plan_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -31,7 +32,7 @@ def test_the_prompt_is_the_longest_common_prefix(spark, turns_per_row):
     ]
     chosen, rejected = (conversations(spark, [p[0] + p[side] for p in expected]) for side in (1, 2))
     found = [["", "", ""] for _ in expected]
-    for row in sorted(split_preferences(chosen, rejected, turns_per_row).collect()):
+    for row in sorted(split_preferences(stack_sides(chosen, rejected), turns_per_row).collect()):
         for place, section in enumerate(SECTIONS):
             assert len(row[section]) <= turns_per_row
             found[row.conv_id][place] += "".join(turn.text for turn in row[section])
@@ -46,7 +47,7 @@ def test_only_the_replies_of_the_completions_are_learned(spark):
         spark.createDataFrame(start + turns, TURNS).selectExpr("*", "0 AS chosen", "9 AS part")
         for turns in (better, worse)
     )
-    (row,) = format_preferences(chosen, rejected, tokenizer_file(BYTE_BPE)).collect()
+    (row,) = format_preferences(stack_sides(chosen, rejected), tokenizer_file(BYTE_BPE)).collect()
     assert row.prompt == "<|unknown|>\n<|endoftext|><|user|>\nHi <|endoftext|><|endoftext|>"
     assert row.rejected == "<|assistant|>\nNo<|endoftext|>"
     assert (row.prompt_turns, row.chosen_turns, row.rejected_turns) == (2, 3, 1)
@@ -66,4 +67,15 @@ def test_only_the_replies_of_the_completions_are_learned(spark):
 
 def test_no_conversations_give_no_pairs(spark):
     nothing = spark.createDataFrame([], TURNS)
-    assert format_preferences(nothing, nothing, tokenizer_file(BYTE_BPE)).collect() == []
+    assert format_preferences(stack_sides(nothing, nothing), tokenizer_file(BYTE_BPE)).collect() == []
+
+
+def test_text_is_shuffled_once_and_a_flood_of_one_turn_is_thinned_first(spark):
+    flood = [(1, "chosen", 0, "user", f"{n:04d}") for n in range(5000)]
+    others = [(1, "rejected", 0, "user", "4999"), (2, "chosen", 0, "user", "a")]
+    sideless = [(2, None, 1, "user", "b"), (3, "tied", 0, "user", "c")]
+    columns = "conv_id bigint, side string, turn int, role string, text string"
+    pairs = split_preferences(spark.createDataFrame(flood + others + sideless, columns))
+    assert plan_of(pairs).count("Exchange hashpartitioning") == 1
+    texts = [[[turn.text for turn in row[name]] for name in SECTIONS] for row in sorted(pairs.collect())]
+    assert texts == [[["4999"], [], []], [[], ["a"], []]]
