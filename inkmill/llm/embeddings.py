@@ -1,8 +1,10 @@
 """Near duplicates among embeddings, found through an inverted multi-index.
 
 Every vector is filed in its nearest cell of a product grid and visits its nearest cells, as many as
-the target recall takes. Runs of cells form tiles, which are split on both sides where crowded, and
-a tile checks its visitors' cosines exactly. It returns counts and a spanning forest, never pairs.
+the target recall takes. One visit is enough for a pair, so a vector skips the cells that are
+numbered below its own: their residents come to it. Runs of cells form tiles, which are split on
+both sides where crowded, and a tile checks its visitors' cosines exactly. It returns counts and a
+spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import list_lengths, lists, unite
+from inkmill.llm.arrays import list_lengths, lists, offsets_of, unite
 from inkmill.llm.codebooks import (
     Codebooks,
     cosines,
@@ -82,7 +84,10 @@ def embedding_duplicates(
     Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
-    rows = vectors.select(F.col("vec_id").cast("bigint"), vector.cast("array<double>"))
+    # Single precision takes half the space on the way, and widens without loss where it is used.
+    is_single = ("embedding", "array<float>") in vectors.dtypes
+    travelling = vector if is_single else vector.cast("array<double>")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), travelling)
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     sound = finite & F.exists(vector, lambda value: value != 0) & F.col("vec_id").isNotNull()
     key = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
@@ -135,11 +140,13 @@ def fit_index(distinct: DataFrame, settings: IndexSettings) -> MultiIndex | None
     keys = drawn["key"].field("high").to_numpy()[: len(queries)]
     truth = _true_neighbours(distinct, queries, keys, books, settings.threshold)
     asker, cell, weight = (truth[name].to_numpy() for name in ("query", "cell", "count"))
+    # A link between two cells is sought from the lower one alone, which stands for both its ends.
+    weight = weight * (1 + np.sign(cell - next(traverse(books, queries))[asker]))
     met, met_hardest = 0, 0
     for visits, cells in enumerate(traverse(books, queries), start=1):
         met += weight[cells[asker] == cell].sum()
         met_hardest += np.count_nonzero(cells == hardest)
-        recall = met / weight.sum() if len(weight) else 1.0
+        recall = met / weight.sum() if weight.any() else 1.0
         if min(recall, met_hardest / len(queries)) >= settings.recall:
             return MultiIndex(books, visits, float(recall))
     raise AssertionError("a full traversal meets every neighbour")
@@ -180,8 +187,9 @@ def _search(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _steps(batches):
             walk = traverse(shipped.value, unit(matrix(batch["embedding"], width)))
-            cells = np.stack(list(islice(walk, visits)), axis=1).astype(np.int32).ravel()
-            yield batch.append_column("cells", lists(np.arange(len(batch) + 1) * visits, cells))
+            cells = np.stack(list(islice(walk, visits)), axis=1).astype(np.int32)
+            onward = cells >= cells[:, :1]
+            yield batch.append_column("cells", lists(offsets_of(onward.sum(axis=1)), cells[onward]))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile.combine_chunks().to_batches()[0], threshold)
@@ -193,6 +201,7 @@ def _search(
     stops = routed.withColumn("tile", F.explode(F.array_distinct(tiles))).withColumns(
         {
             "length": F.size("embedding"),
+            "home": F.col("cells")[0],
             "resident": F.floor(F.col("cells")[0] / cells_per_tile) == F.col("tile"),
             "cells": F.filter(
                 "cells", lambda cell: F.floor(cell / cells_per_tile) == F.col("tile")
@@ -225,20 +234,21 @@ def _split_crowded(stops: DataFrame, tile_values: int, store: Store) -> DataFram
 
 
 def _verify_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
-    """Compare each cell's residents with its visitors. A pair counts for its smaller key only."""
+    """Compare each cell's residents with its visitors. Two of one cell meet twice, count once."""
     rows, keys = matrix(tile["embedding"], tile["length"][0].as_py()), tile["key"].field("high")
     keys, copies = keys.to_numpy(), tile["copies"].to_numpy()
     cells, lengths = tile["cells"].flatten().to_numpy(), list_lengths(tile["cells"])
     owners = np.repeat(np.arange(len(tile)), lengths)
     visiting = tile["visitor"].to_numpy(zero_copy_only=False)[owners]
     residents = np.flatnonzero(tile["resident"].to_numpy(zero_copy_only=False))
-    homes = cells[np.searchsorted(owners, residents)]
+    homes = tile["home"].to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for cell in np.unique(homes):
-        hosts, guests = residents[homes == cell], owners[visiting & (cells == cell)]
+    for cell in np.unique(homes[residents]):
+        hosts, guests = residents[homes[residents] == cell], owners[visiting & (cells == cell)]
         for some in np.array_split(guests, len(guests) // _ROWS_PER_STEP + 1):
             close = cosines(rows[some], rows[hosts]) >= threshold
-            guest, host = np.nonzero(close & (keys[some, None] < keys[hosts]))
+            counts_here = (homes[some, None] != cell) | (keys[some, None] < keys[hosts])
+            guest, host = np.nonzero(close & counts_here)
             np.add.at(links, some[guest], copies[hosts[host]])
             np.add.at(links, hosts[host], copies[some[guest]])
             roots = unite(roots, some[guest], hosts[host])
