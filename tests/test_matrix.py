@@ -75,8 +75,8 @@ def test_books_that_share_a_topic_flag_each_other(spark):
     chapters = [("A", 1, 1), ("B", 1, 1), ("B", 2, 1), ("B", 3, 2)]
     table = spark.createDataFrame(chapters, "title string, chapter int, topic int")
     assert rows(topic_tables.mark_agreement(table)) == [
-        ("A", 1, 1, True, True),
-        ("B", 1, 1, True, True),
-        ("B", 2, 1, True, True),
-        ("B", 3, 2, False, False),
+        ("A", 1, 1, True, 1, True),
+        ("B", 1, 1, True, 1, True),
+        ("B", 2, 1, True, 1, True),
+        ("B", 3, 2, False, 0, False),
     ]
