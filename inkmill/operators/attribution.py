@@ -1,13 +1,13 @@
 """Naming the likely author of a work from its words alone.
 
-Every author has a profile over all the words that they use. A work isn't scored against every
-profile: its most distinctive words find the authors for whom those are distinctive too, and these
-candidates are then scored on all its words.
+Every author has a profile over all the words that they use, and a work goes to the best of all
+profiles. As in MaxScore (Turtle and Flood 1995), one likely author's score sets a bar, and a bound
+on what each word can add rules out those who cannot reach it. All others are scored in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import WORD
@@ -22,43 +22,29 @@ from inkmill.sources.scratch import materialize
 # Taken off an author's count of each word, so that a single use proves little.
 _DISCOUNT = 0.9
 
+# Scores that agree to this many decimals are tied.
+_DECIMALS = 9
 
-def predict_authors(
-    counts: DataFrame, known: DataFrame, signature: int = 50, candidates: int = 20
-) -> DataFrame:
+
+def predict_authors(counts: DataFrame, known: DataFrame) -> DataFrame:
     """``work_id, predicted_author`` for ``work_id, word, n``, learned from ``author, word, n``.
 
-    Each work and author has a ``signature`` of distinctive words. The ``candidates`` who share most
-    of a work's are joined by the keenest users of those words. Each word of the work then counts
-    for a candidate by the square of their part in its use, with all authors scaled to one length.
+    Each word of a work counts for an author by the square of their part in its use, with all
+    authors scaled to one length. The highest sum wins, and among equal ones the first name.
     A work without a known word gets no row.
     """
-    profiles = materialize(group_shares(known, ["author"]))
-    keenest = F.min(F.struct(-F.col("proportion"), "author"))["author"].alias("keenest")
-    usage = materialize(profiles.groupBy("word").agg(F.sum("proportion").alias("pooled"), keenest))
-    works = materialize(join_on(group_shares(counts, ["work_id"]), usage, ["word"]))
-    authors = profiles.select("author").distinct().count()
-    asked = materialize(_signatures(works, "work_id", signature, authors))
-    offered = _signatures(join_on(profiles, usage, ["word"]), "author", signature, authors)
-    matches = asked.select("work_id", "word").join(offered.select("author", "word"), "word")
-    votes = stack([matches, asked.select("work_id", F.col("keenest").alias("author"))])
-    votes = votes.groupBy("work_id", "author").agg(F.count("*").alias("weight"))
-    shortlist = _heaviest(votes, "work_id", "author", candidates).drop("weight")
-    part = F.col("proportion") / F.col("pooled")
-    evidence = F.col("n") * part**2 * (1 - _DISCOUNT / F.col("uses"))
-    scores = (
-        join_on(works.select("work_id", "word", "n", "pooled"), shortlist, ["work_id"])
-        .join(profiles.withColumnRenamed("n", "uses"), ["author", "word"])
-        .groupBy("work_id", "author")
-        .agg(F.round(F.sum(evidence), 9).alias("score"))
-    )
-    best = F.min(F.struct(-F.col("score"), "author"))["author"]
-    return scores.groupBy("work_id").agg(best.alias("predicted_author"))
+    profiles = materialize(_profiles(known))
+    top, keenest = F.max("weight").alias("top"), _leader("weight").alias("keenest")
+    usage = profiles.groupBy("word").agg(top, keenest, F.count("*").alias("users"))
+    works = join_on(counts.select("work_id", "word", "n"), usage, ["word"])
+    bound = F.col("n") * F.col("top")
+    works = works.withColumns({"bound": bound, "tier": F.floor(F.log2(bound / F.col("users")))})
+    works = materialize(works.drop("top", "users"))
+    scores = _scores(works, _contenders(works, profiles), profiles)
+    return scores.groupBy("work_id").agg(_leader("score").alias("predicted_author"))
 
 
-def attribute_works(
-    lines: DataFrame, authors: DataFrame, signature: int = 50, candidates: int = 20
-) -> DataFrame:
+def attribute_works(lines: DataFrame, authors: DataFrame) -> DataFrame:
     """Attribute the anonymous works among ``work_id, author``, and some known ones as a test.
 
     Only works with a word take part. The last work of every author who has several is held out
@@ -73,7 +59,7 @@ def attribute_works(
     roles = stack([works.join(questioned, "work_id", "left_anti"), questioned.select("work_id")])
     tokens = tokenize_words(catalogued_lines(lines, roles))
     known, unknown = count_known_and_unknown(tokens, "author")
-    predictions = predict_authors(unknown, known, signature, candidates)
+    predictions = predict_authors(unknown, known)
     most_prolific = careers.agg(F.min(F.struct(-F.col("works"), "author"))["author"]).scalar()
     named = F.col("predicted_author")
     return questioned.join(predictions, "work_id", "left").withColumns(
@@ -81,13 +67,59 @@ def attribute_works(
     )
 
 
-def _signatures(shares: DataFrame, by: str, size: int, authors: int) -> DataFrame:
-    """The words whose counts exceed an average author's most surely, by Poisson deviance."""
-    ratio = F.col("proportion") * authors / F.col("pooled")
-    deviance = F.signum(ratio - 1) * F.col("n") * (F.log(ratio) - 1 + 1 / ratio)
-    return _heaviest(shares.withColumn("weight", F.round(deviance, 9)), by, "word", size)
+def _profiles(known: DataFrame) -> DataFrame:
+    """``author, word, weight``: what each use of the word in a work adds to the author's score."""
+    shares = materialize(group_shares(known, ["author"]).dropna(subset="word"))
+    pooled = shares.groupBy("word").agg(F.sum("proportion").alias("pooled"))
+    weight = (F.col("proportion") / F.col("pooled")) ** 2 * (1 - _DISCOUNT / F.col("n"))
+    return join_on(shares, pooled, ["word"]).select("author", "word", weight.alias("weight"))
+
+
+def _contenders(works: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``work_id, author`` for everyone who may reach the work's bar, and so may win or tie.
+
+    Words of low tiers add little and have many users. As many tiers as can add less than half the
+    bar together are minor. The other words are looked up, and must give an author what is
+    ``needed`` on top of the most that the minor ones can add.
+    """
+    tiers = works.groupBy("work_id", "tier").agg(F.sum("bound").alias("bound"))
+    tiers = join_on(tiers, _bars(works, profiles), ["work_id"])
+    so_far = F.sum("bound").over(Window.partitionBy("work_id").orderBy("tier"))
+    tiers, minor = tiers.withColumn("minor", so_far < F.col("bar") / 2), F.col("minor")
+    demands = tiers.groupBy("work_id").agg(
+        F.min(F.when(~minor, F.col("tier"))).alias("first_tier"),
+        (F.max("bar") - F.sum(F.when(minor, F.col("bound")).otherwise(0))).alias("needed"),
+    )
+    return (
+        join_on(works, demands, ["work_id"])
+        .where(F.col("tier") >= F.col("first_tier"))
+        .join(profiles, "word")
+        .groupBy("work_id", "author")
+        .agg((F.sum(F.col("n") * F.col("weight")) >= F.max("needed")).alias("may_win"))
+        .where("may_win")
+        .drop("may_win")
+    )
+
+
+def _bars(works: DataFrame, profiles: DataFrame) -> DataFrame:
+    """A ``bar`` just under the score of whoever gains most from the words that they lead in."""
+    claims = works.groupBy("work_id", F.col("keenest").alias("author"))
+    claims = claims.agg(F.sum("bound").alias("claim"))
+    favourites = claims.groupBy("work_id").agg(_leader("claim").alias("author"))
+    # The margin lets in scores that tie once rounded, and covers the error of the sums.
+    bar = F.col("score") - (F.col("score") + 2) * 10.0**-_DECIMALS
+    return _scores(works, favourites, profiles).select("work_id", bar.alias("bar"))
+
+
+def _scores(works: DataFrame, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``score`` of each pair of ``work_id, author`` on all the work's words."""
+    return (
+        join_on(works.select("work_id", "word", "n"), pairs, ["work_id"])
+        .join(profiles, ["author", "word"])
+        .groupBy("work_id", "author")
+        .agg(F.round(F.sum(F.col("n") * F.col("weight")), _DECIMALS).alias("score"))
+    )
 
 
-def _heaviest(rows: DataFrame, by: str, name: str, size: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("weight"), name))
-    return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
+def _leader(measure: str) -> Column:
+    return F.min(F.struct(-F.col(measure), "author"))["author"]
