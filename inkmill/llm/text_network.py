@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -139,11 +140,14 @@ class TextNetwork:
         return np.concatenate([self.word_vectors[rows], pooled], axis=1)
 
 
-def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> TextNetwork | None:
+def train(
+    texts: pa.Array, labels: np.ndarray, class_sizes: Mapping[bool, int], steps: int, seed: int
+) -> TextNetwork | None:
     """Fit a network to texts with boolean labels, or return None if a class has no example.
 
     A label says only that some window of a text is positive. So each phase picks every text's most
     suspicious window under the model so far, and trains on those and on random negative windows.
+    The prior comes from the ``class_sizes`` of the table that the texts were drawn from.
     """
     reading, random = Reading(texts), np.random.default_rng(seed)
     novel = _novel_texts(reading)
@@ -167,8 +171,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> TextNet
             # Hiding the words now and then teaches the network to know new ones by their spelling.
             shown = rows if random.random() < 0.5 else np.full_like(rows, -1)
             optimizer.step(network.learn(reading, shown, chosen, targets), rate)
-    # The steps saw both classes equally often, which the sample doesn't.
-    network.weights["bias"] += np.float32(np.log(len(positive) / len(negative)))
+    # The steps saw both classes equally often, which the table doesn't.
+    network.weights["bias"] += np.float32(np.log(class_sizes[True] / class_sizes[False]))
     return network
 
 

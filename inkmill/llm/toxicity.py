@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import text_slices
 from inkmill.llm.text_network import TextNetwork, train
+from inkmill.llm.workspace import workspace
 
 
 @dataclass(frozen=True)
@@ -65,29 +66,37 @@ def fit_toxicity(
 
     The sample is drawn by a hash of the text, so copies count once and partitioning doesn't matter.
     A text is toxic if any of its labels says so. Rows with a null id, text or label teach nothing,
-    and other columns are ignored.
+    and other columns are ignored. The class prior is counted over all labelled texts, so the
+    sample's bounds don't shift what a score means.
     """
     texts = docs.where(F.col("text").isNotNull()).select(
         "doc_id", "text", F.xxhash64(F.lit(settings.seed), "text").alias("draw")
     )
-    chosen = docs.sparkSession.createDataFrame(
-        _choose(texts, labels, settings), "doc_id bigint, draw bigint, toxic boolean"
-    )
+    with workspace(docs.sparkSession) as store:
+        candidates = store(_candidates(texts, labels))
+        class_sizes = dict(candidates.groupBy("toxic").count().collect())
+        chosen = docs.sparkSession.createDataFrame(
+            _choose(candidates, settings), "doc_id bigint, draw bigint, toxic boolean"
+        )
     sample = texts.join(F.broadcast(chosen), ["doc_id", "draw"]).distinct()
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")
     examples = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    return ToxicityModel(train(*examples, settings.steps, settings.seed))
+    return ToxicityModel(train(*examples, class_sizes, settings.steps, settings.seed))
 
 
-def _choose(texts: DataFrame, labels: DataFrame, settings: TrainingSettings) -> pa.Table:
-    """The sample's ``doc_id, draw, toxic``, found without moving any text."""
+def _candidates(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct labelled text's ``draw, bytes, doc_id, toxic``, found without moving it."""
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    candidates = (
+    return (
         texts.select(F.col("doc_id").cast("bigint"), "draw", F.octet_length("text").alias("bytes"))
         .join(verdicts.distinct(), "doc_id")
         .groupBy("draw", "bytes")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
+
+
+def _choose(candidates: DataFrame, settings: TrainingSettings) -> pa.Table:
+    """The sample's ``doc_id, draw, toxic``."""
     toxic, clean = (
         candidates.where(side).orderBy("draw").limit(settings.documents_per_class)
         for side in ("toxic", "NOT toxic")

@@ -77,6 +77,16 @@ def test_without_both_classes_in_the_sample_nothing_is_rejected(spark):
     assert rows(fitted.score(docs), "score") == [(0.0,), (0.0,)]
 
 
+@pytest.mark.parametrize("bound", [{}, {"documents_per_class": 3}, {"bytes_per_class": 400}])
+def test_the_prior_is_that_of_all_labelled_texts_whatever_the_sample_holds(spark, bound):
+    # Every tenth of 100 texts is toxic. Copies of one, and labels without a text, add nothing.
+    docs = [(doc_id, prose(doc_id if doc_id < 100 else 0, 20)) for doc_id in range(110)]
+    labels = [(doc_id, int(doc_id % 10 == 0 or doc_id >= 100)) for doc_id in range(120)]
+    frames = spark.createDataFrame(docs, DOCUMENTS), spark.createDataFrame(labels, LABELS)
+    untrained = fit_toxicity(*frames, TrainingSettings(steps=0, **bound)).network
+    assert recurrent.sigmoid(untrained.weights["bias"]) == pytest.approx(0.1, abs=1e-6)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark):
     labels = dict(sample_rows("sf0.1", "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, sample_library("sf0.1")).collect()
