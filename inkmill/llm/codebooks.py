@@ -7,8 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from inkmill.llm.arrays import list_lengths, offsets_of, ranges
-
 # The centroids for the first and for the second half of a vector. Each pair of them is a cell.
 Codebooks = tuple[np.ndarray, np.ndarray]
 
@@ -17,11 +15,8 @@ _ROWS_PER_STEP = 2048
 
 
 def matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows, padded or cut to a width, and scaled exactly so that none can overflow."""
-    lengths = list_lengths(vectors)
-    rows, shown = np.zeros((len(vectors), width)), lengths.clip(max=width)
-    values = vectors.flatten().to_numpy()[ranges(offsets_of(lengths)[:-1], shown)]
-    rows[np.arange(width) < shown[:, None]] = values
+    """Vectors of one width as rows, scaled exactly so that none can overflow."""
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), width)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 

@@ -5,6 +5,9 @@ the target recall takes. One visit is enough for a pair, so a vector skips the c
 numbered below its own: their residents come to it. Runs of cells form tiles, which are split on
 both sides where crowded, and a tile checks its visitors' cosines exactly. It returns counts and a
 spanning forest, never pairs.
+
+Each length of vector has an index of its own. A rare length whose vectors fit in a tile needs none:
+they share one cell, where all their pairs are checked.
 """
 
 from __future__ import annotations
@@ -81,7 +84,8 @@ def embedding_duplicates(
 
     A vector links with nothing if it is null, empty or zero, holds a null or a number that isn't
     finite, or has no id; nor with one of another length. Rows that share an id share a component.
-    Other columns are ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows. The recall is measured for each
+    length, and the lowest is given.
     """
     vector = F.col("embedding")
     # Single precision takes half the space on the way, and widens without loss where it is used.
@@ -98,9 +102,10 @@ def embedding_duplicates(
             .groupBy("key", "embedding")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
-        index = fit_index(distinct, settings)
+        indexes = _fit_indexes(distinct, settings)
+        recall = min((index.measured_recall for index in indexes.values()), default=1.0)
         found = vectors.sparkSession.createDataFrame([], _FINDINGS)
-        found = store(_search(distinct, index, settings, store)) if index else found
+        found = store(_search(distinct, indexes, settings, store)) if indexes else found
         own = distinct.select("key", (F.col("copies") - 1).alias("links"), "node")
         degrees = own.union(found.drop("component")).groupBy("key")
         degrees = degrees.agg(F.sum("links").alias("links"), F.min("node").alias("first"))
@@ -114,24 +119,20 @@ def embedding_duplicates(
                 F.zeroifnull("links").alias("n_links"),
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("vec_id")).alias("kept"),
-                F.lit(index.measured_recall if index else 1.0).alias("measured_recall"),
+                F.lit(recall).alias("measured_recall"),
             )
         )
 
 
-def fit_index(distinct: DataFrame, settings: IndexSettings) -> MultiIndex | None:
-    """Fit codebooks to distinct, sound ``key, embedding`` rows, and find how many cells to visit.
+def fit_index(distinct: DataFrame, count: int, width: int, settings: IndexSettings) -> MultiIndex:
+    """Fit an index to ``count`` distinct, sound ``key, embedding`` rows, all of one ``width``.
 
     The traversal goes on until it has met the target share of the test queries' true neighbours,
     and of made-up ones right at the threshold, which stand in for links that the queries lack.
     """
-    size = math.isqrt(distinct.count() // settings.cell_size) + 1
+    size = math.isqrt(count // settings.cell_size) + 1
     wanted = min(settings.max_sample, max(settings.test_queries, 4 * size * _SAMPLE_PER_CENTROID))
-    drawn = distinct.orderBy("key").limit(wanted).toArrow().combine_chunks()
-    if not len(drawn):
-        return None
-    drawn = drawn.to_batches()[0]
-    width = int(np.bincount(list_lengths(drawn["embedding"])).argmax())
+    drawn = distinct.orderBy("key").limit(wanted).toArrow().combine_chunks().to_batches()[0]
     sample, random = unit(matrix(drawn["embedding"], width)), np.random.default_rng(settings.seed)
     books = fit_codebooks(sample, min(size, -(-len(sample) // _SAMPLE_PER_CENTROID)), random)
 
@@ -152,6 +153,18 @@ def fit_index(distinct: DataFrame, settings: IndexSettings) -> MultiIndex | None
     raise AssertionError("a full traversal meets every neighbour")
 
 
+def _fit_indexes(distinct: DataFrame, settings: IndexSettings) -> dict[int, MultiIndex]:
+    """An index for the most common length, and for every other whose vectors overfill a tile."""
+    length = F.size("embedding")
+    counts = dict(distinct.groupBy(length).count().collect())
+    usual = max(sorted(counts), key=counts.get, default=None)
+    return {
+        width: fit_index(distinct.where(length == width), count, width, settings)
+        for width, count in counts.items()
+        if width == usual or count * width > settings.tile_values
+    }
+
+
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(at, _ROWS_PER_STEP) for at in range(0, len(batch), _ROWS_PER_STEP))
@@ -178,25 +191,25 @@ def _true_neighbours(
 
 
 def _search(
-    distinct: DataFrame, index: MultiIndex, settings: IndexSettings, store: Store
+    distinct: DataFrame, indexes: dict[int, MultiIndex], settings: IndexSettings, store: Store
 ) -> DataFrame:
     """Per tile and linked vector: its ``links`` there, and a link to its ``component``."""
-    shipped, visits = distinct.sparkSession.sparkContext.broadcast(index.books), index.visits
-    width, threshold = sum(book.shape[1] for book in index.books), settings.threshold
+    grids = {width: (index.books, index.visits) for width, index in indexes.items()}
+    shipped, threshold = distinct.sparkSession.sparkContext.broadcast(grids), settings.threshold
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _steps(batches):
-            walk = traverse(shipped.value, unit(matrix(batch["embedding"], width)))
-            cells = np.stack(list(islice(walk, visits)), axis=1).astype(np.int32)
-            onward = cells >= cells[:, :1]
-            yield batch.append_column("cells", lists(offsets_of(onward.sum(axis=1)), cells[onward]))
+            lengths = list_lengths(batch["embedding"])
+            for width in np.unique(lengths).tolist():
+                yield _with_cells(batch.filter(lengths == width), width, shipped.value.get(width))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile.combine_chunks().to_batches()[0], threshold)
 
     schema = distinct.withColumn("cells", F.lit(None).cast("array<int>")).schema
     routed = store(use_all_cores(distinct, "key").mapInArrow(route, schema))
-    cells_per_tile = max(1, settings.tile_values // (2 * width * settings.cell_size))
+    cell_values = F.size("embedding").cast("bigint") * settings.cell_size
+    cells_per_tile = F.greatest(F.lit(1), F.floor(settings.tile_values / (2 * cell_values)))
     tiles = F.transform("cells", lambda cell: F.floor(cell / cells_per_tile))
     stops = routed.withColumn("tile", F.explode(F.array_distinct(tiles))).withColumns(
         {
@@ -212,6 +225,19 @@ def _search(
     return parts.groupBy("tile", "length", "part").applyInArrow(verify, _FINDINGS)
 
 
+def _with_cells(
+    batch: pa.RecordBatch, width: int, grid: tuple[Codebooks, int] | None
+) -> pa.RecordBatch:
+    """Add the ``cells`` to visit, each vector's own first. Without a grid, all share one."""
+    cells = np.zeros((len(batch), 1), np.int32)
+    if grid:
+        books, visits = grid
+        walk = traverse(books, unit(matrix(batch["embedding"], width)))
+        cells = np.stack(list(islice(walk, visits)), axis=1).astype(np.int32)
+    onward = cells >= cells[:, :1]
+    return batch.append_column("cells", lists(offsets_of(onward.sum(axis=1)), cells[onward]))
+
+
 def _split_crowded(stops: DataFrame, tile_values: int, store: Store) -> DataFrame:
     """Cut each tile's residents and visitors into blocks. Each pair of blocks is a ``part``."""
     blocks = stops.groupBy("tile", "length").agg(
