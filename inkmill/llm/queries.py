@@ -5,10 +5,24 @@ Texts and ids are reduced to digests, so that results are small and can be compa
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.llm import archives, bpe, embeddings, exact, jaccard, packing, substrings, urls
+from inkmill.llm import (
+    archives,
+    bpe,
+    embeddings,
+    exact,
+    jaccard,
+    lexical,
+    manifest,
+    neighbours,
+    packing,
+    substrings,
+    urls,
+)
 from inkmill.llm.tokens import BYTE_BPE, WORD_BPE, tokenizer_file
 from inkmill.llm.toxicity import ToxicityModel, fit_toxicity
 from inkmill.operators.sizing import use_all_cores
@@ -117,5 +131,80 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.embedding_duplicates(read_table(spark, folder, "embeddings"))
 
 
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the Merkle manifest, and whether its witness proves it.
+
+    To show that changes are noticed, a fifth of the documents are presented in lower case.
+    """
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    shown = F.when(is_held_out(), lowered).otherwise(F.col("text"))
+    docs = read_table(spark, folder, "documents").select(*manifest.FIELDS, shown.alias("shown"))
+    fields = ["shown" if name == "text" else name for name in manifest.FIELDS]
+    changed = F.when(F.col("shown") != F.col("text"), manifest.leaf_digest(fields))
+    entries = manifest.build_manifest(docs, carry=changed).entries
+    return entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.witness_digest().alias("proof_sha256"),
+        manifest.folded_root(F.coalesce("carried", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+NEAREST_VECTORS_SQL = """
+    WITH whole AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+        FROM whole q JOIN whole c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+    SELECT query_id,
+        (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+        vec_id, score
+    FROM scores QUALIFY rank <= 5"""
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that BM25 ranks highest."""
+    index = lexical.build_index(_texts(spark, folder))
+    return lexical.search_index(index, read_table(spark, folder, "benchmark"))
+
+
+BEST_DOCUMENTS_SQL = rf"""
+    WITH texts AS (
+        SELECT doc_id, NULL AS item_id, text FROM documents
+        UNION ALL SELECT NULL, item_id, max(text) FROM benchmark GROUP BY item_id),
+    counts AS (
+        SELECT doc_id, item_id, term, count(*) AS tf FROM (
+            SELECT doc_id, item_id, unnest(regexp_extract_all(
+                translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+                '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+            FROM texts)
+        GROUP BY ALL),
+    postings AS (
+        SELECT doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+            sum(tf) OVER (PARTITION BY doc_id) AS n, sum(tf) OVER () AS occurrences,
+            (SELECT count(DISTINCT doc_id) FROM counts) AS docs
+        FROM counts WHERE doc_id IS NOT NULL),
+    scores AS (
+        SELECT item_id, doc_id, sum(
+            floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * docs // occurrences)))
+        )::BIGINT AS score
+        FROM postings JOIN (SELECT item_id, term FROM counts WHERE doc_id IS NULL) USING (term)
+        GROUP BY ALL HAVING score > 0)
+    SELECT item_id,
+        (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+        doc_id, score
+    FROM scores QUALIFY rank <= 10"""
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return use_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")

@@ -7,9 +7,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import pyarrow.parquet as pq
 
-from tests.helpers import sample_library
+from tests.helpers import in_order, rows, sample_library, table_rows
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -49,6 +50,24 @@ def sample_rows(scale: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*(data[column].to_pylist() for column in columns)))
 
 
+def write_tables(spark, folder, **tables: tuple[list[tuple], str]) -> str:
+    """A folder for the ready-made queries, from each table's rows and schema."""
+    for name, (content, schema) in tables.items():
+        spark.createDataFrame(content, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def assert_equals_sql(frame, folder: str, statement: str, *tables: str) -> None:
+    """Hold a result to the names, types and rows of a DuckDB statement over some sample tables."""
+    with duckdb.connect() as connection:
+        for name in tables:
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        expected = connection.sql(statement).to_arrow_table()
+    assert frame.columns == expected.column_names
+    assert frame.limit(0).toArrow().schema.types == expected.schema.types
+    assert rows(frame) == in_order(table_rows(expected)) != []
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall("[^\x20\x09-\x0d]+", text or "")
 
