@@ -18,6 +18,7 @@ from inkmill.sources.scratch import materialize
 from inkmill.topics.corpus import Corpus
 from inkmill.topics.evaluation import fit_report
 from inkmill.topics.lda import LdaSettings, fit_topics, strongest_topics
+from inkmill.topics.prior import fit_with_prior
 
 NEWS_TOPICS = 2
 CHAPTER_TOPICS = 4
@@ -45,6 +46,21 @@ def fit_news_model(
     return release
 
 
+def estimate_news_prior(
+    library: Library, output: str, topics: int = NEWS_TOPICS, seed: int = SEED
+) -> Release:
+    """Like ``fit_news_model``, but learn how evenly the documents mix their topics as well.
+
+    The prior is stored among the model's settings, and ``prior_steps`` shows how it was reached.
+    """
+    corpus = Corpus.from_cells(views.news_cells(library))
+    model, steps = fit_with_prior(corpus, LdaSettings(topics, seed))
+    with new_release(library.spark, output) as release:
+        model.save(release)
+        release.write_all({"report": fit_report(model, corpus), "prior_steps": steps})
+    return release
+
+
 def study_news_topics(
     library: Library, output: str, topics: int = NEWS_TOPICS, seed: int = SEED
 ) -> Release:

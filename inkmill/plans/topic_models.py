@@ -17,7 +17,7 @@ from inkmill.sources.scratch import scratch_folder
 from inkmill.topics import evaluation
 from inkmill.topics.corpus import Corpus
 from inkmill.topics.imported import ImportedModel
-from inkmill.topics.lda import LdaSettings, fit_topics
+from inkmill.topics.lda import LdaSettings, TopicModel, fit_topics
 
 
 def lda_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +37,18 @@ def lda_gamma(spark: SparkSession, folder: str) -> DataFrame:
     return fit_topics(corpus, LdaSettings(NEWS_TOPICS)).gamma(corpus)
 
 
+def estimate_topic_prior(spark: SparkSession, folder: str) -> DataFrame:
+    """Two topics of the news, stored together with an estimate of how evenly documents mix them."""
+    output = scratch_folder(spark, "news-prior")
+    model = TopicModel.load(topic_studies.estimate_news_prior(Library(spark, folder), output))
+    return model.beta().withColumn("alpha", F.lit(model.settings.alpha))
+
+
+def compare_topic_priors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether an estimated prior explains held-out news better than the fixed one."""
+    return evaluation.compare_priors(_news(spark, folder), LdaSettings(NEWS_TOPICS))
+
+
 def choose_topic_count(spark: SparkSession, folder: str) -> DataFrame:
     """Several topic counts for the news, scored on held-out documents, with one recommended."""
     return evaluation.compare_topic_counts(_news(spark, folder))

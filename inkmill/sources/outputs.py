@@ -41,6 +41,11 @@ class Release:
         """One of the release's tables."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether the release holds a table."""
+        filesystem, path = hadoop_path(self.spark, f"{self.folder}/{name}")
+        return filesystem.exists(path)
+
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table and return it as read back, so that later steps don't compute it again."""
         table.write.parquet(f"{self.folder}/{name}")
@@ -53,7 +58,7 @@ class Release:
 
 def releases(spark: SparkSession, output: str, as_of: int | None = None) -> list[Release]:
     """The finished releases that make up an output, oldest first, without superseded ones."""
-    filesystem, root = _hadoop_path(spark, output)
+    filesystem, root = hadoop_path(spark, output)
     if not filesystem.exists(root):
         return []
     names = [status.getPath().getName() for status in filesystem.listStatus(root)]
@@ -85,7 +90,7 @@ def new_release(
     folder = f"{output}/{number:010d}-from-{first}-{uuid.uuid4().hex}"
     release = Release(spark, folder, number, first)
     yield release
-    filesystem, marker = _hadoop_path(spark, f"{release.folder}/{MARKER}")
+    filesystem, marker = hadoop_path(spark, f"{release.folder}/{MARKER}")
     filesystem.create(marker, False).close()
 
 
@@ -169,12 +174,13 @@ def _worth_merging(found: Sequence[Release]) -> Sequence[Release]:
 
     A large release is thus rewritten only when that doubles it, not on every merge.
     """
-    paths = (_hadoop_path(release.spark, release.folder) for release in found)
+    paths = (hadoop_path(release.spark, release.folder) for release in found)
     sizes = [filesystem.getContentSummary(path).getLength() for filesystem, path in paths]
     outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
     return found[next(outweighed, -2) :]
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The file system that holds a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

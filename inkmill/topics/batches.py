@@ -161,6 +161,34 @@ def term_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.n
     }
 
 
+def counts_and_slopes(
+    inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray
+) -> dict:
+    """The ``term_counts`` and, in rows without a term, each document's ``prior_slopes``."""
+    terms = pa.table(term_counts(inference, cells, beta, uses))
+    slopes = _rows(inference.summable(prior_slopes(uses, inference.alpha)))
+    both = pa.concat_tables(
+        [terms, pa.table({**cells.keys, "slopes": slopes})], promote_options="default"
+    )
+    return {name: both[name].combine_chunks() for name in both.column_names}
+
+
+def prior_slopes(uses: np.ndarray, alpha: float) -> np.ndarray:
+    """The first and second derivative by ``ln(alpha)`` of the log-likelihood of each one's uses.
+
+    With the shares integrated out, the uses follow a Dirichlet-multinomial (Minka 2000, section 3).
+    """
+    topics, words = len(uses), uses.sum(axis=0)
+
+    def derivative(polygamma: Callable[[np.ndarray], np.ndarray], order: int) -> np.ndarray:
+        per_topic = (polygamma(uses + alpha) - polygamma(alpha)).sum(axis=0)
+        in_all = polygamma(words + topics * alpha) - polygamma(topics * alpha)
+        return alpha**order * (per_topic - topics**order * in_all)
+
+    slope = derivative(digamma, 1)
+    return np.stack([slope, slope + derivative(trigamma, 2)])
+
+
 def cell_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
     """Per cell, its count ``n`` and how that divides among the topics."""
     rows = cells.spread(np.arange(len(cells.lengths)))
@@ -226,6 +254,13 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + step) for step in range(6))
 
 
+def trigamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of ``digamma``, worked out in the same way."""
+    y = x + 6
+    series = (1 + (1 / 2 + (1 / 6 - (1 / 30 - 1 / (42 * y**2)) / y**2) / y) / y) / y
+    return series + sum(1 / (x + step) ** 2 for step in range(6))
+
+
 def _runs(lengths: np.ndarray, cells: int) -> Iterator[slice]:
     """Cut rows of the given lengths into runs of about so many cells."""
     firsts = np.unique((np.cumsum(lengths) - lengths) // cells, return_index=True)[1]

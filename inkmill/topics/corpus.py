@@ -71,6 +71,15 @@ class Corpus:
         columns = "term string, counts array<double>, log_likelihood array<double>"
         return stack(self._pass(inference, betas, batches.term_counts, columns))
 
+    def counts_and_slopes(self, inference: Inference, betas: Betas) -> DataFrame:
+        """The same pass, with one more row per document: its ``slopes``, and a null term."""
+        sums = "counts array<double>, log_likelihood array<double>"
+        columns = f"term string, {sums}, {self.field('document')}, slopes array<double>"
+        whole, *split = self._pass(inference, betas, batches.counts_and_slopes, columns)
+        terms = (rows.where("term IS NOT NULL") for rows in split)
+        # Every part of a split document reports the slopes of the whole.
+        return stack([whole, *terms, *(rows.where("term IS NULL").distinct() for rows in split)])
+
     def cell_counts(self, inference: Inference, betas: Betas) -> DataFrame:
         """One pass, for each ``model, document, term, n`` with the topics' ``counts`` of it."""
         columns = f"{self.field('document')}, term string, n bigint, counts array<double>"

@@ -14,6 +14,7 @@ from inkmill.session import side_by_side
 from inkmill.sources.scratch import materialize
 from inkmill.topics.corpus import Corpus
 from inkmill.topics.lda import LdaSettings, TopicModel, fit_topics, strongest_topics
+from inkmill.topics.prior import fit_with_prior
 
 
 def fit_report(model: TopicModel, corpus: Corpus) -> DataFrame:
@@ -42,11 +43,7 @@ def compare_topic_counts(
     The ``recommended`` count is the smallest whose perplexity is within ``slack`` of the best.
     Words that no training document has cannot be scored, and are counted in ``unknown_words``.
     """
-    draw = repeatable_draw(F.lit("held out"), "document", F.lit(seed))
-    # In a small corpus no draw may be low enough, so the lowest one always is.
-    is_held_out = draw <= max(held_out, corpus.documents.agg(F.min(draw)).first()[0] or 0)
-    training = replace(corpus, documents=corpus.documents.where(~is_held_out))
-    testing = replace(corpus, documents=corpus.documents.where(is_held_out))
+    training, testing = _hold_out(corpus, held_out, seed)
 
     def score(topics: int) -> DataFrame:
         model = fit_topics(training, LdaSettings(topics, seed))
@@ -65,6 +62,24 @@ def compare_topic_counts(
     return scores.withColumn("recommended", F.col("topics").eqNullSafe(chosen))
 
 
+def compare_priors(corpus: Corpus, settings: LdaSettings, held_out: float = 0.2) -> DataFrame:
+    """The ``alpha`` and the held-out perplexity of the ``fixed`` and the ``estimated`` prior."""
+    training, testing = _hold_out(corpus, held_out, settings.seed)
+    models = {
+        "fixed": fit_topics(training, settings),
+        "estimated": fit_with_prior(training, settings).model,
+    }
+    return stack(
+        model.mixtures(testing, blind=True).agg(
+            F.lit(name).alias("prior"),
+            F.lit(model.settings.alpha).alias("alpha"),
+            F.count("*").alias("held_out_documents"),
+            _perplexity().alias("perplexity"),
+        )
+        for name, model in models.items()
+    )
+
+
 def seed_stability(corpus: Corpus, settings: LdaSettings, other_seed: int) -> DataFrame:
     """Each document's strongest ``topic``, that of a repeated fit, and that under another seed.
 
@@ -103,5 +118,14 @@ def match_topics(agreeing: Mapping[tuple[int, int], float], topics: int) -> list
         numbers = best
 
 
+def _hold_out(corpus: Corpus, share: float, seed: int) -> tuple[Corpus, Corpus]:
+    """The documents to fit on, and those to test on."""
+    draw = repeatable_draw(F.lit("held out"), "document", F.lit(seed))
+    # In a small corpus no draw may be low enough, so the lowest one always is.
+    is_held_out = draw <= max(share, corpus.documents.agg(F.min(draw)).first()[0] or 0)
+    training = replace(corpus, documents=corpus.documents.where(~is_held_out))
+    return training, replace(corpus, documents=corpus.documents.where(is_held_out))
+
+
 def _perplexity() -> Column:
     return F.exp(-F.try_divide(F.sum("log_likelihood"), F.sum("words")))

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkmill.operators import sizing
 from inkmill.sources.library import SCHEMAS
 
+LINES = "work_id bigint, ord bigint, text string"
+
+PLAIN_WORD = r"[\p{L}\p{M}\p{N}_]+(?:['’][\p{L}\p{M}\p{N}_]+)*"
+
 # Settings under which nothing counts as small, so that tests take the paths of a large cluster.
 NOTHING_IS_SMALL = {
     sizing.BROADCAST_SETTING: "-1",
@@ -93,6 +100,66 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> int:
     return len(actual)
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a query and describe the operators that ran. A shuffle that is reused counts once."""
+    found = []
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for kind, node in _operators(frame):
+            found.append(node.simpleString(100))
+            if "Aggregate" in kind:
+                found.append(node.resultExpressions().mkString(", "))
+    return "\n".join(found)
+
+
+def shuffled_types(frame: DataFrame) -> set[str]:
+    """Run a query and name the types of all columns that it shuffled."""
+    shuffles = (node for kind, node in _operators(frame) if kind == "ShuffleExchangeExec")
+    return {f.dataType().catalogString() for node in shuffles for f in node.schema().fields()}
+
+
+def task_loads(frame: DataFrame) -> list[int]:
+    """How many of a result's rows each task has."""
+    return [n for _, n in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def work_lines(lines: Iterable[tuple]) -> dict[int, list[tuple[int, str | None]]]:
+    """Each work's different ``ord, text`` in order, from rows that begin ``work_id, ord, text``."""
+    works = defaultdict(list)
+    for work_id, place, text in sorted({line[:3] for line in lines}):
+        works[work_id].append((place, text))
+    return works
+
+
+def sample_lines(scale: str) -> list[tuple]:
+    """The ``work_id, ord, text`` rows of the sample corpus."""
+    return table_rows(run_sql(sample_library(scale), "SELECT work_id, ord, text FROM book_lines"))
+
+
+def plain_words(text: str | None, pattern: str = PLAIN_WORD) -> list[str]:
+    """A text's lower-cased words."""
+    return regex.findall(pattern, (text or "").lower())
+
+
+def _operators(frame: DataFrame) -> Iterator[tuple[str, object]]:
+    frame.toArrow()
+    waiting, exchanges = [frame._jdf.queryExecution().executedPlan()], set()
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif "QueryStage" in kind:
+            waiting.append(node.plan())
+        elif kind.startswith("Reused"):
+            waiting.append(node.child())
+        elif node.id() not in exchanges:
+            if "Exchange" in kind:
+                exchanges.add(node.id())
+            yield kind, node
+            for nested in (node.children(), node.subqueries()):
+                waiting += [nested.apply(index) for index in range(nested.size())]
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     plain = [field for field in table.schema if not pa.types.is_list(field.type)]
     plain.sort(key=lambda field: pa.types.is_floating(field.type))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.operators import lines, passages
@@ -15,7 +14,7 @@ from inkmill.plans.catalog import all_queries
 from inkmill.sources.outputs import StoredTable
 from inkmill.streaming.totals import RunningTotals
 from inkmill.topics.betas import normalize
-from tests.helpers import sample_library, session_settings
+from tests.helpers import final_plan, sample_library, session_settings
 
 TEXT_QUERIES = [
     "word_frequencies",
@@ -30,35 +29,6 @@ TEXT_QUERIES = [
 ]
 
 
-def final_plan(frame: DataFrame) -> str:
-    """Run a query and describe the operators that ran. A shuffle that is reused counts once."""
-    frame.toArrow()
-    found, exchanges = [], set()
-
-    def visit(node) -> None:
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return visit(node.executedPlan())
-        if "QueryStage" in kind:
-            return visit(node.plan())
-        if kind.startswith("Reused"):
-            return visit(node.child())
-        if node.id() in exchanges:
-            return
-        if "Exchange" in kind:
-            exchanges.add(node.id())
-        found.append(node.simpleString(100))
-        if "Aggregate" in kind:
-            found.append(node.resultExpressions().mkString(", "))
-        for nested in (node.children(), node.subqueries()):
-            for index in range(nested.size()):
-                visit(nested.apply(index))
-
-    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        visit(frame._jdf.queryExecution().executedPlan())
-    return "\n".join(found)
-
-
 def query_plan(spark, name: str) -> str:
     return final_plan(all_queries()[name](spark, sample_library("sf0.001")))
 
