@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from inkmill.functions.keys import document_key
-from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
 from inkmill.operators.reshape import gather_sorted
 from inkmill.operators.sizing import broadcast_if_small
+from inkmill.operators.skew import spread_join
 from inkmill.sources.scratch import materialize
 
 
@@ -68,7 +68,7 @@ def pruned_vocabulary(cells: DataFrame, min_documents: int = 5, max_terms: int =
 
 def index_cells(cells: DataFrame, terms: DataFrame) -> DataFrame:
     """The cells whose term is in a vocabulary, with its ``term_id``."""
-    indexed = join_on(cells, terms.select("term", "term_id"), ["term"])
+    indexed = spread_join(cells, terms.select("term", "term_id"), ["term"])
     return indexed.select("document", "term_id", "term", "n")
 
 
@@ -83,7 +83,8 @@ def list_cells(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """The long form of a sparse matrix."""
     entries = rows.select("document", F.inline(F.arrays_zip("term_ids", "counts")))
     entries = entries.toDF("document", "term_id", "n")
-    return entries.join(terms.select("term_id", "term"), "term_id").select("document", "term", "n")
+    named = spread_join(entries, terms.select("term_id", "term"), ["term_id"])
+    return named.select("document", "term", "n")
 
 
 def feature_vectors(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
+from inkmill.operators.skew import PART, HeavyKeys, spread_join
 from inkmill.sources.scratch import materialize
 
 # Means are compared to this many digits, so that the order of summing cannot break a tie.
@@ -28,6 +29,23 @@ def top_n(
     return ranked.withColumnRenamed("_rank", rank) if rank else ranked.drop("_rank")
 
 
+def top_n_spread(
+    frame: DataFrame, n: int, weight: Column | str, by: Sequence[str], rank: str | None = None
+) -> DataFrame:
+    """``top_n`` for tables in which any number of a group's rows may tie, on any kind of weight.
+
+    Heavy groups are split, and each part names its leaders. Only the leaders' different weights
+    are ranked together, so the tied rows never meet in one task. The table is read twice.
+    """
+    weighed = frame.withColumn("_weight", F.col(weight) if isinstance(weight, str) else weight)
+    parts = HeavyKeys.of(weighed, by).split(weighed)
+    leaders = materialize(top_n(parts, n, "_weight", [*by, PART]).drop(PART))
+    ranks = _ranks(leaders, "_weight", by, "_rank").where(F.col("_rank") <= n)
+    ranked = spread_join(leaders, materialize(ranks), [*by, "_weight"])
+    added = [F.col("_rank").cast("int").alias(rank)] if rank else []
+    return ranked.select(*frame.columns, *added)
+
+
 def top_counts(frame: DataFrame, n: int, count: str, by: Sequence[str], part: Column) -> DataFrame:
     """The rows of ``top_n``, for counts on which more rows may tie than one task should take.
 
@@ -43,10 +61,7 @@ def rank_counts(frame: DataFrame, count: str, by: Sequence[str]) -> DataFrame:
 
     Only the different counts are ranked, and counts that sum to N have under sqrt(2N) of those.
     """
-    tied = frame.groupBy(*by, count).agg(F.count("*").alias("_rows"))
-    up_to_here = F.sum("_rows").over(Window.partitionBy(*by).orderBy(F.desc(count)))
-    ranks = tied.select(*by, count, (up_to_here - F.col("_rows") + 1).alias("rank"))
-    return join_on(frame, ranks, [*by, count])
+    return join_on(frame, _ranks(frame, count, by, "rank"), [*by, count])
 
 
 def rank_values(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -64,3 +79,10 @@ def chart_levels(
     mean = F.format_string(f"%.{_MEAN_DIGITS - 1}e", F.avg(weight).cast("double"))
     means = frame.groupBy(*within, category).agg(mean.try_cast("double").alias("_mean"))
     return number_rows(means, ["_mean", category], "level", within).drop("_mean")
+
+
+def _ranks(frame: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+    """Each group's different values, with the rank of the rows that have them."""
+    tied = frame.groupBy(*by, value).agg(F.count("*").alias("_rows"))
+    up_to_here = F.sum("_rows").over(Window.partitionBy(*by).orderBy(F.desc(value)))
+    return tied.select(*by, value, (up_to_here - F.col("_rows") + 1).alias(name))

@@ -9,9 +9,10 @@ from inkmill import views
 from inkmill.jobs.topic_studies import build_chapter_matrix
 from inkmill.operators import matrix
 from inkmill.operators.ranking import rank_counts
+from inkmill.operators.skew import split_join
 from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library
-from inkmill.sources.scratch import scratch_folder
+from inkmill.sources.scratch import materialize, scratch_folder
 
 INSPECTED_DOCUMENT = 6
 
@@ -38,6 +39,18 @@ BUILD_DTM_SQL = f"""
     FROM indexed GROUP BY document"""
 
 
+def indexed_chapter_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The chapters' cells with their term ids, joined in even tasks however common a term is."""
+    cells = materialize(views.chapter_cells(Library(spark, folder)))
+    return split_join(cells, matrix.vocabulary(cells), ["term"])
+
+
+INDEXED_CHAPTER_CELLS_SQL = f"""
+    WITH {sql.CHAPTER_COUNTS}
+    SELECT document, word AS term, n, dense_rank() OVER (ORDER BY word) AS term_id
+    FROM chapter_counts"""
+
+
 def dtm_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sparse chapter matrix, listed again as one row per non-zero cell."""
     stored = build_chapter_matrix(Library(spark, folder), scratch_folder(spark, "chapter-matrix"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill import views
-from inkmill.operators.ranking import chart_levels, top_n
+from inkmill.operators.ranking import chart_levels, top_n_spread
 from inkmill.operators.statistics import box_statistics, group_shares
 from inkmill.operators.tokens import count_words, remove_stop_words
 from inkmill.plans import sql_parts as sql
@@ -84,7 +84,7 @@ SORT_ROWS_SQL = f"{DTM_SCAN_SQL} ORDER BY document, n DESC, term"
 
 def top_n_with_ties(spark: SparkSession, folder: str) -> DataFrame:
     """The five most used terms of every news document, ties included."""
-    return top_n(dtm_scan(spark, folder), 5, "n", ["document"])
+    return top_n_spread(dtm_scan(spark, folder), 5, "n", ["document"])
 
 
 TOP_N_WITH_TIES_SQL = f"""
