@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill import views
 from inkmill.operators import matrix
 from inkmill.operators.dictionaries import parse_lexicon_files
 from inkmill.operators.editions import failed_files, split_files
-from inkmill.operators.lines import annotate_lines
+from inkmill.operators.lines import BLOCK_KEY, annotate_lines, with_blocks
 from inkmill.operators.tokens import content_words
 from inkmill.session import side_by_side
+from inkmill.sources.bucketed import write_bucketed
 from inkmill.sources.folders import read_book_folder, read_lexicon_folder
 from inkmill.sources.library import Library
 from inkmill.sources.outputs import Release, StoredTable, new_release
@@ -94,9 +96,21 @@ def load_matrix(library: Library, output: str) -> Release:
     return release
 
 
+def bucket_corpus(library: Library, output: str, buckets: int | None = None) -> Release:
+    """Store each line once, numbered and in sorted buckets, for analyses that shuffle no text.
+
+    Buckets hold blocks, not works, so the longest work is spread like any other. To use the result,
+    name ``output`` as a library's ``corpus``. By default there is a bucket per shuffle partition.
+    """
+    lines = with_blocks(annotate_lines(library.lines()))
+    with new_release(library.spark, output) as release:
+        write_bucketed(release, "lines", lines, BLOCK_KEY, ["ord"], buckets)
+    return release
+
+
 def build_token_table(library: Library, output: str) -> Release:
     """Write ``tokens``: every word but the stop words, with its line, chapter and position."""
-    tokens = content_words(annotate_lines(library.lines()), library.table("stop_words"))
+    tokens = content_words(views.annotated_lines(library), library.table("stop_words"))
     with new_release(library.spark, output) as release:
         release.write("tokens", tokens.select("work_id", "linenumber", "chapter", "pos", "word"))
     return release

@@ -11,7 +11,7 @@ from inkmill.functions.numeric import flush_to_zero
 from inkmill.functions.text import WORD, words
 from inkmill.operators.dictionaries import score_weights
 from inkmill.operators.joins import join_on
-from inkmill.operators.lines import BLOCK_KEY, block_order, pack_lines
+from inkmill.operators.lines import BLOCK_KEY, block_order, pack_lines, without_metadata
 from inkmill.operators.ordering import last_before
 from inkmill.operators.ranking import top_n
 from inkmill.operators.sentiment import look_up
@@ -33,7 +33,7 @@ def word_pairs(lines: DataFrame) -> DataFrame:
     Pairs run across lines. They are made inside the blocks, and only each block's last word is
     passed on to the next, so a work of any length is spread over the cluster.
     """
-    blocks = pack_lines(lines.select("work_id", "ord", "text").where(F.col("text").rlike(WORD)))
+    blocks = pack_lines(without_metadata(lines).where(F.col("text").rlike(WORD)))
     text = F.array_join(F.sort_array("lines")["text"], " ")
     pairs = F.arrays_zip(*(F.slice("words", start, F.size("words") - 1) for start in (1, 2)))
     inner = blocks.select("work_id", words(text).alias("words"))

@@ -4,13 +4,15 @@
 copies. Operators first pack the lines into *blocks* of neighbouring ``ord`` values. That single
 shuffle drops the copies, restores reading order, and spreads even the longest work over the
 cluster. All else that a block needs to know is brought to it; the text doesn't move again.
+
+A table that is stored by block names each line's ``block``, and is packed without any shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import (
@@ -28,15 +30,26 @@ BLOCK_BITS = 12
 BLOCK_KEY = ["work_id", "block"]
 
 
+def with_blocks(lines: DataFrame) -> DataFrame:
+    """Add each line's ``block``, unless the table has it already."""
+    block = F.coalesce(F.shiftright("ord", BLOCK_BITS), F.lit(0))
+    return lines if "block" in lines.columns else lines.withColumn("block", block)
+
+
+def without_metadata(lines: DataFrame) -> DataFrame:
+    """The lines' texts and places, and nothing else."""
+    return with_blocks(lines).select(*BLOCK_KEY, "ord", "text")
+
+
 def pack_lines(lines: DataFrame) -> DataFrame:
     """One row per ``work_id, block`` with its different ``lines`` in an unsorted array.
 
     Copies are dropped before the shuffle as well as after it, however many there are.
     """
-    payload = [column for column in lines.columns if column not in ("work_id", "ord")]
+    payload = [column for column in lines.columns if column not in (*BLOCK_KEY, "ord")]
     return (
-        lines.where(F.col("work_id").isNotNull())
-        .groupBy("work_id", _block())
+        with_blocks(lines.where(F.col("work_id").isNotNull()))
+        .groupBy(*BLOCK_KEY)
         .agg(F.collect_set(F.struct("ord", *payload)).alias("lines"))
     )
 
@@ -48,7 +61,7 @@ def block_order(lines: DataFrame, columns: Sequence[str] = ("block",)) -> dict[s
     """
     if fits_one_task(lines):
         return dict.fromkeys(columns, 0)
-    return spans(lines.select("work_id", _block()), columns)
+    return spans(with_blocks(lines), columns)
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
@@ -139,10 +152,6 @@ def compare_chapter_rules(lines: DataFrame) -> DataFrame:
     return totals.withColumn("agree", F.least(*rules) == F.greatest(*rules))
 
 
-def _block() -> Column:
-    return F.coalesce(F.shiftright("ord", BLOCK_BITS), F.lit(0)).alias("block")
-
-
 def _catalogued_blocks(lines: DataFrame, catalog: DataFrame, how: str) -> DataFrame:
     if fits_broadcast(catalog):
         if how == "inner":

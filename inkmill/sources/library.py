@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill.sources.bucketed import read_bucketed
+from inkmill.sources.outputs import latest_release
+
 SCHEMAS = {
     "works": "work_id bigint, title string, author string, shelf string",
     "book_lines": "work_id bigint, ord bigint, text string, fetched_at timestamp_ntz",
@@ -29,10 +32,15 @@ FILES_PER_BATCH = 1000
 
 @dataclass(frozen=True)
 class Library:
-    """A folder in which each table is a Parquet file or directory called ``<table>.parquet``."""
+    """A folder in which each table is a Parquet file or directory called ``<table>.parquet``.
+
+    ``corpus`` may name the output of ``jobs.ingest.bucket_corpus``. The lines are then read from
+    there, as they stood when that job ran, and no analysis has to shuffle them.
+    """
 
     spark: SparkSession
     folder: str
+    corpus: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
@@ -48,8 +56,14 @@ class Library:
 
     def lines(self) -> DataFrame:
         """The corpus as ``work_id, ord, text``. A line can be stored more than once."""
+        if self.corpus:
+            return self.bucketed_lines().select("work_id", "block", "ord", "text")
         return self.table("book_lines").drop("fetched_at")
 
+    def bucketed_lines(self) -> DataFrame:
+        """The bucketed corpus: each line once, with ``block``, ``linenumber`` and ``chapter``."""
+        return read_bucketed(latest_release(self.spark, self.corpus), "lines")
+
     def catalog(self, attribute: str) -> DataFrame:
         """``work_id`` and one attribute, such as ``author``, for the works that have it."""
         return self.table("works").select("work_id", attribute).where(F.col(attribute).isNotNull())

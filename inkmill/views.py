@@ -20,19 +20,31 @@ def documents(library: Library) -> DataFrame:
     return use_all_cores(library.table("documents"), "doc_id")
 
 
+def unique_lines(library: Library) -> DataFrame:
+    """Each line of the corpus once."""
+    return library.lines().drop("block") if library.corpus else lines.unique_lines(library.lines())
+
+
+def annotated_lines(library: Library) -> DataFrame:
+    """Each line once, with its ``linenumber`` and ``chapter``."""
+    if library.corpus:
+        return library.bucketed_lines().drop("block")
+    return lines.annotate_lines(library.lines())
+
+
 def book_tokens(library: Library) -> DataFrame:
     """Every word of every work, stop words included."""
-    return tokens.tokenize_words(lines.unique_lines(library.lines()))
+    return tokens.tokenize_words(unique_lines(library))
 
 
 def annotated_tokens(library: Library) -> DataFrame:
     """``book_tokens`` with ``linenumber`` and ``chapter``; Spark skips the one that isn't used."""
-    return tokens.tokenize_words(lines.annotate_lines(library.lines()))
+    return tokens.tokenize_words(annotated_lines(library))
 
 
 def book_tallies(library: Library) -> DataFrame:
     """``book_tokens`` in bulk, for counts over the whole corpus."""
-    return tokens.tally_words(lines.unique_lines(library.lines()))
+    return tokens.tally_words(unique_lines(library))
 
 
 def word_counts(library: Library) -> DataFrame:
