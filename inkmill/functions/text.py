@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 # so that a freak word of any length cannot overflow the regex engine's stack.
 WORD = r"[\p{L}\p{M}\p{N}_]+(?:['’][\p{L}\p{M}\p{N}_]+)*+"
 
+# A word, or any other character but white space. Emoticons are then short phrases of such tokens.
+TOKEN = rf"{WORD}|\P{{IsWhite_Space}}"
+
+# A word as an abbreviation is spelled: with any full stops inside and after it, without emphasis.
+STOPPED_WORD = r"[\p{L}\p{M}\p{N}]++(?:['’.][\p{L}\p{M}\p{N}]++)*+\.*+"
+
 # The part of a word that is compared between authors: no emphasis marks, digits or accents.
 PLAIN_LETTERS = r"[a-z']+"
 
@@ -60,6 +66,13 @@ def sentence_pieces(text: Column | str) -> Column:
     return F.regexp_extract_all(spaced, F.lit(_SENTENCE), 0)
 
 
+def final_word(text: Column) -> Column:
+    """The lower-cased ``STOPPED_WORD`` that a text ends with, but for spaces; null if none."""
+    last = F.lower(F.substring_index(F.rtrim(text), " ", -1))
+    word = F.try_element_at(F.regexp_extract_all(last, F.lit(STOPPED_WORD), 0), F.lit(-1))
+    return F.when(last.endswith(word), word)
+
+
 def file_lines(content: Column) -> Column:
     """The lines of a file with LF or CRLF line ends; a final line end opens no further line."""
     return F.when(

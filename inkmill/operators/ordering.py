@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from inkmill.operators.joins import join_on
@@ -24,15 +24,23 @@ _TIER_SHIFTS = (42, 21, 0)
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
+# A fold of one's own is redone for every row of a window, so its windows hold 2**6 rows at most.
+_FOLD_BITS = 6
+
+Combine = Callable[[Column, Column], Column]
+
 
 class _Fold(NamedTuple):
-    running: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
+    running: Callable[[str, WindowSpec], Column]
+    combine: Combine
 
 
-_SUM = _Fold(F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+_SUM = _Fold(
+    lambda column, window: F.sum(column).over(window),
+    lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later),
+)
 _LAST = _Fold(
-    lambda column: F.last(column, ignorenulls=True),
+    lambda column, window: F.last(column, ignorenulls=True).over(window),
     lambda earlier, later: F.coalesce(later, earlier),
 )
 
@@ -56,6 +64,37 @@ def last_before(
     return _scan(parts, by, order, [column], _LAST)
 
 
+def fold_before(
+    parts: DataFrame,
+    by: Sequence[str],
+    order: Mapping[str, int],
+    column: str,
+    combine: Combine,
+    most_rows: int,
+) -> DataFrame:
+    """Like ``sums_before``, for any associative way to ``combine`` an earlier and a later value.
+
+    No group may have more than ``most_rows`` rows. The first row of a group gets a null.
+    """
+    nothing = F.lit(None).cast(parts.schema[column].dataType.simpleString())
+
+    def merge(earlier: Column, later: Column) -> Column:
+        return F.when(earlier.isNull(), later).when(later.isNull(), earlier).otherwise(
+            combine(earlier, later)
+        )
+
+    def running(name: str, window: WindowSpec) -> Column:
+        return F.aggregate(F.collect_list(name).over(window), nothing, merge)
+
+    shifts = range(_FOLD_BITS, max(0, most_rows - 1).bit_length(), _FOLD_BITS)
+    tiers = {f"_tier_{shift}": F.shiftright("_rows_before", shift) for shift in reversed(shifts)}
+    if tiers:
+        counted = sums_before(parts.withColumn("_rows", F.lit(1)), by, order, ["_rows"])
+        parts = counted.withColumns(tiers).drop("_rows", "_rows_before")
+    folded = _scan_tier(parts, by, list(tiers), list(order), [column], _Fold(running, merge))
+    return folded.drop(*tiers)
+
+
 def spans(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """Measure how far the smallest and the greatest value of each integer column lie apart."""
     extremes = frame.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
@@ -128,7 +167,7 @@ def _scan_tier(
     window = Window.partitionBy(*stretch).orderBy(*order)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     before = {column: f"{column}_before" for column in columns}
-    scanned = parts.withColumns({before[c]: fold.running(c).over(earlier) for c in columns})
+    scanned = parts.withColumns({before[c]: fold.running(c, earlier) for c in columns})
     if not tiers:
         return scanned
     totals = (
