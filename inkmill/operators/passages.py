@@ -8,7 +8,7 @@ before it ended. Only the pieces at the two edges of a block then need sewing to
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from inkmill.functions.text import (
     CHAPTER_DELIMITER,
     SENTENCE_CLOSERS,
     SENTENCE_START,
+    final_word,
     sentence_pieces,
 )
-from inkmill.operators.lines import BLOCK_KEY, block_order, pack_lines
+from inkmill.operators.lines import BLOCK_KEY, block_order, pack_lines, without_metadata
 from inkmill.operators.ordering import last_before, sums_before
+from inkmill.operators.skew import spread_join
 
 # How a block's last passage stands: unfinished, finished if a capital follows, or finished.
 _OPEN, _FULL_STOP, _CLOSED = 0, 1, 2
@@ -38,12 +40,20 @@ class _Rule:
     head_needs: Column
     # Null for a block that leaves the ending before it in force.
     ending: Column
+    # Adds the columns that the expressions above need to the packed blocks.
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
-def work_sentences(lines: DataFrame, between: tuple[int, int] | None = None) -> DataFrame:
+def work_sentences(
+    lines: DataFrame,
+    between: tuple[int, int] | None = None,
+    abbreviations: DataFrame | None = None,
+) -> DataFrame:
     """Split each work into ``pos, sentence``, lower-cased, with punctuation kept.
 
     With ``between``, a first and a last position, only the blocks that hold those are unpacked.
+    No sentence ends with an ``abbreviation`` of the given table, such as ``mr.``, unless a quote
+    or bracket closes after it.
     """
     has_text = F.trim("head") != ""
     capital = F.col("head").rlike(rf"\A *+{SENTENCE_START}")
@@ -56,6 +66,8 @@ def work_sentences(lines: DataFrame, between: tuple[int, int] | None = None) ->
         head_needs=F.when(capital, _FULL_STOP).when(has_text, _CLOSED),
         ending=F.when(has_text, ending),
     )
+    if abbreviations is not None:
+        rule = _sparing(rule, abbreviations)
     sentence = F.lower(F.trim("passage")).alias("sentence")
     return _passages(lines, rule, between).select("work_id", "pos", sentence)
 
@@ -78,6 +90,32 @@ def count_segments(lines: DataFrame, delimiter: str = CHAPTER_DELIMITER) -> Data
     return totals.where(F.col("chapters") > 0)
 
 
+def _sparing(rule: _Rule, abbreviations: DataFrame) -> _Rule:
+    """A sentence rule that runs on after abbreviations. Each block is sent only those it uses."""
+
+    def prepare(blocks: DataFrame) -> DataFrame:
+        pieces = blocks.select(*BLOCK_KEY, F.explode(_pieces(rule)).alias("piece"))
+        endings = pieces.select(*BLOCK_KEY, final_word(F.col("piece")).alias("abbreviation"))
+        known = abbreviations.select("abbreviation")
+        used = spread_join(endings.distinct(), known, ["abbreviation"], "left_semi")
+        used = used.groupBy(*BLOCK_KEY).agg(F.collect_list("abbreviation").alias("spared"))
+        return blocks.join(used.hint("shuffle_hash"), BLOCK_KEY, "left")
+
+    def runs_on(piece: Column) -> Column:
+        return F.array_contains("spared", final_word(piece))
+
+    def cut(text: Column) -> Column:
+        # The pieces hold no line feeds any more, so those can mark the breaks that remain.
+        def marked(piece: Column) -> Column:
+            return F.when(runs_on(piece), piece).otherwise(F.concat(piece, F.lit("\n")))
+
+        joined = F.array_join(F.transform(rule.cut(text), marked), "")
+        return F.split(F.rtrim(joined, F.lit("\n")), "\n")
+
+    ending = F.when(runs_on(F.col("tail")), _OPEN).otherwise(rule.ending)
+    return replace(rule, cut=cut, ending=ending, prepare=prepare)
+
+
 def _delimiter_rule(delimiter: str) -> _Rule:
     return _Rule(
         line_separator="\n",
@@ -89,8 +127,9 @@ def _delimiter_rule(delimiter: str) -> _Rule:
     )
 
 
-def _readable_blocks(lines: DataFrame) -> DataFrame:
-    return pack_lines(lines.select("work_id", "ord", "text").where(F.col("text").isNotNull()))
+def _readable_blocks(lines: DataFrame, rule: _Rule) -> DataFrame:
+    blocks = pack_lines(without_metadata(lines).where(F.col("text").isNotNull()))
+    return rule.prepare(blocks) if rule.prepare else blocks
 
 
 def _pieces(rule: _Rule) -> Column:
@@ -98,7 +137,7 @@ def _pieces(rule: _Rule) -> Column:
 
 
 def _cut_blocks(lines: DataFrame, rule: _Rule) -> DataFrame:
-    return _readable_blocks(lines).select(*BLOCK_KEY, _pieces(rule).alias("pieces"))
+    return _readable_blocks(lines, rule).withColumn("pieces", _pieces(rule)).drop("lines")
 
 
 def _later_pieces() -> Column:
@@ -145,7 +184,7 @@ def _passages(lines: DataFrame, rule: _Rule, between: tuple[int, int] | None = N
     head_pos = tail_pos - F.col("later")
     if between:
         wanted = offsets.where((tail_pos >= between[0]) & (head_pos <= between[1]))
-        placed = _readable_blocks(lines).join(wanted.hint("shuffle_hash"), BLOCK_KEY)
+        placed = _readable_blocks(lines, rule).join(wanted.hint("shuffle_hash"), BLOCK_KEY)
         placed = placed.withColumn("pieces", _pieces(rule))
     else:
         placed = blocks.join(offsets.hint("shuffle_hash"), ["block", "work_id"])

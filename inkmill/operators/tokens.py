@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import WORD, plain_letters, sentence_pieces, words
+from inkmill.functions.word_breaks import unicode_words
 from inkmill.operators.sizing import broadcast_if_small
 
 
@@ -16,7 +17,14 @@ def tokenize_words(texts: DataFrame, column: str = "text", pattern: str = WORD)
     return unnest(texts, column, words(column, pattern), "word")
 
 
-def tally_words(texts: DataFrame, by: Sequence[str] = (), column: str = "text") -> DataFrame:
+def tokenize_unicode_words(texts: DataFrame, column: str = "text") -> DataFrame:
+    """``tokenize_words`` at Unicode's word boundaries, which keep ``2.75`` or ``q.r.s`` whole."""
+    return unnest(texts, column, unicode_words(column), "word")
+
+
+def tally_words(
+    texts: DataFrame, by: Sequence[str] = (), column: str = "text", pattern: str = WORD
+) -> DataFrame:
     """Tokens in bulk: each ``word`` row stands for ``n`` occurrences, and a word can have several.
 
     Text is split at spaces and counted first, so the costly word pattern runs only on the
@@ -24,7 +32,7 @@ def tally_words(texts: DataFrame, by: Sequence[str] = (), column: str = "text")
     """
     pieces = texts.select(*by, F.explode(F.split(column, " ")).alias("piece"))
     counted = pieces.groupBy(*by, "piece").agg(F.count("*").alias("n"))
-    return counted.select(*by, F.explode(words("piece")).alias("word"), "n")
+    return counted.select(*by, F.explode(words("piece", pattern)).alias("word"), "n")
 
 
 def tokenize_sentences(texts: DataFrame, column: str = "text") -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill import views
+from inkmill.jobs.learning import split_sentences
 from inkmill.operators import lines, passages, tokens
 from inkmill.plans import sql_parts as sql
+from inkmill.segmentation.abbreviations import learn_abbreviations
 from inkmill.sources.library import Library
+from inkmill.sources.scratch import scratch_folder
 
 
 def corpus_by_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +82,11 @@ TOKENIZE_WORDS_SQL = f"""
     FROM (SELECT *, {sql.words_of("text")} AS items FROM documents)"""
 
 
+def unicode_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The books' words at Unicode's word boundaries, so that decimals and initials stay whole."""
+    return tokens.tokenize_unicode_words(views.unique_lines(Library(spark, folder)))
+
+
 def document_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sentence of the document collection."""
     documents = views.documents(Library(spark, folder))
@@ -98,6 +106,32 @@ def tokenize_sentences(spark: SparkSession, folder: str) -> DataFrame:
 TOKENIZE_SENTENCES_SQL = f"WITH {sql.SENTENCES} SELECT * FROM sentences"
 
 
+def learn_sentence_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every work's sentences, which run on after the abbreviations learned from the corpus."""
+    output = scratch_folder(spark, "sentences")
+    return split_sentences(Library(spark, folder), output).read("sentences")
+
+
+def corpus_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
+    """The words to which a full stop clings so firmly that they must be abbreviations."""
+    return learn_abbreviations(views.unique_lines(Library(spark, folder)))
+
+
+CORPUS_ABBREVIATIONS_SQL = rf"""
+    WITH {sql.LINES},
+    usage AS (
+        SELECT rtrim(use, '.') AS word, count(*) AS n,
+            count(*) FILTER (use = rtrim(use, '.') || '.') AS stopped
+        FROM (SELECT unnest(regexp_extract_all(
+                  lower(text), '[\pL\pM\pN]+(?:[''’.][\pL\pM\pN]+)*\.*')) AS use FROM lines)
+        GROUP BY word HAVING stopped > 0)
+    SELECT word || '.' AS abbreviation, n, stopped,
+        stopped * ln(0.99 / least(stopped / n, 0.5))
+            + (n - stopped) * ln(0.01 / (1 - least(stopped / n, 0.5))) AS evidence
+    FROM usage
+    WHERE regexp_matches(word, '\pL') AND evidence >= 3 + length(string_split(word, '.')[-1])"""
+
+
 def nth_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The second and third sentence of every work."""
     return passages.work_sentences(Library(spark, folder).lines(), between=(2, 3))

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from inkmill import views
 from inkmill.jobs.chosen_books import study_chosen_books
+from inkmill.jobs.learning import study_lexicon_expansion
 from inkmill.jobs.lexicon_study import study_uploaded_lexicons
 from inkmill.jobs.sentiment_study import study_sentiment
 from inkmill.operators import dictionaries, sentiment
 from inkmill.operators.matrix import sound_triplets
 from inkmill.operators.passages import work_sentences
+from inkmill.operators.ranking import top_n
+from inkmill.operators.sequences import concordance
 from inkmill.operators.sketches import approximate_quartiles
 from inkmill.operators.tokens import sum_tallies
 from inkmill.plans import sql_parts as sql
 from inkmill.sources.library import Library
-from inkmill.sources.scratch import scratch_folder
+from inkmill.sources.scratch import materialize, scratch_folder
 
 
 def emotion_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,6 +270,36 @@ def approx_sentiment_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return approximate_quartiles(shelved, "ratio", "shelf").withColumnRenamed("n", "chapters")
 
 
+def sentiment_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every use of the ten most used sentiment words, between the five words on either side."""
+    library = Library(spark, folder)
+    tallies, lexicon = views.book_tallies(library), library.lexicon("polarity")
+    counts = sum_tallies(sentiment.look_up(tallies, lexicon, "left_semi"))
+    keywords = materialize(top_n(counts, 10, "n", []))
+    return concordance(library.lines(), keywords)
+
+
+SENTIMENT_CONCORDANCE_SQL = f"""
+    WITH {sql.TOKENS},
+    keywords AS (
+        SELECT word FROM tokens
+        WHERE word IN (SELECT word FROM sentiment_words WHERE lexicon = 'polarity')
+        GROUP BY word QUALIFY rank() OVER (ORDER BY count(*) DESC) <= 10)
+    SELECT work_id, ord, pos, word,
+        coalesce(string_agg(word, ' ') OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '')
+            AS words_before,
+        coalesce(string_agg(word, ' ') OVER (w ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '')
+            AS words_after
+    FROM tokens WINDOW w AS (PARTITION BY work_id ORDER BY ord, pos)
+    QUALIFY word IN (FROM keywords)"""
+
+
+def lexicon_expansion_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Label the books' own words by the company they keep, with held-out entries as a test."""
+    output = scratch_folder(spark, "expansion")
+    return study_lexicon_expansion(Library(spark, folder), output).read("words")
+
+
 def book_sentiment_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole sentiment study and return its summary of every work."""
     output = scratch_folder(spark, "sentiment-study")
