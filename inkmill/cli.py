@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from inkmill.jobs import editions, ingest, topic_studies
+from inkmill.jobs import deliveries, editions, ingest, learning, topic_studies
 from inkmill.jobs.chosen_books import study_chosen_books
 from inkmill.jobs.lexicon_study import study_uploaded_lexicons
 from inkmill.jobs.sentiment_study import study_sentiment
@@ -25,13 +25,20 @@ JOBS = (
     study_sentiment,
     study_chosen_books,
     study_uploaded_lexicons,
+    learning.study_lexicon_expansion,
+    learning.segment_books,
+    learning.split_sentences,
     topic_studies.study_news_topics,
     topic_studies.study_chapter_topics,
     topic_studies.study_reading_lists,
     topic_studies.fit_news_model,
+    topic_studies.estimate_news_prior,
     topic_studies.build_chapter_matrix,
+    ingest.bucket_corpus,
     ingest.build_token_table,
     ingest.load_books,
+    deliveries.load_book_bodies,
+    deliveries.load_dump,
     ingest.load_lexicons,
     ingest.load_matrix,
     editions.update_corpus,
@@ -55,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "library" not in options:
         command()
         return
-    library = Library(build_session(), options.pop("library"))
+    library = Library(build_session(), options.pop("library"), options.pop("corpus", None))
     every = options.pop("every", None)
     result = command(library, **options)
     if isinstance(result, Release):
@@ -121,6 +128,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
         )
     if job in STREAMS:
         parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    else:
+        parser.add_argument("--corpus", help="read the lines from this output of bucket-corpus")
 
 
 def _summary(function: Callable) -> str:
