@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from inkmill.topics.corpus import Corpus
 from inkmill.topics.evaluation import match_topics
 from inkmill.topics.lda import LdaSettings, TopicModel, fit_topics
 
+REFIT_GROWTH = 2.0
+
 _LEDGER_SCHEMA = "document bigint, term string, n bigint, counts array<double>"
 
 
@@ -27,17 +30,21 @@ def current_model(spark: SparkSession, output: str) -> TopicModel:
     return TopicModel.load(latest_release(spark, f"{output}/model"))
 
 
-def learn_topics(triplets: DataFrame, output: str, settings: LdaSettings) -> StreamJob:
+def learn_topics(
+    triplets: DataFrame, output: str, settings: LdaSettings, refit_growth: float = REFIT_GROWTH
+) -> StreamJob:
     """Keep a model of all rows so far, in whatever order they come; the result is its beta.
 
     A batch has the documents that it touches inferred again, whole, and their new counts replace
-    their old ones. Whenever the number of words passes a power of two, the model is fitted afresh
-    under the same topic numbers. So a poor start doesn't last, and all refits together cost no more
-    than twice the last.
+    their old ones. Whenever the number of words passes a power of ``refit_growth``, the model is
+    fitted afresh under the same topic numbers, so that a poor start doesn't last. At 2, all refits
+    together cost about twice the last. At 1 every batch is a fit, and at infinity only the first.
     """
+    if not refit_growth >= 1:
+        raise ValueError(f"refit_growth must be at least 1, not {refit_growth}")
     spark = triplets.sparkSession
     ledger = StoredTable(spark, f"{output}/cells", _LEDGER_SCHEMA, ["document"])
-    learner = _Learner(ledger, f"{output}/model", settings)
+    learner = _Learner(ledger, f"{output}/model", settings, refit_growth)
 
     def read() -> DataFrame:
         if not releases(spark, learner.folder):
@@ -47,6 +54,14 @@ def learn_topics(triplets: DataFrame, output: str, settings: LdaSettings) -> Str
     return StreamJob(sound_triplets(triplets), output, learner.learn, read)
 
 
+def is_refit_due(words_before: int, words_after: int, growth: float) -> bool:
+    """Whether a batch is the first, or takes the number of words past a power of ``growth``."""
+    if not words_before or growth == 1:
+        return True
+    before, after = (math.log2(words) // math.log2(growth) for words in (words_before, words_after))
+    return after > before
+
+
 @dataclass(frozen=True)
 class _Learner:
     """The model in ``folder`` is the sum of the ``ledger``, which has each cell's topic counts."""
@@ -54,6 +69,7 @@ class _Learner:
     ledger: StoredTable
     folder: str
     settings: LdaSettings
+    refit_growth: float
 
     def learn(self, batch: DataFrame, number: int) -> None:
         """Write the ledger, then the model. A repeated batch starts from the same old ledger."""
@@ -63,7 +79,7 @@ class _Learner:
             return
         model = TopicModel.load(stored[-1]) if stored else None
         words = _words(model) if model else 0
-        refit = (words + added).bit_length() > words.bit_length()
+        refit = is_refit_due(words, words + added, self.refit_growth)
         earlier = self.ledger.read(as_of=number - 1)
         if not refit:
             touched = materialize(batch.select("document").distinct())

@@ -48,8 +48,12 @@ def watch_file_topics(library: Library, output: str) -> StreamJob:
 
 
 def watch_news_topics(
-    library: Library, output: str, topics: int = NEWS_TOPICS, seed: int = SEED
+    library: Library,
+    output: str,
+    topics: int = NEWS_TOPICS,
+    seed: int = SEED,
+    refit_growth: float = learning.REFIT_GROWTH,
 ) -> StreamJob:
-    """Keep a topic model learning as news arrives."""
+    """Keep a topic model learning as news arrives, and refit it as the news grows by a factor."""
     settings = LdaSettings(topics, seed)
-    return learning.learn_topics(library.stream("news_terms"), output, settings)
+    return learning.learn_topics(library.stream("news_terms"), output, settings, refit_growth)

@@ -188,3 +188,11 @@ def test_a_model_learns_from_shuffled_rows_across_a_stop(spark, tmp_path):
     shares = (dict(rows(m.gamma(corpus).where("topic = 1").drop("topic"))) for m in (first, last))
     early, final = shares
     assert sum((early[d] > 0.5) == (final[d] > 0.5) for d in final) > 0.9 * len(final)
+
+
+@pytest.mark.parametrize(
+    "growth, expected",
+    [(1, list(range(1, 31))), (2, [1, 2, 4, 8, 16]), (5, [1, 5, 25]), (float("inf"), [1])],
+)
+def test_the_caller_sets_how_often_a_model_is_refitted(growth, expected):
+    assert [n for n in range(1, 31) if learning.is_refit_due(n - 1, n, growth)] == expected
