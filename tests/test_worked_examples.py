@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import log2, log10, sqrt
+from math import log, log2, log10, sqrt
 
 import pytest
 
@@ -127,6 +127,63 @@ EXPECTED = {
     ],
 }
 
+# A second library, for the queries that look at several words together.
+PHRASE_LINES = [
+    (1, 1, "Chapter 1"),
+    *[(1, 2, "Not good, not")] * 2,
+    (1, 9000, "bad; the good"),
+    (2, 1, "Chapter 1: good"),
+]
+PHRASE_TABLES = {
+    "book_lines": [(*line, odd_library.START) for line in PHRASE_LINES],
+    "works": [(1, "A", None, "Sea"), (2, "B", None, None)],
+    "stop_words": [("the", "brief"), ("1", "brief")],
+    "word_scores": [("good", 2), ("good", 1), ("bad", -3)],
+    "lexicon_files": [
+        (1, "scored", "Good\t2\r\ngood\t+1\n# bad\t-1\nbad\t9"),
+        (2, "labelled", "bad\tnegative\nnot\tfear"),
+        (3, "stop", "the\nthe"),
+    ],
+    "news_terms": [
+        *((document, "sea", 1) for document in range(1, 7)),
+        *((document, "ship", 2) for document in range(2, 7)),
+        *((document, "road", 1) for document in range(6, 11)),
+        *[(6, "ship", 2), (6, "gone", 0)],
+    ],
+    "model_terms": [(1, "good", 0.5), (1, "bad", 0.3), (1, "unused", 0.2), (2, "bad", 1.0)],
+}
+ONLY_IN_WORK_1 = [("bad", 1), ("not", 2), ("the", 1)]
+
+PHRASES_EXPECTED = {
+    "work_tf_idf": [
+        *((1, word, n, n / 8, 0.0, 0.0) for word, n in [("1", 1), ("chapter", 1), ("good", 2)]),
+        *((1, word, n, n / 8, log(2), n / 8 * log(2)) for word, n in ONLY_IN_WORK_1),
+        *((2, word, 1, 1 / 3, 0.0, 0.0) for word in ("1", "chapter", "good")),
+    ],
+    "uploaded_lexicon_study": [
+        (1, "Sea", 2, 2 / 8, 6),
+        (1, None, 1, 1 / 3, 3),
+        (2, "Sea", 3, 3 / 8, -1),
+        (3, "Sea", 1, 1 / 8, None),
+    ],
+    "bigram_collocations": [
+        ("not", "good", 1, 1, log2(3 / 2)),
+        ("good", "not", 1, 1, log2(3)),
+        ("not", "bad", 1, 1, log2(3 / 2)),
+    ],
+    "negated_sentiment": [("not", "good", 1, 1 / 3, 3), ("not", "bad", 1, 1.0, -3)],
+    "term_associations": [
+        (term, partner, 5, (10 * 5 - 6 * 5) / sqrt(6 * 4 * 5 * 5), 1)
+        for term, partner in [("sea", "ship"), ("ship", "sea")]
+    ],
+    "topic_coherence": [(1, 3, 3, (log(2 / 2) + log(1 / 2) + log(1 / 1)) / 3), (2, 1, 0, None)],
+    "inspect_document": [
+        ("ship", 4, 4 / 6, 5, 12 / 23),
+        ("sea", 1, 1 / 6, 6, 6 / 23),
+        ("road", 1, 1 / 6, 5, 5 / 23),
+    ],
+}
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
@@ -138,6 +195,12 @@ def test_the_rows_are_those_worked_out(spark, folder, name):
     assert_same_rows(rows(all_queries()[name](spark, folder)), EXPECTED[name])
 
 
+@pytest.mark.parametrize("name", PHRASES_EXPECTED)
+def test_the_rows_about_several_words_are_those_worked_out(spark, tmp_path, name):
+    found = all_queries()[name](spark, odd_library.write(tmp_path, PHRASE_TABLES))
+    assert_same_rows(rows(found), PHRASES_EXPECTED[name])
+
+
 def test_books_can_be_chosen_by_one_title_and_by_ids(spark, folder, tmp_path):
     release = study_chosen_books(Library(spark, folder), str(tmp_path), "Empty", [2, 2, 5, 99])
     assert rows(release.read("sections")) == [
