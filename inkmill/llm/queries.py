@@ -87,7 +87,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in a repeated run of 35, and a digest of the others."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cleaned = substrings.remove_repeats(docs)
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
+    text = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(text, r"[\x09-\x0D]\s*| \s+", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
@@ -114,11 +115,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page as it reads back from web archives in which repeated payloads are revisits."""
+    """Every page as it reads back from web archives in which repeated payloads are revisits.
+
+    ``error`` is null unless a record was damaged on its way.
+    """
     pages = read_table(spark, folder, "pages")
     packages = archives.write_packages(pages, scratch_folder(spark, "archives"))
     records = archives.resolve_revisits(archives.read_records(archives.locate_records(packages)))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"
+    )
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

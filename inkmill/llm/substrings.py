@@ -6,13 +6,14 @@
 3. Where different stretches share an anchor, as at the ends of a repeat, their windows are compared
    one by one.
 
-Words are compared by 128 bits of hashes. A task sends each anchor one row per slice of text at
-most, so a passage that is in every document makes no hot key.
+Words are compared by 64-bit hashes under a key that is new in every run, so different windows count
+as equal only by a chance of about one in 2**64.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import blobs, changes, covered, list_lengths, lists, mix, text_slices
 from inkmill.llm.recompression import anchors
-from inkmill.llm.words import SpanHasher, Words
+from inkmill.llm.words import SpanHasher, Words, new_secret
 from inkmill.llm.workspace import keep, workspace
 from inkmill.operators.sizing import use_all_cores
 
@@ -47,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     ``n_removed`` and the ``removed`` spans, whose ``start`` counts words from 0.
 
     Every row is returned. A null text stays null and has no words. Repeated rows are repeats of one
-    another, ``doc_id`` may be null or shared, and columns with the added names are replaced.
+    another, ``doc_id`` may be null or shared, and columns with the added names are replaced. An
+    empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -58,9 +60,10 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     )
     texts = keyed.select(*_ROW_KEY, F.col("row.text").alias("text"))
     with workspace(docs.sparkSession) as store:
-        stretches = store(_compared(use_all_cores(texts, "row_id"), _stretches, window))
+        options = {"window": window, "secret": new_secret()}
+        stretches = store(_compared(use_all_cores(texts, "row_id"), partial(_stretches, **options)))
         in_doubt = texts.join(_starts_by_row(stretches.where("contested")), _ROW_KEY)
-        windows = _compared(in_doubt, _single_windows, window)
+        windows = _compared(in_doubt, partial(_single_windows, **options))
         repeats = keep(_starts_by_row(stretches.unionByName(windows).where("repeated")))
 
     @F.arrow_udf(_CUT_SCHEMA)
@@ -77,13 +80,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     return cuts.select(row.alias("row")).select("row.*")
 
 
-def _compared(
-    texts: DataFrame, claim: Callable[[pa.RecordBatch, int], pa.RecordBatch], window: int
-) -> DataFrame:
+def _compared(texts: DataFrame, claim: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """The claims that are ``repeated``, and one of each content under a ``contested`` key."""
     # Sorting makes a task that runs again cut the same slices, and so send the same rows.
     claims = texts.sortWithinPartitions(*_ROW_KEY).mapInArrow(
-        lambda batches: (claim(batch, window) for batch in text_slices(batches)), _CLAIM_SCHEMA
+        lambda batches: map(claim, text_slices(batches)), _CLAIM_SCHEMA
     )
     by_key = Window.partitionBy("key").orderBy("content")
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -106,10 +107,10 @@ def _starts_by_row(claims: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _stretches(batch: pa.RecordBatch, window: int, secret: int) -> pa.RecordBatch:
     """A claim per anchor in the batch, on the windows from the first to the last that chose it."""
     words = Words(batch["text"])
-    hashes, starts = words.hashes(), words.window_starts(window)
+    hashes, starts = words.hashes(secret), words.window_starts(window)
     symbols, chosen = anchors(hashes, window)
     chosen = chosen[starts]
     first, last = np.full(len(symbols.names), len(words)), np.full(len(symbols.names), -1)
@@ -123,10 +124,10 @@ def _stretches(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return _claims(batch, words, first, last - first + 1, key, span(first, last + window))
 
 
-def _single_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _single_windows(batch: pa.RecordBatch, window: int, secret: int) -> pa.RecordBatch:
     """A claim on each window among the rows' ``starts``."""
     words = Words(batch["text"])
-    hashes, first = words.hashes(), np.flatnonzero(_marked(words, batch["starts"], 1))
+    hashes, first = words.hashes(secret), np.flatnonzero(_marked(words, batch["starts"], 1))
     key, content = (SpanHasher(hashes, seed)(first, first + window) for seed in (0, 1))
     return _claims(batch, words, first, np.ones_like(first), key, content)
 

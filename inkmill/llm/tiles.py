@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from inkmill.llm.arrays import changes, offsets_of, ranges, raw_bytes
-from inkmill.llm.words import SpanHasher, Words
+from inkmill.llm.words import SpanHasher, Words, new_secret
 
 _SIGNATURE_BITS_PER_SHINGLE = 4
 
@@ -21,6 +21,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 75
+    secret: int = field(default_factory=new_secret, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -44,7 +45,8 @@ class Similarity:
         width = words.counts.clip(1, self.words)
         counts = words.counts - width + 1
         starts = ranges(words.offsets[:-1], counts)
-        shingles = SpanHasher(words.hashes())(starts, starts + np.repeat(width, counts))
+        span = SpanHasher(words.hashes(self.secret))
+        shingles = span(starts, starts + np.repeat(width, counts))
         offsets = offsets_of(counts)
         for start, end in pairwise(offsets.tolist()):
             shingles[start:end].sort()

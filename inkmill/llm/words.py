@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,11 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
+def new_secret() -> int:
+    """A key for ``Words.hashes`` that no author of a text can foresee."""
+    return secrets.randbits(64)
+
+
 class Words:
     """Runs of anything but ``WHITE_SPACE``. A null text has none.
 
@@ -34,18 +41,23 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, which is read eight bytes at a time."""
+    def hashes(self, secret: int) -> np.ndarray:
+        """A 64-bit hash of each whole word, which is read eight bytes at a time.
+
+        Whoever knows the ``secret`` can craft words that collide, so each run draws a new one.
+        """
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
+
+        def scrambled(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            mask = mix(left.view(np.uint64) + np.uint64(secret))
+            return mix(mix((eights[starts] & _LOW_BYTES[left.clip(max=8)]) ^ mask) + mask)
+
         lengths = self.ends - self.starts
-        heads = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = heads + lengths.view(np.uint64) * np.uint64(_GOLDEN_RATIO)
-        long = np.flatnonzero(lengths > 8)
+        hashes, long = scrambled(self.starts, lengths), np.flatnonzero(lengths > 8)
         loads = (lengths[long] - 1) >> 3
         owner, place = np.repeat(long, loads), 8 * ranges(np.ones_like(loads), loads)
-        rest = eights[self.starts[owner] + place] & _LOW_BYTES[(lengths[owner] - place).clip(max=8)]
-        np.add.at(hashes, owner, mix(rest + place.view(np.uint64) * np.uint64(_GOLDEN_RATIO)))
+        np.add.at(hashes, owner, scrambled(self.starts[owner] + place, lengths[owner] - place))
         return mix(hashes)
 
     def window_starts(self, size: int) -> np.ndarray:

@@ -28,6 +28,9 @@ AWKWARD_TEXTS = [
     "a" * 5000 + " " * 5000 + "'" * 5000 + "s",
 ]
 
+# Crafted for the tests: two words that a hash which merely adds up their halves takes for equal.
+LOOKALIKES = ["axaaiaazckyaupds", "zaigaajauetwzgmm"]
+
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Random words."""

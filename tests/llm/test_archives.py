@@ -13,7 +13,7 @@ import pytest
 from inkmill.llm import archives, queries
 from inkmill.llm.zip_directory import members
 from tests.helpers import rows, sample_library
-from tests.llm.helpers import prose, sample_rows
+from tests.llm.helpers import AWKWARD_TEXTS, prose, sample_rows, write_tables
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -120,5 +120,16 @@ def test_foreign_packages_with_compressed_indexes_and_damage(spark, tmp_path):
 
 def test_the_query_returns_every_page(spark):
     pages = sorted(sample_rows("sf0.01", "pages", "page_id", "html"))
-    expected = [(n, len(html.encode()), digest(html), "response", None) for n, html in pages]
+    expected = [(n, len(html.encode()), digest(html), "response", None, None) for n, html in pages]
     assert rows(queries.archive_round_trip(spark, sample_library("sf0.01"))) == expected
+
+
+def test_the_query_on_odd_rows(spark, tmp_path, nothing_is_small):
+    pages = [(page_id, text, text) for page_id, text in enumerate(AWKWARD_TEXTS * 2)]
+    expected = []
+    for page_id, _, html in pages:
+        first = min(n for n, _, other in pages if (other or "") == (html or ""))
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len((html or "").encode()), digest(html), *kind, None))
+    folder = write_tables(spark, tmp_path, pages=(pages, PAGES))
+    assert rows(queries.archive_round_trip(spark, folder)) == expected

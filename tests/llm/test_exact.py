@@ -1,6 +1,8 @@
 """Exact deduplication, and the Bloom filter in front of it."""
 
+import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from inkmill.llm.exact import (
     exact_duplicates,
 )
 from tests.helpers import assert_matches_sql, rows, sample_library
-from tests.llm.helpers import DOCUMENTS, plan_of
+from tests.llm.helpers import AWKWARD_TEXTS, DOCUMENTS, plan_of, words_of, write_tables
 
 ROWS = [
     (1, "ab"),
@@ -73,3 +75,16 @@ def test_the_filter_lets_nearly_all_single_rows_through(spark):
 def test_the_query_matches_its_sql(spark, odd_folder, scale):
     folder = sample_library(scale) if scale else odd_folder
     assert assert_matches_sql(queries.exact_copies(spark, folder), folder, EXACT_DUPLICATES_SQL)
+
+
+def test_the_query_equals_comparing_every_two_texts(spark, tmp_path):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abé \n\x0b\xa0", k=chance.randrange(9))) for _ in range(600)]
+    docs, expected = list(enumerate(texts + AWKWARD_TEXTS * 2)), []
+    plain = ["".join(words_of(text)) for _, text in docs]
+    for doc_id, _ in docs:
+        equal = [(-len(text or ""), other) for other, text in docs if plain[other] == plain[doc_id]]
+        best, digest = min(equal)[1], sha256(plain[doc_id].encode()).hexdigest()
+        expected.append((doc_id, best, len(equal), best == doc_id, digest))
+    folder = write_tables(spark, tmp_path, documents=(docs, DOCUMENTS))
+    assert rows(queries.exact_copies(spark, folder)) == expected

@@ -13,10 +13,12 @@ from tests.helpers import rows, sample_library
 from tests.llm.helpers import (
     AWKWARD_TEXTS,
     DOCUMENTS,
+    LOOKALIKES,
     all_pairs_components,
     edited,
     prose,
     sample_rows,
+    write_tables,
 )
 
 
@@ -63,3 +65,9 @@ def test_the_query_finds_the_sample_copies(spark):
     expected = all_pairs_components(sample_rows("sf0.001", "documents", "doc_id", "text"))
     assert any(doc_id != component for doc_id, _, component in expected)
     assert rows(queries.near_copies(spark, sample_library("sf0.001"))) == expected
+
+
+def test_the_query_on_odd_rows(spark, tmp_path):
+    docs = list(enumerate([*AWKWARD_TEXTS * 2, *LOOKALIKES]))
+    folder = write_tables(spark, tmp_path, documents=(docs, DOCUMENTS))
+    assert rows(queries.near_copies(spark, folder)) == all_pairs_components(docs)

@@ -17,17 +17,19 @@ from tests.helpers import rows, sample_library, session_settings
 from tests.llm.helpers import (
     AWKWARD_TEXTS,
     DOCUMENTS,
+    LOOKALIKES,
     edited,
     prose,
     sample_rows,
     words_of,
     words_outside_repeats,
+    write_tables,
 )
 
 
 def test_words_hash_alike_only_if_all_their_bytes_are_alike():
     words = [a * n + b + a * m for a in "a\0" for b in "bé" for n in range(20) for m in range(20)]
-    hashes = Words(pa.array([" ".join(words), None, "\n".join(words)])).hashes().tolist()
+    hashes = Words(pa.array([" ".join(words), None, "\n".join(words)])).hashes(7).tolist()
     assert hashes[: len(words)] == hashes[len(words) :]
     assert len(set(hashes)) == len(set(words))
 
@@ -90,10 +92,21 @@ def test_shared_and_null_ids_and_clashing_columns(spark):
     ]
 
 
+def digested(docs: list[tuple]) -> list[tuple]:
+    expected = []
+    for (doc_id, text), kept in zip(docs, words_outside_repeats([text for _, text in docs], 35)):
+        n_words, digest = len(words_of(text)), sha256(" ".join(kept).encode()).hexdigest()
+        expected.append((doc_id, n_words, n_words - len(kept), digest))
+    return sorted(expected)
+
+
 def test_the_query_digests_what_is_kept(spark):
-    ids, texts = zip(*sample_rows("sf0.01", "documents", "doc_id", "text"))
-    expected = [
-        (doc_id, n := len(words_of(text)), n - len(kept), sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, text, kept in zip(ids, texts, words_outside_repeats(texts, 35))
-    ]
-    assert rows(queries.repeated_passages(spark, sample_library("sf0.01"))) == sorted(expected)
+    expected = digested(sample_rows("sf0.01", "documents", "doc_id", "text"))
+    assert rows(queries.repeated_passages(spark, sample_library("sf0.01"))) == expected
+
+
+def test_the_query_on_odd_rows(spark, tmp_path):
+    texts = [*AWKWARD_TEXTS * 2, prose(1, 50), f"\tx\n{prose(1, 40)} \r\ny "]
+    docs = list(enumerate([*texts, *(f"{prose(2, 34)} {word}" for word in LOOKALIKES)]))
+    folder = write_tables(spark, tmp_path, documents=(docs, DOCUMENTS))
+    assert rows(queries.repeated_passages(spark, folder)) == digested(docs)
