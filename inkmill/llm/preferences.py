@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from inkmill.llm.arrays import bounded_runs, list_lengths, lists, offsets_of
 from inkmill.llm.tokens import ChunkedEncoder, equivalent_ranks, library_encoder, ship_tokenizer
 from inkmill.llm.workspace import keep
+from inkmill.operators.ordering import number_rows
 from inkmill.operators.sizing import broadcast_if_small
 
 SIDES = ("chosen", "rejected")
 SECTIONS = ("prompt", *SIDES)
 
+TURNS_PER_ROW = 1024
+
 # Pairs with about this much text are tokenized at a time.
 _SLICE_BYTES = 8 << 20
 
@@ -42,36 +45,41 @@ def stack_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     return first.union(second)
 
 
-def split_preferences(turns: DataFrame, turns_per_row: int = 1024) -> DataFrame:
+def split_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
     """Per ``conv_id`` and ``part``: the ``prompt``, ``chosen`` and ``rejected`` lists of turns.
 
-    The input is ``conv_id, side, turn, role, text``, where the side is ``chosen`` or ``rejected``
-    and turns are numbered from 0 or 1. The prompt is the sides' longest common prefix of turns
-    equal in role and text. A pair is one row, part 0, and its text is shuffled once. If it has more
-    than ``turns_per_row`` turns, its repeated rows are dropped first and each list continues in the
-    following parts, so that no task has to hold a whole conversation.
+    The input is ``conv_id, side, turn, role, text``, where the side is ``chosen`` or ``rejected``.
+    ``turn`` only orders a side, so the two may be numbered differently and with gaps. The prompt is
+    their longest common prefix of turns equal in role and text. A pair is one row, part 0, and its
+    text is shuffled once. If a side has more than ``turns_per_row`` turns, each list continues in
+    the following parts, so that no task has to hold a whole conversation.
 
     Equal conversations have empty completions, and a missing side is an empty conversation. A null
     text is empty, a null turn comes first, and a row without an id or a known side belongs to no
     pair. Of rows with the same turn number, the greatest role and text counts. Other columns are
-    ignored.
+    ignored, and an empty table gives no rows.
     """
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     turns = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).select(
         "conv_id",
-        F.expr(f"coalesce(cast(turn AS bigint), 0) div {turns_per_row:d}").alias("part"),
+        F.lit(0).cast("bigint").alias("part"),
         "side",
         F.col("turn").cast("bigint"),
         F.struct(F.make_valid_utf8("role").alias("role"), text).alias("said"),
     )
-    is_long = F.max(F.col("part") != 0) | (F.count("*") > len(SIDES) * turns_per_row)
+    is_long = F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)) > turns_per_row
     long_pairs = turns.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long")
     long_pairs = broadcast_if_small(keep(long_pairs.select("conv_id")))
-    long_turns = keep(
+    long_turns = (
         turns.join(long_pairs, "conv_id", "left_semi")
-        .groupBy("conv_id", "part", "side", "turn")
+        .groupBy("conv_id", "side", "turn")
         .agg(F.max("said").alias("said"))
     )
+    long_turns = keep(
+        number_rows(long_turns, ["turn"], "rank", ["conv_id", "side"])
+        .withColumn("part", F.expr(f"(rank - 1) div {turns_per_row:d}"))
+        .drop("rank")
+    )
     forks = keep(
         _parts(long_turns)
         .where("chosen != rejected")
@@ -95,7 +103,10 @@ def split_preferences(turns: DataFrame, turns_per_row: int = 1024) -> DataFrame:
 
 
 def format_preferences(
-    turns: DataFrame, tokenizer: str, template: ChatTemplate = ChatTemplate()
+    turns: DataFrame,
+    tokenizer: str,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
     """Render and tokenize the ``split_preferences``, which also says how odd rows are treated.
 
@@ -131,7 +142,7 @@ def format_preferences(
     def rendered(turn: Column) -> Column:
         return F.concat(turn.header, turn.text, F.lit(template.footer))
 
-    pairs = split_preferences(turns)
+    pairs = split_preferences(turns, turns_per_row)
     pairs = pairs.withColumns({section: F.transform(section, framed) for section in SECTIONS})
     added = (f"{section}_ids array<int>, {section}_mask array<boolean>" for section in SECTIONS)
     return (

@@ -1,5 +1,8 @@
 """Prompts, completions and masks of preference pairs. All chat turns are made up for the tests."""
 
+import random
+from itertools import takewhile
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +42,29 @@ def test_the_prompt_is_the_longest_common_prefix(spark, turns_per_row):
     assert found == expected
 
 
+def test_any_numbering_of_the_sides_renders_like_the_plain_lists(spark, at_both_sizes):
+    chance = random.Random(0)
+
+    def chat(length: int) -> list[tuple]:
+        return [(chance.choice(["user", "assistant"]), chance.choice("ab")) for _ in range(length)]
+
+    pairs = [[start + chat(chance.randrange(4)) for _ in range(2)] for start in map(chat, [1, 3] * 20)]
+    pairs += [[start + chat(n) for n in (700, 2)] for start in map(chat, [1023, 1024, 1400])]
+    sides = [
+        [(n, first + gap * at, *turn) for n, pair in enumerate(pairs) for at, turn in enumerate(pair[s])]
+        for s, (first, gap) in enumerate([(1, 1), (-5000, 2000)])
+    ]
+    turns = stack_sides(*(spark.createDataFrame(side, TURNS) for side in sides))
+    found = sorted(format_preferences(turns, tokenizer_file(BYTE_BPE)).collect())
+    for conv_id, (chosen, rejected) in enumerate(pairs):
+        parts = [row for row in found if row.conv_id == conv_id]
+        assert len(parts) == -(-max(len(chosen), len(rejected)) // 1024)
+        common = len(list(takewhile(lambda both: both[0] == both[1], zip(chosen, rejected))))
+        for name, said in zip(SECTIONS, (chosen[:common], chosen[common:], rejected[common:])):
+            expected = "".join(f"<|{role}|>\n{text}<|endoftext|>" for role, text in said)
+            assert "".join(row[name] for row in parts) == expected
+
+
 def test_only_the_replies_of_the_completions_are_learned(spark):
     start = [(1, None, None, None), (1, 0, "user", "Hi <|endoftext|>"), (None, 0, "user", "lost")]
     better = [(1, 1, "assistant", "Hello!"), (1, 2, "user", "Bye"), (1, 3, "assistant", "Adieu")]
