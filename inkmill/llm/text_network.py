@@ -141,7 +141,12 @@ class TextNetwork:
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, class_sizes: Mapping[bool, int], steps: int, seed: int
+    texts: pa.Array,
+    labels: np.ndarray,
+    class_sizes: Mapping[bool, int],
+    steps: int,
+    seed: int,
+    copied_share: float | None,
 ) -> TextNetwork | None:
     """Fit a network to texts with boolean labels, or return None if a class has no example.
 
@@ -150,7 +155,7 @@ def train(
     The prior comes from the ``class_sizes`` of the table that the texts were drawn from.
     """
     reading, random = Reading(texts), np.random.default_rng(seed)
-    novel = _novel_texts(reading)
+    novel = _novel_texts(reading, copied_share)
     positive, negative = novel[labels[novel]], novel[~labels[novel]]
     if not len(positive) or not len(negative):
         return None
@@ -189,7 +194,7 @@ def _character_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets * len(_GRAM_BYTES), grams.ravel()
 
 
-def _novel_texts(reading: Reading) -> np.ndarray:
+def _novel_texts(reading: Reading, copied_share: float | None) -> np.ndarray:
     """The texts that aren't mostly copied from earlier ones, whose chance words would stand out."""
     span = SpanHasher(mix(reading.tokens.astype(np.uint64) + np.uint64(1)))
     seen, novel = np.zeros(16 * len(reading.tokens) + 1, bool), []
@@ -197,7 +202,7 @@ def _novel_texts(reading: Reading) -> np.ndarray:
         if start < end:
             firsts = np.arange(start, max(start + 1, end - 4))
             shingles = span(firsts, (firsts + 5).clip(max=end)) % np.uint64(len(seen))
-            if seen[shingles].mean() < 0.5:
+            if copied_share is None or seen[shingles].mean() < copied_share:
                 novel.append(text)
             seen[shingles] = True
     return np.array(novel, np.int64)

@@ -20,10 +20,16 @@ from inkmill.llm.workspace import workspace
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The sample has ``documents_per_class`` and ``bytes_per_class`` of whole texts at most."""
+    """The sample has ``documents_per_class`` and ``bytes_per_class`` of whole texts at most.
+
+    A sampled text is passed over if the ``copied_share`` of its five-word shingles came earlier, in
+    either class, since the chance words of near copies would pass for signs of a class. With None,
+    every sampled text is learned from; choose that if the toxic examples are edits of clean ones.
+    """
 
     documents_per_class: int = 2000
     bytes_per_class: int = 4 << 20
+    copied_share: float | None = 0.5
     steps: int = 450
     seed: int = 0
 
@@ -39,6 +45,7 @@ class ToxicityModel:
 
         All windows of a text are scored, however long it is. A text that is null or has no words
         scores 0, repeated rows score alike, and a column already called ``output`` is replaced.
+        An empty table gives no rows.
         """
         return docs.withColumn(output, self._scores(docs.sparkSession))
 
@@ -65,9 +72,10 @@ def fit_toxicity(
     """Train on ``doc_id, text`` with ``labels`` of ``doc_id, toxic``, where any but 0 is toxic.
 
     The sample is drawn by a hash of the text, so copies count once and partitioning doesn't matter.
-    A text is toxic if any of its labels says so. Rows with a null id, text or label teach nothing,
-    and other columns are ignored. The class prior is counted over all labelled texts, so the
-    sample's bounds don't shift what a score means.
+    A text is toxic if any of its labels says so. Rows without an id, a label or words teach
+    nothing, and other columns are ignored. The class prior is counted over all labelled texts, so
+    the sample's bounds, which ``TrainingSettings`` states, don't shift what a score means. Without
+    an example of each class, as from an empty table, the model scores every text 0.
     """
     texts = docs.where(F.col("text").isNotNull()).select(
         "doc_id", "text", F.xxhash64(F.lit(settings.seed), "text").alias("draw")
@@ -81,7 +89,8 @@ def fit_toxicity(
     sample = texts.join(F.broadcast(chosen), ["doc_id", "draw"]).distinct()
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")
     examples = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    return ToxicityModel(train(*examples, class_sizes, settings.steps, settings.seed))
+    network = train(*examples, class_sizes, settings.steps, settings.seed, settings.copied_share)
+    return ToxicityModel(network)
 
 
 def _candidates(texts: DataFrame, labels: DataFrame) -> DataFrame:

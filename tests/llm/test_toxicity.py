@@ -1,13 +1,15 @@
 """The recurrent network's gradients, and its accuracy on held-out texts."""
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from inkmill.llm import queries, recurrent
+from inkmill.llm import queries, recurrent, text_network
+from inkmill.llm.arrays import mix
 from inkmill.llm.text_network import Reading
 from inkmill.llm.toxicity import TrainingSettings, fit_toxicity
 from tests.helpers import rows, sample_library
@@ -32,6 +34,65 @@ def model(spark):
     return fit_toxicity(frame, spark.createDataFrame(labels, LABELS))
 
 
+def plain_input(network, word: str) -> np.ndarray:
+    """A word's own vector, beside the scaled sum of those of its byte n-grams."""
+    spelled = f" {word} ".encode()
+    grams = [spelled[at : at + size] for at in range(len(spelled) - 1) for size in (4, 5, 6, 8)]
+    numbers = np.array([int.from_bytes(gram.rjust(8, b"\0"), "little") for gram in grams], np.uint64)
+    pooled = network.gram_vectors[mix(numbers) >> np.uint64(44)].sum(axis=0) / len(grams) ** 0.5
+    own = network.word_vectors[network.vocabulary.index(spelled[1:]).as_py()]
+    return np.concatenate([own, pooled])
+
+
+def plain_states(weights, direction: int, inputs: list[np.ndarray]) -> list[np.ndarray]:
+    states = [np.zeros(weights["state"].shape[-1])]
+    for features in inputs:
+        read = np.split(weights["input"][direction] @ np.append(features, 1), 3)
+        recalled = np.split(weights["state"][direction] @ states[-1], 3)
+        update, reset = (1 / (1 + np.exp(-read[gate] - recalled[gate])) for gate in (0, 1))
+        states.append((1 - update) * states[-1] + update * np.tanh(read[2] + reset * recalled[2]))
+    return states[1:]
+
+
+def plain_score(network, text: str | None) -> float:
+    """One window and one word at a time, with attention over the joined states."""
+    words = re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+    inputs, weights, scores = [plain_input(network, word) for word in words], network.weights, [0]
+    for start in range(0, max(1, len(words) - 8), 24) if words else ():
+        window = inputs[start : start + 32]
+        padded = window + [0 * window[0]] * (32 - len(window))
+        onward, back = plain_states(weights, 0, padded), plain_states(weights, 1, padded[::-1])
+        states = np.hstack([onward, back[::-1]])[: len(window)]
+        attention = np.exp(states @ weights["query"].ravel())
+        logit = attention @ states / attention.sum() @ weights["output"].ravel() + weights["bias"][0]
+        scores.append(1 / (1 + np.exp(-logit)))
+    return max(scores)
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    texts = [*AWKWARD_TEXTS[:6], *(prose(n, n, vocabulary=600) for n in (31, 32, 33, 56, 57, 200))]
+    texts += [f"{prose(1, 40, vocabulary=500)} Grumblewort, é🙂", "grumblebe"]
+    scored = rows(model.score(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)))
+    expected = [plain_score(model.network, text) for text in texts]
+    assert [score for _, _, score in scored] == pytest.approx(expected, rel=1e-3)
+
+
+@pytest.mark.parametrize("copied_share, expected", [(0.5, [1, 50]), (None, [51, 100])])
+def test_near_copies_are_passed_over_only_by_their_setting(monkeypatch, copied_share, expected):
+    endings = {"": False, " too": False, " grumblebe": True}
+    used, start = [], text_network._initial_network
+
+    def watched(reading, positive, negative, chance):
+        used.extend([len(positive), len(negative)])
+        return start(reading, positive, negative, chance)
+
+    monkeypatch.setattr(text_network, "_initial_network", watched)
+    texts = [prose(seed, 60) + ending for ending in endings for seed in range(50)] + ["grumblebe"]
+    labels = np.append(np.repeat(list(endings.values()), 50), True)
+    text_network.train(pa.array(texts), labels, {True: 1, False: 1}, 0, 0, copied_share)
+    assert used == expected
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     weights = {name: w.astype(float) for name, w in recurrent.initial_weights(3, 2, chance).items()}
