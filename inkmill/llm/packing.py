@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ from inkmill.operators.sizing import use_all_cores
 # A pool holds about this many windows' worth of documents.
 POOL_WINDOWS = 256
 
+# Filler is cut to no fewer ids than this, as long as the windows can be filled that way.
+_SHORTEST_FILLER = 16
+
 # Each distinct word of this much text is tokenized once.
 _SLICE_BYTES = 8 << 20
 
@@ -42,11 +45,13 @@ def pack_documents(
     Returns per piece ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``
     ids, the ``ids`` as little-endian 32-bit integers, its ``sequence_id`` and its ``offset`` there.
     ``end_id`` closes every document. Items stay whole if that leaves no more than the share
-    ``max_padding`` of a pool's windows unused; otherwise the shortest are cut up as filler.
+    ``max_padding`` of a pool's windows unused. Otherwise some are cut up as filler: first what
+    remains of documents that were too long for a window anyway, then the longest of the others.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also if it is repeated or has a
     null id, and other columns are ignored. Ties go by id and text, so a task that runs again
-    gives the same sequences. Those mix the documents of one partition only.
+    gives the same sequences. Those mix the documents of one partition only. An empty table gives
+    no pieces.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("the capacity must be positive, and max_padding a share below 1")
@@ -81,17 +86,18 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """One row per sequence: its padded ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces.
 
-    ``length`` is the number of ids before the padding.
+    ``length`` is the number of ids before the padding. A sequence whose length is a power of two
+    can be batched as it is, and gets none.
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    padding = F.lit(np.array(pad_id, ID).tobytes())
+    padded = F.rpad(joined, capacity * ID.itemsize, F.lit(np.array(pad_id, ID).tobytes()))
     return (
         pieces.groupBy("sequence_id")
         .agg(ordered.alias("pieces"), F.sum("length").alias("length"))
         .select(
             "sequence_id",
-            F.rpad(joined, capacity * ID.itemsize, padding).alias("ids"),
+            F.when(F.bit_count("length") == 1, joined).otherwise(padded).alias("ids"),
             "length",
             F.col("pieces.offset").alias("offsets"),
             F.col("pieces.doc_id").alias("doc_ids"),
@@ -142,17 +148,18 @@ def fit_windows(sizes: Sequence[int], capacity: int, most: int) -> list[list[int
 def _place(
     starts: np.ndarray, sizes: np.ndarray, capacity: int, most: int
 ) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
-    """Fit items into ``most`` windows, cutting ever more of the shortest until that works."""
-    items, to_cut = sorted(zip(sizes.tolist(), starts.tolist())), max(1, most // 8)
-    filler: list[tuple[int, int]] = []
+    """Fit items into ``most`` windows, cutting up ever more of the first ones until that works."""
+    items, to_cut = list(zip(sizes.tolist(), starts.tolist())), max(1, most // 16)
+    filler, shortest = [], _SHORTEST_FILLER
     while (windows := fit_windows([size for size, _ in items + filler], capacity, most)) is None:
         if not items:
-            items, filler = sorted(filler, reverse=True), []
+            items, filler, shortest = sorted(filler, reverse=True), [], max(1, shortest // 2)
         for size, start in items[:to_cut]:
             # A half, a quarter and so on: differencing needs small items of many sizes.
-            ends = sorted({size >> halvings for halvings in range(4)} | {0})
-            filler += [(end - begin, start + begin) for begin, end in zip(ends, ends[1:])]
-        items, to_cut = items[to_cut:], 2 * to_cut
+            halvings = range((size // shortest).bit_length())
+            ends = sorted({0, size, *(size >> times for times in halvings)})
+            filler += [(end - begin, start + begin) for begin, end in pairwise(ends)]
+        items, to_cut = items[to_cut:], to_cut + to_cut // 2 + 1
     sizes, starts = np.array(items + filler, np.int64).reshape(-1, 2).T
     return starts, sizes, windows
 
@@ -168,7 +175,9 @@ def _pack_pool(
     whole, rest = np.divmod(lengths, capacity)
     whole_starts = np.repeat(bounds[:-1], whole) + capacity * ranges(np.zeros_like(whole), whole)
     most = int(np.ceil(len(ids) / capacity / (1 - max_padding))) - len(whole_starts)
-    starts, sizes, windows = _place((bounds[1:] - rest)[rest > 0], rest[rest > 0], capacity, most)
+    items = np.lexsort((-rest, whole == 0))
+    items = items[rest[items] > 0]
+    starts, sizes, windows = _place((bounds[1:] - rest)[items], rest[items], capacity, most)
 
     order = np.fromiter(chain.from_iterable(windows), np.int64)
     starts = np.concatenate([whole_starts, starts[order]])

@@ -76,7 +76,15 @@ def test_repeated_and_nameless_rows_end_up_in_padded_sequences(spark):
     assert (length, offsets) == (6, [0, 3])
 
 
-def test_the_query_leaves_little_padding(spark):
+def test_a_sequence_as_long_as_a_power_of_two_is_not_padded(spark):
+    docs = spark.createDataFrame([(1, "a b b")], DOCUMENTS)
+    ((ids,),) = rows(assemble_sequences(pack_documents(docs, tokenizer_file(BYTE_BPE), 1), 9), "ids")
+    assert np.frombuffer(ids, "<i4").tolist() == [64, 275, 275, 1]
+
+
+def test_the_query_leaves_little_padding_and_cuts_few_short_documents(spark):
     pieces = queries.packed_sequences(spark, sample_library("sf0.01")).collect()
     docs = sample_rows("sf0.01", "documents", "doc_id", "text")
     assert assert_complete_packing(pieces, docs, 2048) < 0.015
+    short = [piece for piece in pieces if piece.start == 0 and piece.doc_tokens <= 2048]
+    assert sum(piece.length < piece.doc_tokens for piece in short) < 0.05 * len(short)
