@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from inkmill.llm.workspace import Store, keep, workspace
 from inkmill.operators.joins import join_on
+from inkmill.operators.reshape import stack
 from inkmill.operators.sizing import broadcast_if_small
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
@@ -26,6 +27,7 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A node of the tree is a depth and the named segments above it; the others are wildcards.
 _NAMED = "array<struct<depth: int, segment: string>>"
 _NODE = ["host", "above", "depth"]
+_LEAF = ["host", "named", "length"]
 
 
 class Rule(NamedTuple):
@@ -50,16 +52,33 @@ class TemplateSettings:
     reject_from: float = 0.7
 
 
-def judge_urls(pages: DataFrame, templates: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+class TemplateTree(NamedTuple):
+    """A learned tree as two tables, which can be stored and applied to any later crawl.
+
+    ``branches`` has the ``step`` at which a ``segment`` at some ``depth`` was set apart below the
+    named segments ``above`` it on a ``host``. ``templates`` has the leaves: for the ``named``
+    segments of paths of one ``length``, their ``template, bad_share`` and whether it is ``rejected``.
+    """
+
+    branches: DataFrame
+    templates: DataFrame
+
+
+def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[Rule] = ()) -> DataFrame:
     """Add ``host, path, rule, verdict, template, bad_share`` for each ``url``.
 
     The longest of the ``rules`` that fits decides; on a tie the one with the longer host, then a
-    block. Otherwise the ``learn_templates`` decide, which allow what they haven't seen. A URL that
-    is null or lacks ``://`` has an empty host and path. Every row is returned, repeated ones too,
-    and columns with the added names are replaced.
+    block. Otherwise the path walks down the tree, where a segment without a branch of its own is a
+    wildcard, and its template decides. Where the tree knows no such host or no template of that
+    length, the URL is allowed. A URL that is null or lacks ``://`` has an empty host and path.
+    Every row is returned, repeated ones too, so an empty table gives none. Columns with the added
+    names are replaced.
     """
     parsed = pages.select(F.struct("*").alias("row"), *_parts())
-    judged = parsed.join(broadcast_if_small(templates), ["host", "shape"], "left")
+    with workspace(pages.sparkSession) as store:
+        walked = _walk(parsed.select("host", "shape").distinct(), tree.branches, store)
+        reached = keep(join_on(walked, tree.templates, _LEAF).drop("named", "length"))
+    judged = parsed.join(broadcast_if_small(reached), ["host", "shape"], "left")
     host, path = F.col("host"), F.col("path")
     fitting = [
         F.when(
@@ -84,11 +103,14 @@ def judge_urls(pages: DataFrame, templates: DataFrame, rules: Sequence[Rule] = (
     return judged.select(row.alias("row")).select("row.*")
 
 
-def learn_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
-    """Per ``host`` and path ``shape`` of ``url, bad``: its ``template, bad_share, rejected``.
+def learn_templates(
+    pages: DataFrame, settings: TemplateSettings = TemplateSettings()
+) -> TemplateTree:
+    """Grow the tree of ``url, bad`` rows, and judge its templates.
 
     ``bad`` is null for a page without a label, and repeated rows each count. Without any labels
-    nothing is rejected. Only counts are shuffled, so a host may have any number of pages.
+    nothing is rejected, and an empty table gives an empty tree. Only counts are shuffled, so a host
+    may have any number of pages.
     """
     with workspace(pages.sparkSession) as store:
         shapes = store(
@@ -97,10 +119,7 @@ def learn_templates(pages: DataFrame, settings: TemplateSettings = TemplateSetti
             .agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
         )
         labelled, bad = shapes.agg(*_sums()).first()
-        named = _grow_tree(shapes, settings, store)
-        names = F.map_from_entries("named")
-        steps = F.transform(_segments(), lambda _, at: F.coalesce(names[at], F.lit("*")))
-        named = named.withColumn("template", F.array_join(F.array_prepend(steps, ""), "/"))
+        branches = keep(_grow_tree(shapes.where("labelled > 0"), settings, store))
 
         def smoothed(prior: Column) -> Column:
             weight = settings.prior_weight
@@ -109,39 +128,53 @@ def learn_templates(pages: DataFrame, settings: TemplateSettings = TemplateSetti
         hosts = shapes.groupBy("host").agg(*_sums())
         overall = F.lit(bad / labelled if labelled else 0.0)
         hosts = hosts.select("host", smoothed(overall).alias("prior"))
-        shares = join_on(named.groupBy("host", "template").agg(*_sums()), hosts, ["host"])
-        shares = shares.select("host", "template", smoothed(F.col("prior")).alias("bad_share"))
-        templates = join_on(named.select("host", "shape", "template"), shares, ["host", "template"])
-        return keep(templates.withColumn("rejected", F.col("bad_share") >= settings.reject_from))
+        leaves = _walk(shapes, branches, store).groupBy(*_LEAF).agg(*_sums())
+        names, wildcards = F.map_from_entries("named"), F.array_repeat(F.lit("*"), "length")
+        steps = F.transform(wildcards, lambda wildcard, at: F.coalesce(names[at], wildcard))
+        share = smoothed(F.col("prior"))
+        templates = join_on(leaves, hosts, ["host"]).select(
+            *_LEAF,
+            F.array_join(F.array_prepend(steps, ""), "/").alias("template"),
+            share.alias("bad_share"),
+            (share >= settings.reject_from).alias("rejected"),
+        )
+        return TemplateTree(branches, keep(templates))
 
 
 def _grow_tree(shapes: DataFrame, settings: TemplateSettings, store: Store) -> DataFrame:
-    """Add each shape's ``named`` segments. A step names the topmost distinct branch of each."""
-    growing, grown = shapes.withColumn("named", F.array().cast(_NAMED)), []
-    depth = F.col("depth")
+    """The branches. Each step names the topmost distinct ones below every node that has any."""
+    growing, found = shapes.withColumn("above", F.array().cast(_NAMED)), []
     while True:
-        steps = growing.select(
-            "*", F.col("named").alias("above"), F.posexplode(_segments()).alias("depth", "segment")
-        ).where(F.forall("named", lambda name: name.depth < depth))
-        distinct = store(_distinct_branches(steps, settings))
-        if not distinct.count():
-            break
+        steps = growing.select("*", F.posexplode(_segments()).alias("depth", "segment"))
+        steps = steps.where(F.forall("above", lambda name: name.depth < F.col("depth")))
+        distinct = store(_distinct_branches(steps, settings).withColumn("step", F.lit(len(found))))
         # Deeper branches wait until the shapes that leave higher up no longer count among them.
         topmost = distinct.groupBy("host", "above").agg(F.min("depth").alias("depth"))
-        leaving = steps.join(distinct.join(topmost, _NODE), [*_NODE, "segment"])
-        leaving = leaving.select("host", "shape", F.struct("depth", "segment").alias("name"))
-        active = topmost.select("host", F.col("above").alias("named"), F.lit(True).alias("active"))
-        stepped = store(
-            join_on(growing, active, ["host", "named"], "left")
-            .join(leaving, ["host", "shape"], "left")
-            .withColumn("named", F.array_compact(F.array_append("named", F.col("name"))))
-            .drop("name")
-        )
-        grown.append(stepped.where("active IS NULL").drop("active"))
-        growing = stepped.where("active").drop("active")
-    for part in grown:
-        growing = growing.unionByName(part)
-    return growing
+        found.append(distinct.join(topmost, _NODE))
+        if distinct.isEmpty():
+            return stack(found)
+        growing = join_on(growing, topmost, ["host", "above"], "left_semi")
+        growing = store(_follow(growing, found[-1]))
+
+
+def _walk(shapes: DataFrame, branches: DataFrame, store: Store) -> DataFrame:
+    """Add each shape's ``length`` and its ``named`` segments, taking branches as they were grown."""
+    shapes = shapes.withColumn("above", F.array().cast(_NAMED))
+    for step in range(branches.agg(F.max("step") + 1).first()[0] or 0):
+        shapes = store(_follow(shapes, branches.where(F.col("step") == step)))
+    return shapes.withColumnRenamed("above", "named").withColumn("length", F.size(_segments()))
+
+
+def _follow(shapes: DataFrame, branches: DataFrame) -> DataFrame:
+    """Move each shape down one step's branch for its segment, if there is one."""
+    name = F.struct("depth", "segment").alias("name")
+    forked = join_on(shapes, branches.select(*_NODE).distinct(), ["host", "above"], "left")
+    forked = forked.withColumn("segment", F.get(_segments(), F.col("depth")))
+    return (
+        join_on(forked, branches.select(*_NODE, "segment", name), [*_NODE, "segment"], "left")
+        .withColumn("above", F.array_compact(F.array_append("above", F.col("name"))))
+        .select(*shapes.columns)
+    )
 
 
 def _distinct_branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:

@@ -1,12 +1,72 @@
 """URL rules and learned path templates."""
 
+import math
+import random
+import re
+
 from inkmill.llm import queries
 from inkmill.llm.urls import Rule, judge_urls, learn_templates
-from tests.helpers import rows, sample_library
+from tests.helpers import assert_same_rows, rows, sample_library
+from tests.llm.helpers import write_tables
 
 PAGES = "url string, bad boolean"
 
 
+def plain_tree(pages: list[tuple], start: int = 0) -> list[tuple]:
+    """The ``depth, segment, subtree`` branches below a node with some ``segments, bad`` pages."""
+    for depth in range(start, max((len(segments) for segments, _ in pages), default=0)):
+        here = [(segments[depth], bad) for segments, bad in pages if depth < len(segments)]
+        bad_share, branches = sum(bad for _, bad in here) / len(here), []
+        for name in {segment for segment, _ in here}:
+            own, rest = ([bad for s, bad in here if (s == name) == side] for side in (True, False))
+            if len(own) >= 10 and rest and 0 < bad_share < 1:
+                error = math.sqrt(bad_share * (1 - bad_share) * (1 / len(own) + 1 / len(rest)))
+                if abs(sum(own) / len(own) - sum(rest) / len(rest)) >= 4 * error:
+                    below = [page for page in pages if page[0][depth : depth + 1] == [name]]
+                    branches.append((depth, name, plain_tree(below, depth + 1)))
+        if branches:
+            return branches + plain_tree([p for p in pages if not plain_walk(branches, p[0])], start)
+    return []
+
+
+def plain_walk(branches: list[tuple], segments: list[str]) -> list[int]:
+    for depth, name, below in branches:
+        if segments[depth : depth + 1] == [name]:
+            return [depth, *plain_walk(below, segments)]
+    return []
+
+
+def plain_verdicts(pages: list[tuple]) -> list[tuple]:
+    """The query's rows for ``page_id, url, bad``."""
+    parsed = []
+    for page_id, url, bad in pages:
+        address = re.split("[?#]", (url or "").partition("://")[2])[0]
+        host, path = (name := address.partition("/")[0]).lower(), address[len(name) :]
+        parsed.append((page_id, host, path, re.sub("[0-9]+", "{n}", path).split("/")[1:], bad))
+    labelled = {row[1]: [] for row in parsed}
+    for _, host, _, segments, bad in parsed:
+        labelled[host] += [] if bad is None else [(segments, bad)]
+    trees, verdicts = {host: plain_tree(some) for host, some in labelled.items()}, []
+    overall = [bad for some in labelled.values() for _, bad in some]
+
+    def template(host: str, segments: list[str]) -> str:
+        named = plain_walk(trees[host], segments)
+        return "".join(f"/{name if at in named else '*'}" for at, name in enumerate(segments))
+
+    for page_id, host, path, segments, _ in parsed:
+        own, share = template(host, segments), sum(overall) / len(overall)
+        for some in (labelled[host], [p for p in labelled[host] if template(host, p[0]) == own]):
+            share = (sum(bad for _, bad in some) + 10 * share) / (len(some) + 10)
+        fitting = [
+            (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        _, rule, verdict = max(fitting, default=(0, None, "block" if share >= 0.7 else "allow"))
+        verdicts.append((page_id, host, path, rule, verdict, own, share))
+    return verdicts
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         None: ("", "", None, "allow"),
@@ -30,6 +90,39 @@ def test_the_longest_fitting_rule_decides(spark):
         assert (row.host, row.path, row.rule, row.verdict, row.shape) == (*expected[row.url], 2)
 
 
+def test_of_equally_long_rules_the_longer_host_wins_and_then_a_block(spark):
+    rules = [Rule("block", "b", "/xy"), Rule("allow", "a.b", "/")]
+    rules += [Rule("block", "c", "/"), Rule("allow", "c", "/")]
+    pages = spark.createDataFrame([("x://a.b/xy", None), ("x://c/", None)], PAGES)
+    judged = judge_urls(pages, learn_templates(pages.limit(0)), rules)
+    assert rows(judged, "rule", "verdict") == [("a.b/", "allow"), ("c/", "block")]
+
+
+def test_the_query_blocks_a_planted_template_and_equals_a_plain_tree(spark, tmp_path):
+    # Made up for the test. All advertisements are bad, and so is one language but for its help.
+    chance, pages = random.Random(0), [(-1, None, None), (-2, "no scheme", None)]
+    choices = [["Example.com", "a.example.net"], ["en", "de", "fr", "xx"], ["ads", "help", *"abc"]]
+    for page_id in range(1200):
+        host, language, section = map(chance.choice, choices)
+        bad = section == "ads" or (language == "xx" and section != "help") or chance.random() < 0.03
+        url = f"https://{host}/{language}/{section}/{page_id}?page=2"
+        pages.append((page_id, url, bad if page_id % 4 else None))
+    labels = [(page_id, 1, int(bad)) for page_id, _, bad in pages if bad is not None]
+    folder = write_tables(
+        spark,
+        tmp_path,
+        pages=([page[:2] for page in pages], "page_id bigint, url string"),
+        labels=(labels, "doc_id bigint, quality int, toxic int"),
+    )
+    judged = queries.url_verdicts(spark, folder)
+    assert_same_rows(rows(judged), plain_verdicts(pages))
+    unruled = judged.where("rule IS NULL AND path LIKE '/en/%'")
+    assert set(rows(unruled.selectExpr("path LIKE '%/ads/%'", "verdict"))) == {
+        (True, "block"),
+        (False, "allow"),
+    }
+
+
 def test_distinct_branches_stay_and_similar_ones_merge(spark, at_both_sizes):
     # Made up for the test. No language has enough advertisements to stand out on its own.
     labelled = [
@@ -50,9 +143,11 @@ def test_distinct_branches_stay_and_similar_ones_merge(spark, at_both_sizes):
         "x://b.example/other/help": ("/*/*", "allow"),
         "x://spam.example/" + "f" * 32: ("/*", "block"),
         "x://tiny.example/ads/2": ("/*/*", "allow"),
+        "x://b.example/tag/of/another/length": (None, "allow"),
+        "x://unknown.example/tag/ta": (None, "allow"),
     }
     asked = spark.createDataFrame([(url, None) for url in expected], PAGES)
-    templates = learn_templates(spark.createDataFrame(labelled, PAGES).union(asked))
+    templates = learn_templates(spark.createDataFrame(labelled, PAGES))
     judged = judge_urls(asked, templates, [Rule("allow", "a.example", "/p/ads/pardon")])
     assert {row.url: (row.template, row.verdict) for row in judged.collect()} == expected
 
