@@ -13,7 +13,7 @@ they share one cell, where all their pairs are checked.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -33,6 +33,7 @@ from inkmill.llm.codebooks import (
     unit,
 )
 from inkmill.llm.components import connected_components
+from inkmill.llm.search import against_all
 from inkmill.llm.workspace import Store, keep, workspace
 from inkmill.operators.joins import join_on
 from inkmill.operators.sizing import broadcast_if_small, use_all_cores
@@ -47,8 +48,12 @@ class IndexSettings:
     """``recall`` is the share of links to find, also among those right at the ``threshold``.
 
     The codebooks are fitted on ``max_sample`` vectors at most and sized for ``cell_size`` vectors a
-    cell. Up to ``test_queries`` of the sample are compared with all rows to measure the recall. A
-    tile holds about ``tile_values`` numbers on each side.
+    cell. Up to ``test_queries`` of the sample are compared with all rows to see how many cells to
+    visit. A tile holds about ``tile_values`` numbers on each side. A length other than the most
+    common one needs no index if its vectors fit in ``exact_tiles`` tiles.
+
+    The recall is then measured afresh on the ids divisible by ``audit_every``. That share of all
+    pairs is compared, so raise it for billions of vectors, or set it to None.
     """
 
     threshold: float = 0.95
@@ -57,6 +62,8 @@ class IndexSettings:
     max_sample: int = 1 << 16
     test_queries: int = 2048
     tile_values: int = 1 << 18
+    exact_tiles: int = 1
+    audit_every: int | None = 100
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -66,11 +73,10 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Codebooks, the number of cells to visit, and the recall measured against brute force."""
+    """Codebooks, and the number of cells to visit."""
 
     books: Codebooks
     visits: int
-    measured_recall: float
 
 
 def embedding_duplicates(
@@ -84,8 +90,9 @@ def embedding_duplicates(
 
     A vector links with nothing if it is null, empty or zero, holds a null or a number that isn't
     finite, or has no id; nor with one of another length. Rows that share an id share a component.
-    Other columns are ignored, and an empty table gives no rows. The recall is measured for each
-    length, and the lowest is given.
+    Other columns are ignored, and an empty table gives no rows. ``measured_recall`` is the share
+    of the audited vectors' true links that were found, among the vectors of the row's length. It is
+    null where those have no link to find.
     """
     vector = F.col("embedding")
     # Single precision takes half the space on the way, and widens without loss where it is used.
@@ -103,23 +110,26 @@ def embedding_duplicates(
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
         indexes = _fit_indexes(distinct, settings)
-        recall = min((index.measured_recall for index in indexes.values()), default=1.0)
         found = vectors.sparkSession.createDataFrame([], _FINDINGS)
         found = store(_search(distinct, indexes, settings, store)) if indexes else found
         own = distinct.select("key", (F.col("copies") - 1).alias("links"), "node")
         degrees = own.union(found.drop("component")).groupBy("key")
         degrees = degrees.agg(F.sum("links").alias("links"), F.min("node").alias("first"))
-        counted = store(join_on(rows.drop("embedding"), degrees, ["key"], "left").drop("key"))
+        rows = rows.select("vec_id", "key", F.when(sound, F.size(vector)).alias("length"))
+        counted = store(join_on(rows, degrees, ["key"], "left"))
+        recalls = broadcast_if_small(store(_audit(counted, distinct, settings, store)))
         links = found.select("node", "component").union(counted.select("vec_id", "first"))
         components = broadcast_if_small(connected_components(links, store))
         component = F.coalesce("component", "vec_id")
         return keep(
-            counted.join(components, F.col("vec_id") == F.col("node"), "left").select(
+            counted.join(components, F.col("vec_id") == F.col("node"), "left")
+            .join(recalls, "length", "left")
+            .select(
                 "vec_id",
                 F.zeroifnull("links").alias("n_links"),
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("measured_recall"),
+                "measured_recall",
             )
         )
 
@@ -149,22 +159,57 @@ def fit_index(distinct: DataFrame, count: int, width: int, settings: IndexSettin
         met_hardest += np.count_nonzero(cells == hardest)
         recall = met / weight.sum() if weight.any() else 1.0
         if min(recall, met_hardest / len(queries)) >= settings.recall:
-            return MultiIndex(books, visits, float(recall))
+            return MultiIndex(books, visits)
     raise AssertionError("a full traversal meets every neighbour")
 
 
 def _fit_indexes(distinct: DataFrame, settings: IndexSettings) -> dict[int, MultiIndex]:
-    """An index for the most common length, and for every other whose vectors overfill a tile."""
+    """An index for the most common length, and for every other that has too many vectors."""
     length = F.size("embedding")
     counts = dict(distinct.groupBy(length).count().collect())
     usual = max(sorted(counts), key=counts.get, default=None)
     return {
         width: fit_index(distinct.where(length == width), count, width, settings)
         for width, count in counts.items()
-        if width == usual or count * width > settings.tile_values
+        if width == usual or count * width > settings.exact_tiles * settings.tile_values
     }
 
 
+def _audit(
+    counted: DataFrame, distinct: DataFrame, settings: IndexSettings, store: Store
+) -> DataFrame:
+    """The ``measured_recall`` of each ``length``: the found over the true ``links``."""
+    threshold = settings.threshold
+
+    def count_links(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
+        groups = list(_by_length(asked.to_batches()))
+        pairs = {length: 0 for length, _, _ in groups}
+        for length, held, copies in _by_length(batches):
+            for _, queries, askers in (group for group in groups if group[0] == length):
+                query, other = np.nonzero(cosines(queries, held) >= threshold)
+                pairs[length] += int(askers[query] @ copies[other])
+        return pa.table({"length": list(pairs), "pairs": list(pairs.values())})
+
+    audited = counted.where(F.col("vec_id") % F.lit(settings.audit_every) == 0).dropna(subset="key")
+    columns = ["key", "embedding", "copies", (32 + 8 * F.size("embedding")).alias("bytes")]
+    asked = audited.groupBy("key").agg(F.count("*").alias("copies"))
+    asked = store(distinct.drop("copies").join(broadcast_if_small(asked), "key").select(*columns))
+    pairs = against_all(asked, distinct.select(*columns), count_links, "length long, pairs long")
+    # Among the pairs, each audited row has also met itself.
+    recall = F.try_divide(F.sum("links"), F.sum("pairs") - F.count("links"))
+    both = audited.select("length", "links").unionByName(pairs, allowMissingColumns=True)
+    return both.groupBy("length").agg(recall.alias("measured_recall"))
+
+
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Bounded runs of vectors of one length: that length, their matrix and their copies."""
+    for batch in _steps(batches):
+        lengths = list_lengths(batch["embedding"])
+        for length in np.unique(lengths).tolist():
+            rows = batch.filter(lengths == length)
+            yield length, matrix(rows["embedding"], length), rows["copies"].to_numpy()
+
+
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(at, _ROWS_PER_STEP) for at in range(0, len(batch), _ROWS_PER_STEP))

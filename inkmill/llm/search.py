@@ -59,23 +59,53 @@ class Heaps:
         return pa.table({"query_id": query_ids.take(queries), "hit_id": ids, "score": scores})
 
 
+# Makes a table of findings from a table of queries and some rows.
+Comparison = Callable[[pa.Table, Iterable[pa.RecordBatch]], pa.Table]
+
 # Offers the hits of a table of queries among some rows to the queries' heaps.
 Searcher = Callable[[pa.Table, Iterable[pa.RecordBatch], Heaps], None]
 
 
+def against_all(
+    queries: DataFrame, rows: DataFrame, compare: Comparison, schema: str, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """What ``compare`` makes of every query meeting every row once, in tasks of bounded size.
+
+    Rows of both tables have an id in their first column and state their size in ``bytes``. Queries
+    are read more than once, so they should be stored. If they may be broadcast, they go to the rows
+    where those lie. Otherwise each block of queries meets each shard of rows in a task of its own.
+    """
+    spark = queries.sparkSession
+    size = queries.agg(F.sum("bytes")).first()[0]
+    if not size:
+        return spark.createDataFrame([], schema)
+    if size <= byte_limit(spark, BROADCAST_SETTING):
+        shipped = spark.sparkContext.broadcast(queries.toArrow().combine_chunks())
+        return rows.mapInArrow(lambda part: compare(shipped.value, part).to_batches(), schema)
+    blocks = math.ceil(size / tiling.query_bytes)
+    shards = math.ceil((rows.agg(F.sum("bytes")).first()[0] or 0) / tiling.shard_bytes)
+    shards = max(shards, math.ceil(spark.sparkContext.defaultParallelism / blocks))
+    # Work grows with the product of the sides, so tasks must not be merged by their size.
+    asked, held = (
+        side.repartition(2 * blocks * shards, "block", "shard").groupBy("block", "shard")
+        for side in (
+            queries.withColumns({"block": _one_of(queries, blocks), "shard": _each_of(shards)}),
+            rows.withColumns({"shard": _one_of(rows, shards), "block": _each_of(blocks)}),
+        )
+    )
+    tiles = asked.cogroup(held)
+    return tiles.applyInArrow(lambda block, shard: compare(block, shard.to_batches()), schema)
+
+
 def search_everywhere(
     queries: DataFrame, rows: DataFrame, searcher: Searcher, k: int, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """``query_id, rank, hit_id, score``: the ``k`` best hits of each query among all rows.
+    """``query_id, rank, hit_id, score``: the ``k`` best hits of each query ``against_all`` rows.
 
-    Queries have different values of ``query_id`` and are read more than once, so they should be
-    stored. Rows of both tables state their size in ``bytes``. Queries that may be broadcast go to
-    the rows where they lie. Otherwise both sides are cut to bounded size, and each block of
-    queries meets each shard of rows in a task of its own.
+    Queries have different values of ``query_id``.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    spark = queries.sparkSession
     id_type = queries.schema["query_id"].dataType.simpleString()
     schema = f"query_id {id_type}, hit_id bigint, score bigint"
 
@@ -84,27 +114,8 @@ def search_everywhere(
         searcher(asked, batches, heaps)
         return heaps.hits(asked["query_id"])
 
-    count, size = queries.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
-    if not count:
-        hits = spark.createDataFrame([], schema)
-    elif size <= byte_limit(spark, BROADCAST_SETTING):
-        shipped = spark.sparkContext.broadcast(queries.toArrow().combine_chunks())
-        hits = rows.mapInArrow(lambda part: searched(shipped.value, part).to_batches(), schema)
-    else:
-        blocks = math.ceil(size / tiling.query_bytes)
-        shards = math.ceil((rows.agg(F.sum("bytes")).first()[0] or 0) / tiling.shard_bytes)
-        shards = max(shards, math.ceil(spark.sparkContext.defaultParallelism / blocks))
-        # Work grows with the product of the sides, so tasks must not be merged by their size.
-        tiles = [
-            side.repartition(2 * blocks * shards, "block", "shard").groupBy("block", "shard")
-            for side in (
-                queries.withColumns({"block": _one_of(queries, blocks), "shard": _each_of(shards)}),
-                rows.withColumns({"shard": _one_of(rows, shards), "block": _each_of(blocks)}),
-            )
-        ]
-        paired = tiles[0].cogroup(tiles[1])
-        hits = paired.applyInArrow(lambda block, shard: searched(block, shard.to_batches()), schema)
-    return _merged(keep(hits), count, k, tiling)
+    hits = keep(against_all(queries, rows, searched, schema, tiling))
+    return _merged(hits, queries.count(), k, tiling)
 
 
 def _one_of(frame: DataFrame, parts: int) -> Column:
