@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import blobs, lists, offsets_of, ranges, raw_bytes, text_slices
 from inkmill.llm.components import connected_components
+from inkmill.llm.key_filter import sparse_join
 from inkmill.llm.tiles import Similarity, link_tile
 from inkmill.llm.workspace import Store, keep, workspace
 from inkmill.operators.joins import join_on
 from inkmill.operators.sizing import broadcast_if_small, estimated_bytes, use_all_cores
 
-# A block holds about this many shingles, where each set counts for some more than it has.
+# A block holds about this many shingles. Each set counts for some more than it has, which also
+# bounds the number of pairs in a tile of short sets.
 BLOCK_SHINGLES = 1 << 19
-_SET_OVERHEAD = 256
+_SET_OVERHEAD = 2048
 
 # One in so many sets of a large pool lies in more than one of the first tiles.
 _ROAMING = 8
@@ -65,8 +67,8 @@ def jaccard_components(
         profiles = store(_profiles(use_all_cores(texts, "doc_id"), similarity))
         linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
         copies = store(_links_between_copies(linkable))
-        suspects = texts.join(_suspects(linkable, copies), "doc_id", "left_semi").distinct()
-        sets = store(_shingle_sets(suspects, similarity))
+        suspects = sparse_join(texts, store(_suspects(linkable, copies)), ["doc_id"], "left_semi")
+        sets = store(_shingle_sets(suspects.distinct(), similarity))
         members = store(_pool_members(sets, similarity, block_shingles, store))
         links = _link_tiles(store(_first_tiles(members)), sets, similarity)
         components = connected_components(links.union(copies.drop("digest")), store)
@@ -182,7 +184,7 @@ def _frequency_sketch(sets: DataFrame) -> np.ndarray:
     return sketch.ravel()
 
 
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """A row for each of a set's rarest shingles. A link shares one that ``leads`` the smaller."""
     sketch = sets.sparkSession.sparkContext.broadcast(_frequency_sketch(sets))
 
@@ -205,8 +207,9 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
+    schema = "doc_id bigint, size bigint, lead bigint, prefix array<bigint>"
     return (
-        sets.mapInArrow(rarest, "doc_id bigint, size bigint, lead bigint, prefix array<bigint>")
+        store(sets.mapInArrow(rarest, schema))
         .select("doc_id", "size", "lead", F.posexplode("prefix").alias("place", "shingle"))
         .select("doc_id", "size", "shingle", (F.col("place") < F.col("lead")).alias("leads"))
     )
@@ -216,7 +219,7 @@ def _pool_members(
     sets: DataFrame, similarity: Similarity, block_shingles: int, store: Store
 ) -> DataFrame:
     """``pivot, band, doc_id, weight`` and the pool's number of ``blocks``."""
-    prefixes = _prefixes(sets, similarity)
+    prefixes = _prefixes(sets, similarity, store)
     pivots = (
         prefixes.groupBy("shingle")
         .agg(F.min(F.when(F.col("leads"), F.col("doc_id"))).alias("pivot"), F.count("*").alias("n"))
