@@ -30,6 +30,13 @@ def cosines(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return rows @ others.T / np.sqrt(np.outer((rows**2).sum(axis=1), (others**2).sum(axis=1)))
 
 
+def short_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors with a byte per component, and a bound on the angle by which each is off."""
+    codes = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True))
+    angles = 2 * np.arcsin(np.linalg.norm(vectors - unit(codes), axis=1) / 2)
+    return codes.astype(np.int8), (angles + 1e-6).astype(np.float32)
+
+
 def fit_codebooks(sample: np.ndarray, size: int, random: np.random.Generator) -> Codebooks:
     """Run k-means on each half of a sample of unit vectors, independently."""
     books = []

@@ -3,8 +3,9 @@
 Every vector is filed in its nearest cell of a product grid and visits its nearest cells, as many as
 the target recall takes. One visit is enough for a pair, so a vector skips the cells that are
 numbered below its own: their residents come to it. Runs of cells form tiles, which are split on
-both sides where crowded, and a tile checks its visitors' cosines exactly. It returns counts and a
-spanning forest, never pairs.
+both sides where crowded. Vectors make their visits as codes of a byte per component. Only where a
+code may have a partner does the whole vector follow, and the tile checks its cosines exactly. It
+returns counts and a spanning forest, never pairs.
 
 Each length of vector has an index of its own. A rare length whose vectors fit in a tile needs none:
 they share one cell, where all their pairs are checked.
@@ -22,17 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import list_lengths, lists, offsets_of, unite
+from inkmill.llm.arrays import blobs, list_lengths, lists, offsets_of, raw_bytes, unite
 from inkmill.llm.codebooks import (
     Codebooks,
     cosines,
     fit_codebooks,
     matrix,
     neighbours_at,
+    short_codes,
     traverse,
     unit,
 )
 from inkmill.llm.components import connected_components
+from inkmill.llm.key_filter import sparse_join
 from inkmill.llm.search import against_all
 from inkmill.llm.workspace import Store, keep, workspace
 from inkmill.operators.joins import join_on
@@ -40,7 +43,9 @@ from inkmill.operators.sizing import broadcast_if_small, use_all_cores
 
 _ROWS_PER_STEP = 512
 _SAMPLE_PER_CENTROID = 16
-_FINDINGS = "key struct<high: bigint, low: bigint>, links bigint, node bigint, component bigint"
+_TILE = ["tile", "length", "part"]
+_KEY = "key struct<high: bigint, low: bigint>"
+_FINDINGS = f"{_KEY}, links bigint, node bigint, component bigint"
 
 
 @dataclass(frozen=True)
@@ -248,17 +253,20 @@ def _search(
             for width in np.unique(lengths).tolist():
                 yield _with_cells(batch.filter(lengths == width), width, shipped.value.get(width))
 
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile.combine_chunks().to_batches()[0], threshold)
+
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile.combine_chunks().to_batches()[0], threshold)
 
-    schema = distinct.withColumn("cells", F.lit(None).cast("array<int>")).schema
+    schema = f"{_KEY}, code binary, error float, cells array<int>"
     routed = store(use_all_cores(distinct, "key").mapInArrow(route, schema))
-    cell_values = F.size("embedding").cast("bigint") * settings.cell_size
+    cell_values = F.length("code").cast("bigint") * settings.cell_size
     cells_per_tile = F.greatest(F.lit(1), F.floor(settings.tile_values / (2 * cell_values)))
     tiles = F.transform("cells", lambda cell: F.floor(cell / cells_per_tile))
     stops = routed.withColumn("tile", F.explode(F.array_distinct(tiles))).withColumns(
         {
-            "length": F.size("embedding"),
+            "length": F.length("code"),
             "home": F.col("cells")[0],
             "resident": F.floor(F.col("cells")[0] / cells_per_tile) == F.col("tile"),
             "cells": F.filter(
@@ -267,20 +275,27 @@ def _search(
         }
     )
     parts = _split_crowded(stops, settings.tile_values, store)
-    return parts.groupBy("tile", "length", "part").applyInArrow(verify, _FINDINGS)
+    hopeful = store(parts.groupBy(*_TILE).applyInArrow(screen, parts.drop("code", "error").schema))
+    return sparse_join(distinct, hopeful, ["key"]).groupBy(*_TILE).applyInArrow(verify, _FINDINGS)
 
 
 def _with_cells(
     batch: pa.RecordBatch, width: int, grid: tuple[Codebooks, int] | None
 ) -> pa.RecordBatch:
-    """Add the ``cells`` to visit, each vector's own first. Without a grid, all share one."""
-    cells = np.zeros((len(batch), 1), np.int32)
+    """Each code and the ``cells`` that it visits, its own first. Without a grid, all share one."""
+    cells, vectors = np.zeros((len(batch), 1), np.int32), unit(matrix(batch["embedding"], width))
     if grid:
         books, visits = grid
-        walk = traverse(books, unit(matrix(batch["embedding"], width)))
-        cells = np.stack(list(islice(walk, visits)), axis=1).astype(np.int32)
-    onward = cells >= cells[:, :1]
-    return batch.append_column("cells", lists(offsets_of(onward.sum(axis=1)), cells[onward]))
+        cells = np.stack(list(islice(traverse(books, vectors), visits)), axis=1).astype(np.int32)
+    onward, (codes, errors) = cells >= cells[:, :1], short_codes(vectors)
+    return pa.record_batch(
+        {
+            "key": batch["key"],
+            "code": blobs(np.arange(len(batch) + 1) * width, codes.ravel()),
+            "error": errors,
+            "cells": lists(offsets_of(onward.sum(axis=1)), cells[onward]),
+        }
+    )
 
 
 def _split_crowded(stops: DataFrame, tile_values: int, store: Store) -> DataFrame:
@@ -304,25 +319,41 @@ def _split_crowded(stops: DataFrame, tile_values: int, store: Store) -> DataFram
     )
 
 
-def _verify_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
+def _close_pairs(
+    tile: pa.RecordBatch, rows: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Compare each cell's residents with its visitors. Two of one cell meet twice, count once."""
-    rows, keys = matrix(tile["embedding"], tile["length"][0].as_py()), tile["key"].field("high")
-    keys, copies = keys.to_numpy(), tile["copies"].to_numpy()
+    keys, homes = tile["key"].field("high").to_numpy(), tile["home"].to_numpy()
     cells, lengths = tile["cells"].flatten().to_numpy(), list_lengths(tile["cells"])
     owners = np.repeat(np.arange(len(tile)), lengths)
     visiting = tile["visitor"].to_numpy(zero_copy_only=False)[owners]
     residents = np.flatnonzero(tile["resident"].to_numpy(zero_copy_only=False))
-    homes = tile["home"].to_numpy()
-    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for cell in np.unique(homes[residents]):
         hosts, guests = residents[homes[residents] == cell], owners[visiting & (cells == cell)]
         for some in np.array_split(guests, len(guests) // _ROWS_PER_STEP + 1):
             close = cosines(rows[some], rows[hosts]) >= threshold
             counts_here = (homes[some, None] != cell) | (keys[some, None] < keys[hosts])
             guest, host = np.nonzero(close & counts_here)
-            np.add.at(links, some[guest], copies[hosts[host]])
-            np.add.at(links, hosts[host], copies[some[guest]])
-            roots = unite(roots, some[guest], hosts[host])
+            yield some[guest], hosts[host]
+
+
+def _screen_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
+    """The visits of the vectors that may have a link here, allowing for the codes' errors."""
+    codes = raw_bytes(tile["code"])[1].view(np.int8).reshape(len(tile), -1)
+    widest = min(math.acos(threshold) + 2 * float(tile["error"].to_numpy().max()), math.pi)
+    hopeful = np.zeros(len(tile), bool)
+    for guests, hosts in _close_pairs(tile, codes.astype(np.float64), math.cos(widest)):
+        hopeful[guests] = hopeful[hosts] = True
+    return pa.table(tile.filter(hopeful)).drop_columns(["code", "error"])
+
+
+def _verify_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
+    rows, copies = matrix(tile["embedding"], tile["length"][0].as_py()), tile["copies"].to_numpy()
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for guests, hosts in _close_pairs(tile, rows, threshold):
+        np.add.at(links, guests, copies[hosts])
+        np.add.at(links, hosts, copies[guests])
+        roots = unite(roots, guests, hosts)
     linked = np.flatnonzero(links)
     return pa.table(
         {
