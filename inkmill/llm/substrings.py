@@ -6,6 +6,10 @@
 3. Where different stretches share an anchor, as at the ends of a repeat, their windows are compared
    one by one.
 
+Text is shuffled only for the documents that have a repeat or are in doubt. A task sends each anchor
+one row per slice of text at most. Beyond a terabyte those rows are first compared within groups of
+tasks, and one per group goes on, so even a passage that is in every document makes no hot key.
+
 Words are compared by 64-bit hashes under a key that is new in every run, so different windows count
 as equal only by a chance of about one in 2**64.
 """
@@ -22,14 +26,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import blobs, changes, covered, list_lengths, lists, mix, text_slices
+from inkmill.llm.key_filter import filtered_join
 from inkmill.llm.recompression import anchors
 from inkmill.llm.words import SpanHasher, Words, new_secret
-from inkmill.llm.workspace import keep, workspace
-from inkmill.operators.sizing import use_all_cores
+from inkmill.llm.workspace import Store, keep, workspace
+from inkmill.operators.sizing import estimated_bytes, use_all_cores
 
 # Rows equal in id and text have the same repeats, so this key also serves null and repeated ids.
 _ROW_KEY = ["row_id", "text_hash"]
 
+# The claims of this much stored text are compared together: a million rows or so for a hot anchor.
+GROUP_BYTES = 1 << 40
+_MAX_GROUPS = 1 << 12
+
 _CLAIM_SCHEMA = (
     "row_id bigint, text_hash int, first int, windows int, key bigint, content bigint,"
     " repeated boolean, contested boolean"
@@ -60,10 +69,15 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     )
     texts = keyed.select(*_ROW_KEY, F.col("row.text").alias("text"))
     with workspace(docs.sparkSession) as store:
-        options = {"window": window, "secret": new_secret()}
-        stretches = store(_compared(use_all_cores(texts, "row_id"), partial(_stretches, **options)))
-        in_doubt = texts.join(_starts_by_row(stretches.where("contested")), _ROW_KEY)
-        windows = _compared(in_doubt, partial(_single_windows, **options))
+        groups, secret = min(estimated_bytes(docs) // GROUP_BYTES + 1, _MAX_GROUPS), new_secret()
+
+        def compared(some_texts: DataFrame, claim: Callable[..., pa.RecordBatch]) -> DataFrame:
+            claims = _claimed(some_texts, partial(claim, window=window, secret=secret))
+            return _compared(claims, groups, store)
+
+        stretches = store(compared(use_all_cores(texts, "row_id"), _stretches))
+        doubts = store(_starts_by_row(stretches.where("contested")))
+        windows = compared(filtered_join(texts, doubts, _ROW_KEY), _single_windows)
         repeats = keep(_starts_by_row(stretches.unionByName(windows).where("repeated")))
 
     @F.arrow_udf(_CUT_SCHEMA)
@@ -71,7 +85,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         batches = (pa.record_batch(list(pair), ["text", "starts"]) for pair in columns)
         return (_cut(batch, window) for batch in text_slices(batches))
 
-    cuts = keyed.join(repeats, _ROW_KEY, "left").select(
+    cuts = filtered_join(keyed, repeats, _ROW_KEY, "left").select(
         "row", cut.asNondeterministic()("row.text", "starts").alias("cut")
     )
     row = F.col("row")
@@ -80,25 +94,40 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     return cuts.select(row.alias("row")).select("row.*")
 
 
-def _compared(texts: DataFrame, claim: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """The claims that are ``repeated``, and one of each content under a ``contested`` key."""
+def _claimed(texts: DataFrame, claim: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     # Sorting makes a task that runs again cut the same slices, and so send the same rows.
-    claims = texts.sortWithinPartitions(*_ROW_KEY).mapInArrow(
+    return texts.sortWithinPartitions(*_ROW_KEY).mapInArrow(
         lambda batches: map(claim, text_slices(batches)), _CLAIM_SCHEMA
     )
-    by_key = Window.partitionBy("key").orderBy("content")
+
+
+def _compared(claims: DataFrame, groups: int, store: Store) -> DataFrame:
+    """The claims that are ``repeated``, and one of each content under a ``contested`` key."""
+    if groups > 1:
+        grouped = claims.withColumn("group", F.spark_partition_id() % groups)
+        claims = store(_flagged(grouped, "group", "key"))
+        flagged = _flagged(claims.where("leads"), "key").union(claims.where("NOT leads"))
+    else:
+        flagged = _flagged(claims, "key")
+    found = flagged.where("repeated OR contested")
+    return found.select(*_ROW_KEY, "first", "windows", "repeated", "contested")
+
+
+def _flagged(claims: DataFrame, *key: str) -> DataFrame:
+    """Compare the claims of each key. The one that ``leads`` them can speak for all from now on."""
+    by_key = Window.partitionBy(*key).orderBy("content")
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    content = F.col("content")
-    follows_copy = F.lag(content).over(by_key).eqNullSafe(content)
+    content, previous = F.col("content"), F.lag("content").over(by_key)
+    follows_copy = previous.eqNullSafe(content)
     has_copy = follows_copy | F.lead(content).over(by_key).eqNullSafe(content)
     varies = F.min(content).over(whole) != F.max(content).over(whole)
-    return claims.select(
-        *_ROW_KEY,
-        "first",
-        "windows",
-        (F.col("repeated") | has_copy).alias("repeated"),
-        ((varies | F.max("contested").over(whole)) & ~follows_copy).alias("contested"),
-    ).where("repeated OR contested")
+    return claims.withColumns(
+        {
+            "repeated": F.col("repeated") | has_copy,
+            "contested": (varies | F.max("contested").over(whole)) & ~follows_copy,
+            "leads": previous.isNull(),
+        }
+    )
 
 
 def _starts_by_row(claims: DataFrame) -> DataFrame:
