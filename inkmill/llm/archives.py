@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import SLICE_BYTES, bounded_runs
+from inkmill.llm.key_filter import sparse_join
 from inkmill.llm.warc_records import index_line, read_record, write_record
-from inkmill.llm.workspace import keep
+from inkmill.llm.workspace import keep, workspace
 from inkmill.llm.zip_directory import DEFLATED, STORED, members
 from inkmill.operators.joins import join_on
 from inkmill.operators.sizing import broadcast_if_small, use_all_cores
@@ -49,8 +50,9 @@ def write_packages(
     """Write a record per row of ``page_id, url, html`` to a new folder; return each ``package``.
 
     Of equal payloads with ``min_revisit_bytes`` or more, that of the smallest id is a response and
-    the others revisit it. Only digests are shuffled to find those. A task writes one package, which
-    appears under its name once complete, so a task that runs again leaves no second copy.
+    the others revisit it. Only digests are shuffled to find those, and responses are written where
+    they lie. A task writes one package, which appears under its name once complete, so a task that
+    runs again leaves no second copy.
 
     Null HTML is an empty payload, a null URL is ``about:blank``, and a null id ranks last. Repeated
     rows are written alike. Other columns are ignored, and an empty table writes no package.
@@ -65,13 +67,11 @@ def write_packages(
         F.sha2(payload, 256).alias("digest"),
     ).withColumn("name", F.sha2(F.to_json(F.struct("page_id", "url", "digest")), 256))
     identity = F.struct(F.col("page_id").isNull().alias("nameless"), "page_id", "name", "url")
-    originals = keep(
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min(identity).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    original = F.when(F.col("original.name") != F.col("name"), F.col("original"))
+    with workspace(pages.sparkSession) as store:
+        heads = store(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
+        originals = heads.groupBy("digest").agg(F.min(identity).alias("original"))
+        copies = join_on(heads, originals, ["digest"]).where("name != original.name")
+        revisits = keep(copies.select("name", "original").distinct())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = (
@@ -84,9 +84,8 @@ def write_packages(
             yield pa.record_batch({"package": [package]})
 
     return keep(
-        use_all_cores(rows, "page_id")
-        .join(broadcast_if_small(originals), "digest", "left")
-        .select("page_id", "url", "payload", "name", original.alias("original"))
+        sparse_join(use_all_cores(rows, "page_id"), revisits, ["name"], "left")
+        .select("page_id", "url", "payload", "name", "original")
         .mapInArrow(write, "package string")
     )
 

@@ -118,6 +118,17 @@ def test_foreign_packages_with_compressed_indexes_and_damage(spark, tmp_path):
         archives.locate_records(archives.find_packages(spark, str(tmp_path)))
 
 
+def test_payloads_that_occur_once_are_written_where_they_lie(spark, tmp_path, nothing_is_small):
+    pages = spark.range(4000, numPartitions=4).selectExpr(
+        "id AS page_id", "'' AS url", "string(if(id % 3 = 0, 0, id)) AS html"
+    )
+    packages = archives.write_packages(pages, f"{tmp_path}/crawl")
+    records = archives.read_records(archives.locate_records(packages))
+    found = rows(records.where("page_id % 3 != 0"), "page_id", "package")
+    moved = [n for n, package in found if not package.endswith(f"pages-{n // 1000:06d}.wacz")]
+    assert len(moved) < 0.02 * len(found)
+
+
 def test_the_query_returns_every_page(spark):
     pages = sorted(sample_rows("sf0.01", "pages", "page_id", "html"))
     expected = [(n, len(html.encode()), digest(html), "response", None, None) for n, html in pages]
