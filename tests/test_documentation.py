@@ -24,6 +24,7 @@ def test_every_job_is_described():
 
 def test_the_first_examples_run(spark, monkeypatch, capsys):
     monkeypatch.setattr(inkmill, "build_session", lambda master: spark)
-    words, topics, *_ = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
-    exec(words + topics, {})
-    assert "gamma" in capsys.readouterr().out
+    words, topics, phrases, *_ = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    exec(words + topics + phrases, {})
+    shown = capsys.readouterr().out
+    assert "gamma" in shown and "not good" in shown
