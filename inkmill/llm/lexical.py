@@ -107,8 +107,8 @@ def build_index(docs: DataFrame, segment_bytes: int = 24 << 20, block_size: int
     """Index every term of ``doc_id, text``, as a stored table with the columns of ``INDEX``.
 
     The index can be written anywhere and searched any number of times. Rows without an id are left
-    out, a null text has no terms, and each repeated row is a document. A text longer than a
-    segment gets one to itself. Other columns are ignored, and an empty table gives an empty index.
+    out, a null text has no terms, and each repeated row is a document. Texts are never split
+    between segments. Other columns are ignored, and an empty table gives an empty index.
     """
 
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

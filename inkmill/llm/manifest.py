@@ -31,7 +31,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # A witness has a step per level, from the leaf up: the siblings' digests on either side, joined.
 Witness = list[dict[str, str]]
-_WITNESS_DDL = "witness array<struct<left: string, right: string>>"
+_WITNESS_DDL = "array<struct<left: string, right: string>>"
 _WITNESS_TYPE = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
 
 _BLOCK = ["tree", "block"]
@@ -170,7 +170,7 @@ def build_manifest(
     *upper, top = _tiers(crown.withColumns({"tree": F.lit(0), "place": F.col("place") - 1}), shape)
     root = top.agg(F.max("digest")).first()[0]
 
-    no_steps = F.array().cast(_WITNESS_DDL.removeprefix("witness "))
+    no_steps = F.array().cast(_WITNESS_DDL)
     proven = _descend(upper, top.select("tree", "place", no_steps.alias("witness")), shape)
     proven = proven.select(
         F.col("source").alias("tree"),
@@ -227,20 +227,21 @@ def _descend(tiers: Sequence[DataFrame], proven: DataFrame, shape: TreeShape) ->
 
     A node also inherits its root's other columns.
     """
-    inherited = [name for name in proven.columns if name not in ("tree", "place")]
+    inherited = [name for name in proven.columns if name not in ("tree", "place", "witness")]
+    added = ["witness", *inherited]
 
     def witnessed(block: pa.Table, root: pa.Table) -> pa.Table:
         block, witnesses, _ = _appended(block, shape)
         above = root["witness"][0].as_py()
-        columns = {name: pa.repeat(root[name][0], len(block)) for name in inherited[1:]}
+        columns = {name: pa.repeat(root[name][0], len(block)) for name in inherited}
         columns["witness"] = pa.array([steps + above for steps in witnesses], _WITNESS_TYPE)
         return pa.table({**dict(zip(block.column_names, block.columns)), **columns})
 
     for nodes in reversed(tiers):
-        roots = proven.select("tree", "place", *inherited).toDF(*_BLOCK, *inherited)
+        roots = proven.select("tree", "place", *added).toDF(*_BLOCK, *added)
         blocks = _in_blocks(nodes, shape)
         schema = blocks.schema.toNullable()
-        for name in inherited:
+        for name in added:
             schema.add(name, roots.schema[name].dataType)
         paired = blocks.groupBy(*_BLOCK).cogroup(roots.groupBy(*_BLOCK))
         proven = paired.applyInArrow(witnessed, schema)

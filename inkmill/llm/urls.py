@@ -57,7 +57,7 @@ class TemplateTree(NamedTuple):
 
     ``branches`` has the ``step`` at which a ``segment`` at some ``depth`` was set apart below the
     named segments ``above`` it on a ``host``. ``templates`` has the leaves: for the ``named``
-    segments of paths of one ``length``, their ``template, bad_share`` and whether it is ``rejected``.
+    segments of paths of one ``length``, their ``template, bad_share, rejected``.
     """
 
     branches: DataFrame
@@ -158,7 +158,7 @@ def _grow_tree(shapes: DataFrame, settings: TemplateSettings, store: Store) -> D
 
 
 def _walk(shapes: DataFrame, branches: DataFrame, store: Store) -> DataFrame:
-    """Add each shape's ``length`` and its ``named`` segments, taking branches as they were grown."""
+    """Add each shape's ``length`` and ``named`` segments, taking branches as they were grown."""
     shapes = shapes.withColumn("above", F.array().cast(_NAMED))
     for step in range(branches.agg(F.max("step") + 1).first()[0] or 0):
         shapes = store(_follow(shapes, branches.where(F.col("step") == step)))

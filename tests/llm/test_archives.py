@@ -125,7 +125,9 @@ def test_payloads_that_occur_once_are_written_where_they_lie(spark, tmp_path, no
     packages = archives.write_packages(pages, f"{tmp_path}/crawl")
     records = archives.read_records(archives.locate_records(packages))
     found = rows(records.where("page_id % 3 != 0"), "page_id", "package")
-    moved = [n for n, package in found if not package.endswith(f"pages-{n // 1000:06d}.wacz")]
+    # The tasks of the shuffle come first, and those of the four input partitions after them.
+    first = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    moved = [n for n, package in found if not package.endswith(f"{first + n // 1000:06d}.wacz")]
     assert len(moved) < 0.02 * len(found)
 
 

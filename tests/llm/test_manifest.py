@@ -15,7 +15,7 @@ from tests.llm.helpers import AWKWARD_TEXTS, plan_of, sample_rows, write_tables
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
 # In UTF-16 the last two would sort the other way round.
-SOURCES = [None, "", "web", "Web", "é", "￮", "\U00010000"]
+SOURCES = [None, "", "web", "Web", "é", "\uffee", "\U00010000"]
 
 
 def digest(parts) -> str:

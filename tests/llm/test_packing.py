@@ -78,7 +78,8 @@ def test_repeated_and_nameless_rows_end_up_in_padded_sequences(spark):
 
 def test_a_sequence_as_long_as_a_power_of_two_is_not_padded(spark):
     docs = spark.createDataFrame([(1, "a b b")], DOCUMENTS)
-    ((ids,),) = rows(assemble_sequences(pack_documents(docs, tokenizer_file(BYTE_BPE), 1), 9), "ids")
+    pieces = pack_documents(docs, tokenizer_file(BYTE_BPE), 1)
+    ((ids,),) = rows(assemble_sequences(pieces, 9), "ids")
     assert np.frombuffer(ids, "<i4").tolist() == [64, 275, 275, 1]
 
 

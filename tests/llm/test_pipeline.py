@@ -29,8 +29,10 @@ def test_each_stage_catches_its_case_and_nothing_else(spark):
     # The insults are made up for the test.
     texts = [a, f"{b} stupid idiot loser", f"{a} ", c, edited(c, 1, 1), f"{d} {passage}"]
     texts += [f"{passage} {e}", passage, None]
+    long = (" \n" * 4000).join(words[1200:1300])
+    given = [*enumerate(texts), (3, c), (None, long)]
     docs = spark.createDataFrame(
-        [(doc_id, text, None, "planted", len(text or "")) for doc_id, text in enumerate(texts)],
+        [(doc_id, text, None, "planted", len(text or "")) for doc_id, text in given],
         "doc_id bigint, text string, lang string, source string, n_chars bigint",
     ).withColumns(dict.fromkeys(["score", "given", "n_words", "row", "label"], F.lit("mine")))
     columns, left = docs.dtypes, []
@@ -38,7 +40,8 @@ def test_each_stage_catches_its_case_and_nothing_else(spark):
         assert docs.dtypes == columns
         if name == "packing":
             kept = {(row.text, row.n_chars, row.n_words) for row in docs.collect()}
-            assert kept == {(t, len(t or ""), "mine") for t in (f"{a} ", c, f"{d} ", e, None)}
+            assert kept == {(t, len(t or ""), "mine") for t in (f"{a} ", c, f"{d} ", e, None, long)}
+            assert docs.count() == len(kept)
         docs = keep(stage(spark, docs, sample_library("sf0.1")))
         left.append({row.doc_id for row in docs.collect()})
     dropped = [before - after for before, after in zip([set(range(len(texts))), *left], left)]
@@ -55,6 +58,8 @@ def test_each_stage_catches_its_case_and_nothing_else(spark):
         queries.url_verdicts,
         queries.archive_round_trip,
         queries.similar_embeddings,
+        queries.repeated_passages,
+        queries.manifest_proofs,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_folder, query):

@@ -48,11 +48,12 @@ def test_any_numbering_of_the_sides_renders_like_the_plain_lists(spark, at_both_
     def chat(length: int) -> list[tuple]:
         return [(chance.choice(["user", "assistant"]), chance.choice("ab")) for _ in range(length)]
 
-    pairs = [[start + chat(chance.randrange(4)) for _ in range(2)] for start in map(chat, [1, 3] * 20)]
+    starts = map(chat, [1, 3] * 20)
+    pairs = [[start + chat(chance.randrange(4)) for _ in range(2)] for start in starts]
     pairs += [[start + chat(n) for n in (700, 2)] for start in map(chat, [1023, 1024, 1400])]
     sides = [
-        [(n, first + gap * at, *turn) for n, pair in enumerate(pairs) for at, turn in enumerate(pair[s])]
-        for s, (first, gap) in enumerate([(1, 1), (-5000, 2000)])
+        [(n, first + gap * at, *turn) for n, one in enumerate(side) for at, turn in enumerate(one)]
+        for side, (first, gap) in zip(zip(*pairs), [(1, 1), (-5000, 2000)])
     ]
     turns = stack_sides(*(spark.createDataFrame(side, TURNS) for side in sides))
     found = sorted(format_preferences(turns, tokenizer_file(BYTE_BPE)).collect())

@@ -38,7 +38,7 @@ def plain_input(network, word: str) -> np.ndarray:
     """A word's own vector, beside the scaled sum of those of its byte n-grams."""
     spelled = f" {word} ".encode()
     grams = [spelled[at : at + size] for at in range(len(spelled) - 1) for size in (4, 5, 6, 8)]
-    numbers = np.array([int.from_bytes(gram.rjust(8, b"\0"), "little") for gram in grams], np.uint64)
+    numbers = np.frombuffer(b"".join(gram.rjust(8, b"\0") for gram in grams), "<u8")
     pooled = network.gram_vectors[mix(numbers) >> np.uint64(44)].sum(axis=0) / len(grams) ** 0.5
     own = network.word_vectors[network.vocabulary.index(spelled[1:]).as_py()]
     return np.concatenate([own, pooled])
@@ -64,8 +64,8 @@ def plain_score(network, text: str | None) -> float:
         onward, back = plain_states(weights, 0, padded), plain_states(weights, 1, padded[::-1])
         states = np.hstack([onward, back[::-1]])[: len(window)]
         attention = np.exp(states @ weights["query"].ravel())
-        logit = attention @ states / attention.sum() @ weights["output"].ravel() + weights["bias"][0]
-        scores.append(1 / (1 + np.exp(-logit)))
+        logit = attention @ states / attention.sum() @ weights["output"].ravel()
+        scores.append(1 / (1 + np.exp(-logit - weights["bias"][0])))
     return max(scores)
 
 

@@ -25,7 +25,8 @@ def plain_tree(pages: list[tuple], start: int = 0) -> list[tuple]:
                     below = [page for page in pages if page[0][depth : depth + 1] == [name]]
                     branches.append((depth, name, plain_tree(below, depth + 1)))
         if branches:
-            return branches + plain_tree([p for p in pages if not plain_walk(branches, p[0])], start)
+            others = [page for page in pages if not plain_walk(branches, page[0])]
+            return branches + plain_tree(others, start)
     return []
 
 
