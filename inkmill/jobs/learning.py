@@ -52,8 +52,8 @@ def expand_lexicon(
     """Label the corpus's words by the polarities that a ``word, sentiment`` lexicon gives others.
 
     Some of the labelled words are held out as a test. ``words`` has the score of each word with
-    ``min_uses`` that was no seed, with its ``known`` label if it was held out, and ``accuracy`` sums
-    the test up. In the extended ``lexicon``, an entry's ``origin`` is ``given`` or ``learned``.
+    ``min_uses`` that was no seed, with its ``known`` label if it was held out, and ``accuracy``
+    sums the test up. In the extended ``lexicon``, each ``origin`` is ``given`` or ``learned``.
     """
     given = materialize(expansion.clear_polarities(lexicon))
     used = tally_words(lines).join(broadcast_if_small(given), "word").select(*given.columns)

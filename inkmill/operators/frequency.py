@@ -42,7 +42,7 @@ def top_words(counts: DataFrame, by: str, n: int = 10, shared: str = "groups") -
 
 
 def tf_idf(counts: DataFrame, by: str) -> DataFrame:
-    """Add each word's share ``tf`` of its group, its rarity ``idf``, and their product ``tf_idf``."""
+    """Add a word's share ``tf`` of its group, its rarity ``idf`` and their product ``tf_idf``."""
     counts = materialize(counts)
     groups = counts.agg(F.count_distinct(by)).first()[0]
     rarity = counts.groupBy("word").agg(F.log(groups / F.count("*")).alias("idf"))

@@ -40,6 +40,7 @@ def token_stretches(
             line.tokens, lambda _, at: F.struct(line.ord.alias("ord"), (at + 1).alias("pos"))
         )
 
+    last_stretch = ((F.size("own") - 1) / size).cast("int")
     start = F.col("stretch") * size
     lead = F.least(start + F.size("before"), F.lit(before))
     first = start + F.size("before") - lead + 1
@@ -49,7 +50,7 @@ def token_stretches(
         .withColumn("origins", F.flatten(F.transform("lines", origins)))
         .withColumn("own", F.flatten(F.transform("lines", lambda line: line.tokens)))
         .withColumn("tokens", F.concat("before", "own", "after"))
-        .withColumn("stretch", F.explode(F.sequence(F.lit(0), _whole(F.size("own") - 1, size))))
+        .withColumn("stretch", F.explode(F.sequence(F.lit(0), last_stretch)))
         .select(
             *STRETCH_KEY,
             F.least(F.size("own") - start, F.lit(size)).alias("length"),
@@ -138,7 +139,3 @@ def _margins(
 
 def _last(items: Column, count: int) -> Column:
     return F.slice(items, F.greatest(F.size(items) - count, F.lit(0)) + 1, count)
-
-
-def _whole(number: Column, divisor: int) -> Column:
-    return (number / divisor).cast("int")

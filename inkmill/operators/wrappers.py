@@ -102,8 +102,8 @@ def label_parts(
     files = _with_lines(files)
     for side, inward in zip(SIDES, (F.col("filled"), F.reverse("filled"))):
         fixed = F.collect_list(F.struct("template", "nth")).alias("fixed")
-        known = wrappers.where(F.col("side") == side).groupBy("opener")
-        known = materialize(known.agg(F.struct(fixed, F.max("depth").alias("depth")).alias("known")))
+        wrapper = F.struct(fixed, F.max("depth").alias("depth")).alias("known")
+        known = materialize(wrappers.where(F.col("side") == side).groupBy("opener").agg(wrapper))
         files = files.withColumns({"inward": inward, "wrapper": F.lit(None)})
         for depth in range(settings.gap + 1):
             files = files.withColumn("opener", _template_at(F.get("inward", depth)))
@@ -140,10 +140,10 @@ def _place_in_edge(fixed: Column) -> Column:
 
 
 def _recurring_lines(files: DataFrame, min_works: int) -> DataFrame:
-    """The recurring lines of the files that also have others, by ``place`` among the filled."""
-    texts = F.transform("filled", lambda number: F.element_at("lines", number))
+    """The recurring lines of the files that also have others, each ``at`` its place."""
+    texts = F.posexplode(F.transform("filled", lambda number: F.element_at("lines", number)))
     lines = _with_lines(files).select(
-        "file_id", "work_id", F.size("filled").alias("size"), F.posexplode(texts).alias("at", "text")
+        "file_id", "work_id", F.size("filled").alias("size"), texts.alias("at", "text")
     )
     lines = lines.withColumn("template", line_template(F.col("text"))).drop("text")
     lines = lines.withColumn("hash", F.xxhash64("template"))

@@ -40,7 +40,7 @@ def learn_abbreviations(
     """``abbreviation, n, stopped, evidence`` for the abbreviations in a table's ``text``.
 
     An abbreviation is given in lower case with its stop, like ``mr.`` or ``i.e.``. Of its ``n``
-    uses, ``stopped`` have one stop after them; an ellipsis is none. Numbers are never abbreviations.
+    uses, ``stopped`` have one stop after them; an ellipsis is none. Numbers never qualify.
     """
     word, n, stopped = F.col("word"), F.col("n"), F.col("stopped")
     has_stop = word.endswith(".") & ~word.endswith("..")

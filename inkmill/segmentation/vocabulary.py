@@ -67,8 +67,8 @@ def learn_vocabulary(
     strings = texts.select(F.make_valid_utf8(column).alias("text")).where(F.col("text") != "")
     # A batch takes as many steps as its longest text, so texts of like length go together.
     strings = materialize(strings.distinct().sortWithinPartitions(F.length("text")))
-    proposed, shortest = strings.select(F.col("text").alias("word"), F.lit(0).alias("n")), math.inf
-    proposed, n = proposed.limit(0), F.col("n")
+    proposed = texts.sparkSession.createDataFrame([], "word string, n bigint").limit(0)
+    shortest, n = math.inf, F.col("n")
     for _ in range(settings.max_rounds):
         pairs = materialize(_count_neighbours(split_words(strings, proposed, "text", settings)))
         found = materialize(pairs.groupBy("word").agg(F.sum(n).alias("n")))

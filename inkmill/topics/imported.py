@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.numeric import flush_to_zero
 from inkmill.operators.sizing import broadcast_if_small
-from inkmill.sources.scratch import materialize
 from inkmill.topics.batches import Inference
 from inkmill.topics.betas import Betas, normalize, one_row_per_topic, sum_by_topic
 from inkmill.topics.corpus import Corpus

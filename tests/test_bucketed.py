@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from inkmill import cli, views
 from inkmill.functions.text import PREFIXED_HEADING
@@ -41,7 +40,7 @@ def bucketed(spark, odd_folder, tmp_path_factory):
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_results_are_equal_and_no_shuffle_carries_text(bucketed, name):
-    result, plain = (ANALYSES[name](source) for source in (bucketed, replace(bucketed, corpus=None)))
+    result, plain = map(ANALYSES[name], (bucketed, replace(bucketed, corpus=None)))
     assert_same_rows(rows(result), rows(plain))
     assert "binary" in shuffled_types(plain)
     # The only strings are the lexicon's own words, which are summed up before they are broadcast.
@@ -51,9 +50,7 @@ def test_results_are_equal_and_no_shuffle_carries_text(bucketed, name):
 
 
 def test_a_giant_work_fills_all_buckets_with_one_sorted_file_each(spark, tmp_path):
-    serial = spark.range(400_000).select(
-        F.lit(7).cast("bigint").alias("work_id"), (-F.col("id")).alias("ord"), F.lit("x").alias("text")
-    )
+    serial = spark.range(400_000).selectExpr("7L AS work_id", "-id AS ord", "'x' AS text")
     serial.write.parquet(f"{tmp_path}/book_lines.parquet")
     release = bucket_corpus(Library(spark, str(tmp_path)), f"{tmp_path}/output")
     files = Path(release.folder, "lines").glob("*.parquet")

@@ -21,7 +21,7 @@ MARK = "\N{BYTE ORDER MARK}".encode()
 
 DUMP = (
     "before any work\r\n*** WORK 7\né€🙂\r\n\r\n\nlone\rCR\r\r\n*** WORK -3\r\n*** WORK 8\n"
-    "*** WORK 9 \n*** WORK 99999999999999999999\n﻿kept\n*** WORK 7\nagain\r\n"
+    "*** WORK 9 \n*** WORK 99999999999999999999\n\ufeffkept\n*** WORK 7\nagain\r\n"
 ).encode() + b"\xff\xfe\n"
 
 
@@ -45,7 +45,7 @@ def test_a_dump_may_be_split_at_any_byte(spark, tmp_path, split_bytes):
 
 @pytest.mark.parametrize(
     "data",
-    [b"", b"\n", b"a\r", MARK, MARK + b"*** WORK 1\na", MARK + b"a\r\n", b"*** WORK 1\n*** WORK 2\r"],
+    [b"", b"\n", b"a\r", MARK, MARK + b"*** WORK 1\na", MARK + b"a\r\n", b"a\n*** WORK 2\r"],
 )
 def test_the_two_ends_of_a_dump(spark, tmp_path, data, nothing_is_small):
     (tmp_path / "dump.txt").write_bytes(data)
@@ -72,7 +72,8 @@ def test_the_command_takes_another_marker(spark, tmp_path, monkeypatch):
     (tmp_path / "dump.txt").write_text("[№ 4]\n*** WORK 5\n", encoding="utf-8")
     options = ["--file", f"{tmp_path}/dump.txt", "--marker", "[№ {work_id}]"]
     cli.main(["load-dump", str(tmp_path), f"{tmp_path}/output", *options])
-    assert rows(latest_release(spark, f"{tmp_path}/output").read("lines")) == [(8, 4, 1, "*** WORK 5")]
+    release = latest_release(spark, f"{tmp_path}/output")
+    assert rows(release.read("lines")) == [(8, 4, 1, "*** WORK 5")]
 
 
 def book(work_id: int) -> list[str]:
@@ -98,7 +99,7 @@ def delivered(ids: list[tuple[int, int]], wrap=wrappers_of) -> tuple[list[tuple]
         header, footer = wrap(file_id, work_id)
         parts = {"header": header, "body": book(work_id) if work_id else [], "footer": footer}
         lines = [(text, part) for part, texts in parts.items() for text in texts]
-        files.append((file_id, work_id, "﻿" + "\r\n".join(text for text, _ in lines)))
+        files.append((file_id, work_id, "\ufeff" + "\r\n".join(text for text, _ in lines)))
         labelled += [(file_id, work_id, at + 1, *line) for at, line in enumerate(lines)]
     return files, sorted(labelled)
 
@@ -115,7 +116,8 @@ def test_all_wrappers_go_and_no_line_of_a_body_does(spark, tmp_path, at_both_siz
     assert rows(release.read("quarantine"), "file_id") == [(200,), (201,)]
 
     files, expected = delivered([(1000, 500), (1001, 501), (1004, 502)])
-    assert rows(label_parts(spark.createDataFrame(files, FILES), release.read("wrappers"))) == expected
+    new_files = spark.createDataFrame(files, FILES)
+    assert rows(label_parts(new_files, release.read("wrappers"))) == expected
 
 
 def test_a_gap_lets_a_wrapper_hold_lines_of_its_own_book(spark):

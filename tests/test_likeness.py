@@ -29,7 +29,7 @@ COUNTS = "work_id bigint, word string, n bigint"
 
 def words_by_work(lines: list[tuple]) -> dict[int, list[str]]:
     works = work_lines(lines).items()
-    return {work: [word for _, text in texts for word in plain_words(text)] for work, texts in works}
+    return {work: [w for _, text in texts for w in plain_words(text)] for work, texts in works}
 
 
 def all_cosines(counts: dict[int, Counter]) -> dict[int, dict[int, float]]:
@@ -53,7 +53,8 @@ def shares_of_the_best(found, counts: dict[int, Counter], partners: int) -> list
     """Check all that must be exact, and say how much of its best total each work was given."""
     found, shares = rows(found, "work_id", "rank", "other_id", "similarity"), []
     for work, cosines in all_cosines(counts).items():
-        own, best = [row[1:] for row in found if row[0] == work], sorted(cosines.values())[-partners:]
+        own = [row[1:] for row in found if row[0] == work]
+        best = sorted(cosines.values())[-partners:]
         assert [rank for rank, _, _ in own] == list(range(1, len(best) + 1))
         assert len({other for _, other, _ in own}) == len(own)
         values = [value for _, _, value in own]

@@ -65,7 +65,8 @@ def test_the_trie_knows_the_longest_entry_above_each_node(spark):
 
 def test_a_worked_example_of_phrases_and_emoticons(spark):
     texts = ["Good :-) but NOT", None, "", "good at all :-", ")", "not good not", "bad"]
-    lines = [(1, 5000 * at, text) for at, text in enumerate(texts)] + [(2, 1, "not"), (3, 1, "good")]
+    lines = [(1, 5000 * at, text) for at, text in enumerate(texts)]
+    lines += [(2, 1, "not"), (3, 1, "good")]
     scores = [("good", 2), ("Good ", 1), ("not good", -2), ("not good at all", -4), ("good not", 5)]
     scores += [(":-)", 2), (":-)", 2), ("not bad", 0), ("bad", -3), ("\N{NO-BREAK SPACE}", 5)]
     found = phrase_sentiment(

@@ -77,7 +77,12 @@ def test_a_key_that_is_heavy_on_both_sides_is_joined_in_even_tiles(spark, unaide
 
 def test_ties_on_any_weight_are_spread_over_the_tasks(spark, unaided, monkeypatch):
     stored = []
-    monkeypatch.setattr(ranking, "materialize", lambda f: stored.append(materialize(f)) or stored[-1])
+
+    def watched(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(ranking, "materialize", watched)
     weight = F.when(F.col("document") == 0, 0.75).otherwise(0.5)
     top = ranking.top_n_spread(skewed_cells(spark), 2, weight, ["term"], "rank")
     assert rows(top.where("term = 'the'").groupBy("rank").count()) == [(1, 1), (2, 39_999)]

@@ -74,17 +74,17 @@ def split(spark, texts: list[str | None]) -> list[list[str] | None]:
 
 
 def test_worked_examples(spark):
-    text = "2.75, 4,000 3rd _any_ o’clock Q.R.S. £12 ___ well-known a\xa0b 漢字 カナ café ΟΔΟΣ"
-    expected = "2.75 4,000 3rd _any_ o’clock q.r.s 12 well known a b 漢 字 カナ café οδος"
+    text = "2.75, 4,000 3rd _any_ o’clock Q.R.S. £12 ___ well-known a\xa0b 漢字 カナ cafe\u0301 ΟΔΟΣ"
+    expected = "2.75 4,000 3rd _any_ o’clock q.r.s 12 well known a b 漢 字 カナ cafe\u0301 οδος"
     long = "a." * 100_000 + "a"
     assert split(spark, [text, "", None, long]) == [expected.split(), [], None, [long]]
 
 
 def test_random_strings_are_cut_by_the_rules(spark):
     chance = random.Random(4)
-    alphabet = "aZéא7٣_‿.,:;'\"’  \n\r-\xa0カーあ漢ก½́\xad‍‍ﾞ🙂ℹ🇩🇪"
+    alphabet = "aZé\u05d07\u0663_‿.,:;'\"’  \n\r-\xa0カーあ漢ก½\u0301\xad\u200d\u200d\uff9e🙂ℹ🇩🇪"
     texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 12))) for _ in range(30_000)]
-    texts += ["".join(chance.choices("אa1_'\".́", k=7)) for _ in range(5000)]
+    texts += ["".join(chance.choices("\u05d0a1_'\".\u0301", k=7)) for _ in range(5000)]
     assert split(spark, texts) == [words_by_the_rules(text) for text in texts]
 
 
