@@ -10,6 +10,9 @@ appends, a tier up, and the witness that a root earns there finishes those of it
 
 Texts are read once and never shuffled, nor are the rows' witnesses. No task holds more than a
 block, so a source may have any share of the rows.
+
+A later delivery is appended in the same way. Full blocks never change, so the largest ones, the
+*peaks*, stand in for their rows, whose stored witnesses are extended by what the peak earns.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 from inkmill.llm.workspace import keep, workspace
 from inkmill.operators.joins import join_on
 from inkmill.operators.ordering import number_rows
+from inkmill.operators.reshape import stack
+from inkmill.operators.skew import spread_join
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -34,6 +39,8 @@ Witness = list[dict[str, str]]
 _WITNESS_DDL = "array<struct<left: string, right: string>>"
 _WITNESS_TYPE = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
 
+# A node's place in its tier of a tree, how many nodes that tier has, and its digest.
+_NODE = ["tree", "place", "nodes", "digest"]
 _BLOCK = ["tree", "block"]
 
 
@@ -57,6 +64,13 @@ class TreeShape:
         """The levels of each block of a tier in which a tree has so many nodes."""
         return sum(self.arity**level < nodes for level in range(self.block_levels))
 
+    def spans(self, leaves: int) -> list[int]:
+        """The leaves under a full node of each tier, as far up as so many leaves fill one."""
+        spans = [1]
+        while spans[-1] * self.block_nodes <= leaves:
+            spans.append(spans[-1] * self.block_nodes)
+        return spans
+
 
 class Manifest(NamedTuple):
     """The ``root``, None for no rows, with ``source, subroot`` rows and the rows' ``entries``."""
@@ -154,6 +168,60 @@ def build_manifest(
     Other columns are ignored. An empty table has no root and no entries.
     """
     about = ["doc_id"] if carry is None else ["doc_id", carry.alias("carried")]
+    *lower, subroots = _tiers(_leaves(docs, fields, about), shape)
+    root, crowned = _crown(subroots, shape)
+    return _manifest(root, subroots, _descend(lower, crowned, shape)[0])
+
+
+def append_rows(
+    entries: DataFrame,
+    docs: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    shape: TreeShape = TreeShape(),
+) -> Manifest:
+    """The manifest after a further delivery, from all earlier ``entries`` and without their texts.
+
+    New rows follow their source's earlier ones, so if their ids are greater, the result is that of
+    ``build_manifest`` on all rows. The arity must stay the same. Nulls and repeated rows count as
+    they do there, either table may be empty, and ``carried`` is not kept.
+    """
+    earlier = entries.select(
+        F.col("source").alias("tree"),
+        F.col("leaf").alias("digest"),
+        F.struct("doc_id").alias("about"),
+        "place",
+        "witness",
+    )
+    new = _leaves(docs, fields, ["doc_id"]).drop("nodes")
+    sizes = stack([earlier.select("tree", "place"), new.select("tree")]).groupBy("tree")
+    sizes = keep(sizes.agg(F.count("place").alias("before"), F.count("*").alias("nodes")))
+    spans = shape.spans(sizes.agg(F.max("before")).first()[0] or 0)
+    earlier = _under_peaks(spread_join(earlier, sizes, ["tree"]), spans, shape)
+    new = spread_join(new, sizes, ["tree"]).withColumn("place", F.expr("before + place"))
+
+    leaves = keep(stack([new, earlier.where("tier = 0")]).select(*_NODE, "about"))
+    closed = earlier.where("tier > 0")
+    *lower, subroots = _tiers(leaves, shape, _peaks(closed, len(spans)))
+    root, crowned = _crown(subroots, shape)
+    proven, *above = _descend(lower, crowned, shape)
+    return _manifest(root, subroots, stack([proven, _extended(closed, above)]) if above else proven)
+
+
+def verify_rows(
+    docs: DataFrame, entries: DataFrame, root: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """``doc_id, verified`` for every row: whether some entry proves it under a trusted ``root``.
+
+    The entries need not be trusted. They are folded where they lie, and only digests are joined.
+    """
+    proven = entries.where(folded_root("leaf") == root).select("leaf", F.lit(True).alias("proven"))
+    shown = docs.select("doc_id", leaf_digest(fields).alias("leaf"))
+    checked = join_on(shown, proven.distinct(), ["leaf"], "left")
+    return checked.select("doc_id", F.col("proven").isNotNull().alias("verified"))
+
+
+def _leaves(docs: DataFrame, fields: Sequence[str], about: Sequence[Column | str]) -> DataFrame:
+    """A node for every row, with a struct of what its entry tells ``about`` it."""
     with workspace(docs.sparkSession) as store:
         # Sorting samples its input, which would hash all texts twice if they weren't stored first.
         leaves = store(
@@ -164,47 +232,79 @@ def build_manifest(
             )
         )
         leaves = number_rows(leaves, ["about.doc_id", "digest"], "place", ["tree"], "nodes")
-    *lower, subroots = _tiers(leaves.withColumn("place", F.col("place") - 1), shape)
+    return leaves.withColumn("place", F.col("place") - 1)
+
+
+def _crown(subroots: DataFrame, shape: TreeShape) -> tuple[str | None, DataFrame]:
+    """The root over all sources, and each ``subroot`` with its witness in that tree."""
     subroots = subroots.select(F.col("tree").alias("source"), "digest")
     crown = number_rows(subroots, ["source"], "place", size="nodes")
     *upper, top = _tiers(crown.withColumns({"tree": F.lit(0), "place": F.col("place") - 1}), shape)
-    root = top.agg(F.max("digest")).first()[0]
-
     no_steps = F.array().cast(_WITNESS_DDL)
-    proven = _descend(upper, top.select("tree", "place", no_steps.alias("witness")), shape)
-    proven = proven.select(
+    proven = _descend(upper, top.select("tree", "place", no_steps.alias("witness")), shape)[0]
+    return top.agg(F.max("digest")).first()[0], proven.select(
         F.col("source").alias("tree"),
         F.lit(0).cast("bigint").alias("place"),
         "witness",
         F.col("digest").alias("subroot"),
     )
-    entries = _descend(lower, proven, shape).select(
+
+
+def _manifest(root: str | None, subroots: DataFrame, leaves: DataFrame) -> Manifest:
+    source = F.col("tree").alias("source")
+    entries = leaves.select(
         "about.*",
-        F.col("tree").alias("source"),
+        source,
         "place",
         F.col("digest").alias("leaf"),
         "subroot",
         F.lit(root).cast("string").alias("root"),
         "witness",
     )
-    return Manifest(root, subroots.toDF("source", "subroot"), entries)
+    return Manifest(root, subroots.select(source, F.col("digest").alias("subroot")), entries)
 
 
-def verify_rows(
-    docs: DataFrame, entries: DataFrame, root: str, fields: Sequence[str] = FIELDS
-) -> DataFrame:
-    """``doc_id, verified`` for every row: whether some entry proves it under a trusted ``root``.
+def _under_peaks(leaves: DataFrame, spans: Sequence[int], shape: TreeShape) -> DataFrame:
+    """Add the ``tier``, ``span`` and place of each leaf's ``peak``, and end its witness there."""
+    is_full = (F.expr(f"int(place div {span:d} < before div {span:d})") for span in spans[1:])
+    return (
+        leaves.withColumn("tier", sum(is_full, F.lit(0)))
+        .withColumn("span", F.lit(list(spans))[F.col("tier")])
+        .withColumn("peak", F.expr("place div span"))
+        .withColumn("witness", F.slice("witness", 1, F.col("tier") * shape.block_levels))
+    )
 
-    The entries need not be trusted. They are folded where they lie, and only digests are joined.
-    """
-    proven = entries.where(folded_root("leaf") == root).select("leaf", F.lit(True).alias("proven"))
-    shown = docs.select("doc_id", leaf_digest(fields).alias("leaf"))
-    checked = join_on(shown, proven.distinct(), ["leaf"], "left")
-    return checked.select("doc_id", F.col("proven").isNotNull().alias("verified"))
 
+def _peaks(closed: DataFrame, tiers: int) -> list[DataFrame]:
+    """The peaks of each tier above the leaves, as nodes. A peak's first leaf implies its digest."""
+    peaks = closed.where("place % span = 0").select(
+        "tier",
+        "tree",
+        F.col("peak").alias("place"),
+        F.expr("(nodes + span - 1) div span").alias("nodes"),
+        folded_root("digest").alias("digest"),
+    )
+    peaks = keep(peaks)
+    return [peaks.where(F.col("tier") == tier).select(*_NODE) for tier in range(1, tiers)]
 
-def _tiers(nodes: DataFrame, shape: TreeShape) -> list[DataFrame]:
-    """``tree, place, nodes, digest`` rows, their blocks' roots and so on, up to one per tree."""
+
+def _extended(closed: DataFrame, above: Sequence[DataFrame]) -> DataFrame:
+    """Leaves whose witnesses go on with those of their peaks, which are in the tiers ``above``."""
+    earned = stack(
+        nodes.select(F.lit(tier), "tree", "place", "witness", "subroot").toDF(
+            "tier", "tree", "peak", "onward", "subroot"
+        )
+        for tier, nodes in enumerate(above, start=1)
+    )
+    leaves = spread_join(closed, keep(earned), ["tier", "tree", "peak"])
+    return leaves.withColumn("witness", F.concat("witness", "onward"))
+
+
+def _tiers(nodes: DataFrame, shape: TreeShape, peaks: Sequence[DataFrame] = ()) -> list[DataFrame]:
+    """Some nodes, their blocks' roots and so on, up to one per tree.
+
+    Each table of ``peaks`` joins the roots of one tier, as blocks that were finished before.
+    """
 
     def block_root(block: pa.Table) -> pa.Table:
         _, _, root = _appended(block, shape)
@@ -214,21 +314,25 @@ def _tiers(nodes: DataFrame, shape: TreeShape) -> list[DataFrame]:
             {"tree": first["tree"], "place": first["block"], "nodes": [blocks], "digest": [root]}
         )
 
-    tiers, columns = [nodes], ["tree", "place", "nodes", "digest"]
-    schema = nodes.select(*columns).schema.toNullable()
-    while len(tiers) == 1 or not tiers[-1].where(F.col("nodes") > 1).isEmpty():
-        blocks = _in_blocks(tiers[-1].select(*columns), shape).groupBy(*_BLOCK)
-        tiers.append(keep(blocks.applyInArrow(block_root, schema)))
+    def roots(tier: DataFrame) -> DataFrame:
+        blocks = _in_blocks(tier.select(*_NODE), shape).groupBy(*_BLOCK)
+        return blocks.applyInArrow(block_root, nodes.select(*_NODE).schema.toNullable())
+
+    tiers = [nodes]
+    for finished in peaks:
+        tiers.append(keep(roots(tiers[-1]).union(finished)))
+    while len(tiers) == len(peaks) + 1 or not tiers[-1].where(F.col("nodes") > 1).isEmpty():
+        tiers.append(keep(roots(tiers[-1])))
     return tiers
 
 
-def _descend(tiers: Sequence[DataFrame], proven: DataFrame, shape: TreeShape) -> DataFrame:
-    """The first tier with whole witnesses, given those of the roots of the last one's blocks.
+def _descend(tiers: Sequence[DataFrame], proven: DataFrame, shape: TreeShape) -> list[DataFrame]:
+    """The tiers with whole witnesses, given those of the roots of the last one's blocks.
 
     A node also inherits its root's other columns.
     """
     inherited = [name for name in proven.columns if name not in ("tree", "place", "witness")]
-    added = ["witness", *inherited]
+    added, done = ["witness", *inherited], []
 
     def witnessed(block: pa.Table, root: pa.Table) -> pa.Table:
         block, witnesses, _ = _appended(block, shape)
@@ -245,16 +349,17 @@ def _descend(tiers: Sequence[DataFrame], proven: DataFrame, shape: TreeShape) ->
             schema.add(name, roots.schema[name].dataType)
         paired = blocks.groupBy(*_BLOCK).cogroup(roots.groupBy(*_BLOCK))
         proven = paired.applyInArrow(witnessed, schema)
-    return proven
+        done.append(proven)
+    return done[::-1]
 
 
 def _in_blocks(nodes: DataFrame, shape: TreeShape) -> DataFrame:
     return nodes.withColumn("block", F.expr(f"place div {shape.block_nodes:d}"))
 
 
-def _appended(block: pa.Table, shape: TreeShape) -> tuple[pa.Table, list[Witness], str]:
-    """A block's nodes in order, their witnesses within the block, and its root."""
+def _appended(block: pa.Table, shape: TreeShape) -> tuple[pa.Table, list[Witness], str | None]:
+    """A block's nodes in order, their witnesses within it, and its root. A peak's is empty."""
     block = block.sort_by("place")
-    frontier = Frontier(shape.arity, shape.height(block["nodes"][0].as_py()))
+    frontier = Frontier(shape.arity, shape.height(block["nodes"][0].as_py() if len(block) else 0))
     witnesses = [frontier.append(digest) for digest in block["digest"].to_pylist()]
     return block, witnesses, frontier.close()

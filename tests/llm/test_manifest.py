@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkmill.llm import queries
-from inkmill.llm.manifest import Frontier, TreeShape, build_manifest, folded_root, verify_rows
+from inkmill.llm.manifest import (
+    Frontier,
+    TreeShape,
+    append_rows,
+    build_manifest,
+    folded_root,
+    verify_rows,
+)
+from inkmill.llm.workspace import keep
 from tests.helpers import in_order, rows, sample_library
 from tests.llm.helpers import AWKWARD_TEXTS, plan_of, sample_rows, write_tables
 
@@ -71,6 +79,15 @@ def plain_proofs(docs: list[tuple]) -> list[tuple]:
     return in_order(proofs)
 
 
+def assert_commits_to(manifest, docs: list[tuple], arity: int) -> None:
+    expected = plain_manifest(docs, arity)
+    assert rows(manifest.entries, "doc_id", "source", "leaf", "subroot", "root", "witness") == (
+        in_order((*row[:2], leaf_of(row), *rest) for row, *rest in expected)
+    )
+    assert set(rows(manifest.subroots)) == {(row[1], subroot) for row, subroot, _, _ in expected}
+    assert manifest.root == expected[0][2]
+
+
 def odd_documents() -> list[tuple]:
     sizes = dict(zip(SOURCES, [17, 1, 257, 16, 2, 9, 10]))
     owners = [source for source, size in sizes.items() for _ in range(size)]
@@ -112,13 +129,28 @@ def test_tiers_of_blocks_build_the_same_trees(spark, shape, nothing_is_small):
     docs += [docs[0], docs[0], (None, "web", None, None, None), (docs[9][0], "web", "", 0, "Other")]
     clashing = dict.fromkeys(["tree", "place", "digest", "leaf", "root", "block"], F.lit(1))
     table = spark.createDataFrame(docs, SCHEMA).withColumns(clashing)
-    manifest = build_manifest(table, shape=shape)
-    expected = plain_manifest(docs, shape.arity)
-    assert rows(manifest.entries, "doc_id", "source", "leaf", "subroot", "root", "witness") == (
-        in_order((*row[:2], leaf_of(row), *rest) for row, *rest in expected)
-    )
-    assert set(rows(manifest.subroots)) == {(row[1], subroot) for row, subroot, _, _ in expected}
-    assert manifest.root == expected[0][2]
+    assert_commits_to(build_manifest(table, shape=shape), docs, shape.arity)
+
+
+def test_deliveries_extend_a_manifest_to_that_of_all_rows(spark, at_both_sizes):
+    # Among the sizes are full trees that grow or stay, lone leaves, and sources that come late.
+    deliveries = [[16, 16, 1, 23, 0, 3, 0], [0, 1, 20, 42, 5, 1, 0], [3, 0, 0, 0, 0, 0, 1]]
+    shape, docs, manifest = TreeShape(2, 2), [], None
+    for sizes in deliveries:
+        owners = [source for source, size in zip(SOURCES, sizes) for _ in range(size)]
+        new = [(n, s, None, n, AWKWARD_TEXTS[n % 5]) for n, s in enumerate(owners, len(docs))]
+        table, docs = spark.createDataFrame(new, SCHEMA).withColumn("before", F.lit(1)), docs + new
+        if manifest:
+            manifest = append_rows(keep(manifest.entries), table, shape=shape)
+            assert_commits_to(manifest, docs, shape.arity)
+        else:
+            manifest = build_manifest(table, shape=shape)
+
+
+def test_an_empty_manifest_grows_and_an_empty_delivery_changes_nothing(spark):
+    docs, nothing = odd_documents() + [(None,) * 5] * 2, spark.createDataFrame([], SCHEMA)
+    grown = append_rows(build_manifest(nothing).entries, spark.createDataFrame(docs, SCHEMA))
+    assert_commits_to(append_rows(keep(grown.entries), nothing), docs, arity=16)
 
 
 def test_the_query_on_odd_rows(spark, tmp_path):
