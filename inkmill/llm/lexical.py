@@ -129,6 +129,16 @@ def build_index(docs: DataFrame, segment_bytes: int = 24 << 20, block_size: int
     return keep(texts.mapInArrow(index_partition, INDEX))
 
 
+def merge_indexes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One index of the documents of two, such as a stored one and that of a new delivery.
+
+    No list depends on the rest of the corpus, so only the second's segments get new numbers. A
+    document that both hold counts twice, and either may be empty.
+    """
+    taken = first.where(F.col("term").isNull()).agg(F.max("segment") + 1).first()[0] or 0
+    return first.unionByName(second.withColumn("segment", F.col("segment") + taken))
+
+
 def search_index(
     index: DataFrame, items: DataFrame, k: int = 10, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from inkmill.llm import queries
-from inkmill.llm.lexical import Bm25, ScoredList, Scorer, build_index, max_score, search_index
+from inkmill.llm.lexical import (
+    Bm25,
+    ScoredList,
+    Scorer,
+    build_index,
+    max_score,
+    merge_indexes,
+    search_index,
+)
 from inkmill.llm.postings import PostingList, count_terms, invert
 from inkmill.llm.search import Tiling
 from tests.helpers import in_order, rows, sample_library
@@ -129,6 +138,14 @@ def test_the_query_on_odd_rows(spark, tmp_path, texts):
     assert rows(queries.best_documents(spark, folder)) == every_document(docs, items)
 
 
+def test_merged_indexes_rank_as_one_index_of_all_documents(spark):
+    docs, items = list(enumerate(zipf_texts(4, 300, 80))), list(enumerate(zipf_texts(5, 12, 20)))
+    deliveries = [[], docs[:200], docs[190:], [(300, None)]]
+    indexes = [build_index(spark.createDataFrame(d, DOCUMENTS), 9000) for d in deliveries]
+    found = search_index(reduce(merge_indexes, indexes), spark.createDataFrame(items, ITEMS))
+    assert rows(found) == every_document(sum(deliveries, []), items)
+
+
 def test_no_items_find_nothing(spark):
     index = build_index(spark.createDataFrame([(1, "one")], DOCUMENTS))
     assert rows(search_index(index, spark.createDataFrame([], ITEMS))) == []
