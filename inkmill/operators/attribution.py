@@ -14,8 +14,8 @@ from inkmill.functions.text import WORD
 from inkmill.operators.frequency import count_known_and_unknown
 from inkmill.operators.joins import join_on
 from inkmill.operators.lines import catalogued_lines
+from inkmill.operators.products import products_reaching
 from inkmill.operators.reshape import stack
-from inkmill.operators.skew import tiled_join
 from inkmill.operators.statistics import group_shares
 from inkmill.operators.tokens import tokenize_words
 from inkmill.sources.scratch import materialize
@@ -92,14 +92,8 @@ def _contenders(works: DataFrame, profiles: DataFrame) -> DataFrame:
         (F.max("bar") - F.sum(F.when(minor, F.col("bound")).otherwise(0))).alias("needed"),
     )
     asked = join_on(works, demands, ["work_id"]).where(F.col("tier") >= F.col("first_tier"))
-    asked = materialize(asked.select("work_id", "word", "n", "needed"))
-    return (
-        tiled_join(asked, profiles, ["word"])
-        .groupBy("work_id", "author")
-        .agg((F.sum(F.col("n") * F.col("weight")) >= F.max("needed")).alias("may_win"))
-        .where("may_win")
-        .drop("may_win")
-    )
+    asked = materialize(asked.select("work_id", "word", F.col("n").alias("weight"), "needed"))
+    return products_reaching(asked, profiles).drop("product")
 
 
 def _bars(works: DataFrame, profiles: DataFrame) -> DataFrame:
