@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from inkmill.jobs.learning import expand_lexicon
+from inkmill.operators import similarity
 from inkmill.operators.similarity import SearchBreadth, similar_works
 from inkmill.plans import associations, sentiment
 from tests import odd_library
@@ -64,10 +65,10 @@ def shares_of_the_best(found, counts: dict[int, Counter], partners: int) -> list
     return shares
 
 
-def test_the_sample_works_get_nearly_their_best_partners(spark):
+def test_the_sample_works_get_their_best_partners(spark):
     counts = {work: Counter(words) for work, words in words_by_work(sample_lines("sf0.01")).items()}
     found = associations.similar_works(spark, sample_library("sf0.01"))
-    assert min(shares_of_the_best(found, counts, 10)) > 0.95
+    assert min(shares_of_the_best(found, counts, 10)) == pytest.approx(1)
 
 
 def test_a_broad_search_of_odd_works_is_exact(spark, nothing_is_small):
@@ -88,6 +89,40 @@ def test_a_narrow_search_still_fills_every_list(spark):
     assert rows(similar_works(spark.createDataFrame([], COUNTS))) == []
 
 
+def zipf_works(works: int) -> dict[int, Counter]:
+    chance, words = random.Random(3), [f"w{n}" for n in range(600)]
+    odds = [1 / rank for rank in range(1, len(words) + 1)]
+    return {n: Counter(chance.choices(words, odds, k=chance.randint(1, 400))) for n in range(works)}
+
+
+def count_table(spark, counts: dict[int, Counter]):
+    table = [(work, *entry) for work, own in counts.items() for entry in own.items()]
+    return spark.createDataFrame(table, COUNTS)
+
+
+def test_the_bounds_find_what_the_narrowest_first_step_misses(spark):
+    counts, narrow = zipf_works(150), SearchBreadth(2, 4, 3)
+    exact, tolerant, linear = (
+        min(shares_of_the_best(similar_works(count_table(spark, counts), 3, narrow, t), counts, 3))
+        for t in (0, 0.5, math.inf)
+    )
+    assert exact == pytest.approx(1) and linear < 1 / 1.5 <= tolerant
+
+
+def test_a_large_group_of_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    counts, looked_up, products = zipf_works(100), [], similarity.products_reaching
+    counts.update({n: counts[0] for n in range(100, 300)})
+
+    def watched(asked, held):
+        looked_up.extend(rows(asked.select("work_id").distinct()))
+        return products(asked, held)
+
+    monkeypatch.setattr(similarity, "products_reaching", watched)
+    found = similar_works(count_table(spark, counts), 3)
+    assert min(shares_of_the_best(found, counts, 3)) == pytest.approx(1)
+    assert looked_up and all(0 < work < 100 for (work,) in looked_up)
+
+
 def test_planted_moods_label_the_words_that_share_them(spark, tmp_path, nothing_is_small):
     chance = random.Random(6)
     moods = {label: [f"{label}{n}" for n in range(20)] for label in ("negative", "positive")}
