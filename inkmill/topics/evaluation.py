@@ -63,7 +63,7 @@ def compare_topic_counts(
 
 
 def compare_priors(corpus: Corpus, settings: LdaSettings, held_out: float = 0.2) -> DataFrame:
-    """The ``alpha`` and the held-out perplexity of the ``fixed`` and the ``estimated`` prior."""
+    """``alpha``, ``eta`` and the held-out perplexity under ``fixed`` and ``estimated`` priors."""
     training, testing = _hold_out(corpus, held_out, settings.seed)
     models = {
         "fixed": fit_topics(training, settings),
@@ -73,6 +73,7 @@ def compare_priors(corpus: Corpus, settings: LdaSettings, held_out: float = 0.2)
         model.mixtures(testing, blind=True).agg(
             F.lit(name).alias("prior"),
             F.lit(model.settings.alpha).alias("alpha"),
+            F.lit(model.settings.eta).alias("eta"),
             F.count("*").alias("held_out_documents"),
             _perplexity().alias("perplexity"),
         )
