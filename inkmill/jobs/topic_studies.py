@@ -18,7 +18,7 @@ from inkmill.sources.scratch import materialize
 from inkmill.topics.corpus import Corpus
 from inkmill.topics.evaluation import fit_report
 from inkmill.topics.lda import LdaSettings, fit_topics, strongest_topics
-from inkmill.topics.prior import fit_with_prior
+from inkmill.topics.prior import fit_with_prior, topic_prevalence
 
 NEWS_TOPICS = 2
 CHAPTER_TOPICS = 4
@@ -61,6 +61,21 @@ def estimate_news_prior(
     return release
 
 
+def study_topic_prevalence(
+    library: Library, output: str, topics: int = CHAPTER_TOPICS, seed: int = SEED
+) -> Release:
+    """Fit topics to the chapters, each with a prior of its own, to tell common from rare subjects.
+
+    The priors are stored with the model, and ``prevalence`` sets them beside the chapters' shares.
+    """
+    corpus = Corpus.from_cells(views.chapter_cells(library))
+    model, steps = fit_with_prior(corpus, LdaSettings(topics, seed), per_topic=True)
+    with new_release(library.spark, output) as release:
+        model.save(release)
+        release.write_all({"prevalence": topic_prevalence(model, corpus), "prior_steps": steps})
+    return release
+
+
 def study_news_topics(
     library: Library, output: str, topics: int = NEWS_TOPICS, seed: int = SEED
 ) -> Release:

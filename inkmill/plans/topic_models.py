@@ -44,6 +44,12 @@ def estimate_topic_prior(spark: SparkSession, folder: str) -> DataFrame:
     return model.beta().withColumn("alpha", F.lit(model.settings.alpha))
 
 
+def topic_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """How common each of four chapter topics is, by a prior that is estimated for each of them."""
+    output = scratch_folder(spark, "topic-prevalence")
+    return topic_studies.study_topic_prevalence(Library(spark, folder), output).read("prevalence")
+
+
 def compare_topic_priors(spark: SparkSession, folder: str) -> DataFrame:
     """Whether an estimated prior explains held-out news better than the fixed one."""
     return evaluation.compare_priors(_news(spark, folder), LdaSettings(NEWS_TOPICS))

@@ -95,13 +95,13 @@ class Inference(NamedTuple):
     """How to work out each document's *uses*: the number of its words that each topic gave.
 
     ``alpha`` is the Dirichlet prior of variational inference (Blei, Ng and Jordan 2003, section
-    5.2), or 0 for plain EM. The number of ``steps`` is fixed so that a document's result doesn't
-    depend on its batch. If ``blind``, only every other term is shown to the steps, and only the
-    terms between are scored. The topics may be those of several rival ``starts``, one after the
-    other, each of which explains all words by itself.
+    5.2), as one number or one per topic, or 0 for plain EM. The number of ``steps`` is fixed so
+    that a document's result doesn't depend on its batch. If ``blind``, only every other term is
+    shown to the steps, and only the terms between are scored. The topics may be those of several
+    rival ``starts``, one after the other, each of which explains all words by itself.
     """
 
-    alpha: float
+    alpha: float | tuple[float, ...]
     steps: int
     blind: bool = False
     starts: int = 1
@@ -118,7 +118,8 @@ class Inference(NamedTuple):
 
     def parts(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """Divide each cell's count among the topics in proportion to share times beta."""
-        parts = cells.spread(np.exp(digamma(uses + self.alpha)) if self.alpha else self.gamma(uses))
+        shares = np.exp(digamma(self._with_prior(uses))) if self.alpha else self.gamma(uses)
+        parts = cells.spread(shares)
         parts *= beta
         parts = self._by_start(parts)
         parts *= cells.n / np.maximum(parts.sum(axis=1, keepdims=True), _ALMOST_ZERO)
@@ -126,7 +127,7 @@ class Inference(NamedTuple):
 
     def gamma(self, uses: np.ndarray) -> np.ndarray:
         """Each topic's share of each document."""
-        weights = self._by_start(uses + self.alpha)
+        weights = self._by_start(self._with_prior(uses))
         totals = np.maximum(weights.sum(axis=1, keepdims=True), _ALMOST_ZERO)
         return (weights / totals).reshape(uses.shape)
 
@@ -143,6 +144,9 @@ class Inference(NamedTuple):
         """Summable ``parts``, in which a new term follows its document's mixture."""
         return self.summable(self.parts(cells, np.where(beta.any(axis=0), beta, 1.0), uses))
 
+    def _with_prior(self, uses: np.ndarray) -> np.ndarray:
+        return uses + np.reshape(self.alpha, (-1, 1))
+
     def _by_start(self, values: np.ndarray) -> np.ndarray:
         return values.reshape(self.starts, -1, values.shape[-1])
 
@@ -164,9 +168,10 @@ def term_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.n
 def counts_and_slopes(
     inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray
 ) -> dict:
-    """The ``term_counts`` and, in rows without a term, each document's ``prior_slopes``."""
+    """The ``term_counts`` and, in rows without a term, each document's slopes in the prior."""
     terms = pa.table(term_counts(inference, cells, beta, uses))
-    slopes = _rows(inference.summable(prior_slopes(uses, inference.alpha)))
+    derive = topic_prior_slopes if np.ndim(inference.alpha) else prior_slopes
+    slopes = _rows(inference.summable(derive(uses, inference.alpha)))
     both = pa.concat_tables(
         [terms, pa.table({**cells.keys, "slopes": slopes})], promote_options="default"
     )
@@ -189,6 +194,19 @@ def prior_slopes(uses: np.ndarray, alpha: float) -> np.ndarray:
     return np.stack([slope, slope + derivative(trigamma, 2)])
 
 
+def topic_prior_slopes(uses: np.ndarray, alphas: tuple[float, ...]) -> np.ndarray:
+    """Like ``prior_slopes``, by the logarithm of each topic's own prior.
+
+    The second derivatives are a diagonal matrix plus a multiple of the outer product of the prior's
+    shares. So the rows are the topics' slopes, that diagonal, and last that one multiple.
+    """
+    own, total = np.reshape(alphas, (-1, 1)), sum(alphas)
+    words = uses.sum(axis=0)
+    slopes = own * (digamma(uses + own) - digamma(own) - (digamma(words + total) - digamma(total)))
+    diagonal = slopes + own**2 * (trigamma(uses + own) - trigamma(own))
+    return np.vstack([slopes, diagonal, total**2 * (trigamma(total) - trigamma(words + total))])
+
+
 def cell_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
     """Per cell, its count ``n`` and how that divides among the topics."""
     rows = cells.spread(np.arange(len(cells.lengths)))
