@@ -102,8 +102,13 @@ def bucket_corpus(library: Library, output: str, buckets: int | None = None) ->
     Buckets hold blocks, not works, so the longest work is spread like any other. To use the result,
     name ``output`` as a library's ``corpus``. By default there is a bucket per shuffle partition.
     """
-    lines = with_blocks(annotate_lines(library.lines()))
-    with new_release(library.spark, output) as release:
+    return bucket_lines(library.lines(), output, buckets)
+
+
+def bucket_lines(lines: DataFrame, output: str, buckets: int | None = None) -> Release:
+    """``bucket_corpus`` for any table of ``work_id, ord, text``."""
+    lines = with_blocks(annotate_lines(lines))
+    with new_release(lines.sparkSession, output) as release:
         write_bucketed(release, "lines", lines, BLOCK_KEY, ["ord"], buckets)
     return release
 

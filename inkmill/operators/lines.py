@@ -23,6 +23,7 @@ from inkmill.functions.text import (
 )
 from inkmill.operators.joins import join_on, scan_filter
 from inkmill.operators.ordering import spans, sums_before
+from inkmill.operators.reshape import stack
 from inkmill.operators.sizing import fits_broadcast, fits_one_task
 
 # A block spans 2**12 values of ``ord``, so it holds at most 4,096 lines.
@@ -86,6 +87,30 @@ def select_works(lines: DataFrame, wanted: DataFrame, attach: Sequence[str] = ()
     return catalogued_lines(lines.where(scan_filter(wanted, "work_id")), works)
 
 
+def merge_lines(
+    stored: DataFrame, buckets: int, arrivals: DataFrame, replaced: DataFrame | None = None
+) -> DataFrame:
+    """The lines of a table that is ``stored`` by block in so many ``buckets``, and some more.
+
+    Works whose ``work_id`` occurs in ``replaced`` lose their stored lines first. Only the arrivals
+    are shuffled, so the result can again be packed without a shuffle. It may hold copies.
+    """
+    old, new = (pack_lines(without_metadata(lines)) for lines in (stored, arrivals))
+    kept = old.select(*BLOCK_KEY, F.lit(True).alias("kept"))
+    if replaced is not None:
+        kept = join_on(kept, replaced, ["work_id"], "left_anti")
+    # A union or a full join would forget the buckets. Left joins to a list of all blocks don't.
+    keys = stack([kept, new.select(*BLOCK_KEY)]).repartition(buckets, *BLOCK_KEY)
+    both = F.array(F.when(F.col("kept"), F.col("old")), F.col("new"))
+    return (
+        keys.groupBy(*BLOCK_KEY)
+        .agg(F.max("kept").alias("kept"))
+        .join(old.withColumnRenamed("lines", "old"), BLOCK_KEY, "left")
+        .join(new.withColumnRenamed("lines", "new"), BLOCK_KEY, "left")
+        .select(*BLOCK_KEY, F.inline(F.flatten(F.array_compact(both))))
+    )
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Each line once, with its ``linenumber`` in its work. Blank and null lines count too."""
     return _number(pack_lines(lines), ["work_id"], block_order(lines), heading=None)

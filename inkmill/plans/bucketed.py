@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkmill import views
 from inkmill.functions.text import PREFIXED_HEADING
+from inkmill.jobs.buckets import update_buckets
 from inkmill.jobs.ingest import bucket_corpus
 from inkmill.operators import lines, sentiment
 from inkmill.plans import sql_parts as sql
 from inkmill.plans.corpus import ANNOTATE_LINES_SQL
 from inkmill.plans.sentiment import MOST_NEGATIVE_CHAPTER_SQL, SENTIMENT_TRAJECTORY_SQL
+from inkmill.plans.upkeep import CORPUS_UPSERT_SQL
 from inkmill.sources.library import Library
 from inkmill.sources.scratch import scratch_folder
+from inkmill.streaming.watchers import watch_buckets
 
 
 def bucketed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +59,28 @@ def bucketed_negative_chapter(spark: SparkSession, folder: str) -> DataFrame:
 BUCKETED_NEGATIVE_CHAPTER_SQL = MOST_NEGATIVE_CHAPTER_SQL
 
 
+def bucketed_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """The bucketed corpus, numbered anew after delivered editions have replaced or added works."""
+    library, output = Library(spark, folder), scratch_folder(spark, "bucketed-corpus")
+    update_buckets(library, output)
+    return views.annotated_lines(replace(library, corpus=output))
+
+
+BUCKETED_EDITIONS_SQL = f"""
+    SELECT work_id, ord, text, row_number() OVER w AS linenumber,
+        (count_if({sql.NUMBERED}) OVER w)::BIGINT AS chapter
+    FROM ({CORPUS_UPSERT_SQL}) WINDOW w AS (PARTITION BY work_id ORDER BY ord)"""
+
+
+def stream_bucketed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its number and chapter, from buckets that are kept up as lines arrive."""
+    output = scratch_folder(spark, "bucketed-corpus")
+    return watch_buckets(Library(spark, folder), output).catch_up()
+
+
+STREAM_BUCKETED_LINES_SQL = ANNOTATE_LINES_SQL
+
+
 def _bucketed(spark: SparkSession, folder: str) -> Library:
     library, output = Library(spark, folder), scratch_folder(spark, "bucketed-corpus")
     bucket_corpus(library, output)

@@ -24,16 +24,18 @@ def write_bucketed(
     key: Sequence[str],
     order: Sequence[str],
     buckets: int | None = None,
+    in_place: bool = False,
 ) -> None:
     """Write a table that was last shuffled by ``key`` as one sorted file per bucket of that key.
 
     By default there is a bucket per shuffle partition, so the rows are where they belong already.
+    ``in_place`` says the same of a table that was read from as many buckets.
     """
     settings = release.spark.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     if buckets is None:
         buckets = min(partitions, int(settings.get("spark.sql.sources.bucketing.maxBuckets")))
-    if buckets != partitions:
+    if buckets != partitions and not in_place:
         table = table.repartition(buckets, *key)
     writer = table.write.bucketBy(buckets, *key).sortBy(*key, *order)
     with _catalog_entry(release.spark) as entry:
@@ -58,6 +60,11 @@ def read_bucketed(release: Release, name: str) -> DataFrame:
         return release.spark.table(entry)
 
 
+def bucket_count(release: Release, name: str) -> int:
+    """How many buckets a table of ``write_bucketed`` has."""
+    return release.read(f"{name}_layout").first().buckets
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """An unused name for an external table. Dropping such a table leaves its files alone."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from inkmill import views
+from inkmill.jobs.buckets import add_lines
 from inkmill.jobs.topic_studies import NEWS_TOPICS, SEED
 from inkmill.operators.sentiment import SECTION_LINES
 from inkmill.sources.library import Library
@@ -35,6 +38,22 @@ def watch_chapters(library: Library, output: str) -> StreamJob:
     return lines.chapter_index(library.stream("book_lines"), output)
 
 
+def watch_buckets(
+    library: Library, output: str, buckets: int | None = None, files_per_batch: int = 100_000
+) -> StreamJob:
+    """Keep the bucketed corpus current as lines arrive, without shuffling its stored text.
+
+    Every batch writes the corpus anew, so batches should be large and rare. One that is repeated
+    after a stop brings only copies, which count once.
+    """
+    return StreamJob(
+        library.stream("book_lines", files_per_batch),
+        output,
+        lambda batch, _: add_lines(batch, output, buckets),
+        lambda: views.annotated_lines(replace(library, corpus=output)),
+    )
+
+
 def watch_editions(library: Library, output: str) -> StreamJob:
     """Keep each work's word counts on its newest edition as book files arrive."""
     arriving = library.stream("book_files")

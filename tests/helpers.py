@@ -116,6 +116,12 @@ def shuffled_types(frame: DataFrame) -> set[str]:
     return {f.dataType().catalogString() for node in shuffles for f in node.schema().fields()}
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a query and add up the sizes of all rows that it shuffled."""
+    shuffles = (node for kind, node in _operators(frame) if kind == "ShuffleExchangeExec")
+    return sum(node.metrics().apply("dataSize").value() for node in shuffles)
+
+
 def task_loads(frame: DataFrame) -> list[int]:
     """How many of a result's rows each task has."""
     return [n for _, n in frame.groupBy(F.spark_partition_id()).count().collect()]
