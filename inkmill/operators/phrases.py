@@ -12,11 +12,15 @@ the work. The result is that of reading every work from its start, with no work
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import TOKEN, words
+from inkmill.functions.text import TOKEN, section_index, words
+from inkmill.operators.lines import number_lines, without_metadata
 from inkmill.operators.ordering import fold_before, spans
+from inkmill.operators.sentiment import SECTION_LINES
 from inkmill.operators.sequences import STRETCH_KEY, STRETCH_TOKENS, token_stretches
 from inkmill.operators.sizing import broadcast_if_small
 from inkmill.operators.skew import spread_join
@@ -63,25 +67,68 @@ def match_phrases(lines: DataFrame, entries: DataFrame, size: int = STRETCH_TOKE
     From a work's start, the longest entry that begins at the current token is taken, and reading
     goes on after it; a token that begins none is skipped. Entries match across lines.
     """
-    trie = materialize(token_trie(entries))
-    height = trie.agg(F.max("depth")).first()[0] or 1
-    stretches = token_stretches(lines, 0, height - 1, TOKEN, size)
-    match = F.struct("place", "longest", _path("ahead", F.col("longest")).alias("entry"))
-    matches = F.sort_array(F.collect_list(F.when(F.col("longest").isNotNull(), match)))
-    found = _longest_matches(stretches, trie, height).groupBy(*STRETCH_KEY, "length")
-    found = materialize(found.agg(matches.alias("matches")))
-    placed = found.join(broadcast_if_small(materialize(_overhangs(found))), STRETCH_KEY, "left")
-    return placed.select("work_id", F.explode(_taken(F.zeroifnull("covered"))).alias("entry"))
+    return _matches(lines, entries, size, origin=[])
+
+
+def locate_phrases(lines: DataFrame, entries: DataFrame, size: int = STRETCH_TOKENS) -> DataFrame:
+    """``match_phrases`` as ``work_id, ord, pos, entry``, with the place where each match begins.
+
+    ``pos`` counts a line's tokens from 1, punctuation marks included.
+    """
+    return _matches(lines, entries, size, origin=["ord", "pos"])
 
 
 def phrase_sentiment(lines: DataFrame, scores: DataFrame) -> DataFrame:
     """How often each work uses each ``entry`` of a scored lexicon, and its ``contribution``."""
     entries = materialize(phrase_entries(scores))
-    counts = match_phrases(lines, entries).groupBy("work_id", "entry").agg(F.count("*").alias("n"))
+    return contributions(match_phrases(lines, entries), entries)
+
+
+def contributions(matches: DataFrame, entries: DataFrame) -> DataFrame:
+    """``phrase_sentiment`` for matches that have been found already."""
+    counts = matches.groupBy("work_id", "entry").agg(F.count("*").alias("n"))
     contribution = (F.col("n") * F.col("score")).alias("contribution")
     return spread_join(counts, entries, ["entry"]).select("work_id", "entry", "n", contribution)
 
 
+def phrase_sections(
+    located: DataFrame, entries: DataFrame, lines: DataFrame, size: int = SECTION_LINES
+) -> DataFrame:
+    """The ``sentiment`` of each work's sections of ``size`` lines, from ``locate_phrases``.
+
+    A match counts in the section where it begins, and sections without one are absent. ``phrases``
+    counts the matches of several tokens, and ``phrase_sentiment`` is their part of the sum. Of the
+    ``lines``, only the places are read.
+    """
+    numbers = number_lines(without_metadata(lines).drop("text"))
+    is_phrase = F.col("entry").contains(" ")
+    return (
+        spread_join(located, entries, ["entry"])
+        .join(numbers, ["work_id", "ord"])
+        .groupBy("work_id", section_index("linenumber", size).alias("index"))
+        .agg(
+            F.sum("score").alias("sentiment"),
+            F.count_if(is_phrase).alias("phrases"),
+            F.zeroifnull(F.sum(F.when(is_phrase, F.col("score")))).alias("phrase_sentiment"),
+        )
+    )
+
+
+def _matches(lines: DataFrame, entries: DataFrame, size: int, origin: Sequence[str]) -> DataFrame:
+    """The taken matches, with the named fields of their first token's ``origin``."""
+    trie = materialize(token_trie(entries))
+    height = trie.agg(F.max("depth")).first()[0] or 1
+    stretches = token_stretches(lines, 0, height - 1, TOKEN, size)
+    entry = _path("ahead", F.col("longest")).alias("entry")
+    match = F.struct("place", "longest", *(F.col("origin")[n].alias(n) for n in origin), entry)
+    matches = F.sort_array(F.collect_list(F.when(F.col("longest").isNotNull(), match)))
+    found = _longest_matches(stretches, trie, height).groupBy(*STRETCH_KEY, "length")
+    found = materialize(found.agg(matches.alias("matches")))
+    placed = found.join(broadcast_if_small(materialize(_overhangs(found))), STRETCH_KEY, "left")
+    taken = placed.select("work_id", F.inline(_taken(F.zeroifnull("covered"))))
+    return taken.drop("place", "longest")
+
+
 def _longest_matches(stretches: DataFrame, trie: DataFrame, height: int) -> DataFrame:
     """The ``longest`` entry from each ``place`` that may have one, and from each first place."""
     starts = stretches.select(
@@ -91,6 +138,7 @@ def _longest_matches(stretches: DataFrame, trie: DataFrame, height: int) -> Data
         "length",
         "place",
         "path",
+        F.col("origins")[F.col("place")].alias("origin"),
         F.slice("tokens", F.col("place") + 1, height).alias("ahead"),
     )
     walkers = spread_join(starts, trie.where(F.col("depth") == 1), ["path"], "left")
@@ -135,10 +183,10 @@ def _free_after(free: Column, match: Column) -> Column:
 def _taken(covered: Column) -> Column:
     def read(state: Column, match: Column) -> Column:
         free = _free_after(state.free, match)
-        more = F.struct(free.alias("free"), F.array_append(state.taken, match.entry).alias("taken"))
+        more = F.struct(free.alias("free"), F.array_append(state.taken, match).alias("taken"))
         return F.when(free > state.free, more).otherwise(state)
 
-    start = F.struct(covered.alias("free"), F.array().cast("array<string>").alias("taken"))
+    start = F.struct(covered.alias("free"), F.slice("matches", 1, 0).alias("taken"))
     return F.aggregate("matches", start, read, lambda state: state.taken)
 
 

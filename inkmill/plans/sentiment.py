@@ -9,6 +9,7 @@ from inkmill import views
 from inkmill.jobs.chosen_books import study_chosen_books
 from inkmill.jobs.learning import study_lexicon_expansion
 from inkmill.jobs.lexicon_study import study_uploaded_lexicons
+from inkmill.jobs.phrase_study import study_phrases
 from inkmill.jobs.sentiment_study import study_sentiment
 from inkmill.operators import dictionaries, sentiment
 from inkmill.operators.matrix import sound_triplets
@@ -58,6 +59,21 @@ SCORED_TRAJECTORY_SQL = f"""
     SELECT work_id, index, sentiment FROM trajectories WHERE method = 'scores'"""
 
 
+def phrase_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored curve of every work, with phrases and emoticons matched as well as words."""
+    output = scratch_folder(spark, "phrase-study")
+    return study_phrases(Library(spark, folder), output).read("sections")
+
+
+PHRASE_TRAJECTORY_SQL = f"""
+    WITH RECURSIVE {sql.ANNOTATED}, {sql.taken_phrases("text", "word_scores")}
+    SELECT work_id, linenumber // 80 AS index, sum(score)::BIGINT AS sentiment,
+        count(*) FILTER (len(path) > 1) AS phrases,
+        sum(if(len(path) > 1, score, 0))::BIGINT AS phrase_sentiment
+    FROM taken JOIN entries USING (path) JOIN tokens USING (work_id, place)
+    JOIN annotated USING (work_id, ord) GROUP BY ALL"""
+
+
 def compare_lexicons(spark: SparkSession, folder: str) -> DataFrame:
     """The sections of every work under three lexicons side by side."""
     library = Library(spark, folder)

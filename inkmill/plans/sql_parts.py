@@ -94,6 +94,39 @@ def boxed(table: str, value: str, by: str) -> str:
         FROM boxed GROUP BY ALL)"""
 
 
+def taken_phrases(text: str, scores: str) -> str:
+    """The ``entries`` of a scored lexicon, and their matches in ``lines`` that are ``taken``.
+
+    The last is recursive. It starts from the matches that no earlier one reaches into.
+    """
+    token = r"[\p{L}\p{M}\p{N}_]+(?:[''’][\p{L}\p{M}\p{N}_]+)*|[^\t-\r\x{85}\p{Z}]"
+    return f"""entries AS (
+        SELECT regexp_extract_all(lower(word), '{token}') AS path, sum(score) AS score
+        FROM {scores} GROUP BY path),
+    tokens AS (
+        SELECT work_id, ord, token,
+            row_number() OVER (PARTITION BY work_id ORDER BY ord, pos) AS place
+        FROM (SELECT work_id, ord, {numbered("items", "pos", "token")} FROM (
+            SELECT *, regexp_extract_all(lower({text}), '{token}') AS items FROM lines))),
+    ahead AS (
+        SELECT work_id, place, list(token) OVER (PARTITION BY work_id ORDER BY place
+            ROWS BETWEEN CURRENT ROW AND (SELECT coalesce(max(len(path)), 1) FROM entries) FOLLOWING
+        ) AS next FROM tokens),
+    matches AS MATERIALIZED (
+        SELECT *, place >= coalesce(max(free) OVER (PARTITION BY work_id ORDER BY place
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS unchallenged
+        FROM (SELECT work_id, place, place + max(len(path)) AS free, max_by(path, len(path)) AS path
+              FROM (SELECT *, unnest([next[:n + 1] FOR n IN range(len(next))]) AS path FROM ahead)
+              SEMI JOIN entries USING (path) GROUP BY work_id, place)),
+    linked AS MATERIALIZED (
+        SELECT m.*, later.place AS successor FROM matches m
+        ASOF LEFT JOIN matches later ON m.work_id = later.work_id AND m.free <= later.place),
+    taken AS (
+        FROM linked WHERE unchallenged
+        UNION SELECT m.* FROM taken t
+            JOIN linked m ON m.work_id = t.work_id AND m.place = t.successor)"""
+
+
 LINES = "lines AS (SELECT DISTINCT work_id, ord, text FROM book_lines)"
 
 ANNOTATED = f"""{LINES},

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkmill.operators.ordering import fold_before
-from inkmill.operators.phrases import match_phrases, phrase_entries, phrase_sentiment, token_trie
+from inkmill.operators.phrases import (
+    locate_phrases,
+    match_phrases,
+    phrase_entries,
+    phrase_sections,
+    phrase_sentiment,
+    token_trie,
+)
 from inkmill.operators.sequences import concordance, token_stretches, word_sections
 from tests import odd_library
 from tests.helpers import (
@@ -101,6 +108,24 @@ def test_matches_across_lines_and_blocks_equal_reading_in_one_go(spark, at_both_
     assert Counter(rows(taken)) == read_greedily(lines, words)
 
 
+def test_a_match_counts_in_the_section_where_it_begins(spark, at_both_sizes):
+    texts = ["Good :-) but NOT", None, "", "good at all :-", ") so bad", "plain", "plain", "not bad"]
+    lines = spark.createDataFrame([(1, 3000 * n - 9, t) for n, t in enumerate(texts)] * 2, LINES)
+    scores = [("good", 2), ("not good at all", -4), (":-)", 1), ("not bad", 0), ("bad", -3)]
+    entries = phrase_entries(spark.createDataFrame(scores, SCORES))
+    located = locate_phrases(lines, entries, size=3)
+    assert rows(located) == [
+        (1, -9, 1, "good"),
+        (1, -9, 2, ": - )"),
+        (1, -9, 6, "not good at all"),
+        (1, 8991, 4, ": - )"),
+        (1, 11991, 3, "bad"),
+        (1, 20991, 1, "not bad"),
+    ]
+    sections = phrase_sections(located, entries, lines, size=2)
+    assert rows(sections) == [(1, 0, -1, 2, -3), (1, 2, -2, 1, 1), (1, 4, 0, 1, 0)]
+
+
 @pytest.mark.parametrize("lines, scores", [([], [("a b", 1)]), ([(1, 1, "a b")], [])])
 def test_nothing_matches_without_text_or_entries(spark, lines, scores):
     tables = spark.createDataFrame(lines, LINES), spark.createDataFrame(scores, SCORES)
