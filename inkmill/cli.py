@@ -7,8 +7,10 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from inkmill.jobs import deliveries, editions, ingest, learning, topic_studies
+from inkmill.jobs.buckets import update_buckets
 from inkmill.jobs.chosen_books import study_chosen_books
 from inkmill.jobs.lexicon_study import study_uploaded_lexicons
+from inkmill.jobs.phrase_study import study_phrases
 from inkmill.jobs.sentiment_study import study_sentiment
 from inkmill.jobs.vocabulary_study import study_vocabularies
 from inkmill.operators.matrix import inspect_document
@@ -23,6 +25,7 @@ from inkmill.streaming.runner import StreamJob
 JOBS = (
     study_vocabularies,
     study_sentiment,
+    study_phrases,
     study_chosen_books,
     study_uploaded_lexicons,
     learning.study_lexicon_expansion,
@@ -33,8 +36,10 @@ JOBS = (
     topic_studies.study_reading_lists,
     topic_studies.fit_news_model,
     topic_studies.estimate_news_prior,
+    topic_studies.study_topic_prevalence,
     topic_studies.build_chapter_matrix,
     ingest.bucket_corpus,
+    update_buckets,
     ingest.build_token_table,
     ingest.load_books,
     deliveries.load_book_bodies,
@@ -49,6 +54,7 @@ STREAMS = (
     watchers.watch_daily_sentiment,
     watchers.watch_sentiment_sections,
     watchers.watch_chapters,
+    watchers.watch_buckets,
     watchers.watch_editions,
     watchers.watch_file_topics,
     watchers.watch_news_topics,
