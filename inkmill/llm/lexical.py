@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import SLICE_BYTES, changes, lists, text_slices
 from inkmill.llm.postings import TERM, PostingList, count_terms, invert
-from inkmill.llm.search import Heaps, Tiling, search_everywhere
+from inkmill.llm.search import Heaps, Tiling, search_everywhere, waves_by
 from inkmill.llm.workspace import keep, workspace
 from inkmill.operators.joins import join_on
 from inkmill.operators.sizing import broadcast_if_small
@@ -33,6 +33,9 @@ from inkmill.operators.sizing import broadcast_if_small
 INDEX = """segment bigint, term string, documents bigint, headers binary, data binary,
     occurrences bigint, doc_ids array<bigint>, lengths array<bigint>"""
 
+# A task looks up about this many pairs of a query and a segment, however few bytes they fetch.
+_SEARCHES_PER_TASK = 1 << 12
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -169,8 +172,12 @@ def search_index(
                 F.sum(16 + F.octet_length("term")).alias("bytes"),
             )
         )
-        searcher = partial(_search_shard, scorer=scorer)
-        hits = search_everywhere(queries, _segments(tables, fetched), searcher, k, tiling)
+        per_task = _SEARCHES_PER_TASK // max(1, queries.count()) + 1
+        waves = [
+            _segments(tables.where(wave), fetched.where(wave), per_task)
+            for wave in waves_by("segment")
+        ]
+        hits = search_everywhere(queries, waves, partial(_search_shard, scorer=scorer), k, tiling)
     return hits.toDF("item_id", "rank", "doc_id", "score")
 
 
@@ -239,8 +246,8 @@ def _opener(fetched: pa.StructArray, scorer: Scorer, norms: np.ndarray) -> Opene
 def _search_segment(
     asked: list[list[dict]], ids: np.ndarray, open_list: Opener, heaps: Heaps
 ) -> None:
-    hits = []
-    for query, (terms, threshold) in enumerate(zip(asked, heaps.thresholds.clip(min=1).tolist())):
+    hits, thresholds = [], heaps.thresholds_from(ids.min()).clip(min=1)
+    for query, (terms, threshold) in enumerate(zip(asked, thresholds.tolist())):
         opened = [(term["weight"], found) for term in terms if (found := open_list(term["term"]))]
         documents, scores = max_score(opened, len(ids), threshold, heaps.k)
         best = np.lexsort((ids[documents], -scores))[: heaps.k]
@@ -249,12 +256,15 @@ def _search_segment(
         heaps.offer(*map(np.concatenate, zip(*hits)))
 
 
-def _segments(tables: DataFrame, fetched: DataFrame) -> DataFrame:
+def _segments(tables: DataFrame, fetched: DataFrame, per_task: int) -> DataFrame:
     """A row per segment that has any of the fetched ``lists``, with its table of documents."""
+    segments, cores = tables.count(), tables.sparkSession.sparkContext.defaultParallelism
+    tasks = max(segments // per_task, min(segments, cores), 1)
     one_list = F.when(F.col("term").isNotNull(), F.struct("term", "headers", "data"))
     size = F.coalesce(F.octet_length("headers") + F.octet_length("data"), 16 * F.size("doc_ids"))
     return (
         tables.unionByName(fetched)
+        .repartition(tasks, "segment")
         .groupBy("segment")
         .agg(
             F.first("doc_ids", ignorenulls=True).alias("doc_ids"),

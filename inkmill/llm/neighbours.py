@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import list_lengths
-from inkmill.llm.search import Heaps, Tiling, search_everywhere
+from inkmill.llm.search import Heaps, Tiling, search_everywhere, waves_by
 from inkmill.llm.workspace import workspace
 
 _HIGHEST_SCORE = np.iinfo(np.int64).max
@@ -59,8 +59,8 @@ def top_inner_products(
     with workspace(vectors.sparkSession) as store:
         asked = _sound(queries).groupBy(F.col("vec_id").alias("query_id"))
         asked = store(asked.agg(F.max("embedding").alias("embedding")).select("*", size))
-        searcher = partial(_search_shard, scale=scale)
-        hits = search_everywhere(asked, _sound(vectors).select("*", size), searcher, k, tiling)
+        waves = [_sound(vectors.where(wave)).select("*", size) for wave in waves_by("vec_id")]
+        hits = search_everywhere(asked, waves, partial(_search_shard, scale=scale), k, tiling)
     return hits.withColumnRenamed("hit_id", "vec_id")
 
 
@@ -141,8 +141,9 @@ def _search_shard(
     own_ids = queries["query_id"].to_numpy()
     groups = list(_columns(np.arange(len(queries)), queries["embedding"].combine_chunks(), scale))
     for held in _growing_runs(batches, 4 * heaps.k, scale):
+        thresholds = heaps.thresholds_from(held.keys.min())
         for asked in groups:
-            found = surviving_pairs(asked.values, held.values, heaps.thresholds[asked.keys])
+            found = surviving_pairs(asked.values, held.values, thresholds[asked.keys])
             for query, candidate, scores in found:
                 query, ids = asked.keys[query], held.keys[candidate]
                 other = own_ids[query] != ids

@@ -1,9 +1,14 @@
-"""What exact searches share: bringing every query to every shard, and merging the shards' heaps."""
+"""What exact searches share: bringing every query to every shard, and merging the shards' heaps.
+
+A shard that starts with empty heaps prunes little at first, and reports k hits for every query. So
+the rows are searched in two waves. The k-th hit of a small first wave is a *bar* that every hit of
+the second must beat, which lets its shards prune from their first row and leaves few hits to merge.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,12 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkmill.llm.workspace import keep
+from inkmill.llm.workspace import keep, workspace
+from inkmill.operators.joins import join_on
 from inkmill.operators.sizing import BROADCAST_SETTING, byte_limit
 
 # The score of an empty place in a heap. No hit may have it.
 NO_SCORE = np.iinfo(np.int64).min
 
+# The first wave has one row in so many. About k times as many later hits then beat a query's bar.
+_FIRST_WAVE_ONE_IN = 32
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -28,18 +37,28 @@ class Tiling:
 
 
 class Heaps:
-    """Each query's ``k`` best hits so far, by falling score and then by rising id."""
+    """Each query's ``k`` best hits so far, by falling score and then by rising id.
 
-    def __init__(self, queries: int, k: int):
+    A free place holds its query's bar, the score and id that a hit must beat to get in at all.
+    """
+
+    def __init__(
+        self, queries: int, k: int, score: np.ndarray | int = NO_SCORE, hit_id: np.ndarray | int = 0
+    ):
         self.k = k
-        self.scores = np.full((queries, k), NO_SCORE)
-        self.ids = np.zeros((queries, k), np.int64)
+        self._bar = np.reshape(score, (-1, 1)), np.reshape(hit_id, (-1, 1))
+        self.scores, self.ids = (np.full((queries, k), part, np.int64) for part in self._bar)
 
     @property
     def thresholds(self) -> np.ndarray:
         """The score that a hit must at least equal to get in."""
         return self.scores[:, -1]
 
+    def thresholds_from(self, smallest_id: int) -> np.ndarray:
+        """The ``thresholds`` for hits from this id on: one more where they would lose a tie."""
+        can_rise = self.thresholds < np.iinfo(np.int64).max
+        return self.thresholds + (can_rise & (self.ids[:, -1] <= smallest_id))
+
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in the hits that beat the last of their query's heap."""
         bar = self.thresholds[queries]
@@ -54,7 +73,7 @@ class Heaps:
 
     def hits(self, query_ids: pa.ChunkedArray) -> pa.Table:
         """``query_id, hit_id, score`` for every place that is taken."""
-        queries, places = np.nonzero(self.scores != NO_SCORE)
+        queries, places = np.nonzero((self.scores != self._bar[0]) | (self.ids != self._bar[1]))
         ids, scores = self.ids[queries, places], self.scores[queries, places]
         return pa.table({"query_id": query_ids.take(queries), "hit_id": ids, "score": scores})
 
@@ -97,12 +116,23 @@ def against_all(
     return tiles.applyInArrow(lambda block, shard: compare(block, shard.to_batches()), schema)
 
 
+def waves_by(key: str) -> list[Column]:
+    """Two conditions that part the rows by a hash of a column, into a small wave and the rest."""
+    first = F.pmod(F.xxhash64(F.lit("wave"), key), F.lit(_FIRST_WAVE_ONE_IN)) == 0
+    return [first, ~first]
+
+
 def search_everywhere(
-    queries: DataFrame, rows: DataFrame, searcher: Searcher, k: int, tiling: Tiling = Tiling()
+    queries: DataFrame,
+    waves: Sequence[DataFrame],
+    searcher: Searcher,
+    k: int,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """``query_id, rank, hit_id, score``: the ``k`` best hits of each query ``against_all`` rows.
 
-    Queries have different values of ``query_id``.
+    Queries have different values of ``query_id``. How the rows are parted into ``waves`` changes
+    only the amount of work, never the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -110,12 +140,24 @@ def search_everywhere(
     schema = f"query_id {id_type}, hit_id bigint, score bigint"
 
     def searched(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
-        heaps = Heaps(len(asked), k)
+        heaps = Heaps(len(asked), k, asked["score"].to_numpy(), asked["hit_id"].to_numpy())
         searcher(asked, batches, heaps)
         return heaps.hits(asked["query_id"])
 
-    hits = keep(against_all(queries, rows, searched, schema, tiling))
-    return _merged(hits, queries.count(), k, tiling)
+    count = queries.count()
+    best = queries.sparkSession.createDataFrame([], f"{schema}, rank int").limit(0)
+    with workspace(queries.sparkSession) as store:
+        for rows in waves:
+            hits = against_all(store(_with_bars(queries, best, k)), rows, searched, schema, tiling)
+            best = _merged(store(hits.unionByName(best.drop("rank"))), count, k, tiling)
+        return keep(best)
+
+
+def _with_bars(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the ``score`` and ``hit_id`` of each query's k-th hit so far."""
+    last = best.where(F.col("rank") == k).drop("rank")
+    bar = {"score": F.coalesce("score", F.lit(NO_SCORE)), "hit_id": F.zeroifnull("hit_id")}
+    return join_on(queries, last, ["query_id"], "left").withColumns(bar)
 
 
 def _one_of(frame: DataFrame, parts: int) -> Column:
