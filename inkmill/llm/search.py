@@ -149,7 +149,7 @@ def search_everywhere(
     with workspace(queries.sparkSession) as store:
         for rows in waves:
             hits = against_all(store(_with_bars(queries, best, k)), rows, searched, schema, tiling)
-            best = _merged(store(hits.unionByName(best.drop("rank"))), count, k, tiling)
+            best = store(_merged(store(hits).unionByName(best.drop("rank")), count, k, tiling))
         return keep(best)
 
 
