@@ -1,92 +1,167 @@
 """The cheapest way to spell each text of a batch with the words of a vocabulary.
 
-All texts of a batch go through the trie and the Viterbi recursion side by side. The module is sent
-to the executors by value, so it may import nothing but NumPy and pandas.
+Texts of like length are laid out as the columns of a grid, and go through the trie and the Viterbi
+recursion side by side, a row at a time. The module is sent to the executors by value, so it may
+import nothing but NumPy, pandas and Arrow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 _CODE_BITS = 21
 
-# Stands before every text. No character has this code, so no word runs across it.
+# Fills a column around its text. No character has this code, so no word runs across it.
 _SEPARATOR = (1 << _CODE_BITS) - 1
 
-_NO_WORD = 1 << 30
+# A piece of one character is numbered by its code point, and longer words from here on.
+FIRST_WORD = 1 << _CODE_BITS
+
+# A grid holds about this many characters, or one text if that is longer.
+_GRID_CHARACTERS = 1 << 16
+
+# A level of the trie is a plain table up to this many entries, and a hash table beyond.
+_TABLE_ENTRIES = 1 << 20
 
 
 class Trie:
     """Different words with whole-number costs. A character that is no word costs ``unknown``."""
 
     def __init__(self, words: Sequence[str], costs: np.ndarray, unknown: int):
-        codes, starts, lengths = _code_points(words)
-        self._unknown, self._levels = unknown, []
-        alive, node = np.flatnonzero(lengths), 0
+        codes, lengths = _code_points(words), _lengths(words)
+        starts = np.cumsum(lengths) - lengths
+        alphabet = np.flatnonzero(np.bincount(codes))
+        # Letter 0 stands for every character that no word has.
+        self._letters = np.zeros(alphabet.max(initial=0) + 2, np.int64)
+        self._letters[alphabet] = np.arange(1, len(alphabet) + 1)
+        self._words, self._costs, self._unknown = pa.array(words, pa.string()), costs, unknown
+        self._dearest = int(costs.max(initial=unknown))
+        self._width, self._levels = len(alphabet) + 1, []
+        alive, node, nodes = np.flatnonzero(lengths), 0, 1
         while len(alive):
-            depth = len(self._levels) + 1
-            keys = node << _CODE_BITS | codes[starts[alive] + depth]
-            edges, node = np.unique(keys, return_inverse=True)
-            ends, node_costs = lengths[alive] == depth, np.full(len(edges), _NO_WORD)
-            node_costs[node[ends]] = costs[alive[ends]]
-            self._levels.append((pd.Index(edges), node_costs))
-            alive, node = alive[~ends], node[~ends]
+            depth = len(self._levels)
+            keys = node * self._width + self._letters[codes[starts[alive] + depth]]
+            keys, node = np.unique(keys, return_inverse=True)
+            ends, word = lengths[alive] == depth + 1, np.full(len(keys), -1, np.int32)
+            word[node[ends]] = alive[ends]
+            self._levels.append((_Edges(keys, nodes * self._width), word))
+            alive, node, nodes = alive[~ends], node[~ends], len(keys)
 
     def split(self, texts: Sequence[str], in_parts: bool = False) -> list[list[str]]:
         """Each text's cheapest pieces; with ``in_parts``, at least two if it has two characters.
 
         Of equally cheap last pieces the shortest wins, so a text's result doesn't depend on others.
         """
-        codes, starts, lengths = _code_points(texts)
-        costs = self._word_costs(codes)
+        return self.pieces(texts, in_parts).to_pylist()
+
+    def pieces(self, texts: Sequence[str], in_parts: bool = False) -> pa.Array:
+        """``split``, as an Arrow array."""
+        places, lists = [np.zeros(0, np.int64)], [pa.array([], pa.list_(pa.string()))]
+        for chosen, numbers, sizes in self.numbered(texts, in_parts):
+            places.append(chosen)
+            lists.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], self.spell(numbers)))
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(places)))
+
+    def numbered(
+        self, texts: Sequence[str], in_parts: bool = False
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per grid: which texts it holds, the numbers of their pieces, and how many each has."""
+        lengths = _lengths(texts)
+        order = np.argsort(lengths, kind="stable")
+        grids = np.cumsum(lengths[order]) // _GRID_CHARACTERS + np.frexp(lengths[order])[1] // 2
+        for start, end in pairwise([*np.unique(grids, return_index=True)[1], len(texts)]):
+            chosen = order[start:end]
+            own, steps = lengths[chosen], np.arange(lengths[chosen[-1]] + 2)
+            grid = np.full((len(steps), len(own)), _SEPARATOR, np.int64)
+            filled = (steps > 0) & (steps <= own[:, None])
+            grid.T[filled] = _code_points([texts[place] for place in chosen.tolist()])
+            last_length, last_number = self._last_pieces(grid, own, in_parts)
+            cuts = _cuts(last_length, own).T
+            yield chosen, last_number.T[cuts], cuts.sum(axis=1)
+
+    def spell(self, numbers: np.ndarray) -> pa.Array:
+        """The pieces that have these numbers."""
+        places, different = pd.factorize(numbers)
+        is_word = different >= FIRST_WORD
+        characters = pa.array(map(chr, different[~is_word].tolist()), pa.string())
+        spelled = pa.concat_arrays([characters, self._words.take(different[is_word] - FIRST_WORD)])
+        return spelled.take(np.argsort(np.argsort(is_word, kind="stable"))[places])
+
+    def _matches(self, grid: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, the flat positions at which a word ends, and those words."""
+        letters = self._letters.take(grid.ravel(), mode="clip")
+        ends, node = np.flatnonzero(letters > 0), 0
+        for edges, words in self._levels:
+            node = edges.follow(node * self._width + letters.take(ends))
+            alive = np.flatnonzero(node >= 0)
+            if not len(alive):
+                return
+            ends, node = ends.take(alive), node.take(alive).astype(np.int64, copy=False)
+            word = words.take(node)
+            whole = np.flatnonzero(word >= 0)
+            yield ends.take(whole), word.take(whole)
+            ends += grid.shape[1]
+
+    def _last_pieces(
+        self, grid: np.ndarray, lengths: np.ndarray, in_parts: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The length and number of the last piece on the cheapest way to each position."""
+        matches, (steps, texts) = list(self._matches(grid)), grid.shape
+        longest = max(1, len(matches))
+        # A piece's length rides in the low bits of its cost, so one minimum finds them both.
+        bits = longest.bit_length()
+        no_word = (self._dearest * steps + 1) << bits
+        kind = np.int32 if no_word < 1 << 30 else np.int64
+        costs = np.full((longest, grid.size), no_word, kind)
+        costs[0] = self._unknown << bits | 1
+        for length, (ends, words) in enumerate(matches, start=1):
+            costs[length - 1][ends] = self._costs.take(words) << bits | length
+        costs = costs.reshape(longest, steps, texts)
         if in_parts:
-            whole = (lengths > 1) & (lengths <= costs.shape[1])
-            costs[(starts + lengths)[whole], lengths[whole] - 1] = _NO_WORD
-        cuts = np.flatnonzero(_cheapest_cuts(costs, starts, lengths))
-        bounds = np.searchsorted(cuts, [*starts, len(codes)])
-        cuts = (cuts - np.repeat(starts, np.diff(bounds))).tolist()
-        return [
-            [text[start:end] for start, end in pairwise(cuts[low:high])]
-            for text, (low, high) in zip(texts, pairwise(bounds.tolist()))
-        ]
-
-    def _word_costs(self, codes: np.ndarray) -> np.ndarray:
-        """The cost of the word that ends at each position, in a column for each length."""
-        costs = np.full((len(codes), max(1, len(self._levels))), _NO_WORD, np.int32)
-        ends, node = np.arange(len(codes)), 0
-        for column, (edges, node_costs) in enumerate(self._levels):
-            node = edges.get_indexer(node << _CODE_BITS | codes[ends])
-            ends, node = ends[node >= 0], node[node >= 0]
-            costs[ends, column] = node_costs[node]
-            ends = ends + 1
-        costs[costs[:, 0] == _NO_WORD, 0] = self._unknown
-        return costs
-
-
-def _cheapest_cuts(costs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A mask of the texts' starts and of the positions at which their pieces end."""
-    order = np.argsort(lengths)
-    starts, lengths = starts[order], lengths[order]
-    best, last_piece = np.zeros((2, len(costs)), np.int64)
-    back = np.arange(1, costs.shape[1] + 1)
-    for step in range(1, lengths.max(initial=0) + 1):
-        ends = starts[np.searchsorted(lengths, step) :] + step
-        totals = best[ends[:, None] - back[:step]] + costs[ends, :step]
-        best[ends], last_piece[ends] = totals.min(axis=1), totals.argmin(axis=1) + 1
-    cuts, ends = np.zeros(len(costs), bool), starts + lengths
-    while len(ends):
+            whole = np.flatnonzero((lengths > 1) & (lengths <= longest))
+            costs[lengths[whole] - 1, lengths[whole], whole] = no_word
+        best, last = np.zeros((2, steps, texts), kind)
+        for step in range(1, steps - 1):
+            totals = best[step - 1 :: -1][:longest] + costs[:step, step]
+            np.bitwise_and(np.minimum.reduce(totals, out=last[step]), -1 << bits, out=best[step])
+        last, numbers = last - best, grid.flatten()
+        for length, (ends, words) in enumerate(matches[1:], start=2):
+            taken = np.flatnonzero(last.take(ends) == length)
+            numbers[ends.take(taken)] = words.take(taken) + FIRST_WORD
+        return last, numbers.reshape(grid.shape)
+
+
+class _Edges:
+    """The place of each of some different ``keys`` below ``size``, and -1 for any other."""
+
+    def __init__(self, keys: np.ndarray, size: int):
+        self._index = pd.Index(keys) if size > _TABLE_ENTRIES else None
+        if self._index is None:
+            self._table = np.full(size, -1, np.int32)
+            self._table[keys] = np.arange(len(keys))
+
+    def follow(self, keys: np.ndarray) -> np.ndarray:
+        return self._table.take(keys) if self._index is None else self._index.get_indexer(keys)
+
+
+def _cuts(last_length: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A mask of the positions at which the pieces of a grid's texts end."""
+    texts, cuts = len(lengths), np.zeros(last_length.size, bool)
+    ends, back = lengths * texts + np.arange(texts), last_length.ravel() * texts
+    while len(ends := ends[ends >= texts]):
         cuts[ends] = True
-        ends = (ends - last_piece[ends])[last_piece[ends] > 0]
-    return cuts
+        ends -= back[ends]
+    return cuts.reshape(last_length.shape)
+
+
+def _code_points(texts: Sequence[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
 
 
-def _code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' characters between separators, the separator before each text, and its length."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
-    return np.insert(codes, offsets, _SEPARATOR), offsets[:-1] + np.arange(len(texts)), lengths
+def _lengths(texts: Sequence[str]) -> np.ndarray:
+    return np.fromiter(map(len, texts), np.int64, len(texts))

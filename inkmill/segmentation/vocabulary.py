@@ -4,7 +4,7 @@ The best vocabulary is the one that gives the shortest description: of its own w
 texts as sequences of those (de Marcken 1996). Learning starts from single characters. In each
 round, tasks split all texts in the cheapest way, and Spark counts the pieces and their neighbours.
 Two neighbours become a word if that saves more than the word costs, and a word is given up if its
-parts would do as well.
+parts would do as well. Pieces are counted by number, and only the different ones are spelled out.
 """
 
 from __future__ import annotations
@@ -12,17 +12,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.operators.reshape import stack
-from inkmill.operators.skew import spread_join
 from inkmill.segmentation import lattice
 from inkmill.sources.scratch import materialize
 
@@ -31,8 +28,14 @@ cloudpickle.register_pickle_by_value(lattice)
 # Costs are whole thousandths of a nat, so that equally cheap splits are exactly equal.
 _COST_UNIT = 1000
 
-# A task splits about this many bytes of text at a time, or one text if that is longer.
-_SLICE_BYTES = 1 << 18
+# Two neighbours are one number, with the first piece above this many bits of the second.
+_PIECE_BITS = 32
+
+# In place of the second piece, this marks the count of all uses of the first.
+_ANY = (1 << _PIECE_BITS) - 1
+
+# A task adds up about this many neighbours at a time before it hands their counts to Spark.
+_TALLY_PAIRS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,10 @@ def learn_vocabulary(
     proposed = texts.sparkSession.createDataFrame([], "word string, n bigint").limit(0)
     shortest, n = math.inf, F.col("n")
     for _ in range(settings.max_rounds):
-        pairs = materialize(_count_neighbours(split_words(strings, proposed, "text", settings)))
-        found = materialize(pairs.groupBy("word").agg(F.sum(n).alias("n")))
+        trie = _ship(proposed, settings)
+        pairs = materialize(_count_neighbours(strings, trie))
+        found = materialize(_spelled(pairs.where(F.col("next_piece") == _ANY), trie))
+        trie.unpersist()
         description = _x_log_x(F.sum(n)) + F.sum(_cost("word", settings) - _x_log_x(n))
         total, length = found.agg(F.sum(n), description).first()
         if not total or length >= shortest * (1 - settings.tolerance):
@@ -79,7 +84,7 @@ def learn_vocabulary(
         shortest = length
         changes = [_worth_keeping(found, total, settings), _merges(pairs, found, total, settings)]
         proposed = stack(changes).groupBy("word").agg(F.sum(n).alias("n"))
-    return found
+    return found.select("word", "n")
 
 
 def split_words(
@@ -95,33 +100,71 @@ def split_words(
     covers is a piece of its own. A null text has null pieces and an empty one has none. With
     ``in_parts``, a text that is itself a word is spelled with other words.
     """
-    usable = vocabulary.where(F.length("word").between(1, settings.max_length) & (F.col("n") > 0))
-    known = usable.orderBy(F.desc("n"), "word").limit(settings.max_words).toArrow()
-    counts = known["n"].to_numpy().astype(np.float64)
-    costs = np.rint(_COST_UNIT * np.log(counts.sum() / counts)).astype(np.int64)
-    unknown = round(_COST_UNIT * math.log(2 * counts.sum() + 2))
-    trie = lattice.Trie(known["word"].to_pylist(), costs, unknown)
-    shipped = texts.sparkSession.sparkContext.broadcast(trie)
+    trie = _ship(vocabulary, settings)
 
     @F.arrow_udf("array<string>")
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            batch = batch.fill_null("")
-            slices = np.cumsum(pc.binary_length(batch).to_numpy()) // _SLICE_BYTES
-            for start, end in pairwise([*np.unique(slices, return_index=True)[1], len(batch)]):
-                pieces = shipped.value.split(batch[start:end].to_pylist(), in_parts)
-                yield pa.array(pieces, pa.list_(pa.string()))
+            yield trie.value.pieces(batch.fill_null("").to_numpy(zero_copy_only=False), in_parts)
 
     # Marked like this, the function is run once however often its result is used.
     pieces = split.asNondeterministic()(F.make_valid_utf8(column))
     return texts.withColumn("pieces", F.when(F.col(column).isNotNull(), pieces))
 
 
-def _count_neighbours(split: DataFrame) -> DataFrame:
-    """``word, next, n``, where ``next`` is null after the last piece of a text."""
-    neighbours = F.arrays_zip("pieces", F.slice("pieces", 2, F.size("pieces")))
-    pairs = split.select(F.inline(neighbours).alias("word", "next"))
-    return pairs.groupBy("word", "next").agg(F.count("*").alias("n"))
+def _ship(vocabulary: DataFrame, settings: VocabularySettings) -> Broadcast:
+    """The trie of a vocabulary, for all tasks."""
+    usable = vocabulary.where(F.length("word").between(1, settings.max_length) & (F.col("n") > 0))
+    ranked = usable.select("word", "n").orderBy(F.desc("n"), "word")
+    known = ranked.limit(settings.max_words).toArrow()
+    counts = known["n"].to_numpy().astype(np.float64)
+    costs = np.rint(_COST_UNIT * np.log(counts.sum() / counts)).astype(np.int64)
+    unknown = round(_COST_UNIT * math.log(2 * counts.sum() + 2))
+    trie = lattice.Trie(known["word"].to_pylist(), costs, unknown)
+    return vocabulary.sparkSession.sparkContext.broadcast(trie)
+
+
+def _count_neighbours(strings: DataFrame, trie: Broadcast) -> DataFrame:
+    """``piece, next_piece, n`` for the neighbours that recur, and for each piece with ``_ANY``."""
+
+    def tally(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
+        firsts = np.flatnonzero(np.diff(pairs >> _PIECE_BITS, prepend=-1))
+        inner, uses = pairs & _ANY != _ANY, np.add.reduceat(n, firsts)
+        columns = np.r_[pairs[inner], pairs[firsts] | _ANY], np.r_[n[inner], uses]
+        return pa.record_batch(list(columns), ["pair", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            texts = batch["text"].to_numpy(zero_copy_only=False)
+            for _, pieces, sizes in trie.value.numbered(texts):
+                following = np.roll(pieces, -1)
+                following[np.cumsum(sizes) - 1] = _ANY
+                waiting.append(pieces << _PIECE_BITS | following)
+                if sum(map(len, waiting)) >= _TALLY_PAIRS:
+                    yield tally(waiting)
+                    waiting = []
+        if waiting:
+            yield tally(waiting)
+
+    tallies = strings.mapInArrow(count, "pair bigint, n bigint")
+    pairs = tallies.groupBy("pair").agg(F.sum("n").alias("n"))
+    return pairs.select(
+        F.shiftright("pair", _PIECE_BITS).alias("piece"),
+        F.col("pair").bitwiseAND(_ANY).alias("next_piece"),
+        "n",
+    ).where((F.col("n") > 1) | (F.col("next_piece") == _ANY))
+
+
+def _spelled(pieces: DataFrame, trie: Broadcast) -> DataFrame:
+    """``piece, word, n``. These are the trie's words and single characters, so they fit a task."""
+
+    @F.arrow_udf("string")
+    def spell(numbers: pa.Array) -> pa.Array:
+        return trie.value.spell(numbers.to_numpy())
+
+    return pieces.select("piece", spell("piece").alias("word"), "n")
 
 
 def _merges(
@@ -129,9 +172,9 @@ def _merges(
 ) -> DataFrame:
     """The neighbours that meet so much more often than by chance that a word for them pays."""
     n, first, second, merged = F.col("n"), F.col("first"), F.col("second"), F.concat("word", "next")
-    pairs = pairs.where((n > 1) & (F.length(merged) <= settings.max_length))
-    pairs = spread_join(pairs, found.toDF("word", "first"), ["word"])
-    pairs = spread_join(pairs, found.toDF("next", "second"), ["next"])
+    pairs = pairs.join(F.broadcast(found.toDF("piece", "word", "first")), "piece")
+    pairs = pairs.join(F.broadcast(found.toDF("next_piece", "next", "second")), "next_piece")
+    pairs = pairs.where(F.length(merged) <= settings.max_length)
     saving = _x_log_x(n) + _growth(total - n, n) - _growth(first - n, n) - _growth(second - n, n)
     attracted = n / first > second / total
     return pairs.where(attracted & (saving > _cost(merged, settings))).select(
@@ -141,14 +184,14 @@ def _merges(
 
 def _worth_keeping(found: DataFrame, total: int, settings: VocabularySettings) -> DataFrame:
     """The characters, and the words that save more than they cost over their cheapest parts."""
-    n = F.col("n")
+    n, found = F.col("n"), found.select("word", "n")
     parts = split_words(found, found, "word", settings, in_parts=True)
     parts = parts.select("word", "n", F.explode("pieces").alias("part"))
     more_pieces = n * (F.count("*") - 1)
     saving = _x_log_x(n) + _growth(F.lit(total), more_pieces)
     saving -= F.sum(_growth(F.zeroifnull("part_n"), n))
     return (
-        spread_join(parts, found.toDF("part", "part_n"), ["part"], "left")
+        parts.join(F.broadcast(found.toDF("part", "part_n")), "part", "left")
         .groupBy("word", "n")
         .agg(saving.alias("saving"))
         .where((F.length("word") == 1) | (F.col("saving") > _cost("word", settings)))

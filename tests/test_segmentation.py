@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -14,11 +15,13 @@ from hypothesis import strategies as st
 from inkmill.jobs.learning import segment_texts
 from inkmill.operators.passages import work_sentences
 from inkmill.plans.corpus import learn_sentence_breaks
+from inkmill.segmentation import lattice
+from inkmill.segmentation import vocabulary as learning
 from inkmill.segmentation.abbreviations import learn_abbreviations
 from inkmill.segmentation.lattice import Trie
 from inkmill.segmentation.vocabulary import VocabularySettings, learn_vocabulary, split_words
 from tests import odd_library
-from tests.helpers import LINES, rows, sample_library, sample_lines, work_lines
+from tests.helpers import LINES, rows, sample_library, sample_lines, shuffled_types, work_lines
 
 UNKNOWN = 30
 
@@ -64,6 +67,31 @@ def test_the_lattice_finds_the_cheapest_of_all_splits(costs, texts, in_parts):
         assert trie.split([text], in_parts) == [pieces]
 
 
+def test_neither_the_layout_nor_large_costs_change_a_split(monkeypatch):
+    chance, words = random.Random(4), ["a", "ab", "bab", "🙂b", "abab"]
+    texts = ["".join(chance.choices("abc🙂", k=length)) for length in [3000, *range(70)]]
+    costs = np.array([7, 9, 11, 5, 18])
+    plain = Trie(words, costs, UNKNOWN).split(texts)
+    monkeypatch.setattr(lattice, "_GRID_CHARACTERS", 50)
+    monkeypatch.setattr(lattice, "_TABLE_ENTRIES", 0)
+    assert Trie(words, costs << 22, UNKNOWN << 22).split(texts) == plain
+
+
+def test_neighbours_are_counted_in_full_without_shuffling_any_text(spark, monkeypatch):
+    monkeypatch.setattr(learning, "_TALLY_PAIRS", 10)
+    texts = [f"{'sea' * (n % 9)}{n}ship🙂" for n in range(200)] + ["?"]
+    known = spark.createDataFrame([("sea", 5), ("ship", 3), ("1", 1)], "word string, n bigint")
+    trie = learning._ship(known, VocabularySettings())
+    pairs = learning._count_neighbours(spark.createDataFrame(zip(texts), "text string"), trie)
+    assert shuffled_types(pairs) == {"bigint"}
+    found = rows(learning._spelled(pairs.where(pairs.next_piece == learning._ANY), trie))
+    split, words = trie.value.split(texts), {piece: word for piece, word, _ in found}
+    assert {word: n for _, word, n in found} == Counter(sum(split, []))
+    expected = Counter(pair for pieces in split for pair in pairwise(pieces))
+    counted = {(words[a], words[b]): n for a, b, n in rows(pairs) if b in words}
+    assert counted == {pair: n for pair, n in expected.items() if n > 1}
+
+
 def test_planted_words_are_recovered(spark, tmp_path):
     chance = random.Random(1)
     letters = [chr(0x4E00 + n) for n in range(60)]
