@@ -1,12 +1,14 @@
 """The arithmetic that one task does on one Arrow batch of documents.
 
-Arrays have a row per topic and a column per document, term or cell. The module is sent to the
-executors by value, so it may import nothing but NumPy and Arrow.
+Arrays have a row per topic and a column per document, term or cell. Those by cell are made only for
+a chunk at a time. The module is sent to the executors by value, so it may import nothing but NumPy
+and Arrow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,9 @@ CELLS_PER_CHUNK = 8192
 # Batches are sized so that an array of topics by cells holds about this many at most.
 ARRAY_ENTRIES = 1 << 23
 
+# However few the topics, numbering a batch's terms takes about this many arrays of its cells.
+_FEWEST_ARRAYS = 16
+
 
 class Counts:
     """The cell counts ``n`` of consecutive documents that have ``lengths`` cells each."""
@@ -59,6 +64,10 @@ class Counts:
         return (np.arange(len(self.n)) - self.spread(self.starts)) % 2 == 1
 
 
+# What to work out for a chunk, from the betas of its cells and the uses of its documents.
+Measure = Callable[[Counts, np.ndarray, np.ndarray], np.ndarray]
+
+
 class Cells(Counts):
     """The non-zero cells of a batch of ``model, document, terms, counts`` rows, as flat arrays."""
 
@@ -78,17 +87,41 @@ class Cells(Counts):
             "term": terms.dictionary.take(term_of),
         }
 
-    def by_term(self, per_cell: np.ndarray) -> np.ndarray:
-        """Sum the cells of each term of the batch's vocabulary."""
-        return np.stack([np.bincount(self.term_of_cell, row) for row in per_cell])
+    def only(self, rows: np.ndarray) -> Cells:
+        """The rows in a mask, under the same vocabulary."""
+        kept, cells = copy(self), self.spread(rows)
+        Counts.__init__(kept, self.lengths[rows], self.n[cells])
+        kept.keys = {name: column.filter(rows) for name, column in self.keys.items()}
+        kept.term_of_cell = self.term_of_cell[cells]
+        return kept
+
+    def in_chunks(self, measure: Measure, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Each chunk's measure, side by side."""
+        return np.concatenate([found for _, found in self._measured(measure, beta, uses)], axis=-1)
+
+    def by_term(self, measure: Measure, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Sum a measure of the cells for each term of the batch's vocabulary."""
+        sums = None
+        for terms, values in self._measured(measure, beta, uses):
+            sums = np.zeros((len(values), beta.shape[1])) if sums is None else sums
+            for total, row in zip(sums, values):
+                np.add.at(total, terms, row)
+        return sums
 
     def look_up(self, terms: pa.Table, beta: np.ndarray) -> np.ndarray:
-        """Each cell's column of ``beta``, whose ``terms`` are numbered; zeros if it has none."""
+        """Each of the batch's terms' column of ``beta``, whose ``terms`` are numbered, or zeros."""
         wanted = pa.table({**self.vocabulary, "slot": np.arange(len(self.vocabulary["term"]))})
         found = terms.join(wanted, TERM_KEY, join_type="inner", use_threads=False)
         local = np.zeros((len(beta), len(wanted)))
         local[:, found["slot"].to_numpy()] = beta[:, found["column"].to_numpy()]
-        return local.take(self.term_of_cell, axis=1)
+        return local
+
+    def _measured(
+        self, measure: Measure, beta: np.ndarray, uses: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for chunk, rows, span in self.chunks():
+            terms = self.term_of_cell[span]
+            yield terms, measure(chunk, beta.take(terms, axis=1), uses[:, rows])
 
 
 class Inference(NamedTuple):
@@ -106,15 +139,20 @@ class Inference(NamedTuple):
     blind: bool = False
     starts: int = 1
 
-    def settle(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
-        """Take all the steps from a first guess."""
-        if self.blind:
-            beta = beta * ~cells.odd_places()
-        uses = uses.copy()
-        for chunk, rows, span in cells.chunks():
+    def settle(self, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Take all the steps from a first guess, given the betas of the batch's terms."""
+
+        def steps(chunk: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+            beta = beta * ~chunk.odd_places() if self.blind else beta
             for _ in range(self.steps):
-                uses[:, rows] = chunk.by_document(self.parts(chunk, beta[:, span], uses[:, rows]))
-        return uses
+                uses = self.step(chunk, beta, uses)
+            return uses
+
+        return cells.in_chunks(steps, beta, uses)
+
+    def step(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """The uses that follow from one division of the cells."""
+        return cells.by_document(self.parts(cells, beta, uses))
 
     def parts(self, cells: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """Divide each cell's count among the topics in proportion to share times beta."""
@@ -151,18 +189,29 @@ class Inference(NamedTuple):
         return values.reshape(self.starts, -1, values.shape[-1])
 
 
-# What to make of a batch, its betas and its settled uses.
+# What to make of a batch, the betas of its terms and its settled uses.
 Report = Callable[[Inference, Cells, np.ndarray, np.ndarray], dict]
 
 
 def term_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
     """Per term, its expected count in each topic and its log-likelihood under each start."""
-    fit = inference.summable(inference.log_likelihood(cells, beta, uses))
-    return {
-        **cells.vocabulary,
-        "counts": _rows(cells.by_term(inference.expected_counts(cells, beta, uses))),
-        "log_likelihood": _rows(cells.by_term(fit)),
-    }
+    return term_rows(cells, *term_sums(inference, cells, beta, uses))
+
+
+def term_sums(
+    inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two arrays behind ``term_counts``."""
+
+    def fit(chunk: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        return inference.summable(inference.log_likelihood(chunk, beta, uses))
+
+    return cells.by_term(inference.expected_counts, beta, uses), cells.by_term(fit, beta, uses)
+
+
+def term_rows(cells: Cells, counts: np.ndarray, fits: np.ndarray) -> dict:
+    """``term_sums`` as columns beside their terms."""
+    return {**cells.vocabulary, "counts": _rows(counts), "log_likelihood": _rows(fits)}
 
 
 def counts_and_slopes(
@@ -214,28 +263,35 @@ def cell_counts(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.n
         **{name: column.take(rows) for name, column in cells.keys.items()},
         "term": cells.vocabulary["term"].take(cells.term_of_cell),
         "n": cells.n.astype(np.int64),
-        "counts": _rows(inference.expected_counts(cells, beta, uses)),
+        "counts": _rows(cells.in_chunks(inference.expected_counts, beta, uses)),
     }
 
 
 def both_margins(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
     """One division of the cells, summed per term and, in rows without a term, per document."""
-    parts = inference.parts(cells, beta, uses)
-    terms = pa.table({**cells.vocabulary, "counts": _rows(cells.by_term(parts))})
-    documents = pa.table({**cells.keys, "counts": _rows(cells.by_document(parts))})
+    by_term = cells.by_term(inference.parts, beta, uses)
+    by_document = cells.in_chunks(inference.step, beta, uses)
+    terms = pa.table({**cells.vocabulary, "counts": _rows(by_term)})
+    documents = pa.table({**cells.keys, "counts": _rows(by_document)})
     both = pa.concat_tables([terms, documents], promote_options="default")
     return {name: both[name].combine_chunks() for name in ("model", "document", "term", "counts")}
 
 
 def mixtures(inference: Inference, cells: Cells, beta: np.ndarray, uses: np.ndarray) -> dict:
     """Per row, its topic shares and the log-likelihood of the ``words`` that the model knows."""
-    asked, known = cells.odd_places() if inference.blind else True, beta.any(axis=0)
+    asked = cells.odd_places() if inference.blind else True
+    known = beta.any(axis=0)[cells.term_of_cell]
+
+    def fit(chunk: Counts, beta: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        beta = beta * chunk.odd_places() if inference.blind else beta
+        return chunk.by_document(inference.log_likelihood(chunk, beta, uses)[0])
+
     return {
         **cells.keys,
         "gamma": _rows(inference.gamma(uses)),
         "words": cells.by_document(cells.n * (asked & known)).astype(np.int64),
         "unknown_words": cells.by_document(cells.n * (asked & ~known)).astype(np.int64),
-        "log_likelihood": cells.by_document(inference.log_likelihood(cells, beta * asked, uses)[0]),
+        "log_likelihood": cells.in_chunks(fit, beta, uses),
     }
 
 
@@ -249,7 +305,7 @@ def run(
 ) -> Iterator[pa.RecordBatch]:
     """Settle and report each batch, starting from equal uses or from its ``uses`` column."""
     topics = len(table[1])
-    for batch in _sliced(batches, ARRAY_ENTRIES // max(1, topics)):
+    for batch in _sliced(batches, ARRAY_ENTRIES // max(_FEWEST_ARRAYS, topics)):
         cells = Cells(batch)
         beta = cells.look_up(*table)
         if "uses" in batch.schema.names:
