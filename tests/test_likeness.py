@@ -123,6 +123,21 @@ def test_a_large_group_of_copies_is_not_compared_pair_by_pair(spark, monkeypatch
     assert looked_up and all(0 < work < 100 for (work,) in looked_up)
 
 
+def test_an_exact_search_passes_on_only_the_best_of_each_tile(spark, monkeypatch):
+    counts, passed, products = zipf_works(300), [], similarity.products_reaching
+
+    def watched(asked, held):
+        found = products(asked, held)
+        passed.extend(n for _, n in rows(found.groupBy("work_id").count()))
+        return found
+
+    monkeypatch.setattr(similarity, "products_reaching", watched)
+    monkeypatch.setattr(similarity, "_cosines", lambda *_: pytest.fail("joined word by word"))
+    found = similar_works(count_table(spark, counts), 3)
+    assert min(shares_of_the_best(found, counts, 3)) == pytest.approx(1)
+    assert max(passed) <= 12
+
+
 def test_planted_moods_label_the_words_that_share_them(spark, tmp_path, nothing_is_small):
     chance = random.Random(6)
     moods = {label: [f"{label}{n}" for n in range(20)] for label in ("negative", "positive")}
