@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.numeric import flush_to_zero
 from inkmill.functions.text import WORD, words
+from inkmill.operators.blocks import Block, leading, overlaps
 from inkmill.operators.dictionaries import score_weights
 from inkmill.operators.joins import join_on
 from inkmill.operators.lines import BLOCK_KEY, block_order, pack_lines, without_metadata
 from inkmill.operators.ordering import last_before
+from inkmill.operators.products import deal_blocks, pair_blocks
 from inkmill.operators.ranking import top_n
 from inkmill.operators.sentiment import look_up
 from inkmill.operators.sizing import broadcast_if_small
@@ -26,6 +30,9 @@ TERMS_PER_TILE = 1000
 
 _NOISE = 1e-12
 
+# Correlations that are further apart than this cannot round to a tie.
+_NEARLY_TIED = 1e-8
+
 
 def word_pairs(lines: DataFrame) -> DataFrame:
     """``work_id, word1, word2`` for every ``word2`` of a work and the word before it, if any.
@@ -81,22 +88,30 @@ def term_associations(cells: DataFrame, partners: int = 10, min_documents: int =
     """Each term's best ``partner`` terms, by the correlation ``r`` of their presence in documents.
 
     Terms in fewer than ``min_documents`` or in all take no part, and ties stay. The work follows
-    the number of pairs that share a document; they are summed before they are shuffled.
+    the number of pairs that share a document. Every two blocks of terms count theirs in one task,
+    which passes on only the pairs that are among a term's best there.
     """
     cells = materialize(cells.select("document", "term"))
     total = cells.agg(F.count_distinct("document")).first()[0]
     spread = cells.groupBy("term").agg(F.count("*").cast("double").alias("spread"))
     spread = spread.where(F.col("spread").between(min_documents, total - 1))
-    items = cells.join(broadcast_if_small(spread), "term")
-    items = items.select("document", F.struct("term", "spread").alias("item"))
-    a, b = F.col("one.spread"), F.col("other.spread")
-    r = (total * F.col("together") - a * b) / F.sqrt(a * (total - a) * b * (total - b))
-    one, other = F.col("one.term"), F.col("other.term")
-    both_ways = F.stack(F.lit(2), one, other, other, one).alias("term", "partner")
-    linked = _count_together(items, ["document"]).withColumn("r", r).where(F.col("r") > 0)
-    return top_n(
-        linked.select(both_ways, "together", "r"), partners, F.round("r", 9), ["term"], "rank"
-    )
+    longest = cells.groupBy("document").count().agg(F.max("count")).first()[0] or 0
+    items = cells.join(broadcast_if_small(materialize(spread)), "term")
+    items = items.select("term", "document", F.lit(1), "spread")
+    terms = materialize(deal_blocks(items, math.ceil(longest / TERMS_PER_TILE)))
+
+    def best(ours: Block, theirs: Block) -> Iterator[tuple[np.ndarray, ...]]:
+        for rows, columns, together in overlaps(ours, theirs):
+            a, b = ours.values[rows], theirs.values[columns]
+            r = (total * together - a * b) / np.sqrt(a * (total - a) * b * (total - b))
+            kept = np.flatnonzero(r > 0)
+            # One of a term's best may be the term itself.
+            kept = kept[leading(rows[kept], r[kept], partners + 1, _NEARLY_TIED)]
+            yield rows[kept], columns[kept], together[kept].astype(np.float64), r[kept]
+
+    linked = pair_blocks(terms, terms, best, ["term", "partner", "together", "r"])
+    linked = linked.where("term != partner").withColumn("together", linked.together.cast("bigint"))
+    return top_n(linked, partners, F.round("r", 9), ["term"], "rank")
 
 
 def topic_coherence(
