@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.ordering import last_before, sums_before
 from inkmill.operators.sizing import broadcast_if_small
+from inkmill.session import with_settings
 from inkmill.sources.scratch import materialize
 
 MARKER = "*** WORK {work_id}"
@@ -99,15 +100,11 @@ def read_dump(
 
 def _with_fixed_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
     """A copy of the session that splits a file alike every time, even if executors come and go."""
-    session = spark.newSession()
     fixed = {
         "spark.sql.files.maxPartitionBytes": split_bytes,
         "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
     }
-    for key, value in {**spark.conf.getAll, **fixed}.items():
-        if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
-    return session
+    return with_settings(spark, fixed)
 
 
 def _parse(raw: DataFrame, marker: str, unfinished: int | None = None) -> DataFrame:
