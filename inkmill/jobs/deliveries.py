@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.editions import failed_files
 from inkmill.operators.wrappers import WrapperSettings, label_parts, learn_wrappers
-from inkmill.sources.dumps import MARKER, SPLIT_BYTES, read_dump
+from inkmill.sources.dumps import MARKER, read_dump
 from inkmill.sources.folders import read_book_folder
 from inkmill.sources.library import Library
 from inkmill.sources.outputs import Release, new_release
@@ -52,7 +52,7 @@ def store_dump(
     file: str,
     output: str,
     marker: str = MARKER,
-    split_bytes: int = SPLIT_BYTES,
+    split_bytes: int | None = None,
 ) -> Release:
     """Write the ``lines`` of a corpus that came as one file; see ``read_dump``."""
     with new_release(spark, output) as release:

@@ -23,13 +23,12 @@ from inkmill.session import with_settings
 from inkmill.sources.scratch import materialize
 
 MARKER = "*** WORK {work_id}"
-SPLIT_BYTES = 512 << 20
 
 _BYTE_ORDER_MARK_SIZE = 3
 
 
 def read_dump(
-    spark: SparkSession, path: str, marker: str = MARKER, split_bytes: int = SPLIT_BYTES
+    spark: SparkSession, path: str, marker: str = MARKER, split_bytes: int | None = None
 ) -> DataFrame:
     """``byte_offset, work_id, linenumber, text`` for every line of a UTF-8 file but its markers.
 
@@ -37,6 +36,8 @@ def read_dump(
     Lines count from 1 after it, and those before the first marker have a null work. They end in LF
     or CRLF; a lone CR is text. A byte order mark at the start is skipped, and bytes that aren't
     UTF-8 become U+FFFD, but offsets count the bytes as they are. The file must not be compressed.
+
+    A task reads ``split_bytes`` at most, by default the session's limit for any file.
     """
     raw = _with_fixed_splits(spark, split_bytes).read.text(path, lineSep="\n")
     place, found = F.col("place"), F.col("work_id")
@@ -98,12 +99,11 @@ def read_dump(
     )
 
 
-def _with_fixed_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
+def _with_fixed_splits(spark: SparkSession, split_bytes: int | None) -> SparkSession:
     """A copy of the session that splits a file alike every time, even if executors come and go."""
-    fixed = {
-        "spark.sql.files.maxPartitionBytes": split_bytes,
-        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
-    }
+    fixed = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
+    if split_bytes is not None:
+        fixed["spark.sql.files.maxPartitionBytes"] = split_bytes
     return with_settings(spark, fixed)
 
 

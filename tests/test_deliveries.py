@@ -14,7 +14,7 @@ from inkmill.operators.wrappers import WrapperSettings, label_parts, learn_wrapp
 from inkmill.sources.dumps import read_dump
 from inkmill.sources.library import Library
 from inkmill.sources.outputs import latest_release
-from tests.helpers import final_plan, rows, sample_library, task_loads
+from tests.helpers import final_plan, rows, sample_library, session_settings, task_loads
 
 FILES = "file_id bigint, work_id bigint, content string"
 MARK = "\N{BYTE ORDER MARK}".encode()
@@ -61,6 +61,15 @@ def test_many_tasks_share_one_work_and_nothing_is_shuffled(spark, tmp_path):
     assert "hashpartitioning" not in final_plan(lines)
 
 
+def test_no_task_reads_more_of_a_dump_than_the_session_allows(spark, tmp_path):
+    data = b"*** WORK 1\n" + b"".join(b"line %d\r\n" % number for number in range(10_000))
+    (tmp_path / "dump.txt").write_bytes(data)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        lines = read_dump(spark, f"{tmp_path}/dump.txt")
+    assert rows(lines) == read_in_one_go(data)
+    assert max(task_loads(lines)) < 2_000
+
+
 def test_a_compressed_dump_is_refused(spark, tmp_path):
     (tmp_path / "dump.txt.gz").write_bytes(gzip.compress(b"line\n" * 1000))
     with pytest.raises(ValueError, match="uncompressed"):
