@@ -173,7 +173,8 @@ class _Rows:
 
         if broadcast:
             return rows.mapInArrow(with_broadcast, schema)
-        dealt = join_on(betas.table, self._shard_terms, TERM_KEY)
+        # Left to choose, Spark would collect either side for a broadcast, anew in every pass.
+        dealt = join_on(betas.table.hint("merge"), self._shard_terms, TERM_KEY)
         # The betas may stem from these very rows, and the two sides must not share a column.
         dealt = dealt.toDF(*dealt.columns).repartitionById(self._shard_count, "shard")
         shards = dealt.groupBy("shard").cogroup(rows.groupBy("shard"))
